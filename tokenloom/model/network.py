@@ -1,6 +1,6 @@
 """The next-token model: ``softmax((x·w1 + b1)·w2 + b2)`` with its optimizer state."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -87,6 +87,15 @@ class Model:
     def weights(self) -> np.ndarray:
         return self.state[0]
 
+    def without_unpaired_moments(self) -> "Model":
+        """The model with each first moment cleared whose second moment is zero.
+
+        Adam never reaches such a state, but a partly saved one looks like it, and the next step
+        would divide the first moment by almost nothing.
+        """
+        weights, first, second = self.state
+        return replace(self, state=np.stack([weights, np.where(second == 0, 0, first), second]))
+
     def weight_norm(self) -> float:
         return float(np.linalg.norm(self.weights.astype(np.float64)))
 

@@ -27,6 +27,9 @@ def split_sentences(lines: DataFrame) -> DataFrame:
 
 def sentences_of_blocks(blocks: DataFrame) -> DataFrame:
     """Number the pieces of ``line_blocks`` per file and join those that meet at block borders."""
+    # The optimizer would add this filter to one side of the join only, and then shuffle the text
+    # once for each side.
+    blocks = blocks.where("file_id IS NOT NULL")
     marks = blocks.selectExpr(*BLOCK_KEYS, "n_marks AS summary")
     numbered = with_carry(
         blocks, marks, lambda ordered: sum_of_earlier("summary", ordered), operator.add

@@ -66,7 +66,8 @@ def encode_corpus(lines: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> Data
 def run_windows(runs: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
     """All windows ``(file_id, sent_idx, pos, context, target)`` of runs encoded with ``fmt``."""
     extended = runs.withColumn("tokens", F.concat("lead", "tokens"))
-    return sliding_windows(extended, SENTENCE_KEYS, fmt.window, F.expr("start - size(lead)"))
+    first_pos = F.expr(f"greatest(start - {fmt.window}, 0)")
+    return sliding_windows(extended, SENTENCE_KEYS, fmt.window, first_pos)
 
 
 def run_tokens(runs: DataFrame) -> DataFrame:

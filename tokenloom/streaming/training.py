@@ -26,7 +26,7 @@ def train_continuously(
     is the start only while the location is still empty.
     """
     checkpoints = ModelCheckpoints(examples.sparkSession, location)
-    model, facts = checkpoints.restore() or (model, {"n_trained": 0})
+    model, facts = checkpoints.restore() or (model.without_unpaired_moments(), {"n_trained": 0})
     n_trained = facts["n_trained"]
 
     def train(batch: DataFrame, batch_id: int) -> None:
