@@ -20,9 +20,9 @@ def test_vectors_are_summed_over_all_tasks(spark):
         count = sum(map(len, batches))
         return {"long": ramp * count, "short": np.array([count])} if count else {}
 
-    sums = sum_over_tasks(spark.range(0, 7, numPartitions=11), task_sums)
+    sums = sum_over_tasks(spark.range(0, 7, numPartitions=11), task_sums, reducers=2)
     assert sums["short"].tolist() == [7] and np.array_equal(sums["long"], ramp * 7)
-    assert sum_over_tasks(spark.range(0), task_sums) == {}
+    assert sum_over_tasks(spark.range(0), task_sums, reducers=2) == {}
 
 
 @pytest.mark.parametrize("workers", [1, 3, 3 * os.cpu_count()])
@@ -56,7 +56,7 @@ def test_a_round_reads_only_its_own_files_and_gives_each_worker_a_task(spark):
     settings = replace(small.SETTINGS, workers=2)
     with Workload.shuffled(small.examples(spark, 100), ["example_id"], settings) as workload:
         assert workload.n_rounds == 5
-        second = workload.read_round(1)
+        second = workload.read_round(1, tasks=2)
         assert all("round_no=1/" in path for path in second.inputFiles())
         assert_rows(second.groupBy("worker", F.spark_partition_id()).count(), [(0, 0, 12), (1, 1, 12)])
 

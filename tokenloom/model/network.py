@@ -49,9 +49,12 @@ class Shape:
         return np.cumsum([0, *(length for _, _, length in self.rows())], dtype=np.int32)
 
     def layers(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Views of a flat vector as the hidden and the output layer, each with its bias last."""
-        hidden, output = np.split(flat, [(self.input_size + 1) * self.hidden_size])
-        return hidden.reshape(-1, self.hidden_size), output.reshape(-1, self.class_count)
+        """Views of flat vectors as the hidden and the output layer, each with its bias row last."""
+        hidden, output = np.split(flat, [(self.input_size + 1) * self.hidden_size], axis=-1)
+        return (
+            hidden.reshape(*flat.shape[:-1], -1, self.hidden_size),
+            output.reshape(*flat.shape[:-1], -1, self.class_count),
+        )
 
 
 @dataclass(frozen=True, eq=False)

@@ -120,8 +120,8 @@ def mean_gradient(examples: DataFrame, model: Model) -> np.ndarray | None:
     Both layers are linear, so all derivatives follow from one matrix: the sum over the examples of
     input times logit error. Only that is summed over the tasks.
     """
-    shape = model.shape
-    shared = examples.sparkSession.sparkContext.broadcast(Scorer(model))
+    shape, context = model.shape, examples.sparkSession.sparkContext
+    shared = context.broadcast(Scorer(model))
 
     def task_sums(batches: Batches) -> Vectors:
         total, count = np.zeros((shape.input_size + 1, shape.class_count)), np.zeros(1)
@@ -134,7 +134,7 @@ def mean_gradient(examples: DataFrame, model: Model) -> np.ndarray | None:
                 total += with_bias_input(features[rows]).T @ errors
         return {"total": total.ravel(), "count": count} if count[0] else {}
 
-    sums = sum_over_tasks(examples.select("features", "label"), task_sums)
+    sums = sum_over_tasks(examples.select("features", "label"), task_sums, context.defaultParallelism)
     if not sums:
         return None
     mean = sums["total"].reshape(-1, shape.class_count) / sums["count"]

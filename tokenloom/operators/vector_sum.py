@@ -1,6 +1,6 @@
 """Element-wise sums of model-sized vectors over any number of tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,62 +15,61 @@ SLICE_LENGTH = 2**15
 # Summing tasks at most, which keeps the number of shuffle blocks linear in the number of senders.
 MAX_REDUCERS = 256
 
-_SLICES = "name string, slice_no int, task long, dtype string, content binary"
+_SLICES = "name string, slice_no int, task int, dtype string, content binary"
 
 
-def sum_over_tasks(rows: DataFrame, task_sums: Callable[[Batches], Vectors]) -> Vectors:
+def sum_over_tasks(
+    rows: DataFrame, task_sums: Callable[[Batches], Vectors], reducers: int
+) -> Vectors:
     """Add up, by name and in double precision, the vectors that each task makes of its rows.
 
-    The vectors are cut into slices and every slice is summed in a shuffle, so nothing ever holds
-    more than one copy of them, and only the totals are collected. Slices are added in task order,
-    which makes the rounding repeatable.
+    The vectors are cut into slices, which up to ``reducers`` tasks sum after a shuffle. So nothing
+    holds more than one copy of them in memory, and only the totals are collected. Slices are added
+    in task order, which makes the rounding repeatable.
     """
 
     def send(batches: Batches) -> Batches:
         for name, vector in task_sums(batches).items():
-            starts = range(0, len(vector), SLICE_LENGTH)
-            yield _encode(
-                {(name, no): vector[start : start + SLICE_LENGTH] for no, start in enumerate(starts)}
-            )
+            for slice_no, start in enumerate(range(0, len(vector), SLICE_LENGTH)):
+                yield _encode(name, slice_no, vector[start : start + SLICE_LENGTH])
 
     def add(batches: Batches) -> Batches:
         totals = {}
-        for batch in batches:
-            for key, values in _decode(batch):
-                if key in totals:
-                    totals[key] += values
-                else:
-                    totals[key] = values.astype(np.float64)
-        if totals:
-            yield _encode(totals)
-
-    reducers = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_REDUCERS)
+        for key, values in _decode(batches):
+            if key in totals:
+                totals[key] += values
+            else:
+                totals[key] = values.astype(np.float64)
+        return (_encode(*key, total) for key, total in totals.items())
+
     slices = (
         map_batches(rows, send, _SLICES)
-        .repartitionById(reducers, "slice_no")
+        .repartitionById(min(reducers, MAX_REDUCERS), "slice_no")
         .sortWithinPartitions("task")
     )
-    totals = dict(_decode(map_batches(slices, add, _SLICES).toArrow()))
+    totals = dict(_decode(map_batches(slices, add, _SLICES).toArrow().to_batches()))
     return {
         name: np.concatenate([totals[key] for key in sorted(totals) if key[0] == name])
         for name in {name for name, _ in totals}
     }
 
 
-def _encode(slices: dict[tuple[str, int], np.ndarray]) -> pa.RecordBatch:
+def _encode(name: str, slice_no: int, values: np.ndarray) -> pa.RecordBatch:
+    """A row of ``_SLICES`` that shares the memory of ``values``."""
+    offsets = pa.py_buffer(np.array([0, values.nbytes], np.int32))
     return pa.record_batch(
         {
-            "name": [name for name, _ in slices],
-            "slice_no": pa.array([slice_no for _, slice_no in slices], pa.int32()),
-            "task": [TaskContext.get().partitionId()] * len(slices),
-            "dtype": [values.dtype.str for values in slices.values()],
-            "content": [values.tobytes() for values in slices.values()],
+            "name": pa.array([name], pa.string()),
+            "slice_no": pa.array([slice_no], pa.int32()),
+            "task": pa.array([TaskContext.get().partitionId()], pa.int32()),
+            "dtype": pa.array([values.dtype.str], pa.string()),
+            "content": pa.Array.from_buffers(pa.binary(), 1, [None, offsets, pa.py_buffer(values)]),
         }
     )
 
 
-def _decode(rows: pa.RecordBatch | pa.Table) -> list[tuple[tuple[str, int], np.ndarray]]:
-    return [
-        ((row["name"], row["slice_no"]), np.frombuffer(row["content"], row["dtype"]))
-        for row in rows.to_pylist()
-    ]
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], np.ndarray]]:
+    for batch in batches:
+        for name, slice_no, _, dtype, content in zip(*batch.columns):
+            values = np.frombuffer(content.as_buffer(), dtype.as_py())
+            yield (name.as_py(), slice_no.as_py()), values

@@ -23,12 +23,12 @@ _ROUND_SETTINGS = {
 
 
 def default_worker_count(n_examples: int) -> int:
-    """A power of two near the square root of the set's size in thousands.
+    """The square root of the set's size in thousands, rounded up to a power of two.
 
     More workers mean fewer steps in sequence and so slower learning per epoch; the square root
     lets both grow with the data. The cluster plays no part, so a run can be repeated anywhere.
     """
-    return 2 ** round(math.log2(max(n_examples / 1000, 1)) / 2 + 0.1)
+    return 2 ** math.ceil(math.log2(max(n_examples // 1000, 1)) / 2)
 
 
 @dataclass(frozen=True)
@@ -84,10 +84,10 @@ class Workload:
         spark = session_with(dealt.sparkSession, _ROUND_SETTINGS)
         return cls(spark, folder, n_examples, n_workers, n_rounds)
 
-    def read_round(self, round_no: int) -> DataFrame:
-        """One round's examples, with the workers dealt over one wave of tasks and each in order."""
-        tasks = min(self.n_workers, self.spark.sparkContext.defaultParallelism)
-        rows = self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/examples/round_no={round_no}")
+    def read_round(self, round_no: int, tasks: int) -> DataFrame:
+        """One round's examples, with the workers dealt over ``tasks`` and each in its order."""
+        files = f"{self.folder}/examples/round_no={round_no}"
+        rows = self.spark.read.schema(_SCHEMA).parquet(files)
         return rows.repartitionById(tasks, "worker").sortWithinPartitions("worker", "place")
 
     def read_all(self) -> DataFrame:
