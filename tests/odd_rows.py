@@ -21,8 +21,8 @@ def documents() -> list[tuple]:
         "...",
         "a b\n\t c. d?! 3.14",
         "one\r\n\r\ntwo\rthree\n\r",
-        "\x00\x1f kept \n inner\ttab  and <|endoftext|> stay in this sentence\x0c\n",
-        "ends without a break  ",
+        "\x00\x1f kept\u00a0\n\u2028inner\ttab  and <|endoftext|> stay in this sentence\x0c\n",
+        "ends without a break \u2028",
     ]
     return [(-index - 1, text) for index, text in enumerate(texts)]
 
@@ -30,8 +30,8 @@ def documents() -> list[tuple]:
 def corpus_lines() -> list[tuple]:
     files = {
         -1: [None, "", " \t "],
-        -2: ["one two three", "", None, "four five six seven.\t.", "\teight? ! nine ", "3.14"],
-        -3: ["x" * 2000 + " \U0001f600 é <|endoftext|> … 。   ends here."],
+        -2: ["one two three", "", None, "four five six seven.\t.", "\teight? ! nine\u00a0", "3.14"],
+        -3: ["x" * 2000 + " \U0001f600 e\u0301 <|endoftext|> \u2026 \u3002 \u2028 ends here."],
         -4: ["?!."],
     }
     lines = [
@@ -41,9 +41,11 @@ def corpus_lines() -> list[tuple]:
     ]
     # Sentences that run through many blocks: one without any mark, and one with a word per block.
     lines += [(-5, line_no, f"w{line_no % 7}", EARLY) for line_no in range(1300)]
-    sparse = ["a", "", "b", None, "c", "d e", "f", "g.", "", "h", ". i j k l m n o", "", "!", "p", ""]
+    sparse = ["a", "", "b", None, "c", "d e", "f", "g.", ""]
+    sparse += ["h", ". i j k l m n o", "", "!", "p", ""]
     lines += [(-6, (place - 3) * 5_000_000, text, LATE) for place, text in enumerate(sparse)]
-    lines += [(2**63 - 1, line_no, "far apart words", EARLY) for line_no in (-(2**63), 0, 2**63 - 1)]
+    extremes = -(2**63), 0, 2**63 - 1
+    lines += [(2**63 - 1, line_no, "far apart words", EARLY) for line_no in extremes]
     return lines + lines[:12] + [lines[-1]] * 40
 
 
@@ -57,7 +59,7 @@ def embedding_lines() -> list[tuple]:
         "900001,,[1 2 3 4 5",
         "900001,a,[1 2 3 4 5]\n",
         "900001 ,a,[1 2 3 4 5]",
-        "٣,a,[1 2 3 4 5]",
+        "\u0663,a,[1 2 3 4 5]",
         "1234567890,a,[1 2 3 4 5]",
         "900001\n,a,[1 2 3 4 5]",
         "900001,a,[1 2 3 4 1e999]",
@@ -110,7 +112,8 @@ def stored_examples() -> list[tuple]:
         (features(), 10_000),
         (features(), -1),
     ]
-    examples = [(-i - 1, -1, *values, EARLY - timedelta(days=9)) for i, values in enumerate(invalid)]
+    own_hour = EARLY - timedelta(days=9)
+    examples = [(-i - 1, -1, *values, own_hour) for i, values in enumerate(invalid)]
     # Ids spread over the whole range, in two shards whose ids interleave.
     examples += [
         (generator.randrange(-(2**63), 2**63), -8 * (2 + i % 2), features(), 9999 * (i % 2), LATE)
@@ -130,7 +133,7 @@ def prompts() -> list[tuple]:
         ("hello i am testing", -2),
         (" hello  i am testing ", 0),
         ("First line.\r\nSecond line?\n", 12),
-        ("it'  \x1f", 2),
+        ("it' \u00a0\x1f", 2),
         ("<|endoftext|> \U0001f600", 1),
     ]
     return [(-index - 1, *request, LATE) for index, request in enumerate(requests)] * 2

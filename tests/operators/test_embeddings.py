@@ -65,6 +65,6 @@ def test_fills_per_occurrence_differ_by_slot_but_not_by_partitioning(spark):
 
 
 def test_the_matrix_covers_the_vocabulary_and_nothing_more(spark):
-    vectors, is_oov = small.embeddings(spark, "3,a,[1 2]", "777777,b,[3 4]").matrix()
+    vectors, is_oov = small.embeddings(spark, "3,a,[1 2]", "777777,b,[3 4]").matrix
     assert vectors.shape == (50_256, 2) and is_oov.sum() == 50_255
     assert vectors[3].tolist() == [1, 2] and vectors[7].tolist() == pytest.approx(plain.fill(7)[:2])

@@ -28,6 +28,7 @@ def test_a_sample_is_even_and_repeatable(spark):
     )
     sample, total = estimates.sample_windows(runs, size=4000, seed=1)
     assert total == 60_000
-    assert dict(rows(sample.groupBy("file_id").count())) == pytest.approx({0: 2000, 1: 2000}, rel=0.1)
+    per_file = dict(rows(sample.groupBy("file_id").count()))
+    assert per_file == pytest.approx({0: 2000, 1: 2000}, rel=0.1)
     again, _ = estimates.sample_windows(runs.repartition(3), size=4000, seed=1)
     assert sorted(rows(again)) == sorted(rows(sample))

@@ -48,5 +48,5 @@ def test_the_label_check_reaches_the_scan(spark, data_dir, configure):
 
 
 def test_the_census_shuffles_no_features(spark, data_dir):
-    above_first_aggregate = final_plan(examples.example_scan(spark, data_dir)).rsplit("Exchange", 1)[0]
-    assert "features" not in above_first_aggregate
+    plan = final_plan(examples.example_scan(spark, data_dir))
+    assert "features" not in plan[: plan.rindex("Exchange")]

@@ -11,6 +11,7 @@ from tokenloom.functions import scoring
 from tokenloom.operators import evaluation, generation
 
 EXAMPLES = "features array<double>, label int"
+REQUESTS = "prompt_id long, prompt string, n_tokens int"
 ZEROS = [0.0] * 4
 
 
@@ -30,12 +31,13 @@ def test_ties_go_to_the_lowest_class(spark):
         frame(spark, [(ZEROS, 2)], EXAMPLES).select(
             scoring.predict("features", model).alias("prediction"),
             scoring.label_rank("features", "label", model).alias("rank"),
-            scoring.top_classes("features", model, 5).alias("top"),
+            scoring.top_tokens("features", model, 5).alias("top"),
             scoring.class_probabilities("features", model).alias("probabilities"),
         )
     )
-    assert (prediction, rank, top["classes"]) == (1, 2, [1, 2, 3, 0, 4])
-    assert top["probabilities"] == pytest.approx([probabilities[no] for no in top["classes"]])
+    assert (prediction, rank, [token["token_id"] for token in top]) == (1, 2, [1, 2, 3, 0, 4])
+    for token in top:
+        assert token["probability"] == pytest.approx(probabilities[token["token_id"]])
     assert len(probabilities) == 8 and sum(probabilities) == pytest.approx(1)
 
 
@@ -51,8 +53,8 @@ def test_a_model_of_zeros_has_the_loss_of_guessing(spark):
 
 
 def test_macro_averages(spark):
-    pairs = [(0, 0), (0, 1), (1, 1), (1, 1)]
-    examples = frame(spark, [(np.eye(4)[chosen].tolist(), label) for label, chosen in pairs], EXAMPLES)
+    labels, predictions = [0, 0, 1, 1], [0, 1, 1, 1]
+    examples = frame(spark, zip(np.eye(4)[predictions].tolist(), labels), EXAMPLES)
     summary = evaluation.evaluate(examples, model_with([], identity=True)).drop("loss")
     assert_rows(summary, [(4, 0.75, 5 / 6, 0.75, 11 / 15)])
 
@@ -60,24 +62,25 @@ def test_macro_averages(spark):
 def test_the_gradient_equals_finite_differences(spark):
     model, (_, _, features, labels) = small.model(), zip(*small.learnable(20))
 
-    def loss(weights):
-        return plain.mean_loss(plain.scores(small.tensors(model, weights), np.array(features), labels))
+    def loss(nudge):
+        weights = small.tensors(model, model.weights + nudge)
+        return plain.mean_loss(plain.scores(weights, np.array(features), labels))
 
     nudges = 1e-6 * np.eye(model.shape.n_parameters)
-    expected = [(loss(model.weights + nudge) - loss(model.weights - nudge)) / 2e-6 for nudge in nudges]
+    expected = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in nudges]
     gradient = evaluation.mean_gradient(small.examples(spark, 20), model)
     np.testing.assert_allclose(gradient, expected, atol=1e-7)
 
 
 def test_every_generated_token_follows_a_space(spark):
-    requests = frame(spark, [("hi", 0), ("hi", 2), ("", 1)], "prompt string, n_tokens int")
+    requests = frame(spark, [(0, "hi", 0), (1, "hi", 2), (2, "", 1)], REQUESTS)
     answers = generation.answer_requests(requests, model_with([1]), small.embeddings(spark))
     expected = [([], "hi"), ([0, 0], "hi ! !"), ([0], " !")]
     assert_rows(answers.select("generated_ids", "completion"), expected)
 
 
 def test_generation_refuses_bad_arguments(spark):
-    prompts, embeddings = frame(spark, [("hi",)], "prompt string"), small.embeddings(spark)
+    prompts, embeddings = frame(spark, [(0, "hi", 1)], REQUESTS), small.embeddings(spark)
     with pytest.raises(ValueError, match="n_tokens"):
         generation.complete(prompts, small.model(), embeddings, n_tokens=-1)
     with pytest.raises(ValueError, match="embeddings were prepared for"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as plain
 from tests import small
-from tests.support import assert_rows, rows
+from tests.support import assert_rows
 from tokenloom.operators.training import train_epochs
 from tokenloom.operators.vector_sum import SLICE_LENGTH, sum_over_tasks
 from tokenloom.operators.workload import Workload, default_worker_count
@@ -58,7 +58,8 @@ def test_a_round_reads_only_its_own_files_and_gives_each_worker_a_task(spark):
         assert workload.n_rounds == 5
         second = workload.read_round(1, tasks=2)
         assert all("round_no=1/" in path for path in second.inputFiles())
-        assert_rows(second.groupBy("worker", F.spark_partition_id()).count(), [(0, 0, 12), (1, 1, 12)])
+        placement = second.groupBy("worker", F.spark_partition_id()).count()
+        assert_rows(placement, [(0, 0, 12), (1, 1, 12)])
 
 
 def test_both_the_workers_and_their_shares_grow_with_the_set():

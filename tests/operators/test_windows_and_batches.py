@@ -14,7 +14,8 @@ SEQUENCES = "seq_id long, tokens array<int>"
 
 def test_each_context_is_followed_by_its_target(spark):
     sequences = frame(spark, [(0, [15339, 8890, 1065, 40, 309, 9016])], SEQUENCES)
-    expected = [(0, [15339, 8890, 1065], 40), (1, [8890, 1065, 40], 309), (2, [1065, 40, 309], 9016)]
+    contexts = [15339, 8890, 1065], [8890, 1065, 40], [1065, 40, 309]
+    expected = zip(range(3), contexts, [40, 309, 9016])
     assert_rows(windows.sliding_windows(sequences, [], window=3), expected)
 
 

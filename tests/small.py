@@ -52,7 +52,7 @@ def examples(spark: SparkSession, count: int) -> DataFrame:
 
 
 def random_lines(seed: int, files: int) -> list[tuple]:
-    """Short lines, many without words or marks, whose numbers scatter them over blocks and spans."""
+    """Short lines, many without words or marks, scattered over many blocks and spans."""
     generator = random.Random(seed)
     parts = ["", " ", "\t", ".", "?", "!", "a", "b c", "word", "unbelievable", " x y z ", "é"]
     lines = []

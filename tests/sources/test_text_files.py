@@ -12,14 +12,15 @@ from tokenloom.sources.tables import read_table
 def test_line_numbers_do_not_depend_on_the_splits(spark, configure, tmp_path, split_bytes):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     configure("spark.sql.files.openCostInBytes", 1)
-    long_file = [" é\f x" * (number % 4) for number in range(150)] + ["y" * 300, "same", "same"]
+    long_file = [" é\f\u2028x" * (number % 4) for number in range(150)] + ["y" * 300, "same", "same"]
     (tmp_path / "long.txt").write_text("\n".join(long_file) + "\n")
     (tmp_path / "inner").mkdir()
+    # The invalid byte is made up for the test.
     (tmp_path / "inner" / "breaks.txt").write_bytes(b"a\r\nb\rc\n\nbad \xff byte")
     (tmp_path / "packed.gz").write_bytes(gzip.compress(b"p\nq\n"))
     files = {
         "long.txt": long_file,
-        "breaks.txt": ["a", "b", "c", "", "bad � byte"],
+        "breaks.txt": ["a", "b", "c", "", "bad \ufffd byte"],
         "packed.gz": ["p", "q"],
     }
     lines = text_files.read_text_lines(spark, str(tmp_path))
@@ -33,7 +34,8 @@ def test_a_corpus_may_be_text_lines_or_documents(spark, tmp_path):
     expected = [(0, "one"), (1, "two")]
     (tmp_path / "text").write_text("one\ntwo\n")
     frame(spark, [(5, *line) for line in expected], small.LINES).write.parquet(f"{tmp_path}/lines")
-    frame(spark, [(5, "one\ntwo")], "doc_id int, text string").write.parquet(f"{tmp_path}/documents")
+    documents = frame(spark, [(5, "one\ntwo")], "doc_id int, text string")
+    documents.write.parquet(f"{tmp_path}/documents")
     for name in ("text", "lines", "documents"):
         corpus = text_files.read_corpus(spark, f"{tmp_path}/{name}")
         assert [kind for _, kind in corpus.dtypes] == ["bigint", "bigint", "string"]

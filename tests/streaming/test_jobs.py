@@ -98,7 +98,8 @@ def test_late_examples_update_their_hour(spark, deliver):
 
 
 def test_late_sequences_update_their_day(spark, deliver):
-    start = partial(monitors.monitor_embedding_misses, embeddings=small.embeddings(spark, "1,,[1 2]"))
+    embeddings = small.embeddings(spark, "1,,[1 2]")
+    start = partial(monitors.monitor_embedding_misses, embeddings=embeddings)
     first = [(1, None, [1, 2, 999_999], DAY), (2, "a", [], LATER), (3, "b", [-1], DAY)]
     second = [first[0], (4, "", [1], DAY + timedelta(hours=23))]
     location = deliver(start, "token_sequences", first, second)

@@ -20,19 +20,22 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("commands")
     (folder / "corpus.txt").write_text("a b c d\n e f g h i.\n" * 60)
     (folder / "vectors.txt").write_text("id,word,vector\n64,a,[1 0 0 -1]\n")
-    run(folder, "data @corpus.txt @vectors.txt @set --window 2 --embedding-width 4 --class-count 99")
+    shapes = "--window 2 --embedding-width 4 --class-count 99"
+    run(folder, f"data @corpus.txt @vectors.txt @set {shapes}")
     run(folder, "model @set @model @report --hidden-size 8 --learning-rate 0.05 --workers 2")
     return folder
 
 
-def run(folder, line, *more):
-    main([*(word.replace("@", f"{folder}/") for word in line.split()), *more])
+def run(folder, line):
+    """Run a command line in which ``@name`` stands for a path in ``folder``."""
+    main([word.replace("@", f"{folder}/") for word in line.split()])
 
 
 def test_the_report_names_its_figures(folder):
     lines = (folder / "report" / "v000001" / "report.txt").read_text("utf-8").splitlines()
     report = dict(line.split(": ") for line in lines)
-    assert (report["n_examples"], report["learning_rate"], report["accuracy"]) == ("420", "0.05", "1.0")
+    expected = {"n_examples": "420", "learning_rate": "0.05", "accuracy": "1.0"}
+    assert expected.items() <= report.items()
     assert float(report["epoch_ms"]) > 0 and float(report["fit_ms"]) > 0
     assert float(report["training_loss"]) < float(report["loss_at_step_0"])
 

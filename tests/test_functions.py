@@ -39,7 +39,7 @@ def test_another_vocabulary_round_trips(spark):
 def test_only_known_ids_have_a_piece(spark):
     ids = [0, 172, None, -1, 50256]
     pieces = apply(spark, lambda value: tokenizer.decode_piece(value, VOCABULARY), ids, "int")
-    assert pieces == ["!", "�", None, None, None]
+    assert pieces == ["!", "\ufffd", None, None, None]
 
 
 def test_finite_lists(spark):
@@ -74,7 +74,8 @@ def test_positional_terms():
 
 def test_labels_are_folded(spark):
     ids = [9016, 10000, 15339]
-    assert apply(spark, lambda value: vectors.fold_label(value, 10000), ids, "int") == [9016, 0, 5339]
+    labels = apply(spark, lambda value: vectors.fold_label(value, 10000), ids, "int")
+    assert labels == [9016, 0, 5339]
 
 
 def test_dense_one_hot_vectors(spark):

@@ -69,6 +69,7 @@ class OwnFolder(HadoopPath):
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)

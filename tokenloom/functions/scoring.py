@@ -1,4 +1,7 @@
-"""A broadcast model applied to a column of features. Ties always go to the lowest class."""
+"""A broadcast model applied to a column of features.
+
+Ties always go to the lowest class, and null features give null.
+"""
 
 from collections.abc import Callable
 
@@ -6,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
+from tokenloom.functions.tokenizer import require_tokens, token_pieces
 from tokenloom.model.network import Model
-from tokenloom.model.scorer import Scorer, log_normalizer, pick
+from tokenloom.model.scorer import Scorer, log_normalizer
 from tokenloom.runtime import batch_udf
 from tokenloom.settings import require_at_least
 
@@ -17,65 +21,66 @@ def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
-def to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as Arrow lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def to_lists(values: np.ndarray | pa.Array, width: int) -> pa.ListArray:
+    """Flat values as Arrow lists of equal length."""
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
 
 
 def score(features: Column | str, label: Column | str, model: Model) -> Column:
     """``struct(prediction, top_probability, log_probability)``, the last being the label's."""
 
-    def reduce(logits: np.ndarray, labels: np.ndarray) -> pa.Array:
-        prediction = logits.argmax(axis=1).astype(np.int32)
-        top_logit, true_logit = pick(logits, prediction), pick(logits, labels)
-        normalizer = log_normalizer(logits)
+    def compute(scorer: Scorer, inputs: np.ndarray, labels: np.ndarray) -> pa.Array:
+        best = scorer.rank(inputs)
+        log_probability = scorer.class_logits(inputs, labels) - best.normalizer
         return pa.StructArray.from_arrays(
-            [prediction, np.exp(top_logit - normalizer), true_logit - normalizer],
+            [best.classes.ravel(), best.probabilities.ravel(), log_probability],
             ["prediction", "top_probability", "log_probability"],
         )
 
     result_type = "prediction int, top_probability double, log_probability double"
-    return _model_udf(model, reduce, result_type)(features, label)
+    return _model_udf(model, compute, result_type)(features, label)
 
 
 def predict(features: Column | str, model: Model) -> Column:
     """The likeliest class. It needs no probabilities, so it is far cheaper than ``score``."""
-    return _model_udf(model, lambda logits: pa.array(logits.argmax(axis=1), pa.int32()), "int")(
-        features
-    )
+
+    def compute(scorer: Scorer, inputs: np.ndarray) -> pa.Array:
+        return pa.array(scorer.rank(inputs, normalize=False).classes.ravel())
+
+    return _model_udf(model, compute, "int")(features)
 
 
 def label_rank(features: Column | str, label: Column | str, model: Model) -> Column:
     """The label's place, from 1, among the classes by falling probability."""
 
-    def reduce(logits: np.ndarray, labels: np.ndarray) -> pa.Array:
-        true_logit = pick(logits, labels)[:, None]
-        is_lower_class = np.arange(logits.shape[1], dtype=labels.dtype) < labels[:, None]
-        ahead = (logits > true_logit) | (is_lower_class & (logits == true_logit))
-        return pa.array(1 + ahead.sum(axis=1), pa.int32())
+    def compute(scorer: Scorer, inputs: np.ndarray, labels: np.ndarray) -> pa.Array:
+        ranks = (
+            1 + np.count_nonzero(row[:own] >= row[own]) + np.count_nonzero(row[own:] > row[own])
+            for rows, logits in scorer.logit_chunks(inputs)
+            for row, own in zip(logits, labels[rows].tolist())
+        )
+        return pa.array(ranks, pa.int32())
 
-    return _model_udf(model, reduce, "int")(features, label)
+    return _model_udf(model, compute, "int")(features, label)
 
 
-def top_classes(features: Column | str, model: Model, count: int) -> Column:
-    """``struct(classes, probabilities)``: the ``count`` likeliest classes, the likeliest first."""
+def top_tokens(features: Column | str, model: Model, count: int) -> Column:
+    """The ``count`` likeliest classes as ``struct(token_id, piece, probability)``, best first."""
     require_at_least(1, count=count)
-    count = min(count, model.shape.class_count)
-
-    def reduce(logits: np.ndarray) -> pa.Array:
-        rows, remaining = np.arange(len(logits)), logits.copy()
-        classes = np.empty((len(logits), count), np.int32)
-        for rank in range(count):
-            classes[:, rank] = remaining.argmax(axis=1)
-            remaining[rows, classes[:, rank]] = -np.inf
-        top_logits = np.take_along_axis(logits, classes, axis=1)
-        probabilities = np.exp(top_logits - log_normalizer(logits)[:, None])
-        return pa.StructArray.from_arrays(
-            [to_lists(classes), to_lists(probabilities)], ["classes", "probabilities"]
+    vocabulary, count = model.fmt.vocabulary, min(count, model.shape.class_count)
+    require_tokens(vocabulary, model.shape.class_count)
+
+    def compute(scorer: Scorer, inputs: np.ndarray) -> pa.Array:
+        best, pieces = scorer.rank(inputs, count), token_pieces(vocabulary)
+        token_ids = best.classes.ravel()
+        texts = pa.array([pieces[token_id] for token_id in token_ids.tolist()], pa.string())
+        entries = pa.StructArray.from_arrays(
+            [token_ids, texts, best.probabilities.ravel()], ["token_id", "piece", "probability"]
         )
+        return to_lists(entries, count)
 
-    return _model_udf(model, reduce, "classes array<int>, probabilities array<double>")(features)
+    result_type = "array<struct<token_id int, piece string, probability double>>"
+    return _model_udf(model, compute, result_type)(features)
 
 
 def class_probabilities(features: Column | str, model: Model) -> Column:
@@ -83,30 +88,28 @@ def class_probabilities(features: Column | str, model: Model) -> Column:
 
     At 10,000 classes a row is 80 KB, so lower ``spark.sql.execution.arrow.maxRecordsPerBatch``.
     """
+    class_count = model.shape.class_count
 
-    def reduce(logits: np.ndarray) -> pa.Array:
-        return to_lists(np.exp(logits - log_normalizer(logits.copy())[:, None]))
+    def compute(scorer: Scorer, inputs: np.ndarray) -> pa.Array:
+        probabilities = np.empty((len(inputs), class_count))
+        for rows, logits in scorer.logit_chunks(inputs):
+            probabilities[rows] = np.exp(logits - log_normalizer(logits)[:, None])
+        return to_lists(probabilities.ravel(), class_count)
 
-    return _model_udf(model, reduce, "array<double>")(features)
+    return _model_udf(model, compute, "array<double>")(features)
 
 
 def _model_udf(
-    model: Model, reduce: Callable[..., pa.Array], result_type: str
+    model: Model, compute: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
-    """A column function of features and further columns, which ``reduce`` gets with the logits.
-
-    Null features give null.
-    """
+    """A column function that calls ``compute(scorer, features, *other_columns)`` per batch."""
     shared = SparkSession.active().sparkContext.broadcast(Scorer(model))
     input_size = model.shape.input_size
 
     def apply_model(*columns: pa.Array) -> pa.Array:
         present = columns[0].is_valid().to_numpy(zero_copy_only=False)
         features, *others = (column.filter(present) for column in columns)
-        results = [
-            reduce(logits, *(column[rows].to_numpy() for column in others))
-            for rows, logits in shared.value.logit_chunks(to_matrix(features, input_size))
-        ]
-        return pa.concat_arrays(results).take(pa.array(present.cumsum() - 1, mask=~present))
+        results = compute(shared.value, to_matrix(features, input_size), *map(np.asarray, others))
+        return results.take(pa.array(present.cumsum() - 1, mask=~present))
 
     return batch_udf(apply_model, result_type)

@@ -3,12 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What ends a line, a sentence and a word. Other white space and other marks are ordinary text.
-LINE_BREAK = "\r\n|\n|\r"
+# What ends a sentence and a word. Other marks and other white space are ordinary text.
 SENTENCE_MARKS = ".?!"
 WORD_SEPARATOR = " "
 
-# A prompt is not cut into lines and sentences, so there all of these just end a word.
+# A prompt is not cut into lines and sentences, so there line breaks and marks just end a word.
 PROMPT_WORD_BREAK = f"[\r\n{SENTENCE_MARKS}{WORD_SEPARATOR}]"
 
 # Everything up to U+0020 is trimmed from the ends of a line.
@@ -21,9 +20,11 @@ def trim_line(line: Column) -> Column:
 
 
 def text_lines(text: Column) -> Column:
-    """The lines of a text. A break at the very end opens no further line."""
+    """The lines of a text, which end at LF, CR or CRLF. A final break opens no further line."""
     last_line_is_empty = (text == "") | text.endswith("\n") | text.endswith("\r")
-    lines = F.split(text, LINE_BREAK)
+    # Two plain replacements are several times faster than splitting at a regular expression.
+    newline = F.lit("\n")
+    lines = F.split(F.replace(F.replace(text, F.lit("\r\n"), newline), F.lit("\r"), newline), "\n")
     return F.slice(lines, 1, F.array_size(lines) - last_line_is_empty.cast("int"))
 
 

@@ -1,6 +1,7 @@
 """The forward pass, reduced to a few numbers per row before anything leaves the task."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,37 +11,67 @@ from tokenloom.model.network import Model, with_bias_input
 _LOGITS_PER_CHUNK = 2**19
 
 
+class Ranking(NamedTuple):
+    """Per row: its likeliest classes, their logits, and ``ln(sum(exp(logits)))`` of all classes."""
+
+    classes: np.ndarray
+    logits: np.ndarray
+    normalizer: np.ndarray
+
+    @property
+    def probabilities(self) -> np.ndarray:
+        return np.exp(self.logits - self.normalizer[:, None])
+
+
 class Scorer:
     """A model's weights in double precision, without its optimizer state."""
 
     def __init__(self, model: Model):
-        self.class_count = model.shape.class_count
         hidden, output = model.shape.layers(model.weights.astype(np.float64))
-        self._layers = [hidden, output]
+        self._hidden, self._output = hidden, output
         # The hidden layer is linear, so a wide one is cheaper multiplied into the output layer.
         if model.shape.hidden_size >= model.shape.input_size:
-            merged = hidden @ output[:-1]
-            merged[-1] += output[-1]
-            self._layers = [merged]
+            self._hidden, self._output = None, hidden @ output[:-1]
+            self._output[-1] += output[-1]
 
     def logit_chunks(self, features: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """The logits of consecutive slices of the rows; a single empty one if there are none."""
-        chunk_rows = max(1, _LOGITS_PER_CHUNK // self.class_count)
-        for start in range(0, max(len(features), 1), chunk_rows):
+        """The logits of all classes, for consecutive slices of the rows."""
+        inputs = self._output_inputs(features)
+        chunk_rows = max(1, _LOGITS_PER_CHUNK // self._output.shape[1])
+        for start in range(0, len(features), chunk_rows):
             rows = slice(start, start + chunk_rows)
-            values = features[rows]
-            for layer in self._layers:
-                values = with_bias_input(values) @ layer
-            yield rows, values
+            yield rows, inputs[rows] @ self._output
 
+    def class_logits(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Each row's logit of its own class in ``classes``."""
+        return np.einsum("ri,ir->r", self._output_inputs(features), self._output[:, classes])
 
-def log_normalizer(logits: np.ndarray) -> np.ndarray:
-    """Each row's ``ln(sum(exp(logits)))`` without overflow, using up ``logits``."""
-    largest = logits.max(axis=1, keepdims=True)
-    logits -= largest
-    return largest[:, 0] + np.log(np.exp(logits, out=logits).sum(axis=1))
+    def rank(self, features: np.ndarray, count: int = 1, normalize: bool = True) -> Ranking:
+        """The ``count`` likeliest classes of each row, the lower one first on ties.
+
+        Contexts repeat, so equal rows are scored once. The normalizer costs several times as much
+        as the ranking, and is NaN without ``normalize``.
+        """
+        as_bytes = np.ascontiguousarray(features).view(f"V{features.shape[1] * features.itemsize}")
+        _, firsts, places = np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)
+        classes = np.empty((len(firsts), count), np.int32)
+        top_logits, normalizer = np.empty(classes.shape), np.full(len(firsts), np.nan)
+        for rows, logits in self.logit_chunks(features[firsts]):
+            if normalize:
+                normalizer[rows] = log_normalizer(logits)
+            for place in range(count):
+                best = np.arange(len(logits)), logits.argmax(axis=1)
+                classes[rows, place], top_logits[rows, place] = best[1], logits[best]
+                logits[best] = -np.inf
+        return Ranking(classes[places], top_logits[places], normalizer[places])
 
+    def _output_inputs(self, features: np.ndarray) -> np.ndarray:
+        inputs = with_bias_input(features)
+        return inputs if self._hidden is None else with_bias_input(inputs @ self._hidden)
 
-def pick(logits: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Each row's logit of its own class in ``classes``."""
-    return logits[np.arange(len(classes)), classes]
+
+def log_normalizer(logits: np.ndarray) -> np.ndarray:
+    """Each row's ``ln(sum(exp(logits)))``, without overflow."""
+    largest = logits.max(axis=1)
+    shifted = logits - largest[:, None]
+    return largest + np.log(np.exp(shifted, out=shifted).sum(axis=1))

@@ -18,7 +18,9 @@ from tokenloom.runtime import materialize, small_table
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 
 
-def window_yield(lines: DataFrame, runs: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
+def window_yield(
+    lines: DataFrame, runs: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """Per file: its lines, sentences, words and tokens, and how many examples they give."""
     line_counts = lines.groupBy("file_id").agg(F.expr("count(DISTINCT line_no) AS n_lines"))
     totals = (

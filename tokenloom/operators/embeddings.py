@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,6 @@ from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 # The most numbers that `Embeddings.matrix` gathers in one place: 1 GiB of doubles.
 MAX_MATRIX_SIZE = 2**27
 
-_IS_OOV = "coalesce(is_oov, true)"
-
 
 @dataclass(frozen=True)
 class Embeddings:
@@ -64,12 +63,15 @@ class Embeddings:
     def find(self, occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add ``is_oov`` and the file's ``vector``, or null, to rows that have a ``token_id``."""
         return self.lookup.join(occurrences, "token_id", keys).withColumns(
-            {"vector": F.expr("if(is_oov, NULL, vector)"), "is_oov": F.expr(_IS_OOV)}
+            {"vector": F.expr("if(is_oov, NULL, vector)"), "is_oov": F.expr(_is_missing("is_oov"))}
         )
 
     def attach(self, occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like ``find``, but with a fill vector in place of null."""
-        return self._attach(occurrences, "token_id", keys)
+        vector = self._filled("vector", "is_oov", "token_id", keys)
+        return self.lookup.join(occurrences, "token_id", keys).withColumns(
+            {"vector": vector, "is_oov": F.expr(_is_missing("is_oov"))}
+        )
 
     def features(self, contexts: DataFrame, keys: Sequence[str], positions: str) -> DataFrame:
         """Add ``features`` and ``missing_ids`` to rows that have a ``context``.
@@ -78,19 +80,21 @@ class Embeddings:
         ``positions`` added. There is one join per slot, so contexts are never taken apart and
         regrouped, and all joins share one broadcast. A null context gives null in both columns.
         """
-        slots, rows = range(self.fmt.window), contexts
-        for slot in slots:
-            rows = self._attach(rows, f"context[{slot}]", [*keys, str(slot)]).withColumnsRenamed(
-                {"vector": f"_vector{slot}", "is_oov": f"_is_oov{slot}"}
-            )
-        terms = positional_terms(positions, self.fmt)
-        features = line_up([f"_vector{slot}" for slot in slots], terms)
-        missing = ", ".join(f"if(_is_oov{slot}, context[{slot}], NULL)" for slot in slots)
+        rows, vectors, missing = contexts, {}, []
+        for slot in range(self.fmt.window):
+            token_id, vector, is_oov = f"context[{slot}]", f"_vector{slot}", f"_is_oov{slot}"
+            joined = self.lookup.join(rows, token_id, keys)
+            rows = joined.withColumnsRenamed({"vector": vector, "is_oov": is_oov})
+            vectors[vector] = self._filled(vector, is_oov, token_id, [*keys, str(slot)])
+            missing.append(f"if({_is_missing(is_oov)}, {token_id}, NULL)")
+        features = line_up(list(vectors), positional_terms(positions, self.fmt))
+        missing_ids = F.expr(f"array_compact(array({', '.join(missing)}))")
         has_context = F.isnotnull("context")
-        return rows.select(
+        # Filling only after the last join lets all joins be compiled into one loop.
+        return rows.withColumns(vectors).select(
             *contexts.columns,
             F.when(has_context, features).alias("features"),
-            F.when(has_context, F.expr(f"array_compact(array({missing}))")).alias("missing_ids"),
+            F.when(has_context, missing_ids).alias("missing_ids"),
         )
 
     def examples(self, windows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,6 +103,7 @@ class Embeddings:
         featured = self.features(windows, keys, self.fmt.positions)
         return featured.select(*keys, "features", label.alias("label"))
 
+    @cached_property
     def matrix(self) -> tuple[np.ndarray, np.ndarray]:
         """The vectors and ``is_oov`` flags, indexed by id, of all ids that a prompt can yield.
 
@@ -111,14 +116,16 @@ class Embeddings:
         vectors = entries["vector"].combine_chunks().flatten().to_numpy()
         return vectors.reshape(id_count, width), entries["is_oov"].to_numpy()
 
-    def _attach(self, rows: DataFrame, token_id: str, occurrence: Sequence[str]) -> DataFrame:
-        is_oov = F.expr(_IS_OOV)
+    def _filled(self, vector: str, is_oov: str, token_id: str, occurrence: Sequence[str]) -> Column:
         if self.fmt.fill == "token":
-            vector = F.coalesce("vector", _fill(self.fmt, token_id))
-        else:
-            vector = F.when(is_oov, _fill(self.fmt, *occurrence)).otherwise(F.col("vector"))
-        joined = self.lookup.join(rows, token_id, occurrence)
-        return joined.withColumns({"vector": vector, "is_oov": is_oov})
+            return F.coalesce(vector, _fill(self.fmt, token_id))
+        fresh = F.when(F.expr(_is_missing(is_oov)), _fill(self.fmt, *occurrence))
+        return fresh.otherwise(F.col(vector))
+
+
+def _is_missing(is_oov: str) -> str:
+    """An id that the table does not even hold has no flag after the join."""
+    return f"coalesce({is_oov}, true)"
 
 
 def _fill(fmt: ExampleFormat, *key: str) -> Column:

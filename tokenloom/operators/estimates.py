@@ -21,21 +21,19 @@ COUNTERS_PER_SUPPORT = 20
 
 def distinct_contexts(windows: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
     """Per context length, the estimated number of distinct contexts and context-target pairs."""
-
-    def estimate(ids: list[str]) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({', '.join(ids)}), {HLL_BITS}))"
-
-    slots = [f"context[{slot}]" for slot in range(fmt.window)]
-    lengths = [
-        f"""struct(
+    hashes, summaries = [], []
+    for length in range(1, fmt.window + 1):
+        ids = ", ".join(f"context[{slot}]" for slot in range(fmt.window - length, fmt.window))
+        hashes.append(f"xxhash64({ids}) AS context{length}")
+        hashes.append(f"xxhash64({ids}, target) AS pair{length}")
+        summaries.append(f"""struct(
             {length} AS context_length,
             count(*) AS n_examples,
-            {estimate(slots[-length:])} AS approx_contexts,
-            {estimate([*slots[-length:], "target"])} AS approx_pairs
-        )"""
-        for length in range(1, fmt.window + 1)
-    ]
-    return windows.selectExpr(f"array({', '.join(lengths)}) AS lengths").selectExpr("inline(lengths)")
+            hll_sketch_estimate(hll_sketch_agg(context{length}, {HLL_BITS})) AS approx_contexts,
+            hll_sketch_estimate(hll_sketch_agg(pair{length}, {HLL_BITS})) AS approx_pairs
+        )""")
+    totals = windows.selectExpr(*hashes).selectExpr(f"array({', '.join(summaries)}) AS lengths")
+    return totals.selectExpr("inline(lengths)")
 
 
 def sentence_length_percentiles(runs: DataFrame, percents: Sequence[int]) -> DataFrame:

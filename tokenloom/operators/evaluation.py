@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenloom.functions import scoring
 from tokenloom.model.network import Model, logit_gradient, with_bias_input
 from tokenloom.model.scorer import Scorer
+from tokenloom.operators.embeddings import Embeddings
 from tokenloom.operators.vector_sum import Vectors, sum_over_tasks
 from tokenloom.runtime import Batches, small_table
 
@@ -23,6 +24,20 @@ def score_examples(examples: DataFrame, model: Model) -> DataFrame:
     return scored.select("*", "_score.*").drop("features", "_score")
 
 
+def score_windows(
+    windows: DataFrame, keys: Sequence[str], model: Model, embeddings: Embeddings
+) -> DataFrame:
+    """``score_examples`` for the examples of ``(*keys, context, target)``, without storing them.
+
+    The larger a corpus, the more of its contexts are repeats, and a batch scores each distinct one
+    once. So equal contexts are brought together while they are still a few ids each; a context
+    too frequent for one task is split by adaptive execution.
+    """
+    embeddings.require_format(model.fmt)
+    examples = embeddings.examples(windows.hint("rebalance", "context"), keys)
+    return score_examples(examples.sortWithinPartitions(F.xxhash64("features")), model)
+
+
 def fit_totals() -> list[Column]:
     """The aggregates ``n_examples``, ``n_correct``, ``accuracy`` and ``loss`` of scored rows."""
     return [
@@ -134,7 +149,8 @@ def mean_gradient(examples: DataFrame, model: Model) -> np.ndarray | None:
                 total += with_bias_input(features[rows]).T @ errors
         return {"total": total.ravel(), "count": count} if count[0] else {}
 
-    sums = sum_over_tasks(examples.select("features", "label"), task_sums, context.defaultParallelism)
+    needed = examples.select("features", "label")
+    sums = sum_over_tasks(needed, task_sums, reducers=context.defaultParallelism)
     if not sums:
         return None
     mean = sums["total"].reshape(-1, shape.class_count) / sums["count"]

@@ -49,7 +49,7 @@ def rejected_examples(examples: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT)
 
 
 def check_sums(fmt: ExampleFormat = DEFAULT_FORMAT) -> list[Column]:
-    """The aggregates ``label_sum`` and ``feature_sum``, by which copies of examples are compared."""
+    """The aggregates ``label_sum`` and ``feature_sum``, to compare copies of examples by."""
     return [
         F.sum("label").alias("label_sum"),
         F.sum(absolute_sum("features", fmt.input_size)).alias("feature_sum"),
@@ -80,7 +80,8 @@ def feature_profile(examples: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) ->
     return (
         distinct_examples(examples.where(has_width(fmt)))
         .selectExpr("posexplode(features) AS (place, value)")
-        .groupBy(F.expr(f"int(place div {width}) AS slot"), F.expr(f"place % {width} AS element_no"))
+        .selectExpr(f"int(place div {width}) AS slot", f"place % {width} AS element_no", "value")
+        .groupBy("slot", "element_no")
         .agg(
             F.count(value).alias("n_values"),
             F.count_if(F.isnull(value)).alias("n_bad"),

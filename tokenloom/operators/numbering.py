@@ -62,10 +62,9 @@ def number_in_random_order(
     )
     # One row per span, so both this collect and the broadcast below are bounded by the task count.
     sizes = dict(sorted(drawn.groupBy("_span").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    offsets = small_table(
-        spark, ({"_span": span, "_start": start} for span, start in starts), "_span int, _start long"
-    )
+    starts = accumulate(sizes.values(), initial=0)
+    entries = [{"_span": span, "_start": start} for span, start in zip(sizes, starts)]
+    offsets = small_table(spark, entries, "_span int, _start long")
     place = F.row_number().over(Window.partitionBy("_span").orderBy("_draw", *keys))
     numbered = (
         drawn.repartitionById(span_count, "_span")

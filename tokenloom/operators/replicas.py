@@ -13,11 +13,12 @@ ROW_KEYS = ["run_id", "round_no", "tensor", "row_idx"]
 
 def average_replicas(replicas: DataFrame) -> DataFrame:
     """Per cell of each round's tensors, the workers' mean weight and mean optimizer moments."""
+    lists = ("weights", "adam_m", "adam_v")
     weight = finite_or_null(F.col("cell.weights"))
     return (
         _by_matrix_row(replicas)
         .selectExpr("*", "array_size(weights) AS n_weights")
-        .withColumns({n: F.expr(f"coalesce({n}, array())") for n in ("weights", "adam_m", "adam_v")})
+        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
         .selectExpr("*", "posexplode(arrays_zip(weights, adam_m, adam_v)) AS (col_idx, cell)")
         .groupBy(*ROW_KEYS, "col_idx")
         .agg(

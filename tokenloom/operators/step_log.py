@@ -134,7 +134,10 @@ def round_stragglers(log: DataFrame) -> DataFrame:
         log.dropDuplicates(ENTRY_KEYS)
         .withColumns({"wall_ms": F.zeroifnull("wall_ms"), "was_retried": was_retried})
         .groupBy("run_id", "round_no", "worker_no")
-        .agg(F.expr("sum(wall_ms) AS busy_ms"), F.expr("sum(if(was_retried, wall_ms, 0)) AS lost_ms"))
+        .agg(
+            F.expr("sum(wall_ms) AS busy_ms"),
+            F.expr("sum(if(was_retried, wall_ms, 0)) AS lost_ms"),
+        )
     )
     return workers.groupBy("run_id", "round_no").agg(
         F.expr("int(count(*)) AS n_workers"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.arrays import all_token_ids, last_items
+from tokenloom.functions.arrays import all_token_ids
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat, require_at_least
 
 
@@ -40,19 +40,22 @@ def sliding_windows(
     )
 
 
+def fitted_context(tokens: Column, fmt: ExampleFormat = DEFAULT_FORMAT) -> Column:
+    """The last ids of a list, padded in front to the context length."""
+    padding = F.array_repeat(F.lit(fmt.pad_id), fmt.window)
+    return F.slice(F.concat(padding, tokens), -fmt.window, fmt.window)
+
+
 def fit_context(sequences: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
-    """Replace ``tokens`` by ``context``: its last ids, padded in front to the context length.
+    """Replace ``tokens`` by its fitted ``context``, ``n_padded`` and ``n_dropped``.
 
-    Also adds ``n_padded`` and ``n_dropped``. All three are null for an unusable list.
+    All three are null for an unusable list.
     """
-    tokens = F.col("tokens")
-    usable = all_token_ids(tokens)
-    n_padded = F.greatest(fmt.window - F.size(tokens), F.lit(0))
-    context = F.concat(F.array_repeat(F.lit(fmt.pad_id), n_padded), last_items(tokens, fmt.window))
-    return sequences.withColumns(
-        {
-            "context": F.when(usable, context),
-            "n_padded": F.when(usable, n_padded),
-            "n_dropped": F.when(usable, F.greatest(F.size(tokens) - fmt.window, F.lit(0))),
-        }
-    ).drop("tokens")
+    columns = {
+        "context": fitted_context(F.col("tokens"), fmt),
+        "n_padded": F.expr(f"greatest({fmt.window} - size(tokens), 0)"),
+        "n_dropped": F.expr(f"greatest(size(tokens) - {fmt.window}, 0)"),
+    }
+    usable = all_token_ids(F.col("tokens"))
+    fitted = sequences.withColumns({name: F.when(usable, value) for name, value in columns.items()})
+    return fitted.drop("tokens")

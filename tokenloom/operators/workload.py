@@ -53,7 +53,7 @@ class Workload:
         numbered, n_examples = number_in_random_order(examples, keys, settings.seed, "number")
         n_workers = min(settings.workers or default_worker_count(n_examples), max(n_examples, 1))
         dealt = numbered.selectExpr(
-            f"number % {n_workers} AS worker", f"number div {n_workers} AS turn", "features", "label"
+            "*", f"number % {n_workers} AS worker", f"number div {n_workers} AS turn"
         )
         return cls._store(dealt, n_examples, n_workers, settings)
 

@@ -41,7 +41,7 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and loss per class, which show the tokens that the model has learned."""
+    """Precision, recall, F1 and loss per class, to see which tokens the model has learned."""
     model = read_current_model(spark, data_dir)
     return evaluation.class_metrics(read_examples_to_score(spark, data_dir), model)
 
@@ -68,7 +68,12 @@ def loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, perplexity and hits per file of the corpus, without storing its examples."""
     lines = read_table(spark, data_dir, "corpus_lines")
-    scored = _score_windows(spark, data_dir, run_windows(encode_corpus(lines)))
+    scored = evaluation.score_windows(
+        run_windows(encode_corpus(lines)),
+        WINDOW_KEYS,
+        read_current_model(spark, data_dir),
+        read_embeddings(spark, data_dir),
+    )
     totals = scored.groupBy("file_id").agg(*evaluation.fit_totals())
     every_file = lines.select("file_id").distinct().join(totals, "file_id", "left")
     return every_file.fillna(0, ["n_examples", "n_correct"]).selectExpr(
@@ -79,16 +84,11 @@ def corpus_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy on the whole corpus, estimated from a random sample of its examples."""
     sample, total = sample_windows(read_corpus_runs(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED)
-    totals = _score_windows(spark, data_dir, sample).agg(*evaluation.fit_totals())
-    return totals.selectExpr(
+    examples = read_embeddings(spark, data_dir).examples(spread(sample, *WINDOW_KEYS), WINDOW_KEYS)
+    scored = evaluation.score_examples(examples, read_current_model(spark, data_dir))
+    return scored.agg(*evaluation.fit_totals()).selectExpr(
         f"{total}L AS n_examples",
         "n_examples AS n_scored",
         "loss AS approx_loss",
         "accuracy AS approx_accuracy",
     )
-
-
-def _score_windows(spark: SparkSession, data_dir: str, windows: DataFrame) -> DataFrame:
-    """Score windows, which are spread while they are still a few ids each."""
-    examples = read_embeddings(spark, data_dir).examples(spread(windows, *WINDOW_KEYS), WINDOW_KEYS)
-    return evaluation.score_examples(examples, read_current_model(spark, data_dir))

@@ -53,7 +53,8 @@ FROM (SELECT *, {FILL_VECTOR} AS vector FROM missing)
 POSITIONED_VECTORS_SQL = f"""
 WITH {SEQUENCES}, {EMBEDDINGS},
 slots AS (
-    SELECT seq_id, unnest(range(5))::INT AS slot, unnest(([1, 1, 1, 1, 1] || tokens)[-5:]) AS token_id
+    SELECT seq_id, unnest(range(5))::INT AS slot,
+           unnest(([1, 1, 1, 1, 1] || tokens)[-5:]) AS token_id
     FROM sequences
 ),
 variants AS (

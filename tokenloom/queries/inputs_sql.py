@@ -8,7 +8,8 @@ sequences AS (
 
 OCCURRENCES = f"""{SEQUENCES},
 occurrences AS (
-    SELECT seq_id, (generate_subscripts(tokens, 1) - 1)::INT AS token_idx, unnest(tokens) AS token_id
+    SELECT seq_id, (generate_subscripts(tokens, 1) - 1)::INT AS token_idx,
+           unnest(tokens) AS token_id
     FROM sequences
 )"""
 

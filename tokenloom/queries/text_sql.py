@@ -18,6 +18,7 @@ SENTENCES_SQL = f"WITH {SENTENCES} SELECT file_id, sent_idx, sentence FROM sente
 
 WORDS_SQL = f"""
 WITH {SENTENCES}
-SELECT file_id, sent_idx, (generate_subscripts(words, 1) - 1)::INT AS word_idx, unnest(words) AS word
+SELECT file_id, sent_idx, (generate_subscripts(words, 1) - 1)::INT AS word_idx,
+       unnest(words) AS word
 FROM (SELECT *, regexp_extract_all(sentence, '[^ ]+') AS words FROM sentences)
 """

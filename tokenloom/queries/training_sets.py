@@ -52,7 +52,7 @@ def refresh_training_set(
     before = dataset.build_training_set(early, embeddings, location).read()
     after = dataset.refresh_training_set(early, late, embeddings, location).read()
 
-    outcome = "CASE WHEN every(is_early) THEN 'kept' WHEN any(is_early) THEN 'replaced' ELSE 'added' END"
+    outcome = "if(every(is_early), 'kept', if(any(is_early), 'replaced', 'added'))"
     outcomes = lines.groupBy("file_id").agg(F.expr(outcome).alias("outcome"))
     sizes = before.groupBy("file_id").agg(F.expr("count(*) AS examples_before"))
     totals = after.groupBy("file_id").agg(F.expr("count(*) AS examples_after"), *check_sums())

@@ -20,9 +20,9 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sequence cut or padded to the context length."""
+    sequences = read_table(spark, data_dir, "token_sequences").select("seq_id", "tokens")
     # Fitting first means that a few ids per sequence are shuffled instead of all of them.
-    contexts = fit_context(read_table(spark, data_dir, "token_sequences").select("seq_id", "tokens"))
-    return contexts.distinct().withColumn("context", spaced("context"))
+    return fit_context(sequences).distinct().withColumn("context", spaced("context"))
 
 
 def label_fold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tokenloom.model.network import Model
 from tokenloom.operators.embeddings import Embeddings
-from tokenloom.operators.generation import answer_requests
-from tokenloom.runtime import task_count
+from tokenloom.operators.generation import answer_requests, distinct_prompts
 from tokenloom.settings import PLAIN_STYLE, PromptStyle
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.streaming.sinks import start_sink
@@ -25,11 +24,11 @@ def answer_prompts(
     A request that is delivered again gets the same answer, which replaces the stored one. So the
     stream needs no state at all.
     """
-    spark = requests.sparkSession
-    table = KeyedTable(spark, location)
-    answers = answer_requests(requests.repartition(task_count(spark)), model, embeddings, style)
+    embeddings.require_format(model.fmt)
+    table = KeyedTable(requests.sparkSession, location)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.dropDuplicates(["prompt_id"]), ["prompt_id"], batch_id=batch_id)
+        answers = answer_requests(distinct_prompts(batch), model, embeddings, style)
+        table.upsert(answers.drop("prompt", "n_tokens"), ["prompt_id"], batch_id=batch_id)
 
-    return start_sink(answers.drop("prompt", "n_tokens"), location, upsert, available_now)
+    return start_sink(requests, location, upsert, available_now)
