@@ -12,7 +12,8 @@ from tokenloom.sources.tables import read_table
 def test_line_numbers_do_not_depend_on_the_splits(spark, configure, tmp_path, split_bytes):
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     configure("spark.sql.files.openCostInBytes", 1)
-    long_file = [" é\f\u2028x" * (number % 4) for number in range(150)] + ["y" * 300, "same", "same"]
+    long_file = [" é\f\u2028x" * (number % 4) for number in range(150)]
+    long_file += ["y" * 300, "same", "same"]
     (tmp_path / "long.txt").write_text("\n".join(long_file) + "\n")
     (tmp_path / "inner").mkdir()
     # The invalid byte is made up for the test.
@@ -45,7 +46,8 @@ def test_a_corpus_may_be_text_lines_or_documents(spark, tmp_path):
 def test_embedding_files_are_numbered_through_in_name_order(spark, tmp_path):
     (tmp_path / "part-1").write_text("c\n")
     (tmp_path / "part-0").write_text("a\nb\n")
-    lines = text_files.read_embedding_lines(spark, str(tmp_path))
+    (tmp_path / "notes").write_text("not an embedding\n")
+    lines = text_files.read_embedding_lines(spark, f"{tmp_path}/part-*")
     assert sorted(rows(lines)) == list(enumerate("abc"))
 
 

@@ -29,13 +29,18 @@ class HadoopPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def matches_anything(self) -> bool:
+        """Like ``exists``, for an input path that may be a glob pattern."""
+        return bool(self._matches())
+
     def holds_parquet(self) -> bool:
-        """Whether this is a Parquet file, or a folder whose first data file is one."""
-        files = self._files.listFiles(self._path, True)
-        while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name.endswith(".parquet")
+        """Whether the first data file at or below this input path is a Parquet file."""
+        for match in self._matches():
+            files = self._files.listFiles(match.getPath(), True)
+            while files.hasNext():
+                name = files.next().getPath().getName()
+                if not name.startswith(("_", ".")):
+                    return name.endswith(".parquet")
         return False
 
     def read_bytes(self) -> bytes:
@@ -63,6 +68,9 @@ class HadoopPath:
             raise FileExistsError(str(folder))
         return folder
 
+    def _matches(self) -> Sequence:
+        return self._files.globStatus(self._path) or []
+
 
 class OwnFolder(HadoopPath):
     """A folder that this run made with ``create_folder``: the only kind it may remove."""
@@ -81,7 +89,7 @@ def check_locations(spark: SparkSession, inputs: Sequence[str], outputs: Sequenc
         raise ValueError("a location is empty")
     taken = [HadoopPath(spark, location) for location in inputs]
     for path in taken:
-        if not path.exists():
+        if not path.matches_anything():
             raise ValueError(f"{path} does not exist")
     for location in outputs:
         output = HadoopPath(spark, location)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The size of a table, in bytes, up to which it is broadcast.
@@ -16,6 +16,12 @@ SALT_COUNT = 64
 _ENTRY_BYTES = 64
 
 
+def fits_broadcast(spark: SparkSession, max_rows: int, value_bytes: int = 0) -> bool:
+    """Whether a table of at most this size stays within the session's broadcast limit."""
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
+    return max_rows * (_ENTRY_BYTES + value_bytes) <= limit
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per ``key``, and whether it is small enough to broadcast."""
@@ -26,9 +32,8 @@ class Lookup:
 
     @classmethod
     def sized(cls, table: DataFrame, key: str, max_rows: int, value_bytes: int = 0) -> "Lookup":
-        """Check an upper bound of the table's size against the session's broadcast limit."""
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
-        return cls(table, key, max_rows * (_ENTRY_BYTES + value_bytes) <= limit)
+        """Choose the way to join from an upper bound of the table's size."""
+        return cls(table, key, fits_broadcast(table.sparkSession, max_rows, value_bytes))
 
     def join(
         self, rows: DataFrame, on: str, spread_by: Sequence[str], how: str = "left"

@@ -10,8 +10,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tokenloom.operators.lookup import fits_broadcast
 from tokenloom.runtime import materialize, small_table, task_count
 
+# Room for the group and span of an entry, which may hold a file's path.
+_SPAN_KEY_BYTES = 192
+
 
 def sum_of_earlier(value: Column | str, ordered: WindowSpec) -> Column:
     """The sum of ``value`` over the earlier rows of an ordered window; 0 for its first row."""
@@ -30,12 +34,11 @@ def number_in_task_order(rows: DataFrame, group: str, span: Column, name: str) -
         rows.select("*", span.alias("_span"), F.monotonically_increasing_id().alias("_serial")),
         "numbering",
     )
-    rows_before = sum_of_earlier("_size", Window.partitionBy(group).orderBy("_span"))
-    shifts = (
-        stamped.groupBy(*keys)
-        .agg(F.min("_serial").alias("_first"), F.count("*").alias("_size"))
-        .select(*keys, (rows_before - F.col("_first")).alias("_shift"))
-    )
+    spans = stamped.groupBy(*keys).agg(F.expr("min(_serial) AS _first"), F.expr("count(*) AS _n"))
+    rows_before = sum_of_earlier("_n", Window.partitionBy(group).orderBy("_span"))
+    shifts = spans.select(*keys, (rows_before - F.col("_first")).alias("_shift"))
+    if fits_broadcast(rows.sparkSession, spans.count(), _SPAN_KEY_BYTES):
+        shifts = F.broadcast(shifts)
     number = (F.col("_serial") + F.col("_shift")).alias(name)
     return stamped.join(shifts, keys, "left").select(*rows.columns, number)
 

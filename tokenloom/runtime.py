@@ -24,16 +24,27 @@ _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` with some SQL settings changed, leaving the caller's as they are."""
     session = spark.newSession()
-    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in {**changed, **overrides}.items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Other names are options for the file systems, such as credentials.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    for name, value in overrides.items():
         session.conf.set(name, value)
     return session
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a CPU-bound stage: the configured shuffle partitions, at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """Tasks for a CPU-bound stage: the shuffle partitions, and at least one per core.
+
+    On a single machine, Spark's default of 200 partitions would only add overhead.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -59,10 +70,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = Path(tempfile.gettempdir()).as_uri()
     folder = HadoopPath(spark, shared).create_folder(f"tokenloom-{purpose}-{uuid.uuid4().hex}")
