@@ -13,16 +13,17 @@ from tokenloom.operators.vector_sum import SLICE_LENGTH, sum_over_tasks
 from tokenloom.operators.workload import Workload, default_worker_count
 
 
-def test_vectors_are_summed_over_all_tasks(spark):
+@pytest.mark.parametrize("fan_in", [3, 48])
+def test_vectors_are_summed_over_all_tasks(spark, fan_in):
     ramp = np.arange(2 * SLICE_LENGTH + 5, dtype=np.float32)
 
     def task_sums(batches):
         count = sum(map(len, batches))
         return {"long": ramp * count, "short": np.array([count])} if count else {}
 
-    sums = sum_over_tasks(spark.range(0, 7, numPartitions=11), task_sums, reducers=2)
+    sums = sum_over_tasks(spark.range(0, 7, numPartitions=11), task_sums, tasks=11, fan_in=fan_in)
     assert sums["short"].tolist() == [7] and np.array_equal(sums["long"], ramp * 7)
-    assert sum_over_tasks(spark.range(0), task_sums, reducers=2) == {}
+    assert sum_over_tasks(spark.range(0), task_sums, tasks=1) == {}
 
 
 @pytest.mark.parametrize("workers", [1, 3, 3 * os.cpu_count()])

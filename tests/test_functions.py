@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force as plain
 from tests.support import frame, rows
 from tokenloom.functions import arrays, text, tokenizer, vectors
 
@@ -27,6 +28,15 @@ def test_words_are_encoded_alone_and_texts_as_a_whole(spark):
     assert whole[:3] == [[31373, 3730, 314, 716, 4856], None, []]
 
 
+def test_white_space_of_any_length_is_encoded():
+    encode = tokenizer.load_vocabulary(VOCABULARY).encode_ordinary
+    for length in (1, 2, 511, 512, 513, 514, 1024, 1025):
+        for value in ("a" + "\n" * length, "\n" * length + "a", "\n" * length + " a"):
+            assert encode(value) == plain.encode(value)
+    vast = " " * 2_000_000 + "a"
+    assert plain.decode(encode(vast)) == vast
+
+
 def test_another_vocabulary_round_trips(spark):
     def round_trip(value):
         ids = tokenizer.encode_text(value, "byte_bpe_multi_50k")

@@ -1,4 +1,4 @@
-"""Estimates over an encoded corpus, from sketches of fixed size or from a sample."""
+"""Estimates over an encoded corpus, from small summaries or from a sample."""
 
 import math
 from collections.abc import Sequence
@@ -11,40 +11,60 @@ from tokenloom.operators.token_runs import WINDOW_KEYS, run_windows, sentence_le
 from tokenloom.runtime import materialize
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 
-# 2**16 HyperLogLog registers give a standard error of 0.4%.
-HLL_BITS = 16
-# A percentile is off by at most one rank in this many.
-PERCENTILE_ACCURACY = 10_000
+# 2**15 HyperLogLog registers give a standard error of 0.6%.
+HLL_BITS = 15
+# The tasks' sketches are merged in this many groups first, so no task has to merge them all.
+SKETCH_MERGERS = 512
 # A frequent-items sketch of this many counters per 1/support errs by less than support/4.
 COUNTERS_PER_SUPPORT = 20
 
 
 def distinct_contexts(windows: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
     """Per context length, the estimated number of distinct contexts and context-target pairs."""
-    hashes, summaries = [], []
+    hashes, summaries = {}, []
     for length in range(1, fmt.window + 1):
         ids = ", ".join(f"context[{slot}]" for slot in range(fmt.window - length, fmt.window))
-        hashes.append(f"xxhash64({ids}) AS context{length}")
-        hashes.append(f"xxhash64({ids}, target) AS pair{length}")
+        hashes[f"contexts{length}"] = F.expr(f"xxhash64({ids})")
+        hashes[f"pairs{length}"] = F.expr(f"xxhash64({ids}, target)")
         summaries.append(f"""struct(
             {length} AS context_length,
-            count(*) AS n_examples,
-            hll_sketch_estimate(hll_sketch_agg(context{length}, {HLL_BITS})) AS approx_contexts,
-            hll_sketch_estimate(hll_sketch_agg(pair{length}, {HLL_BITS})) AS approx_pairs
+            coalesce(sum(n), 0) AS n_examples,
+            hll_sketch_estimate(hll_union_agg(contexts{length})) AS approx_contexts,
+            hll_sketch_estimate(hll_union_agg(pairs{length})) AS approx_pairs
         )""")
-    totals = windows.selectExpr(*hashes).selectExpr(f"array({', '.join(summaries)}) AS lengths")
+    sketches = (
+        windows.withColumns({**hashes, "merger": F.spark_partition_id() % SKETCH_MERGERS})
+        .groupBy("merger")
+        .agg(
+            F.expr("count(*) AS n"),
+            *(F.hll_sketch_agg(name, HLL_BITS).alias(name) for name in hashes),
+        )
+    )
+    totals = sketches.selectExpr(f"array({', '.join(summaries)}) AS lengths")
     return totals.selectExpr("inline(lengths)")
 
 
 def sentence_length_percentiles(runs: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """``(pct, n_sentences, approx_length)``; no rows for a corpus without sentences."""
-    fractions = [percent / 100 for percent in percents]
-    summary = runs.select(
-        F.count(sentence_length()).alias("n_sentences"),
-        F.percentile_approx(sentence_length(), fractions, PERCENTILE_ACCURACY).alias("lengths"),
+    """``(pct, n_sentences, approx_length)``; no rows for a corpus without sentences.
+
+    They are read off a histogram, which is smaller than the tasks' quantile sketches would be:
+    it takes ``k * k / 2`` tokens to make ``k`` different lengths.
+    """
+    histogram = (
+        runs.where("ends_sentence")
+        .groupBy(sentence_length().alias("length"))
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("sum(n) AS n_sentences", "sort_array(collect_list(struct(length, n))) AS bins")
     )
-    return summary.selectExpr("*", "posexplode(lengths) AS (place, approx_length)").select(
-        F.lit(list(percents))[F.col("place")].alias("pct"), "n_sentences", "approx_length"
+    last_needed_bin = """aggregate(
+        slice(bins, 2, size(bins)),
+        bins[0],
+        (seen, bin) -> if(100 * seen.n < pct * n_sentences, (bin.length, seen.n + bin.n AS n), seen)
+    )"""
+    return (
+        histogram.where("n_sentences > 0")
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .selectExpr("pct", "n_sentences", f"{last_needed_bin}.length AS approx_length")
     )
 
 

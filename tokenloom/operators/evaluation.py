@@ -15,7 +15,7 @@ from tokenloom.model.network import Model, logit_gradient, with_bias_input
 from tokenloom.model.scorer import Scorer
 from tokenloom.operators.embeddings import Embeddings
 from tokenloom.operators.vector_sum import Vectors, sum_over_tasks
-from tokenloom.runtime import Batches, small_table
+from tokenloom.runtime import Batches, small_table, task_count
 
 
 def score_examples(examples: DataFrame, model: Model) -> DataFrame:
@@ -135,8 +135,8 @@ def mean_gradient(examples: DataFrame, model: Model) -> np.ndarray | None:
     Both layers are linear, so all derivatives follow from one matrix: the sum over the examples of
     input times logit error. Only that is summed over the tasks.
     """
-    shape, context = model.shape, examples.sparkSession.sparkContext
-    shared = context.broadcast(Scorer(model))
+    shape, spark = model.shape, examples.sparkSession
+    shared = spark.sparkContext.broadcast(Scorer(model))
 
     def task_sums(batches: Batches) -> Vectors:
         total, count = np.zeros((shape.input_size + 1, shape.class_count)), np.zeros(1)
@@ -149,8 +149,7 @@ def mean_gradient(examples: DataFrame, model: Model) -> np.ndarray | None:
                 total += with_bias_input(features[rows]).T @ errors
         return {"total": total.ravel(), "count": count} if count[0] else {}
 
-    needed = examples.select("features", "label")
-    sums = sum_over_tasks(needed, task_sums, reducers=context.defaultParallelism)
+    sums = sum_over_tasks(examples.select("features", "label"), task_sums, task_count(spark))
     if not sums:
         return None
     mean = sums["total"].reshape(-1, shape.class_count) / sums["count"]

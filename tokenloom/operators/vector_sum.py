@@ -1,67 +1,77 @@
 """Element-wise sums of model-sized vectors over any number of tasks."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tokenloom.runtime import Batches, map_batches
 
 Vectors = dict[str, np.ndarray]
 
 SLICE_LENGTH = 2**15
-# Summing tasks at most, which keeps the number of shuffle blocks linear in the number of senders.
-MAX_REDUCERS = 256
+FAN_IN = 48
 
-_SLICES = "name string, slice_no int, task int, dtype string, content binary"
+_SLICES = "name string, slice_no int, copy_no int, dtype string, content binary"
 
 
 def sum_over_tasks(
-    rows: DataFrame, task_sums: Callable[[Batches], Vectors], reducers: int
+    rows: DataFrame, task_sums: Callable[[Batches], Vectors], tasks: int, fan_in: int = FAN_IN
 ) -> Vectors:
     """Add up, by name and in double precision, the vectors that each task makes of its rows.
 
-    The vectors are cut into slices, which up to ``reducers`` tasks sum after a shuffle. So nothing
-    holds more than one copy of them in memory, and only the totals are collected. Slices are added
-    in task order, which makes the rounding repeatable.
+    The vectors are cut into slices and summed in a tree of shuffles, sized for about ``tasks``
+    copies. At each level, ``fan_in`` copies become one and as many tasks share their slices, so a
+    task receives about one copy's worth of data on a cluster of any size. Only the totals are
+    collected. Copies are added in a fixed order, which makes the rounding repeatable.
     """
-
-    def send(batches: Batches) -> Batches:
-        for name, vector in task_sums(batches).items():
-            for slice_no, start in enumerate(range(0, len(vector), SLICE_LENGTH)):
-                yield _encode(name, slice_no, vector[start : start + SLICE_LENGTH])
-
-    def add(batches: Batches) -> Batches:
-        totals = {}
-        for key, values in _decode(batches):
-            if key in totals:
-                totals[key] += values
-            else:
-                totals[key] = values.astype(np.float64)
-        return (_encode(*key, total) for key, total in totals.items())
-
-    slices = (
-        map_batches(rows, send, _SLICES)
-        .repartitionById(min(reducers, MAX_REDUCERS), "slice_no")
-        .sortWithinPartitions("task")
-    )
-    totals = dict(_decode(map_batches(slices, add, _SLICES).toArrow().to_batches()))
+    slices, copies = map_batches(rows, partial(_send, task_sums=task_sums), _SLICES), tasks
+    while True:
+        width, copies = min(copies, fan_in), math.ceil(copies / fan_in)
+        receiver = F.expr(f"copy_no % {copies} * {width} + slice_no % {width}")
+        routed = slices.repartitionById(copies * width, receiver).sortWithinPartitions("copy_no")
+        slices = map_batches(routed, partial(_add, width=width), _SLICES)
+        if copies == 1:
+            break
+    totals = dict(_decode(slices.toArrow().to_batches()))
     return {
         name: np.concatenate([totals[key] for key in sorted(totals) if key[0] == name])
         for name in {name for name, _ in totals}
     }
 
 
-def _encode(name: str, slice_no: int, values: np.ndarray) -> pa.RecordBatch:
+def _send(batches: Batches, task_sums: Callable[[Batches], Vectors]) -> Batches:
+    copy_no = TaskContext.get().partitionId()
+    for name, vector in task_sums(batches).items():
+        for slice_no, start in enumerate(range(0, len(vector), SLICE_LENGTH)):
+            yield _encode(name, slice_no, copy_no, vector[start : start + SLICE_LENGTH])
+
+
+def _add(batches: Batches, width: int) -> Batches:
+    totals = {}
+    for key, values in _decode(batches):
+        if key in totals:
+            totals[key] += values
+        else:
+            totals[key] = values.astype(np.float64)
+    copy_no = TaskContext.get().partitionId() // width
+    for (name, slice_no), total in totals.items():
+        yield _encode(name, slice_no, copy_no, total)
+
+
+def _encode(name: str, slice_no: int, copy_no: int, values: np.ndarray) -> pa.RecordBatch:
     """A row of ``_SLICES`` that shares the memory of ``values``."""
     offsets = pa.py_buffer(np.array([0, values.nbytes], np.int32))
     return pa.record_batch(
         {
             "name": pa.array([name], pa.string()),
             "slice_no": pa.array([slice_no], pa.int32()),
-            "task": pa.array([TaskContext.get().partitionId()], pa.int32()),
+            "copy_no": pa.array([copy_no], pa.int32()),
             "dtype": pa.array([values.dtype.str], pa.string()),
             "content": pa.Array.from_buffers(pa.binary(), 1, [None, offsets, pa.py_buffer(values)]),
         }

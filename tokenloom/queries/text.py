@@ -18,7 +18,7 @@ VOCABULARY = DEFAULT_FORMAT.vocabulary
 
 def line_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's lines as one running text, so that sentences can span lines."""
-    return sentences.stitch_documents(read_table(spark, data_dir, "documents"))
+    return sentences.stitch_documents(_documents(spark, data_dir))
 
 
 def sentence_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded as one string, as in generation."""
-    documents = spread_few_files(read_table(spark, data_dir, "documents"), "doc_id")
+    documents = _documents(spark, data_dir)
     encoded = documents.withColumn("tokens", encode_text(F.col("text"), VOCABULARY))
     return encoded.select(
         "doc_id", F.array_size("tokens").alias("n_tokens"), spaced("tokens").alias("token_ids")
@@ -62,10 +62,13 @@ def detokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every context of the documents with the token that follows it, and that token's label."""
-    documents = spread_few_files(read_table(spark, data_dir, "documents"), "doc_id")
-    encoded = sentences.split_documents(documents).withColumn(
+    encoded = sentences.split_documents(_documents(spark, data_dir)).withColumn(
         "tokens", encode_words(F.col("sentence"), VOCABULARY)
     )
     label = fold_label(F.col("target"), DEFAULT_FORMAT.class_count)
     windows = sliding_windows(encoded, ["doc_id", "sent_idx"])
     return windows.withColumns({"context": spaced("context"), "label": label})
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_few_files(read_table(spark, data_dir, "documents"), "doc_id")

@@ -1,10 +1,12 @@
 """Sentences and training examples from text that is still arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tokenloom.operators.blocks import BLOCK_KEYS, line_blocks
 from tokenloom.operators.embeddings import Embeddings
+from tokenloom.operators.examples import check_sums
 from tokenloom.operators.sentences import sentences_of_blocks
 from tokenloom.operators.windows import sliding_windows, usable_sequences
 from tokenloom.sources.keyed_table import KeyedTable
@@ -52,3 +54,10 @@ def append_examples(
         training_set.add(parsed.examples(windows, build.keys), batch_id=batch_id)
 
     return start_sink(usable_sequences(sequences), location, append, available_now)
+
+
+def read_sequence_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Per ``seq_id``, the number and check sums of the examples that ``append_examples`` stored."""
+    training_set = TrainingSet(spark, location)
+    sums = check_sums(training_set.finished_build().fmt)
+    return training_set.read().groupBy("seq_id").agg(F.expr("count(*) AS n_examples"), *sums)

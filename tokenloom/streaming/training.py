@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tokenloom.model.network import Model
+from tokenloom.operators.evaluation import compare_models
 from tokenloom.operators.examples import valid_examples
 from tokenloom.operators.training import train_epochs
 from tokenloom.operators.workload import Workload
@@ -49,3 +50,14 @@ def read_trained_model(spark: SparkSession, location: str) -> tuple[Model, int]:
         raise ValueError(f"no model is stored at {location}")
     model, facts = restored
     return model, facts["n_trained"]
+
+
+def training_progress(examples: DataFrame, start: Model, location: str) -> DataFrame:
+    """One row that compares the last saved model with ``start`` on valid ``examples``."""
+    trained, n_trained = read_trained_model(examples.sparkSession, location)
+    return compare_models(examples, {"start": start, "trained": trained}).selectExpr(
+        f"{n_trained}L AS n_trained",
+        "start_loss AS loss_before",
+        "trained_loss AS loss_after",
+        "try_divide(both_right + only_trained_right, n_examples) AS accuracy_after",
+    )
