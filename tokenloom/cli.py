@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     data.add_argument("corpus", help="text files, or a Parquet table of lines or of documents")
     _add_embedding_arguments(data)
     data.add_argument("output", help="where the training set is stored")
-    data.add_argument("--batch-size", type=int, default=STORED_BATCH_SIZE, help="of stored batches")
+    data.add_argument("--batch-size", type=int, default=STORED_BATCH_SIZE, help="rows per batch")
     data.add_argument("--parts", type=int, default=1, help="units in which the set is committed")
     data.add_argument("--resume", action="store_true", help="continue a build that stopped")
     _add_settings(data, ExampleFormat, "example format")
@@ -135,11 +135,12 @@ def _add_settings(command: argparse.ArgumentParser, settings: type[Settings], ti
     """Offer every field of a settings class as an option."""
     group = command.add_argument_group(title)
     for field in fields(settings):
+        has_default = field.default is not None
         group.add_argument(
             f"--{field.name.replace('_', '-')}",
-            type=int if field.default is None else type(field.default),
+            type=type(field.default) if has_default else int,
             default=field.default,
-            help="default: %(default)s",
+            help=field.metadata["meaning"] + (" (default: %(default)s)" if has_default else ""),
         )
 
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tokenloom.functions.arrays import MAX_SPELLED_OUT
 from tokenloom.settings import DEFAULT_FORMAT, POSITION_VARIANTS, ExampleFormat, require_one_of
 
 # The base of the positional wavelengths (Vaswani et al., 2017).
@@ -44,17 +45,15 @@ def positional_terms(variant: str, fmt: ExampleFormat = DEFAULT_FORMAT) -> np.nd
     return np.where(elements % 2 == 0, np.sin(angles), np.cos(angles))
 
 
-def add_slot_terms(vector_name: str, slot_name: str, terms: np.ndarray) -> Column:
-    """A vector column plus the row of ``terms`` that a column of slot numbers selects."""
-    elements = [
-        f"{vector_name}[{index}] + array({', '.join(f'{term!r}D' for term in column)})[{slot_name}]"
-        for index, column in enumerate(terms.T.tolist())
-    ]
-    return F.expr(f"array({', '.join(elements)})")
+def add_slot_terms(vector: Column | str, slot: Column | str, terms: np.ndarray) -> Column:
+    """A vector plus the row of ``terms`` for its slot."""
+    return _add(vector, F.get(F.array(*map(_literal, terms)), slot))
 
 
-def line_up(vector_names: list[str], terms: np.ndarray) -> Column:
+def line_up(vector_names: Sequence[str], terms: np.ndarray) -> Column:
     """The named vector columns in a row, each with its row of ``terms`` added."""
+    if terms.size > MAX_SPELLED_OUT:
+        return _add(F.concat(*vector_names), _literal(terms.ravel()))
     elements = [
         f"{name}[{index}] + {term!r}D"
         for name, row in zip(vector_names, terms.tolist(), strict=True)
@@ -85,3 +84,11 @@ def dense_one_hot(label: Column, class_count: int) -> Column:
         F.array(F.lit(1.0)),
         F.array_repeat(zero, class_count - 1 - label),
     )
+
+
+def _literal(values: np.ndarray) -> Column:
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
+
+
+def _add(first: Column | str, second: Column) -> Column:
+    return F.zip_with(first, second, lambda left, right: left + right)

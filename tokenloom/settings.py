@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 POSITION_VARIANTS = ("sine", "interleaved", "none")
 FILL_MODES = ("token", "occurrence")
@@ -27,31 +28,26 @@ def require_one_of(choices: Sequence[str], **values: str) -> None:
             raise ValueError(f"{name} must be one of {', '.join(choices)}, not {value!r}")
 
 
+def _setting(default: Any, meaning: str) -> Any:
+    """A field with the explanation that the command line shows for it."""
+    return field(default=default, metadata={"meaning": meaning})
+
+
 @dataclass(frozen=True)
 class ExampleFormat:
     """How text becomes model input and labels.
 
     It is stored with every training set and model, so that all stages agree on it.
-
-    Attributes:
-        vocabulary: name of the byte-pair vocabulary.
-        window: tokens in a context.
-        embedding_width: numbers in a token's vector.
-        class_count: label classes; larger token ids are folded into them.
-        pad_id: id put in front of a prompt that is shorter than a context.
-        positions: positional terms added to the vectors of a training context.
-        fill: whether a missing embedding is drawn once per ``token`` or per ``occurrence``.
-        fill_seed: seed of those draws.
     """
 
-    vocabulary: str = "byte_bpe_50k"
-    window: int = 5
-    embedding_width: int = 5
-    class_count: int = 10_000
-    pad_id: int = 1
-    positions: str = "sine"
-    fill: str = "token"
-    fill_seed: int = 42
+    vocabulary: str = _setting("byte_bpe_50k", "name of the byte-pair vocabulary")
+    window: int = _setting(5, "tokens in a context")
+    embedding_width: int = _setting(5, "numbers in a token's vector")
+    class_count: int = _setting(10_000, "label classes, into which larger token ids are folded")
+    pad_id: int = _setting(1, "id put in front of a prompt that is shorter than a context")
+    positions: str = _setting("sine", "positional terms in training: sine, interleaved or none")
+    fill: str = _setting("token", "draw a missing embedding once per token or per occurrence")
+    fill_seed: int = _setting(42, "seed of the vectors drawn for missing embeddings")
 
     def __post_init__(self) -> None:
         require_at_least(1, window=self.window, embedding_width=self.embedding_width)
@@ -67,29 +63,17 @@ class ExampleFormat:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How a model is fitted.
-
-    Attributes:
-        hidden_size: width of the hidden layer of a new model.
-        learning_rate: Adam's step size.
-        batch_size: examples in one step of a worker.
-        averaging_steps: steps a worker takes before all workers are averaged.
-        epochs: passes over the training set.
-        seed: seed of the starting weights and of the order of the examples.
-        workers: model replicas; by default a number that follows from the size of the set.
-        precision: floating-point type of the training arithmetic.
-        log_every: steps between two entries of the loss log.
-    """
-
-    hidden_size: int = 100
-    learning_rate: float = 0.01
-    batch_size: int = 32
-    averaging_steps: int = 42
-    epochs: int = 3
-    seed: int = 42
-    workers: int | None = None
-    precision: str = "float32"
-    log_every: int = 10
+    """How a model is fitted."""
+
+    hidden_size: int = _setting(100, "width of a new model's hidden layer")
+    learning_rate: float = _setting(0.01, "Adam's step size")
+    batch_size: int = _setting(32, "examples in one step of a worker")
+    averaging_steps: int = _setting(42, "steps of a worker between two averagings")
+    epochs: int = _setting(3, "passes over the training set")
+    seed: int = _setting(42, "seed of the starting weights and of the order of the examples")
+    workers: int | None = _setting(None, "model replicas; by default they grow with the set")
+    precision: str = _setting("float32", "type of the training arithmetic: float32 or float64")
+    log_every: int = _setting(10, "steps between two entries of the loss log")
 
     def __post_init__(self) -> None:
         require_at_least(

@@ -141,10 +141,10 @@ def _publish_models(rows: DataFrame, location: str) -> None:
 
 def _collect_state(params: DataFrame, shape: Shape, columns: tuple[str, ...]) -> np.ndarray:
     expected = shape.rows()
-    longest = max(shape.hidden_size, shape.class_count)
-    # Overlong lists and all but one surplus row stay behind, so even a broken model is collected
-    # within the size that its header declares.
-    lists = [f"if(size({column}) > {longest}, array(), {column}) AS {column}" for column in columns]
+    width = f"if(tensor IN ('w1', 'b1'), {shape.hidden_size}, {shape.class_count})"
+    # Overlong lists and all but one surplus row stay behind, so the header bounds what is collected
+    # even of a broken model.
+    lists = [f"if(size({column}) > {width}, array(), {column}) AS {column}" for column in columns]
     table = params.selectExpr("tensor", "row_idx", *lists).limit(len(expected) + 1).toArrow()
     stored = list(zip(table["tensor"].to_pylist(), table["row_idx"].to_pylist()))
     if sorted(stored) != sorted(row[:2] for row in expected):
