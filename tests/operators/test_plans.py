@@ -22,7 +22,7 @@ def test_the_tokenizer_is_not_copied_into_filters(spark, data_dir):
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("query", [text.word_split, corpus.label_collisions, corpus.shape_sweep])
+@pytest.mark.parametrize("query", [text.sentence_split, text.word_split, corpus.label_collisions])
 @pytest.mark.parametrize("span_threshold", [0, SPAN_THRESHOLD])
 def test_the_corpus_is_scanned_and_shuffled_once(spark, configure, data_dir, query, span_threshold):
     configure(SPAN_THRESHOLD_SETTING, span_threshold)

@@ -24,6 +24,7 @@ SPAN_THRESHOLD = 4 * 2**30
 
 BLOCK_KEYS = ["file_id", "block"]
 
+Summarize = Callable[[DataFrame], DataFrame]
 Fold = Callable[[WindowSpec], Column]
 Combine = Callable[[Column, Column], Column]
 
@@ -43,17 +44,20 @@ def line_blocks(lines: DataFrame) -> DataFrame:
 
 
 def with_carry(
-    blocks: DataFrame, summaries: DataFrame, fold_earlier: Fold, combine: Combine
+    blocks: DataFrame, summarize: Summarize, fold_earlier: Fold, combine: Combine
 ) -> DataFrame:
     """Add each block's ``carry``, the summary of all earlier blocks, and ``is_last``.
 
     Args:
         blocks: rows of ``line_blocks``.
-        summaries: ``(file_id, block, summary)`` for every block.
+        summarize: turns blocks into ``(file_id, block, summary)``.
         fold_earlier: merges the ``summary`` column over the earlier rows of an ordered window.
         combine: merges two adjacent summaries, the earlier one first.
     """
-    spark = blocks.sparkSession
+    # The optimizer would add this filter to one side of the join only, and then shuffle the text
+    # once for each side.
+    blocks = blocks.where("file_id IS NOT NULL")
+    spark, summaries = blocks.sparkSession, summarize(blocks)
     if estimated_bytes(blocks) <= int(spark.conf.get(SPAN_THRESHOLD_SETTING, str(SPAN_THRESHOLD))):
         carries = _scan(summaries, ["file_id"], "block", fold_earlier)
     else:

@@ -1,4 +1,4 @@
-"""Sentences and words of a corpus, given as lines of files or as whole documents.
+"""Sentences of a corpus, given as lines of files or as whole documents.
 
 ``sent_idx`` numbers all pieces between sentence marks from 0. Blank pieces use up a number but
 give no row.
@@ -27,12 +27,11 @@ def split_sentences(lines: DataFrame) -> DataFrame:
 
 def sentences_of_blocks(blocks: DataFrame) -> DataFrame:
     """Number the pieces of ``line_blocks`` per file and join those that meet at block borders."""
-    # The optimizer would add this filter to one side of the join only, and then shuffle the text
-    # once for each side.
-    blocks = blocks.where("file_id IS NOT NULL")
-    marks = blocks.selectExpr(*BLOCK_KEYS, "n_marks AS summary")
     numbered = with_carry(
-        blocks, marks, lambda ordered: sum_of_earlier("summary", ordered), operator.add
+        blocks,
+        lambda rows: rows.selectExpr(*BLOCK_KEYS, "n_marks AS summary"),
+        lambda ordered: sum_of_earlier("summary", ordered),
+        operator.add,
     )
     pieces = explode_pieces(numbered).withColumn("sent_idx", F.expr("carry + piece_idx"))
 
@@ -69,9 +68,3 @@ def split_documents(documents: DataFrame) -> DataFrame:
         .where(text.has_words(F.col("piece")))
         .select("doc_id", F.col("sent_idx").cast("long"), F.trim("piece").alias("sentence"))
     )
-
-
-def split_words(sentences: DataFrame) -> DataFrame:
-    """Replace ``sentence`` by one row per word, with ``word_idx`` and ``word``."""
-    word_rows = F.posexplode(text.words(F.col("sentence"))).alias("word_idx", "word")
-    return sentences.select("*", word_rows).drop("sentence")

@@ -5,6 +5,7 @@ A file without sentence marks is a single sentence of any length. So sentences a
 its place in the sentence and the ids just before it, which is all that windows need.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +22,8 @@ from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 
 WINDOW_KEYS = [*SENTENCE_KEYS, "pos"]
 
+Tokenizer = Callable[[Column], Column]
+
 
 def encode_corpus(lines: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
     """Encode the sentences of ``(file_id, line_no, line_text)`` word by word.
@@ -33,12 +36,38 @@ def encode_corpus(lines: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> Data
     - ``ends_sentence``: true for the sentence's last run, which may be empty;
     - ``n_words`` and ``tokens``: the run's own words and their ids.
     """
-    blocks = line_blocks(lines)
+    return _runs(lines, partial(encode_words, vocabulary=fmt.vocabulary), fmt.window)
+
+
+def split_words(lines: DataFrame) -> DataFrame:
+    """The words that ``encode_corpus`` encodes: ``(file_id, sent_idx, word_idx, word)``."""
+    return run_tokens(_runs(lines, words, window=1)).toDF(*SENTENCE_KEYS, "word_idx", "word")
+
+
+def run_windows(runs: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
+    """All windows ``(file_id, sent_idx, pos, context, target)`` of runs encoded with ``fmt``."""
+    extended = runs.withColumn("tokens", F.concat("lead", "tokens"))
+    first_pos = F.expr(f"greatest(start - {fmt.window}, 0)")
+    return sliding_windows(extended, SENTENCE_KEYS, fmt.window, first_pos)
+
+
+def run_tokens(runs: DataFrame) -> DataFrame:
+    """One row per id: ``(file_id, sent_idx, token_idx, token_id)``."""
+    ids = runs.selectExpr(*SENTENCE_KEYS, "start", "posexplode(tokens) AS (place, token_id)")
+    return ids.selectExpr(*SENTENCE_KEYS, "start + place AS token_idx", "token_id")
+
+
+def sentence_length() -> Column:
+    """The number of ids in the sentence on its last run, and null on its other runs."""
+    return F.expr("CASE WHEN ends_sentence THEN start + size(tokens) END")
+
+
+def _runs(lines: DataFrame, tokenize: Tokenizer, window: int) -> DataFrame:
     carried = with_carry(
-        blocks,
-        _block_summaries(blocks, fmt),
-        partial(_fold_earlier, window=fmt.window),
-        partial(_combine, window=fmt.window),
+        line_blocks(lines),
+        partial(_block_summaries, tokenize=tokenize, window=window),
+        partial(_fold_earlier, window=window),
+        partial(_combine, window=window),
     )
     piece = F.col("piece")
     return (
@@ -58,29 +87,11 @@ def encode_corpus(lines: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> Data
             "ends_sentence",
             last_items(F.col("last_ids"), F.col("start")).alias("lead"),
             F.size(words(piece)).alias("n_words"),
-            encode_words(piece, fmt.vocabulary).alias("tokens"),
+            tokenize(piece).alias("tokens"),
         )
     )
 
 
-def run_windows(runs: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
-    """All windows ``(file_id, sent_idx, pos, context, target)`` of runs encoded with ``fmt``."""
-    extended = runs.withColumn("tokens", F.concat("lead", "tokens"))
-    first_pos = F.expr(f"greatest(start - {fmt.window}, 0)")
-    return sliding_windows(extended, SENTENCE_KEYS, fmt.window, first_pos)
-
-
-def run_tokens(runs: DataFrame) -> DataFrame:
-    """One row per id: ``(file_id, sent_idx, token_idx, token_id)``."""
-    ids = runs.selectExpr(*SENTENCE_KEYS, "start", "posexplode(tokens) AS (place, token_id)")
-    return ids.selectExpr(*SENTENCE_KEYS, "start + place AS token_idx", "token_id")
-
-
-def sentence_length() -> Column:
-    """The number of ids in the sentence on its last run, and null on its other runs."""
-    return F.expr("CASE WHEN ends_sentence THEN start + size(tokens) END")
-
-
 def _summary(n_marks: Column, n_open: Column, ids: Column, window: int) -> Column:
     """A stretch of text: its marks, the number of ids after the last mark, and its last ids."""
     return F.struct(
@@ -90,10 +101,10 @@ def _summary(n_marks: Column, n_open: Column, ids: Column, window: int) -> Colum
     )
 
 
-def _block_summaries(blocks: DataFrame, fmt: ExampleFormat) -> DataFrame:
-    open_ids = encode_words(F.element_at("pieces", -1), fmt.vocabulary)
+def _block_summaries(blocks: DataFrame, tokenize: Tokenizer, window: int) -> DataFrame:
+    open_ids = tokenize(F.element_at("pieces", -1))
     ends = blocks.select(*BLOCK_KEYS, "n_marks", open_ids.alias("ids"))
-    summary = _summary(F.col("n_marks"), F.size("ids"), F.col("ids"), fmt.window)
+    summary = _summary(F.col("n_marks"), F.size("ids"), F.col("ids"), window)
     return ends.select(*BLOCK_KEYS, summary.alias("summary"))
 
 

@@ -40,5 +40,5 @@ def parameter_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each worker strayed from the average, to judge how often to average."""
+    """How far each worker strayed from the average, to decide how often to average."""
     return replicas.replica_drift(read_table(spark, data_dir, "replica_params"))

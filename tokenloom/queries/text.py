@@ -8,6 +8,7 @@ from tokenloom.functions.text import words
 from tokenloom.functions.tokenizer import decode_tokens, encode_text, encode_words
 from tokenloom.functions.vectors import fold_label
 from tokenloom.operators import sentences
+from tokenloom.operators.token_runs import split_words
 from tokenloom.operators.windows import sliding_windows
 from tokenloom.runtime import spread_few_files
 from tokenloom.settings import DEFAULT_FORMAT
@@ -28,7 +29,7 @@ def sentence_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of every sentence, as the training tokenizer gets them."""
-    return sentences.split_words(sentence_split(spark, data_dir))
+    return split_words(read_table(spark, data_dir, "corpus_lines"))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
