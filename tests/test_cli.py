@@ -12,6 +12,9 @@ import pytest
 import tokenloom
 from tests.support import frame
 from tokenloom.cli import main
+from tokenloom.sources.commits import MARKER
+
+BUILD = "data @corpus.txt @vectors.txt @set --window 2 --embedding-width 4 --class-count 99"
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +23,7 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("commands")
     (folder / "corpus.txt").write_text("a b c d\n e f g h i.\n" * 60)
     (folder / "vectors.txt").write_text("id,word,vector\n64,a,[1 0 0 -1]\n")
-    shapes = "--window 2 --embedding-width 4 --class-count 99"
-    run(folder, f"data @corpus.txt @vectors.txt @set {shapes}")
+    run(folder, BUILD)
     run(folder, "model @set @model @report --hidden-size 8 --learning-rate 0.05 --workers 2")
     return folder
 
@@ -31,6 +33,15 @@ def run(folder, line):
     main([word.replace("@", f"{folder}/") for word in line.split()])
 
 
+def test_resuming_writes_only_what_is_missing(folder):
+    # Without its last marker, the set looks as if the build had stopped just before the end.
+    (folder / "set" / "v000003" / MARKER).unlink()
+    run(folder, f"{BUILD} --resume")
+    run(folder, f"{BUILD} --resume")
+    written = sorted(path.name for path in (folder / "set").glob("v*/*") if path.is_dir())
+    assert written == ["batches", "batches", "examples"]
+
+
 def test_the_report_names_its_figures(folder):
     lines = (folder / "report" / "v000001" / "report.txt").read_text("utf-8").splitlines()
     report = dict(line.split(": ") for line in lines)

@@ -33,7 +33,7 @@ def restart_training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_embeddings(spark, data_dir).materialized()
     location = scratch_location(spark, "training-set")
     dataset.build_training_set(lines, embeddings, location, parts=2, max_parts=1)
-    examples = dataset.build_training_set(lines, embeddings, location, resume=True).read()
+    examples = dataset.continue_build(spark, embeddings, location).read()
     totals = examples.groupBy("file_id").agg(
         F.expr("count(*) AS n_examples"), F.expr("count_if(pos = 0) AS n_sentences"), *check_sums()
     )
