@@ -59,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
     model.add_argument("examples", help="a training set, or a Parquet table of examples")
     model.add_argument("model", help="where the model is stored")
     model.add_argument("report", help="where the report is stored")
+    model.add_argument("--progress", help="where to keep the state, so that a rerun can continue")
     _add_settings(model, TrainingSettings, "training settings")
 
     generate = commands.add_parser("generate", help="continue prompts with a stored model")
@@ -96,7 +97,9 @@ def _data(options: argparse.Namespace) -> None:
 def _model(options: argparse.Namespace) -> None:
     settings = _read_settings(options, TrainingSettings)
     spark = _session("model")
-    figures = run_model_job(spark, options.examples, options.model, options.report, settings)
+    figures = run_model_job(
+        spark, options.examples, options.model, options.report, settings, options.progress
+    )
     print(f"loss {figures['loss']:.4f}, accuracy {figures['accuracy']:.4f}")
     print(f"report: {current_path(spark, options.report, REPORT_FILE)}")
 
