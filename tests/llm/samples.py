@@ -59,4 +59,5 @@ def rank_table() -> dict[bytes, int]:
 
 @cache
 def tiktoken_codec(pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
-    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=rank_table(), special_tokens={})
+    ranks = rank_table()
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})

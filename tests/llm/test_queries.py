@@ -24,9 +24,10 @@ def given(folder, name, *columns):
 
 
 def with_documents(given_dir, folder, extra):
-    """Copy the benchmark and the documents to ``folder``, with the rows ``(doc_id, text)`` added."""
+    """Copy the benchmark and the documents to ``folder``, adding the rows ``(doc_id, text)``."""
     table = pq.read_table(given_dir / "documents.parquet")
-    added = pa.Table.from_pylist([{"doc_id": key, "text": text} for key, text in extra], table.schema)
+    records = [{"doc_id": doc_id, "text": text} for doc_id, text in extra]
+    added = pa.Table.from_pylist(records, table.schema)
     pq.write_table(pa.concat_tables([table, added]), folder / "documents.parquet")
     pq.write_table(pq.read_table(given_dir / "benchmark.parquet"), folder / "benchmark.parquet")
     return str(folder)

@@ -57,15 +57,18 @@ def test_damage_is_noticed():
 
 
 @pytest.mark.parametrize(
-    ("name", "planes"), [(TOKENIZER_FILE, "byte"), (TOKENIZER_FILE, "bit"), ("word_bpe_49k.json", "byte")]
+    ("name", "planes"),
+    [(TOKENIZER_FILE, "byte"), (TOKENIZER_FILE, "bit"), ("word_bpe_49k.json", "byte")],
 )
 def test_documents_come_back_in_id_order(spark, tmp_path, name, planes):
     values = [*ODD_ROWS, *((number * 7 % 61, text(number, number)) for number in range(61))]
     table, location = with_clashes(documents(spark, values), "start", "tie"), tmp_path / "a store"
-    write_token_store(table, str(location), vocabulary_path(name), 2, planes, block_ids=999, shards=4)
+    layout = {"planes": planes, "block_ids": 999, "shards": 4}
+    write_token_store(table, str(location), vocabulary_path(name), end_id=2, **layout)
     # What a failed attempt leaves behind.
     (location / "planes" / "000001-abandoned.planes").write_bytes(b"incomplete")
-    doc_ids, starts, counts, lists = zip(*rows(read_token_store(spark, str(location)).sort("start")))
+    stored = read_token_store(spark, str(location))
+    doc_ids, starts, counts, lists = zip(*rows(stored.sort("start")))
 
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
     tokenizer.encode_special_tokens = True

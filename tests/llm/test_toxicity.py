@@ -28,20 +28,22 @@ def model(spark):
     labels = [(number, int(number % 4 == 0)) for number in range(300)]
     labels += [(0, 1), (4, 0), (1, None), (None, 1), (2, 7), (-5, 0), (9004, 0), (777_777, 1)]
     table = documents(spark, [*map(message, range(300)), *ODD_ROWS])
-    return fit_toxicity_model(with_clashes(table, "label"), frame(spark, labels, LABELS), tree_count=4)
+    marks = frame(spark, labels, LABELS)
+    return fit_toxicity_model(with_clashes(table, "label"), marks, tree_count=4)
 
 
 def test_features_count_what_they_name():
     texts = pa.array(["YOU are an 1d10t!!", "you", "Idiot, it is sooo far from you", None])
     nothing_learned = Lexicon(*[np.empty(0, np.int64)] * 3, base_rate=0.5)
-    features = {name: values.tolist() for name, values in dense_features(texts, nothing_learned).items()}
+    features = pa.table(dense_features(texts, nothing_learned)).to_pydict()
     assert features["insult_density"] == [1 / 4, 0, 1 / 7, 0]
     assert features["second_person_density"] == [1 / 4, 1, 1 / 7, 0]
     assert features["aimed_density"] == [1 / 4, 0, 0, 0]
     assert features["capitals"] == [3 / 18, 0, 1 / 30, 0]
     assert features["exclamations"] == [2 / 4, 0, 0, 0]
     assert features["stretched_letters"] == [0, 0, 1 / 7, 0]
-    assert dense_features(pa.array(["st*pid l0ser 42"]), nothing_learned)["masked_letters"] == [2 / 4]
+    masked = dense_features(pa.array(["st*pid l0ser 42"]), nothing_learned)
+    assert masked["masked_letters"] == [2 / 4]
 
 
 def test_unseen_messages_get_calibrated_scores(spark, model):

@@ -88,13 +88,14 @@ def grow_trees(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     members = texts.selectExpr(
         "vertex", "sketch", f"{weight} AS weight", "bigint(NULL) AS parent_load"
     ).withColumn("node", F.explode(roots))
+    took_most = f"sum(weight) > {similarity.dense_share}D * max(parent_load)"
     leaves, dense = [], []
     while True:
         members = members.withColumn("node", _child())
         nodes = members.groupBy("node").agg(
             F.expr("sum(weight) AS load"),
             F.expr("min(vertex) AS first_vertex"),
-            F.expr(f"(sum(weight) > {similarity.dense_share}D * max(parent_load)) <=> true AS dense"),
+            F.expr(f"({took_most}) IS TRUE AS dense"),
         )
         large = Stored.of(nodes.where(F.col("load") > similarity.leaf_size), "large-nodes")
         if not large.count:
@@ -166,7 +167,7 @@ def _child() -> Column:
         f"{section * SECTION_TOKENS} + pmod(hash(node, {section}), {SECTION_TOKENS})"
         for section in range(TOKENS_PER_NODE)
     ]
-    tokens = [f"substring(sketch, ({place}) * {TOKEN_BYTES} + 1, {TOKEN_BYTES})" for place in places]
+    tokens = [f"substr(sketch, ({place}) * {TOKEN_BYTES} + 1, {TOKEN_BYTES})" for place in places]
     return F.expr(f"xxhash64(node, {', '.join(tokens)})")
 
 

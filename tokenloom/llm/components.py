@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> Stored:
         ends = F.array("vertex", "other")
         offers = edges.rows.select("*", F.explode(ends).alias("name"))
         offers = offers.select(F.explode(ends).alias("vertex"), "name")
-        names = Stored.of(offers.groupBy("vertex").agg(F.min_by("name", rank).alias("name")), "names")
+        first = F.min_by("name", rank).alias("name")
+        names = Stored.of(offers.groupBy("vertex").agg(first), "names")
         renamed = names.attach_to(edges.rows, "vertex")
         renamed = names.renamed("other", "other_name").attach_to(renamed, "other")
         remaining = renamed.where("name != other_name").selectExpr(

@@ -25,6 +25,7 @@ from tokenloom.settings import require_at_least
 MAX_DEPTH = 20
 BUCKET_BYTES = 128 * 2**20
 
+_BUCKETS = "array<struct<depth:int,prefix:long,pages:int>>"
 _ROW_BYTES = 64
 # Doublings beyond those that evenly spread keys need. They isolate the heavy keys.
 _SPARE_DEPTH = 4
@@ -118,7 +119,7 @@ def build_index(
     buckets = split_buckets(*_loads(census, owners), capacity)
     depth = max(bucket["depth"] for bucket in buckets)
 
-    listed = F.from_json(F.lit(json.dumps(buckets)), "array<struct<depth:int,prefix:long,pages:int>>")
+    listed = F.from_json(F.lit(json.dumps(buckets)), _BUCKETS)
     first_slot = f"shiftleft(prefix, {depth} - depth)"
     slots = spark.range(1, numPartitions=1).select(F.inline(listed)).selectExpr(
         f"explode(sequence({first_slot}, shiftleft(prefix + 1, {depth} - depth) - 1)) AS slot",
@@ -134,7 +135,8 @@ def build_index(
         F.expr("pages > 1 AS overflows"),
         *rows.columns,
     )
-    entries = _store(_chain(routed.repartitionById(owners, "owner"), content), f"{location}/entries")
+    owned = routed.repartitionById(owners, "owner")
+    entries = _store(_chain(owned, content), f"{location}/entries")
     has_overflow = any(bucket["pages"] > 1 for bucket in buckets)
     return HashIndex(directory, entries, field_of["text"], has_overflow)
 

@@ -55,7 +55,10 @@ class TemplateRules:
     def __post_init__(self) -> None:
         require_at_least(1, min_tokens=self.min_tokens, shard_bytes=self.shard_bytes)
         require_at_least(
-            2, min_pages=self.min_pages, article_pages=self.article_pages, shard_pages=self.shard_pages
+            2,
+            min_pages=self.min_pages,
+            article_pages=self.article_pages,
+            shard_pages=self.shard_pages,
         )
 
 

@@ -62,7 +62,8 @@ class ChunkEncoder:
     def _cache(self, distinct: pa.Array) -> np.ndarray:
         """Make sure that these chunks are cached, and return where they are."""
         while self._chunks.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._chunks, self._ids = self._chunks.filter(self._reused), self._ids.filter(self._reused)
+            self._chunks = self._chunks.filter(self._reused)
+            self._ids = self._ids.filter(self._reused)
             self._reused = np.zeros(len(self._chunks), bool)
         asked = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
         hits = np.flatnonzero(asked >= 0)

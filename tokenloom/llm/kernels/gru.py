@@ -95,7 +95,7 @@ class ByteGru(NamedTuple):
         directed = np.stack([errors, errors[::-1]], axis=1)
         by_state = directed.mT @ self.outputs
 
-        # How a change of the new state goes back to each gate's input, and to the old state's share.
+        # The derivatives of the new state by the input of each gate.
         to_candidate = update * (1 - candidate**2)
         to_update = (candidate - before) * update * (1 - update)
         to_reset = to_candidate * recalled * reset * (1 - reset)

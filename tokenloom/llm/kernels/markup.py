@@ -143,7 +143,8 @@ def _zone_of(name: str, attribute_text: str, parent: Zone) -> Zone:
     found = _ATTRIBUTE.findall(attribute_text.lower())
     attributes = {key: value.strip("\"'") for key, value in found}
     style, role = attributes.get("style", "").replace(" ", ""), attributes.get("role")
-    if parent == Zone.HIDDEN or name in _HIDDEN or "hidden" in attributes or "display:none" in style:
+    is_unseen = name in _HIDDEN or "hidden" in attributes or "display:none" in style
+    if parent == Zone.HIDDEN or is_unseen:
         return Zone.HIDDEN
     if name in ("html", "body"):
         return parent
@@ -151,7 +152,7 @@ def _zone_of(name: str, attribute_text: str, parent: Zone) -> Zone:
         return max(parent, Zone.MAIN)
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".replace("_", "-").split()
     worded = [label.split("-") for label in labels]
-    hints = {word for words in worded if words[0] not in _MODIFIERS for word in (words[0], words[-1])}
+    hints = {words[end] for words in worded if words[0] not in _MODIFIERS for end in (0, -1)}
     kinds = hints & _FURNITURE_WORDS | {name} & _FURNITURE
     # The header of an article holds its headline.
     if kinds - ({"header"} if parent == Zone.ARTICLE else set()) or role in _FURNITURE_ROLES:

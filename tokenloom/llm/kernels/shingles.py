@@ -77,7 +77,7 @@ class ShingleSets:
         return sizes
 
     def first_reachable(self, threshold: Fraction) -> np.ndarray:
-        """For each set, the first one that a chain of Jaccard similarities at ``threshold`` reaches."""
+        """For each set, the first one reached by links of Jaccard similarity ``threshold``."""
         common = self.intersections()
         union = self.sizes[:, None] + self.sizes - common
         linked = common * threshold.denominator >= union * threshold.numerator

@@ -1,7 +1,6 @@
 """Multi-pattern search after Wu and Manber (1994), with words as the alphabet."""
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from tokenloom.llm.kernels.arrays import offsets_of, ranges

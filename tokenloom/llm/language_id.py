@@ -134,5 +134,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
             ["lang_pred", "score", "probabilities"],
         )
 
-    predict = text_udf(predict_languages, "lang_pred string, score double, probabilities array<double>")
+    predict = text_udf(
+        predict_languages, "lang_pred string, score double, probabilities array<double>"
+    )
     return predict(F.when(_has_letter(text_or_empty()), text_or_empty()))

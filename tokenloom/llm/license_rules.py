@@ -64,7 +64,11 @@ _GNU = {
     "AGPL": ("copyleft", "affero general public license|agpl", ("3.0",)),
     "GPL": ("copyleft", "general public license|gpl", ("3.0", "2.0")),
     "GFDL": ("copyleft", "free documentation license|g?fdl", ("1.3", "1.2")),
-    "LGPL": ("weak-copyleft", "(?:lesser|library) general public license|lgpl", ("3.0", "2.1", "2.0")),
+    "LGPL": (
+        "weak-copyleft",
+        "(?:lesser|library) general public license|lgpl",
+        ("3.0", "2.1", "2.0"),
+    ),
 }
 # The Creative Commons licences by their conditions, the conditions' spellings, and the versions.
 _COMMONS = {
@@ -88,7 +92,7 @@ _CLAUSES = {
     "or-later": "(?:or|and) (?:at your option )?(?:any )?later(?: version|$)",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
-    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "isc-notice": "copyright notice and this permission notice appear in all copies",
     "bsd-grant": "redistribution and use in source and binary forms",
     "bsd-source": "redistributions of source code must retain",

@@ -82,7 +82,7 @@ def _identifier_sequence(lowered: Column, book: RuleBook) -> Column:
 
 
 def _matching_rules(sequence: Column, book: RuleBook, max_gap: int) -> Column:
-    """The sorted numbers of the rules that match. Each rule replaces its sentences by its number."""
+    """The sorted numbers of the matching rules. Each rule replaces its sentences by its number."""
     rewritten = F.concat(F.lit(" "), F.array_join(sequence, " "), F.lit(" "))
     for rule_no, rule in enumerate(book.rules):
         steps = f"(?: {_UNKNOWN}){{0,{max_gap}}} ".join(map(re.escape, rule.sentences))

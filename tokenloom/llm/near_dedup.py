@@ -42,7 +42,9 @@ def mark_near_duplicates(
     labelled = grouping.verdicts.attach_to(grouping.rows.drop("sketch"), "text_key", "left")
     component = F.coalesce("component_id", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return labelled.select(
+        "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")
+    )
 
 
 def drop_near_duplicates(
@@ -86,7 +88,8 @@ def _group(documents: DataFrame, similarity: Similarity) -> _Grouping:
         blocks = blocks.union(chosen_path.overlapping_blocks(dense, similarity))
     components = connected_components(compare(blocks))
     if dense is not None:
-        late = Stored.of(compare(chosen_path.outsider_blocks(dense, components, similarity)), "links")
+        unresolved = chosen_path.outsider_blocks(dense, components, similarity)
+        late = Stored.of(compare(unresolved), "links")
         if late.count:
             components = connected_components(late.rows.union(components.rows))
     return _Grouping(rows, _verdicts(texts, components))

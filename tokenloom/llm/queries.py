@@ -122,7 +122,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     return round_trip_digests(read(spark, data_dir, "documents"), tokenizer_dir)
 

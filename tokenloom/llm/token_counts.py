@@ -22,7 +22,11 @@ BLOCK_IDS = 2**22
 
 
 def count_tokens(
-    spark: SparkSession, location: str, separator: int, id_bytes: int = 2, block_ids: int = BLOCK_IDS
+    spark: SparkSession,
+    location: str,
+    separator: int,
+    id_bytes: int = 2,
+    block_ids: int = BLOCK_IDS,
 ) -> DataFrame:
     """``file, doc_no, start, n_tokens, terminated`` for each document in the files at ``location``.
 
@@ -70,7 +74,7 @@ def _blocks(spark: SparkSession, location: str, id_bytes: int, block_ids: int) -
     size = F.when(whole, F.expr(f"length div {id_bytes}")).otherwise(torn)
     files = listing.where("length > 0").select(F.col("path").alias("file"), size.alias("file_ids"))
     firsts = files.selectExpr("*", f"explode(sequence(0L, file_ids - 1, {block_ids}L)) AS first")
-    return firsts.selectExpr("file", "first", f"least(first + {block_ids}, file_ids) AS stop", "file_ids")
+    return firsts.selectExpr("*", f"least(first + {block_ids}, file_ids) AS stop")
 
 
 def _scan_blocks(batches: Batches, separator: int, id_bytes: int) -> Batches:

@@ -114,7 +114,8 @@ def read_token_store(spark: SparkSession, location: str, packed: bool = False) -
                 lists = arrays.list_array(ids.astype(np.int32), offsets)
             starts = offsets[:-1] + first + run["shard_start"].as_py()
             yield pa.record_batch(
-                {"doc_id": run["doc_ids"].values, "start": starts, "n_tokens": lengths, "ids": lists}
+                [run["doc_ids"].values, starts, lengths, lists],
+                ["doc_id", "start", "n_tokens", "ids"],
             )
 
     runs = spark.read.schema(_RUNS).parquet(f"{folder}/documents")

@@ -61,7 +61,8 @@ def fit_toxicity_model(
     )
     sample = materialize(_sample(documents, labels, max_documents, seed), "toxicity-sample")
     is_fitted = F.col("fold") != _CALIBRATION_FOLD
-    share, fitted_share = sample.agg(F.avg("label"), F.avg(F.when(is_fitted, F.col("label")))).first()
+    fitted_label = F.when(is_fitted, F.col("label"))
+    share, fitted_share = sample.agg(F.avg("label"), F.avg(fitted_label)).first()
     if not 0 < (fitted_share or 0) < 1:
         return ToxicityModel(share or 0.0)
 
@@ -70,7 +71,12 @@ def fit_toxicity_model(
     examples = materialize(described.drop("text"), "toxicity-features")
     training = examples.where(is_fitted).repartitionById(_CALIBRATION_FOLD, "fold")
     boosting = GBTClassifier(
-        maxIter=tree_count, maxDepth=depth, stepSize=0.3, maxBins=128, minInstancesPerNode=3, seed=seed
+        maxIter=tree_count,
+        maxDepth=depth,
+        stepSize=0.3,
+        maxBins=128,
+        minInstancesPerNode=3,
+        seed=seed,
     )
     trees = boosting.fit(training.sortWithinPartitions("signature"))
 
@@ -99,11 +105,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     calibration.setFeatureIndex(1)
     described = documents.withColumn(features, _features(documents, model.lexicon))
     scored = calibration.transform(trees.transform(described))
-    return with_fields(scored, F.struct(F.col(score).alias("score"))).drop(features, probability, score)
+    named = with_fields(scored, F.struct(F.col(score).alias("score")))
+    return named.drop(features, probability, score)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, seed: int) -> DataFrame:
-    """``signature, label, text, fold``, with one row for texts that share their smallest shingle."""
+    """``signature, label, text, fold``; texts that share their smallest shingle give one row."""
 
     def smallest_shingle(texts: pa.Array) -> pa.Array:
         return pa.array(ShingleSets.of(texts, 3).minwise_tokens(1, seed)[:, 0], pa.int64())
