@@ -10,8 +10,9 @@ The thresholds are shares of the pages, so they mean the same for a shard as for
 """
 
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import partial
-from itertools import compress, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +38,15 @@ class TemplateRules:
     Attributes:
         min_tokens: tags and words in the shortest substring that counts as a repeat.
         min_pages, min_share: on how many, and what share, of the distinct pages it must be.
-        article_pages, article_share: the same for text inside an article element. Quotations and
-            reprints repeat as well, so it takes more to overrule the markup.
+        article_pages, article_share: the same for text that the markup calls the article.
+            Quotations and reprints repeat as well, so it takes more to overrule the markup.
         min_coverage: the share of a block's words that such repeats must cover for it to go.
         shard_pages, shard_bytes: the mean size of a shard at most.
     """
 
     min_tokens: int = 8
     min_pages: int = 2
-    min_share: float = 0.4
+    min_share: float = 0.5
     article_pages: int = 8
     article_share: float = 0.8
     min_coverage: float = 0.7
@@ -65,6 +66,14 @@ class TemplateRules:
 DEFAULT_RULES = TemplateRules()
 
 
+class _Spread(IntEnum):
+    """On how many pages a block's repeats are: too few, ``min_share``, or ``article_share``."""
+
+    UNIQUE = 0
+    COMMON = 1
+    EVERYWHERE = 2
+
+
 def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_RULES) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages(page_id, url, html)``.
 
@@ -100,15 +109,15 @@ def _extract_shards(batches: Batches, rules: TemplateRules) -> Batches:
             for shard, html in zip(batch["shard"].to_pylist(), batch["html"].to_pylist())
         ]
         shards, pages = zip(*numbers)
-        verdicts = _template_blocks(pages, np.cumsum(arrays.starts_run(np.array(shards))), rules)
-        texts = pa.array(map(_main_text, pages, verdicts), pa.string())
+        spreads = _block_spreads(pages, np.cumsum(arrays.starts_run(np.array(shards))), rules)
+        texts = pa.array(map(_main_text, pages, spreads), pa.string())
         yield batch.select(["page_id", "url"]).append_column("text", texts.take(page_of_row))
 
 
-def _template_blocks(
+def _block_spreads(
     pages: tuple[tuple[Block, ...], ...], shards: np.ndarray, rules: TemplateRules
-) -> list[list[bool]]:
-    """For the blocks of each page, whether repeats within the page's shard cover them."""
+) -> list[list[int]]:
+    """The ``_Spread`` of each page's blocks within the page's shard."""
     blocks = [block for page in pages for block in page]
     block_offsets = arrays.offsets_of(np.array([len(page) for page in pages]))
     # Runs of tags and runs of words alternate.
@@ -124,25 +133,27 @@ def _template_blocks(
     support = repeat_support(ended, owners, rules.min_tokens)[ended >= 0]
 
     rivals = np.bincount(shards)[shards][arrays.owners_of(block_offsets)]
-    needed = np.where(
-        np.array([block.zone == Zone.ARTICLE for block in blocks], bool),
-        np.maximum(rules.article_pages, rules.article_share * rivals),
-        np.maximum(rules.min_pages, rules.min_share * rivals),
-    )
-    repeated = support >= np.repeat(needed, np.diff(run_offsets[::2]))
-    covered = arrays.count_within(repeated, run_offsets)[1::2]
-    is_template = (covered >= rules.min_coverage * np.diff(run_offsets)[1::2]).tolist()
-    return [is_template[start:stop] for start, stop in pairwise(block_offsets)]
+    words = np.diff(run_offsets)[1::2]
+
+    def is_covered(least_pages: int, least_share: float) -> np.ndarray:
+        needed = np.repeat(np.maximum(least_pages, least_share * rivals), np.diff(run_offsets[::2]))
+        covered = arrays.count_within(support >= needed, run_offsets)[1::2]
+        return covered >= rules.min_coverage * words
+
+    spreads = np.full(len(blocks), _Spread.UNIQUE)
+    spreads[is_covered(rules.min_pages, rules.min_share)] = _Spread.COMMON
+    spreads[is_covered(rules.article_pages, rules.article_share)] = _Spread.EVERYWHERE
+    return [spreads[start:stop].tolist() for start, stop in pairwise(block_offsets)]
 
 
-def _main_text(blocks: tuple[Block, ...], is_template: list[bool]) -> str:
-    """The unique blocks of the page's most telling zone.
+def _main_text(blocks: tuple[Block, ...], spreads: list[int]) -> str:
+    """The blocks of the page's most telling zone that are not template.
 
-    A marked article without any unique block is a reprint, and stays whole.
+    A page without any such block is a reprint of others, and is judged one step more leniently.
     """
     zone = max([Zone.UNMARKED, *(block.zone for block in blocks)])
-    unique = compress(blocks, (not repeated for repeated in is_template))
-    texts = [block.text for block in unique if block.zone == zone]
-    if not texts and zone > Zone.UNMARKED:
-        texts = [block.text for block in blocks if block.zone == zone]
-    return " ".join(texts)
+    in_zone = [(found, block.text) for found, block in zip(spreads, blocks) if block.zone == zone]
+    tolerated = _Spread.UNIQUE if zone == Zone.UNMARKED else _Spread.COMMON
+    if all(found > tolerated for found, _ in in_zone):
+        tolerated += 1
+    return " ".join(text for found, text in in_zone if found <= tolerated)
