@@ -126,17 +126,18 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
-    return round_trip_digests(read(spark, data_dir, "documents"), tokenizer_dir)
+    return audited_ids(read(spark, data_dir, "documents"), tokenizer_dir).drop("packed_ids")
 
 
-def round_trip_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``bpe_round_trip`` for any table ``(doc_id, text)``."""
+def audited_ids(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``bpe_round_trip`` for any table ``(doc_id, text)``, followed by the ``packed_ids``."""
     texts = on_all_cores(documents.select("doc_id", "text"))
     return round_trip(texts, vocabulary_path(RANK_FILE, tokenizer_dir)).selectExpr(
         "doc_id",
         "length(packed_ids) div 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
+        "packed_ids",
     )
 
 
