@@ -11,8 +11,8 @@ from tokenloom.llm.decontamination import drop_contaminated
 from tokenloom.llm.exact_dedup import drop_copies
 from tokenloom.llm.language_id import fit_language_model, keep_languages
 from tokenloom.llm.near_dedup import drop_near_duplicates
-from tokenloom.llm.queries import on_all_cores, read, round_trip_digests
-from tokenloom.runtime import materialize
+from tokenloom.llm.queries import audited_ids, on_all_cores, read
+from tokenloom.runtime import scratch_folder
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode each text, null as empty: ``doc_id, n_tokens`` and the two digests."""
-    return round_trip_digests(docs)
+    """Encode each text, null as empty, into ``packed_ids``: little-endian 32-bit integers.
+
+    Beside them stand ``doc_id``, ``n_tokens``, and digests of the ids and of what they decode to.
+    """
+    return audited_ids(docs)
 
 
 STAGES = [
@@ -56,8 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the table ``documents``, storing each result as Parquet on the way."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply ``STAGES`` to the table ``documents``.
+
+    Each result is written as Parquet to the shared scratch folder, and kept until the next one is.
+    """
+    docs, previous = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/rows")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{folder}/rows"), folder
     return docs
