@@ -61,6 +61,20 @@ class HadoopPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(str(self))
 
+    def overwrite(self, content: bytes) -> None:
+        """Write the file in place. A reader that comes meanwhile may find it incomplete."""
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def root_depth(self) -> int:
+        """How many leading folders of this input path are fixed: not a file or a glob pattern."""
+        names = [name for name in self._path.toUri().getPath().split("/") if name]
+        patterns = [depth for depth, name in enumerate(names) if set(name) & set("*?[{")]
+        return min(patterns) if patterns else len(names) - self._files.isFile(self._path)
+
     def create_folder(self, name: str) -> "OwnFolder":
         """Make a new folder inside this one; fails if the name is taken."""
         folder = OwnFolder(self._spark, f"{self}/{name}")

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tokenloom.filesystem import HadoopPath, OwnFolder
+from tokenloom.settings import require_at_least
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,6 +34,13 @@ def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSess
     return session
 
 
+def session_number(spark: SparkSession, name: str, default: int) -> int:
+    """The positive whole number that the session sets ``name`` to, else ``default``."""
+    value = int(spark.conf.get(name, str(default)))
+    require_at_least(1, **{name: value})
+    return value
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -56,6 +64,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
+def spread_distinct(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row for each value of ``keys``, spread like ``spread`` does, in a single shuffle."""
+    return rows.repartition(task_count(rows.sparkSession), *keys).dropDuplicates(list(keys))
+
+
 def spread_few_files(rows: DataFrame, *keys: str) -> DataFrame:
     """``spread`` a table only if it has too few files to occupy the cores without a shuffle."""
     if len(rows.inputFiles()) >= rows.sparkSession.sparkContext.defaultParallelism:
@@ -68,6 +81,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def checksum(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a digest of their values that does not depend on their order."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(20, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return count, f"{count}:{int(total or 0) % 2**64:016x}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -125,7 +145,9 @@ def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[.
     return F.arrow_udf(function, return_type).asNondeterministic()
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType
+) -> DataFrame:
     """``mapInArrow`` for functions that use this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)

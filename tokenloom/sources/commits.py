@@ -4,20 +4,25 @@ Every write goes to a new numbered folder (``v000001``, ``v000002``, ...) and co
 marker file exists. So a rerun replaces an output without destroying it, a job that stops midway
 leaves the earlier output readable, and a restarted job can tell what is complete. A location has
 one writer at a time. Superseded folders are left to the owner's retention policy.
+
+A pointer file names a recent folder, so the newest is found without listing them all. It is only a
+hint: later folders are probed for, and without a usable pointer the location is listed.
 """
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tokenloom.filesystem import HadoopPath
 
 MARKER = "_COMMIT.json"
+POINTER = "_LATEST"
 _VERSION = re.compile(r"v([0-9]{6,})")
 
 
@@ -39,28 +44,54 @@ class CommitLog:
     def __init__(self, spark: SparkSession, location: str):
         self.root = HadoopPath(spark, location)
 
+    def folder(self, number: int) -> HadoopPath:
+        return self.root / _name(number)
+
+    def paths(self, numbers: Iterable[int], name: str = "data") -> list[str]:
+        """``Commit.path`` for many commits, without reading their markers."""
+        root = str(self.root)
+        return [f"{root}/{_name(number)}/{name}" for number in numbers]
+
+    def get(self, number: int) -> Commit | None:
+        """The commit of this number, unless it is missing or was never completed."""
+        folder = self.folder(number)
+        marker = folder / MARKER
+        return Commit(number, folder, json.loads(marker.read_bytes())) if marker.exists() else None
+
     def newest_first(self) -> Iterator[Commit]:
         """The commits from the last one backwards; markers are read only as they are asked for."""
-        for number in sorted(self._numbers(), reverse=True):
-            folder = self.root / f"v{number:06d}"
-            marker = folder / MARKER
-            if marker.exists():
-                yield Commit(number, folder, json.loads(marker.read_bytes()))
+        return filter(None, map(self.get, range(self._last_number(), 0, -1)))
 
     def latest(self) -> Commit | None:
         return next(self.newest_first(), None)
 
     @contextmanager
     def commit(self, **info: Any) -> Iterator[Commit]:
-        """Open a new folder, and mark it with ``info`` if the block ends without an error."""
-        number = max(self._numbers(), default=0) + 1
-        commit = Commit(number, self.root.create_folder(f"v{number:06d}"), info)
+        """Open a new folder, and mark it with its ``info`` if the block ends without an error."""
+        number = self._last_number() + 1
+        commit = Commit(number, self.root.create_folder(_name(number)), info)
         yield commit
-        (commit.folder / MARKER).write_bytes(json.dumps(info).encode())
-
-    def _numbers(self) -> list[int]:
-        matches = map(_VERSION.fullmatch, self.root.child_names())
-        return [int(match[1]) for match in matches if match]
+        (commit.folder / MARKER).write_bytes(json.dumps(commit.info).encode())
+        (self.root / POINTER).overwrite(_name(number).encode())
+
+    def _last_number(self) -> int:
+        """The number of the newest folder, complete or not; 0 if there is none."""
+        matches = map(_VERSION.fullmatch, self._pointed_at() or self.root.child_names())
+        number = max((int(match[1]) for match in matches if match), default=0)
+        while self.folder(number + 1).exists():
+            number += 1
+        return number
+
+    def _pointed_at(self) -> list[str]:
+        try:
+            name = (self.root / POINTER).read_bytes().decode()
+        except Py4JJavaError:
+            return []
+        return [name] if _VERSION.fullmatch(name) and (self.root / name).exists() else []
+
+
+def _name(number: int) -> str:
+    return f"v{number:06d}"
 
 
 def publish(

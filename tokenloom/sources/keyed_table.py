@@ -1,57 +1,76 @@
-"""A stored table whose rows are inserted or replaced by key."""
+"""A stored table whose rows are inserted, replaced or deleted by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenloom.sources.commits import Commit, CommitLog
+from tokenloom.sources.commits import CommitLog
 
-# Writes after which the next one merges them all, so that reading stays cheap.
-MERGE_AFTER = 32
+# Writes of similar size after which the next one merges them, so that reading stays cheap.
+MERGE_AFTER = 8
 
 
 class KeyedTable:
-    """An upsert stores only its own rows; reading takes the newest row of each key."""
+    """An upsert stores only its own rows; reading takes the newest row of each key.
+
+    Recent writes are merged with each other, but with an older one only once they have grown to
+    half its size. So small changes never rewrite a large table. The last marker lists the number
+    and the rows of every write that is still live.
+    """
 
     def __init__(self, spark: SparkSession, location: str, merge_after: int = MERGE_AFTER):
         self._spark = spark
         self._log = CommitLog(spark, location)
         self._merge_after = merge_after
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **info: Any) -> None:
-        """Insert or replace ``rows``, which are unique in ``keys``."""
-        earlier = self._live_commits()
-        merge = len(earlier) >= self._merge_after
-        facts = {"keys": list(keys), "schema": rows.schema.toDDL(), "is_whole": merge, **info}
-        with self._log.commit(**facts) as commit:
-            stamped = rows.withColumn("_version", F.lit(commit.number))
-            if merge:
-                stamped = _newest(self._scan(earlier).unionByName(stamped), keys)
-            stamped.write.parquet(commit.path())
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        commits = self._live_commits()
-        if not commits:
+    def exists(self) -> bool:
+        return self._log.latest() is not None
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], delete_if: str = "false", **info: Any
+    ) -> None:
+        """Insert or replace ``rows``, which are unique in ``keys``.
+
+        A row that meets the SQL condition ``delete_if`` removes its key instead.
+        """
+        latest, schema = self._log.latest(), rows.schema.toDDL()
+        live = latest.info["live"] if latest else []
+        kept = live[: len(live) - self._due_for_merge([size for _, size in live])]
+        with self._log.commit(keys=list(keys), schema=schema, **info) as commit:
+            stamps = {"_version": F.lit(commit.number), "_deleted": F.expr(delete_if)}
+            stamped = rows.withColumns(stamps)
+            if merged := dict(live[len(kept) :]):
+                stamped = _newest(self._scan(merged, schema).unionByName(stamped), keys)
+            if not kept:
+                stamped = stamped.where("NOT _deleted")
+            stamped.sortWithinPartitions(*keys).write.parquet(commit.path())
+            row_count = self._scan([commit.number], schema).count()
+            commit.info["live"] = [*kept, [commit.number, row_count]]
+
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key, or of the keys that ``restrict`` lets through."""
+        if not (latest := self._log.latest()):
             raise ValueError(f"nothing is stored at {self._log.root}")
-        return _newest(self._scan(commits), commits[0].info["keys"]).drop("_version")
+        rows = restrict(self._scan(dict(latest.info["live"]), latest.info["schema"]))
+        if len(latest.info["live"]) > 1:
+            rows = _newest(rows, latest.info["keys"])
+        return rows.where("NOT _deleted").drop("_version", "_deleted")
 
-    def _live_commits(self) -> list[Commit]:
-        commits = []
-        for commit in self._log.newest_first():
-            commits.append(commit)
-            if commit.info["is_whole"]:
-                break
-        return commits
+    def _due_for_merge(self, sizes: Sequence[int]) -> int:
+        """How many of the last writes the next one absorbs."""
+        count = min(len(sizes), 1)
+        while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        return count if count >= self._merge_after else 0
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self._spark.read.schema(f"{commits[0].info['schema']}, _version int")
-        return reader.parquet(*(commit.path() for commit in commits))
+    def _scan(self, numbers: Iterable[int], schema: str) -> DataFrame:
+        reader = self._spark.read.schema(f"{schema}, _version int, _deleted boolean")
+        return reader.parquet(*self._log.paths(numbers))
 
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = F.struct(*(name for name in versions.columns if name not in keys))
-    newest = versions.groupBy(*keys).agg(F.max_by(values, "_version").alias("_values"))
-    return newest.select(*keys, "_values.*").select(*versions.columns)
+    """Aggregated column by column, so that a reader pays only for the columns that it uses."""
+    values = [F.max_by(name, "_version").alias(name) for name in versions.drop(*keys).columns]
+    return versions.groupBy(*keys).agg(*values).select(*versions.columns)
