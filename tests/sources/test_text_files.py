@@ -43,6 +43,17 @@ def test_a_corpus_may_be_text_lines_or_documents(spark, tmp_path):
         assert_rows(corpus.drop("file_id"), expected)
 
 
+def test_file_ids_do_not_depend_on_where_the_corpus_lies(spark, tmp_path):
+    found = []
+    for root, pattern in ((tmp_path / "here", ""), (tmp_path / "over there" / "deeper", "/*")):
+        for name in ("a.txt", "inner/a.txt"):
+            (root / name).parent.mkdir(parents=True, exist_ok=True)
+            (root / name).write_text(name)
+        found.append(set(rows(text_files.read_corpus(spark, f"{root}{pattern}").drop("line_no"))))
+        assert_rows(text_files.list_corpus_files(spark, f"{root}{pattern}"), found[-1])
+    assert found[0] == found[1] and len(dict(found[0])) == 2
+
+
 def test_embedding_files_are_numbered_through_in_name_order(spark, tmp_path):
     (tmp_path / "part-1").write_text("c\n")
     (tmp_path / "part-0").write_text("a\nb\n")

@@ -1,6 +1,6 @@
 """The corpus and the embedding file as tables of numbered lines, from text or from Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.filesystem import HadoopPath
@@ -24,11 +24,12 @@ def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
 def read_corpus(spark: SparkSession, location: str) -> DataFrame:
     """Read ``(file_id, line_no, line_text)`` from text files, such a table, or whole documents.
 
-    A text file's id is a 64-bit hash of its path. Each row ``(doc_id, text)`` counts as a file.
+    A text file's id is a 64-bit hash of its path within the corpus, so moving the corpus changes
+    nothing. Each row ``(doc_id, text)`` counts as a file.
     """
     if not HadoopPath(spark, location).holds_parquet():
-        lines = read_text_lines(spark, location)
-        return lines.selectExpr("xxhash64(path) AS file_id", "line_no", "line_text")
+        file_id = F.xxhash64(_relative(F.col("path"), spark, location)).alias("file_id")
+        return read_text_lines(spark, location).select(file_id, "line_no", "line_text")
     table = spark.read.parquet(location)
     if "doc_id" in table.columns:
         lines = F.posexplode(text_lines(F.col("text"))).alias("line_no", "line_text")
@@ -36,6 +37,15 @@ def read_corpus(spark: SparkSession, location: str) -> DataFrame:
     return conform(table, LINES_SCHEMA)
 
 
+def list_corpus_files(spark: SparkSession, location: str) -> DataFrame | None:
+    """``(file_id, path)`` of the text files that ``read_corpus`` reads; nothing for a table."""
+    if HadoopPath(spark, location).holds_parquet():
+        return None
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    path = _relative(F.col("_metadata.file_path"), spark, location)
+    return files.select(F.xxhash64(path).alias("file_id"), path.alias("path"))
+
+
 def read_embedding_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read ``(line_no, line_text)`` from such a table, or from text files taken in name order."""
     if HadoopPath(spark, location).holds_parquet():
@@ -45,6 +55,12 @@ def read_embedding_lines(spark: SparkSession, location: str) -> DataFrame:
     return numbered.select("line_no", "line_text")
 
 
+def _relative(uri: Column, spark: SparkSession, location: str) -> Column:
+    """A file's URI without the scheme, the host and the folders that lead to ``location``."""
+    depth = HadoopPath(spark, location).root_depth()
+    return F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", "")
+
+
 def _scan(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(location, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
