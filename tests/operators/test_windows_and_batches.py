@@ -45,9 +45,19 @@ def test_a_tasks_rows_fill_batches_in_turn(spark):
     assert_rows(batching.list_batches(batched), expected)
 
 
-def test_shards_multiply_with_the_data():
-    assert batching.shard_count(0) == batching.MIN_SHARDS
-    assert batching.shard_count(1000 * batching.SEQUENCES_PER_SHARD) == 1000
+def test_the_session_sets_the_number_of_shards(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1000)
+    assert batching.shard_count(spark) == 1000
+    configure(batching.SHARD_COUNT_SETTING, 7)
+    assert batching.shard_count(spark) == 7
+
+
+def test_examples_are_batched_by_id_however_the_ids_are_spaced(spark):
+    ids = [-(2**62), -1, 0, 1, 2**16 - 1, 2**16, 2**16 + 1, 2**40]
+    keys = [(key, 5) for key in ids * 2] + [(7, 6)]
+    examples = frame(spark, keys, "example_id long, shard_id long")
+    expected = [(key, 5, place // 3) for place, key in enumerate(ids)] + [(7, 6, 0)]
+    assert_rows(batching.batch_by_example_id(examples, batch_size=3), expected)
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(spark, configure):
@@ -63,7 +73,7 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, configure):
 def test_a_random_order_depends_on_seed_and_keys_only(spark, configure):
     def order(partitions, seed):
         ids = spark.range(0, 500, numPartitions=partitions)
-        numbered, count = numbering.number_in_random_order(ids, ["id"], seed, "n")
+        numbered, count, _ = numbering.number_in_random_order(ids, ["id"], seed, "n")
         assert count == 500
         return [number for _, number in sorted(rows(numbered))]
 

@@ -1,22 +1,26 @@
 """Minibatches: runs of consecutive examples in a shard, of which only the last may be short."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenloom.operators.numbering import number_in_key_order, sum_of_earlier
 from tokenloom.operators.windows import sliding_windows
+from tokenloom.runtime import session_number, task_count
 from tokenloom.settings import DEFAULT_FORMAT, STORED_BATCH_SIZE, require_at_least
 
-SEQUENCES_PER_SHARD = 2**18
+SHARD_COUNT_SETTING = "spark.tokenloom.batchShards"
 MIN_SHARDS = 16
 
+# Examples whose ids differ only in so many low bits are numbered by one task.
+_ID_SPAN_BITS = 16
+
 # `monotonically_increasing_id` counts a task's rows in its lowest 33 bits.
 _ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 
-def shard_count(n_sequences: int) -> int:
-    """Enough shards that their size stays the same as the data grows."""
-    return max(MIN_SHARDS, -(-n_sequences // SEQUENCES_PER_SHARD))
+def shard_count(spark: SparkSession) -> int:
+    """The session's number of shards: by default one per task, and at least ``MIN_SHARDS``."""
+    return session_number(spark, SHARD_COUNT_SETTING, max(MIN_SHARDS, task_count(spark)))
 
 
 def batch_windows(
@@ -49,10 +53,25 @@ def batch_windows(
 
 
 def batch_by_example_id(examples: DataFrame, batch_size: int = STORED_BATCH_SIZE) -> DataFrame:
-    """Add ``batch_no`` within each existing ``shard_id``, by ascending ``example_id``."""
+    """Each example once, with its ``batch_no`` in its ``shard_id`` by ascending ``example_id``.
+
+    Where each span of ids starts is worked out from the keys alone, so the features are shuffled
+    once and never stored on the way.
+    """
     require_at_least(1, batch_size=batch_size)
-    numbered = number_in_key_order(examples, "shard_id", "example_id", "_place")
-    return numbered.selectExpr(*examples.columns, f"_place div {batch_size} AS batch_no")
+    span_keys = ["shard_id", "_id_span"]
+    spanned = examples.withColumn("_id_span", F.shiftright("example_id", _ID_SPAN_BITS))
+    keys = spanned.select(*span_keys, "example_id").distinct()
+    places = number_in_key_order(keys, "shard_id", "example_id", "_place")
+    starts = places.groupBy(*span_keys).agg(F.min("_place").alias("_start"))
+    in_span = F.row_number().over(Window.partitionBy(*span_keys).orderBy("example_id"))
+    return (
+        spanned.repartition(*span_keys)
+        .dropDuplicates([*span_keys, "example_id"])
+        .withColumn("_in_span", in_span - 1)
+        .join(starts, span_keys, "left")
+        .selectExpr(*examples.columns, f"(_start + _in_span) div {batch_size} AS batch_no")
+    )
 
 
 def batch_by_task(

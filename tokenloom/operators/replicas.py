@@ -55,4 +55,4 @@ def _by_matrix_row(replicas: DataFrame) -> DataFrame:
 
     The rows travel as compact lists, and the work on their single cells then needs no shuffle.
     """
-    return replicas.dropDuplicates([*ROW_KEYS, "worker_no"]).repartition(*ROW_KEYS)
+    return replicas.repartition(*ROW_KEYS).dropDuplicates([*ROW_KEYS, "worker_no"])

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tokenloom.operators import examples
 from tokenloom.operators.batching import batch_by_example_id
-from tokenloom.queries.inputs import read_valid_examples
 from tokenloom.runtime import scratch_location
 from tokenloom.sources.commits import publish
 from tokenloom.sources.tables import read_table
@@ -20,7 +19,8 @@ def example_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def example_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the valid examples in minibatches, a folder per shard, and list what was written."""
-    batched = batch_by_example_id(read_valid_examples(spark, data_dir).drop("exported_at"))
+    valid = read_table(spark, data_dir, "stored_examples").where(examples.is_valid())
+    batched = batch_by_example_id(valid.drop("exported_at"))
     written = publish(batched, scratch_location(spark, "batches"), partition_by="shard_id")
     return written.groupBy("shard_id", "batch_no").agg(
         F.expr("int(count(*)) AS n_examples"),

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokenloom.model.network import Model
 from tokenloom.operators.embeddings import Embeddings
-from tokenloom.operators.examples import valid_examples
+from tokenloom.operators.examples import is_valid, valid_examples
 from tokenloom.operators.token_runs import encode_corpus
 from tokenloom.operators.windows import sliding_windows, usable_sequences
-from tokenloom.runtime import spread
+from tokenloom.runtime import spread_distinct
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 from tokenloom.sources.models import load_model
 from tokenloom.sources.tables import read_table
@@ -39,7 +39,8 @@ def read_valid_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_examples_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_valid_examples(spark, data_dir), "example_id")
+    stored = read_table(spark, data_dir, "stored_examples")
+    return spread_distinct(stored.where(is_valid()), "example_id")
 
 
 def read_current_model(spark: SparkSession, data_dir: str, with_optimizer: bool = False) -> Model:

@@ -34,8 +34,7 @@ def label_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minibatch_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's shard, minibatch and place in it."""
-    sequences = read_sequences(spark, data_dir)
-    return batch_windows(sequences, shard_count(sequences.count())).drop("context")
+    return batch_windows(read_sequences(spark, data_dir), shard_count(spark)).drop("context")
 
 
 def context_accuracy_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
