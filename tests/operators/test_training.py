@@ -10,7 +10,7 @@ from tests import small
 from tests.support import assert_rows
 from tokenloom.operators.training import train_epochs
 from tokenloom.operators.vector_sum import SLICE_LENGTH, sum_over_tasks
-from tokenloom.operators.workload import Workload, default_worker_count
+from tokenloom.operators.workload import WORKERS_SETTING, Workload
 
 
 @pytest.mark.parametrize("fan_in", [3, 48])
@@ -63,9 +63,18 @@ def test_a_round_reads_only_its_own_files_and_gives_each_worker_a_task(spark):
         assert_rows(placement, [(0, 0, 12), (1, 1, 12)])
 
 
-def test_both_the_workers_and_their_shares_grow_with_the_set():
-    sizes = [10**power for power in range(3, 13)]
-    workers = [default_worker_count(size) for size in sizes]
-    shares = [size / count for size, count in zip(sizes, workers)]
-    assert default_worker_count(0) == 1 and min(shares) >= 1000
-    assert workers == sorted(set(workers)) and shares == sorted(set(shares))
+def test_the_workers_follow_from_the_settings_and_not_from_the_set(spark, configure):
+    def workers(count, **changes):
+        settings = replace(small.SETTINGS, averaging_steps=1000, **changes)
+        with Workload.shuffled(small.examples(spark, count), ["example_id"], settings) as workload:
+            return workload.n_workers
+
+    assert workers(2) == workers(20_000) == spark.sparkContext.defaultParallelism
+    configure(WORKERS_SETTING, 3)
+    assert (workers(50), workers(50, workers=5)) == (3, 5)
+
+
+def test_the_shards_of_a_round_share_one_file(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with Workload.by_shard(small.examples(spark, 100), small.SETTINGS) as workload:
+        assert len(workload.read_all().inputFiles()) == workload.n_rounds == 6

@@ -10,7 +10,8 @@ import pytest
 from tests import brute_force as plain
 from tests import small
 from tests.support import assert_rows, frame
-from tokenloom.sources.commits import CommitLog
+from tokenloom.operators.batching import list_batches
+from tokenloom.sources.commits import CommitLog, current_path
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.tables import SCHEMAS
 from tokenloom.sources.training_sets import TrainingSet
@@ -49,6 +50,17 @@ def test_late_lines_change_and_renumber_stored_sentences(spark, deliver):
     assert_rows(corpus.read_sentences(spark, location).drop("is_closed"), expected)
 
 
+def test_a_late_line_rewrites_no_other_file_and_no_earlier_sentence(spark, deliver, tmp_path):
+    first = [(1, 0, "a. b. c", DAY), (1, 900, "d", DAY), (1, 902, "f. g", DAY), (2, 0, "x. y", DAY)]
+    location = deliver(corpus.maintain_sentences, "corpus_lines", first, [(1, 901, "e..", DAY)])
+    written = spark.read.parquet(current_path(spark, location)).drop("_version")
+    changed = [(1, 2, "c d e", True), (1, 4, "f", True), (1, 5, "g", False)]
+    assert_rows(written, [*((*row, False) for row in changed), (1, 3, None, None, True)])
+    unchanged = [(1, 0, "a", True), (1, 1, "b", True), (2, 0, "x", True), (2, 1, "y", False)]
+    assert_rows(corpus.read_sentences(spark, location), changed + unchanged)
+    assert not (tmp_path / "output" / "_stream" / "state").exists()
+
+
 def test_a_sequence_adds_its_examples_once(spark, deliver):
     first, second = (1, "a", [1, 1, 9, 3], LATER), (2, "a", [1, 1, 5], DAY)
     start = partial(corpus.append_examples, embeddings=small.embeddings(spark, "1,a,[1 2]"))
@@ -56,6 +68,8 @@ def test_a_sequence_adds_its_examples_once(spark, deliver):
     location = deliver(start, "token_sequences", [first, first], [first, second, unusable])
     stored = TrainingSet(spark, location).read().selectExpr("seq_id", "pos", "label", "features[1]")
     assert_rows(stored, [(1, 0, 1, 2.0), (1, 1, 3, 2.0), (2, 0, 5, 2.0)])
+    training_set = TrainingSet(spark, location)
+    assert_rows(training_set.batches(), list_batches(training_set.read()).collect())
 
 
 def test_a_request_keeps_one_answer(spark, deliver):
@@ -109,7 +123,13 @@ def test_late_sequences_update_their_day(spark, deliver):
 
 def test_an_example_is_trained_on_once(spark, deliver):
     model, examples = small.model(), [(*row, DAY) for row in small.learnable(8)]
-    start = partial(training.train_continuously, model=model, settings=small.SETTINGS)
+    # Only the first start names the workers. The later ones have to find the number stored.
+    workers = iter([1, None, None])
+
+    def start(stream, **options):
+        settings = replace(small.SETTINGS, workers=next(workers))
+        return training.train_continuously(stream, model, settings=settings, **options)
+
     invalid = (99, 0, None, 1, DAY)
     location = deliver(start, "stored_examples", examples[:4] * 2, [*examples, invalid], examples)
 
@@ -121,10 +141,15 @@ def test_an_example_is_trained_on_once(spark, deliver):
     np.testing.assert_allclose(trained.weights, np.concatenate([*weights.values()], None))
 
 
-def test_a_first_moment_without_its_second_does_not_derail_training(spark, deliver):
+@pytest.mark.parametrize("clear", [False, True])
+def test_a_first_moment_without_its_second_derails_training_unless_cleared(spark, deliver, clear):
     model = small.model()
-    half_saved = replace(model, state=model.state * [[1], [1], [0]])
-    start = partial(training.train_continuously, model=half_saved, settings=small.SETTINGS)
+    start = partial(
+        training.train_continuously,
+        model=replace(model, state=model.state * [[1], [1], [0]]),
+        settings=small.SETTINGS,
+        clear_unpaired_moments=clear,
+    )
     location = deliver(start, "stored_examples", [(0, 0, [0.0] * 4, 1, DAY)])
     trained, _ = training.read_trained_model(spark, location)
-    assert 0 < np.abs(trained.weights - model.weights).max() < 0.1
+    assert (0 < np.abs(trained.weights - model.weights).max() < 0.1) == clear

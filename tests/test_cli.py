@@ -1,5 +1,6 @@
 """The three commands on a text that can be learned by heart."""
 
+import base64
 import json
 import logging
 import os
@@ -10,9 +11,11 @@ from pathlib import Path
 import pytest
 
 import tokenloom
+from tests import small
 from tests.support import frame
 from tokenloom.cli import main
 from tokenloom.sources.commits import MARKER
+from tokenloom.sources.models import load_model
 
 BUILD = "data @corpus.txt @vectors.txt @set --window 2 --embedding-width 4 --class-count 99"
 
@@ -23,6 +26,9 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("commands")
     (folder / "corpus.txt").write_text("a b c d\n e f g h i.\n" * 60)
     (folder / "vectors.txt").write_text("id,word,vector\n64,a,[1 0 0 -1]\n")
+    # A vocabulary of the single bytes, in which a token's id is its byte.
+    ranks = (b"%s %d\n" % (base64.b64encode(bytes([value])), value) for value in range(256))
+    (folder / "ranks").write_bytes(b"".join(ranks))
     run(folder, BUILD)
     run(folder, "model @set @model @report --hidden-size 8 --learning-rate 0.05 --workers 2")
     return folder
@@ -39,7 +45,7 @@ def test_resuming_writes_only_what_is_missing(folder):
     run(folder, f"{BUILD} --resume")
     run(folder, f"{BUILD} --resume")
     written = sorted(path.name for path in (folder / "set").glob("v*/*") if path.is_dir())
-    assert written == ["batches", "batches", "examples"]
+    assert written == ["batches", "batches", "examples", "files"]
 
 
 def test_the_report_names_its_figures(folder):
@@ -77,11 +83,37 @@ def test_a_table_of_prompts_is_continued(spark, folder):
 
 def test_the_loss_is_logged_while_training(folder, caplog):
     with caplog.at_level(logging.INFO, "tokenloom"):
-        run(folder, "model @set @other-model @other-report --epochs 1")
+        run(folder, "model @set @other-model @other-report --epochs 1 --workers 1")
     steps = [record.args[0] for record in caplog.records if record.msg.startswith("step")]
     assert steps == [0, 10]
 
 
+def test_all_commands_use_a_rank_file_and_notice_if_it_changes(folder, capsys):
+    (folder / "own").write_bytes((folder / "ranks").read_bytes())
+    shapes = r"--window 2 --embedding-width 4 --class-count 128 --split-pattern \S+|\s"
+    run(folder, f"data @corpus.txt @vectors.txt @own-set --vocabulary @own {shapes}")
+    run(folder, "model @own-set @own-model @own-report --learning-rate 0.05 --workers 1")
+    generate = "generate @own-model @vectors.txt @own-results --prompt ab --tokens 2 --aligned"
+    run(folder, generate)
+    [part] = [path for path in (folder / "own-results").rglob("part-*") if path.read_text()]
+    assert json.loads(part.read_text())["generated_ids"] == [ord("c"), ord("d")]
+
+    (folder / "own").write_bytes((folder / "ranks").read_bytes() + b"YWI= 256\n")
+    with pytest.raises(SystemExit):
+        run(folder, generate)
+    assert "has changed" in capsys.readouterr().err
+
+
+def test_a_plain_table_may_have_any_width(spark, folder):
+    small.examples(spark, 40).write.parquet(f"{folder}/table")
+    run(folder, "model @table @narrow @narrow-report --input-size 4 --class-count 3 --epochs 1")
+    shape = load_model(spark, f"{folder}/narrow").shape
+    assert (shape.input_size, shape.class_count) == (4, 3)
+    rejected = sum(label == 3 for *_, label in small.learnable(40))
+    [report] = folder.glob("narrow-report/*/report.txt")
+    assert f"n_rejected: {rejected}\n" in report.read_text()
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [
@@ -92,7 +124,13 @@ def test_the_loss_is_logged_while_training(folder, caplog):
         ("data @corpus.txt @vectors.txt @out --window 0", "window"),
         ("data @corpus.txt @vectors.txt @out --vocabulary unheard_of", "unknown vocabulary"),
         ("data @corpus.txt @vectors.txt @out --strict", "line 0"),
+        ("data @corpus.txt @vectors.txt @out --vocabulary @none --split-pattern .", "be read"),
+        ("data @corpus.txt @vectors.txt @out --vocabulary @corpus.txt --split-pattern .", "a rank"),
+        ("data @corpus.txt @vectors.txt @out --vocabulary @ranks --split-pattern (", "pattern"),
+        ("data @corpus.txt @vectors.txt @out --vocabulary @ranks --split-pattern a*", "pattern"),
         ("model @set @out @out", "overlaps"),
+        ("model @set @out @out2 --input-size 7", "has 8 inputs"),
+        ("model @corpus.txt @out @out2 --input-size 0", "input_size"),
         ("model @set @out @out2 --learning-rate -1", "learning_rate"),
         ("generate @model @vectors.txt @out", "required"),
         ("generate @model @vectors.txt @out --prompt a --tokens -1", "n_tokens"),

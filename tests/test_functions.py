@@ -37,21 +37,6 @@ def test_white_space_of_any_length_is_encoded():
     assert plain.decode(encode(vast)) == vast
 
 
-def test_another_vocabulary_round_trips(spark):
-    def round_trip(value):
-        ids = tokenizer.encode_text(value, "byte_bpe_multi_50k")
-        return tokenizer.decode_tokens(ids, "byte_bpe_multi_50k")["whole_text"]
-
-    texts = ["Grüße, 世界!", " \r\n"]
-    assert apply(spark, round_trip, texts, "string") == texts
-
-
-def test_only_known_ids_have_a_piece(spark):
-    ids = [0, 172, None, -1, 50256]
-    pieces = apply(spark, lambda value: tokenizer.decode_piece(value, VOCABULARY), ids, "int")
-    assert pieces == ["!", "\ufffd", None, None, None]
-
-
 def test_finite_lists(spark):
     lists = [[], [0.0, -1e308], None, [None], [1.0, None], [math.nan], [math.inf], [-math.inf, 1.0]]
     assert apply(spark, arrays.all_finite, lists, "array<double>") == [True] * 2 + [False] * 6
@@ -70,6 +55,7 @@ def test_a_fill_follows_from_seed_and_key(spark):
     assert first[0] == pytest.approx(0.4336615272584522, abs=1e-15)
     assert first == again != other
     assert fills(43)[0] != first
+    np.testing.assert_allclose(vectors.fill_vectors(["7", "8"], 2, 42), [first, other], atol=1e-14)
 
 
 def test_positional_terms():

@@ -2,9 +2,12 @@ import math
 
 import pytest
 
+from tests import small
 from tokenloom.functions.tokenizer import load_vocabulary
-from tokenloom.model.network import Shape
+from tokenloom.model.network import PARAMETER_LIMIT_SETTING, Model, Shape
+from tokenloom.operators.embeddings import MATRIX_LIMIT_SETTING
 from tokenloom.settings import ExampleFormat, PromptStyle, TrainingSettings
+from tokenloom.sources.models import load_model
 
 
 @pytest.mark.parametrize(
@@ -36,4 +39,13 @@ def test_an_unknown_vocabulary_is_refused():
 def test_a_model_too_large_to_broadcast_is_refused():
     assert Shape(25, 100, 10_000).n_parameters == 1_012_600
     with pytest.raises(ValueError, match="parameters"):
-        Shape(25, 10_000, 100_000)
+        Model.untrained(ExampleFormat(class_count=100_000), TrainingSettings(hidden_size=10_000))
+
+
+def test_the_session_sets_the_limits_of_what_a_task_holds(spark, configure, given_dir):
+    configure(PARAMETER_LIMIT_SETTING, 1_012_599)
+    configure(MATRIX_LIMIT_SETTING, 1_000)
+    with pytest.raises(ValueError, match=PARAMETER_LIMIT_SETTING):
+        load_model(spark, given_dir, "current")
+    with pytest.raises(ValueError, match=MATRIX_LIMIT_SETTING):
+        len(small.embeddings(spark).matrix)

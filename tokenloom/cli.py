@@ -16,6 +16,7 @@ from tokenloom.plans.generation import PROMPT_SCHEMA, RESULT_FORMATS, run_genera
 from tokenloom.plans.training import REPORT_FILE, run_model_job
 from tokenloom.runtime import small_table
 from tokenloom.settings import (
+    FILL_MODES,
     GENERATED_TOKENS,
     PLAIN_STYLE,
     STORED_BATCH_SIZE,
@@ -60,6 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
     model.add_argument("model", help="where the model is stored")
     model.add_argument("report", help="where the report is stored")
     model.add_argument("--progress", help="where to keep the state, so that a rerun can continue")
+    model.add_argument("--input-size", type=int, help="features in a row of a plain table")
+    model.add_argument("--class-count", type=int, help="label classes of a plain table")
     _add_settings(model, TrainingSettings, "training settings")
 
     generate = commands.add_parser("generate", help="continue prompts with a stored model")
@@ -74,6 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
     generate.add_argument("--tokens", type=int, default=GENERATED_TOKENS, help="how many to add")
     generate.add_argument("--aligned", action="store_true", help="prepare prompts as in training")
     generate.add_argument("--format", choices=RESULT_FORMATS, default="json", help="of the results")
+    generate.add_argument("--fill", choices=FILL_MODES, help="how missing embeddings are drawn")
+    generate.add_argument("--fill-seed", type=int, help="their seed; both default to the model's")
     return parser
 
 
@@ -98,7 +103,14 @@ def _model(options: argparse.Namespace) -> None:
     settings = _read_settings(options, TrainingSettings)
     spark = _session("model")
     figures = run_model_job(
-        spark, options.examples, options.model, options.report, settings, options.progress
+        spark,
+        options.examples,
+        options.model,
+        options.report,
+        settings,
+        options.progress,
+        input_size=options.input_size,
+        class_count=options.class_count,
     )
     print(f"loss {figures['loss']:.4f}, accuracy {figures['accuracy']:.4f}")
     print(f"report: {current_path(spark, options.report, REPORT_FILE)}")
@@ -119,6 +131,8 @@ def _generate(options: argparse.Namespace) -> None:
         style=TRAINING_STYLE if options.aligned else PLAIN_STYLE,
         result_format=options.format,
         strict=options.strict,
+        fill=options.fill,
+        fill_seed=options.fill_seed,
     )
     if options.prompt is not None:
         print(*(row.result for row in results.collect()), sep="\n")
@@ -138,10 +152,10 @@ def _add_settings(command: argparse.ArgumentParser, settings: type[Settings], ti
     """Offer every field of a settings class as an option."""
     group = command.add_argument_group(title)
     for field in fields(settings):
-        has_default = field.default is not None
+        has_default = field.default not in (None, "")
         group.add_argument(
             f"--{field.name.replace('_', '-')}",
-            type=type(field.default) if has_default else int,
+            type=int if field.default is None else type(field.default),
             default=field.default,
             help=field.metadata["meaning"] + (" (default: %(default)s)" if has_default else ""),
         )

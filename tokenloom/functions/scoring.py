@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
-from tokenloom.functions.tokenizer import require_tokens, token_pieces
+from tokenloom.functions.tokenizer import require_tokens, token_pieces, vocabulary_of
 from tokenloom.model.network import Model
 from tokenloom.model.scorer import Scorer, log_normalizer
 from tokenloom.runtime import batch_udf
@@ -67,7 +67,7 @@ def label_rank(features: Column | str, label: Column | str, model: Model) -> Col
 def top_tokens(features: Column | str, model: Model, count: int) -> Column:
     """The ``count`` likeliest classes as ``struct(token_id, piece, probability)``, best first."""
     require_at_least(1, count=count)
-    vocabulary, count = model.fmt.vocabulary, min(count, model.shape.class_count)
+    vocabulary, count = vocabulary_of(model.fmt), min(count, model.shape.class_count)
     require_tokens(vocabulary, model.shape.class_count)
 
     def compute(scorer: Scorer, inputs: np.ndarray) -> pa.Array:

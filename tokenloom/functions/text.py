@@ -38,6 +38,11 @@ def sentence_pieces(text: Column) -> Column:
     return F.split(text, f"[{SENTENCE_MARKS}]")
 
 
+def mark_count(text: Column) -> Column:
+    """The number of sentence marks; 0 for null."""
+    return F.zeroifnull(F.regexp_count(text, F.lit(f"[{SENTENCE_MARKS}]")))
+
+
 def has_words(piece: Column) -> Column:
     """Whether a piece of text holds anything but spaces."""
     return F.trim(piece) != ""

@@ -1,5 +1,6 @@
 """Fill vectors, positional terms and labels."""
 
+import hashlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -28,6 +29,14 @@ def fill_vector(key: Sequence[str], width: int, seed: int) -> Column:
     return F.expr(f"transform({digests}, digest -> {normal})")
 
 
+def fill_vectors(keys: Sequence[str], width: int, seed: int) -> np.ndarray:
+    """``fill_vector`` inside a task: a row for each key, whose parts are joined by colons."""
+    texts = (f"{seed}:{key}:{element}".encode() for key in keys for element in range(width))
+    digests = b"".join(hashlib.md5(text, usedforsecurity=False).digest() for text in texts)
+    first, second, *_ = (np.frombuffer(digests, ">u4").reshape(-1, 4).T + 0.5) / 2**32
+    return (np.sqrt(-2 * np.log(first)) * np.cos(2 * np.pi * second)).reshape(-1, width)
+
+
 def positional_terms(variant: str, fmt: ExampleFormat = DEFAULT_FORMAT) -> np.ndarray:
     """The terms, by slot and element, that tell the model where in a context a vector stands.
 

@@ -1,5 +1,7 @@
 """The next-token model: ``softmax((x·w1 + b1)·w2 + b2)`` with its optimizer state."""
 
+import hashlib
+import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -7,20 +9,24 @@ import numpy as np
 from tokenloom.settings import ExampleFormat, TrainingSettings
 
 # Every task holds a whole model, with two optimizer moments per weight: 1.5 GiB at this limit.
+PARAMETER_LIMIT_SETTING = "spark.tokenloom.maxModelParameters"
 MAX_PARAMETERS = 2**26
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Shape:
-    """The three layer widths. A shape exists only if its model is small enough to broadcast."""
+    """The three layer widths."""
 
     input_size: int
     hidden_size: int
     class_count: int
 
-    def __post_init__(self) -> None:
-        if self.n_parameters > MAX_PARAMETERS:
-            raise ValueError(f"{self} has more than {MAX_PARAMETERS} parameters")
+    def require_at_most(self, limit: int) -> None:
+        """Raise ``ValueError`` if a model of this shape has too many parameters to broadcast."""
+        if self.n_parameters > limit:
+            raise ValueError(f"{self} has over {limit} parameters; see {PARAMETER_LIMIT_SETTING}")
 
     @property
     def tensors(self) -> dict[str, tuple[int, int]]:
@@ -76,9 +82,12 @@ class Model:
     fmt: ExampleFormat
 
     @classmethod
-    def untrained(cls, fmt: ExampleFormat, settings: TrainingSettings) -> "Model":
+    def untrained(
+        cls, fmt: ExampleFormat, settings: TrainingSettings, max_parameters: int = MAX_PARAMETERS
+    ) -> "Model":
         """Seeded Xavier weights (Glorot and Bengio, 2010), with zero biases and moments."""
         shape = Shape(fmt.input_size, settings.hidden_size, fmt.class_count)
+        shape.require_at_most(max_parameters)
         state = np.zeros((3, shape.n_parameters), settings.precision)
         generator = np.random.default_rng(settings.seed)
         for layer in shape.layers(state[0]):
@@ -97,7 +106,16 @@ class Model:
         would divide the first moment by almost nothing.
         """
         weights, first, second = self.state
-        return replace(self, state=np.stack([weights, np.where(second == 0, 0, first), second]))
+        unpaired = (second == 0) & (first != 0)
+        if unpaired.any():
+            logger.warning("cleared %d first moments without a second one", unpaired.sum())
+        return replace(self, state=np.stack([weights, np.where(unpaired, 0, first), second]))
+
+    def checksum(self) -> str:
+        """A digest of everything that training from this model depends on."""
+        digest = hashlib.sha256(repr((self.shape, self.adam_step, self.fmt)).encode())
+        digest.update(np.ascontiguousarray(self.state, np.float64))
+        return digest.hexdigest()
 
     def weight_norm(self) -> float:
         return float(np.linalg.norm(self.weights.astype(np.float64)))

@@ -1,6 +1,7 @@
 """Order-dependent work on files of any size, without giving a file to one task.
 
-A file's lines are gathered into blocks of bounded size, which is the only shuffle of the text.
+A file's short lines are gathered, and its long lines cut, into blocks of a bounded number of bytes.
+That is the only shuffle of the text.
 What a block needs to know about everything before it, its *carry*, is computed from one small
 summary per block. In a corpus so large that even a file's summaries could be too many for one
 task, they are merged within spans of blocks first and then over the spans.
@@ -14,15 +15,19 @@ from pyspark.sql import functions as F
 from tokenloom.functions.text import sentence_pieces, trim_line
 from tokenloom.runtime import estimated_bytes, task_count
 
-# A block holds up to 2**9 lines, and a span up to 2**14 blocks.
+# Up to 2**9 short lines are shuffled as one parcel, and a span holds 2**23 lines.
 BLOCK_BITS = 9
-SPAN_BITS = 14
+SPAN_BITS = 23
+SHORT_LINE_BYTES = 512
+# A longer line is cut at the first space after every so many characters.
+CHUNK_CHARS = 2**14
 
 # The size of a corpus, in bytes, beyond which spans are used.
 SPAN_THRESHOLD_SETTING = "spark.tokenloom.spanThresholdBytes"
 SPAN_THRESHOLD = 4 * 2**30
 
-BLOCK_KEYS = ["file_id", "block"]
+_PARCEL_KEYS = ["file_id", "parcel"]
+BLOCK_KEYS = [*_PARCEL_KEYS, "block"]
 
 Summarize = Callable[[DataFrame], DataFrame]
 Fold = Callable[[WindowSpec], Column]
@@ -32,14 +37,35 @@ Combine = Callable[[Column, Column], Column]
 def line_blocks(lines: DataFrame) -> DataFrame:
     """Stitch ``(file_id, line_no, line_text)`` into blocks and cut them at the sentence marks.
 
-    Returns ``(file_id, block, pieces, n_marks)``. A block's first piece may continue a sentence
-    from the block before, and its last piece is left open. Repeated rows are merged before the
-    shuffle. Works on streams too, where it updates just the blocks that receive lines.
+    Returns ``(file_id, parcel, block, pieces, n_marks)``. A file's text is its blocks in the order
+    of ``block``, one space apart. So a block's first piece may continue a sentence from the block
+    before, and its last piece is left open. Repeated rows are merged before the shuffle.
+
+    Each chunk of a long line is a parcel and a block of its own. The line leaves a null in the
+    parcel of its short neighbours, which falls into separate blocks at that place.
     """
-    line = F.struct("line_no", trim_line(F.col("line_text")).alias("text"))
-    text = F.array_join(F.sort_array(F.collect_set(line))["text"], " ")
-    block = F.shiftright("line_no", BLOCK_BITS).alias("block")
-    blocks = lines.groupBy("file_id", block).agg(sentence_pieces(text).alias("pieces"))
+    chunks = f"regexp_extract_all(text, '(?s)(.{{1,{CHUNK_CHARS}}}+[^ ]*+) ?')"
+    is_short = f"octet_length(text) <= {SHORT_LINE_BYTES}"
+    parts = f"if({is_short}, array(text), array_prepend({chunks}, NULL))"
+    parcel = f"struct(if(chunk = 0, shiftright(line_no, {BLOCK_BITS}), line_no) AS place, chunk)"
+    parcels = (
+        lines.select("file_id", "line_no", trim_line(F.col("line_text")).alias("text"))
+        .selectExpr("file_id", "line_no", f"posexplode({parts}) AS (chunk, text)")
+        .groupBy("file_id", F.expr(parcel).alias("parcel"))
+        .agg(F.expr("sort_array(collect_set(struct(line_no, text))) AS items"))
+    )
+    gaps = "filter(sequence(-1, size(items)), place -> get(items, place).text IS NULL)"
+    stretches = (
+        parcels.selectExpr("*", f"{gaps} AS gaps")
+        .selectExpr("*", "posexplode(slice(gaps, 2, size(gaps))) AS (gap_no, stop)")
+        .withColumn("items", F.expr("slice(items, gaps[gap_no] + 2, stop - gaps[gap_no] - 1)"))
+        .where("size(items) > 0")
+    )
+    blocks = stretches.select(
+        *_PARCEL_KEYS,
+        F.expr("struct(items[0].line_no, parcel.chunk) AS block"),
+        sentence_pieces(F.array_join("items.text", " ")).alias("pieces"),
+    )
     return blocks.selectExpr("*", "bigint(size(pieces) - 1) AS n_marks")
 
 
@@ -50,7 +76,7 @@ def with_carry(
 
     Args:
         blocks: rows of ``line_blocks``.
-        summarize: turns blocks into ``(file_id, block, summary)``.
+        summarize: turns blocks into ``(*BLOCK_KEYS, summary)``.
         fold_earlier: merges the ``summary`` column over the earlier rows of an ordered window.
         combine: merges two adjacent summaries, the earlier one first.
     """
@@ -64,10 +90,13 @@ def with_carry(
         carries = _scan_by_spans(summaries, fold_earlier, combine)
     # A fixed partition count on this small side also keeps the blocks' partitions from being merged
     # by size, which would underrate the work on them: they grow manyfold as tokens and windows.
-    carries = carries.select(*BLOCK_KEYS, "carry", "is_last").repartition(
-        task_count(spark), *BLOCK_KEYS
+    by_parcel = (
+        carries.repartition(task_count(spark), *_PARCEL_KEYS)
+        .groupBy(*_PARCEL_KEYS)
+        .agg(F.expr("map_from_entries(collect_list(struct(block, struct(carry, is_last)))) AS own"))
     )
-    return blocks.join(carries.hint("shuffle_hash"), BLOCK_KEYS, "left")
+    joined = blocks.join(by_parcel.hint("shuffle_hash"), _PARCEL_KEYS, "left")
+    return joined.withColumn("own", F.expr("own[block]")).select(*blocks.columns, "own.*")
 
 
 def explode_pieces(blocks: DataFrame) -> DataFrame:
@@ -88,7 +117,7 @@ def _scan(summaries: DataFrame, group: list[str], order: str, fold_earlier: Fold
 
 def _scan_by_spans(summaries: DataFrame, fold_earlier: Fold, combine: Combine) -> DataFrame:
     span_keys = ["file_id", "span"]
-    spanned = summaries.withColumn("span", F.shiftright("block", SPAN_BITS))
+    spanned = summaries.withColumn("span", F.shiftright("block.line_no", SPAN_BITS))
     in_span = _scan(spanned, span_keys, "block", fold_earlier)
     whole_span = combine(F.col("carry"), F.col("summary")).alias("summary")
     span_summaries = in_span.where("is_last").select(*span_keys, whole_span)

@@ -10,8 +10,9 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.tokenizer import decode_piece
+from tokenloom.functions.tokenizer import vocabulary_of
 from tokenloom.functions.vectors import fold_label
+from tokenloom.operators.decoding import with_pieces
 from tokenloom.operators.embeddings import Embeddings
 from tokenloom.operators.token_runs import WINDOW_KEYS, run_tokens, sentence_length
 from tokenloom.runtime import materialize, small_table
@@ -51,9 +52,9 @@ def token_frequencies(runs: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> D
         "token-counts",
     )
     total = counts.selectExpr("sum(n_occurrences)").scalar()
-    return counts.select(
+    return with_pieces(counts, vocabulary_of(fmt)).select(
         "token_id",
-        decode_piece(F.col("token_id"), fmt.vocabulary).alias("piece"),
+        "piece",
         "n_occurrences",
         "n_as_target",
         "n_files",

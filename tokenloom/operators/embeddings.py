@@ -8,14 +8,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.functions.tokenizer import vocabulary_size
+from tokenloom.functions.tokenizer import vocabulary_of, vocabulary_size
 from tokenloom.functions.vectors import fill_vector, fold_label, line_up, positional_terms
 from tokenloom.operators.embedding_file import load_vectors
 from tokenloom.operators.lookup import Lookup
-from tokenloom.runtime import materialize
+from tokenloom.runtime import checksum, materialize, session_number
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 
-# The most numbers that `Embeddings.matrix` gathers in one place: 1 GiB of doubles.
+# The most numbers that `Embeddings.matrix` gathers in one place: by default 1 GiB of doubles.
+MATRIX_LIMIT_SETTING = "spark.tokenloom.maxMatrixSize"
 MAX_MATRIX_SIZE = 2**27
 
 
@@ -25,11 +26,12 @@ class Embeddings:
 
     The table holds ``(token_id, vector, is_oov)`` for the ids of the file and of the vocabulary,
     so nearly all fills are drawn once and not for each occurrence. In the methods, ``keys`` are
-    the columns that identify a row.
+    the columns that identify a row. ``checksum`` identifies the embedding file.
     """
 
     lookup: Lookup
     fmt: ExampleFormat
+    checksum: str
     is_materialized: bool = False
 
     @classmethod
@@ -45,8 +47,9 @@ class Embeddings:
             F.coalesce("vector", _fill(fmt, "token_id")).alias("vector"),
             F.isnull("vector").alias("is_oov"),
         )
-        max_rows = lines.count() + id_count
-        return cls(Lookup.sized(table, "token_id", max_rows, 8 * fmt.embedding_width), fmt)
+        line_count, digest = checksum(lines.select("line_no", "line_text"))
+        lookup = Lookup.sized(table, "token_id", line_count + id_count, 8 * fmt.embedding_width)
+        return cls(lookup, fmt, digest)
 
     def materialized(self) -> "Embeddings":
         """The same embeddings, parsed once for use in many jobs."""
@@ -110,8 +113,11 @@ class Embeddings:
         Their size follows from the vocabulary, however large the embedding file is.
         """
         id_count, width = _text_id_count(self.fmt), self.fmt.embedding_width
-        if id_count * width > MAX_MATRIX_SIZE:
-            raise ValueError(f"{id_count} vectors of width {width} are too large for a task")
+        spark = self.lookup.table.sparkSession
+        if id_count * width > session_number(spark, MATRIX_LIMIT_SETTING, MAX_MATRIX_SIZE):
+            raise ValueError(
+                f"{id_count} vectors of width {width} are too large for {MATRIX_LIMIT_SETTING}"
+            )
         entries = self.lookup.table.where(f"token_id < {id_count}").toArrow().sort_by("token_id")
         vectors = entries["vector"].combine_chunks().flatten().to_numpy()
         return vectors.reshape(id_count, width), entries["is_oov"].to_numpy()
@@ -134,4 +140,4 @@ def _fill(fmt: ExampleFormat, *key: str) -> Column:
 
 def _text_id_count(fmt: ExampleFormat) -> int:
     """One more than the highest id in a context made from text."""
-    return max(vocabulary_size(fmt.vocabulary), fmt.pad_id + 1)
+    return max(vocabulary_size(vocabulary_of(fmt)), fmt.pad_id + 1)

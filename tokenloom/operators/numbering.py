@@ -50,12 +50,12 @@ def number_in_key_order(rows: DataFrame, group: str, order: str, name: str) -> D
 
 
 def number_in_random_order(
-    rows: DataFrame, keys: Sequence[str], seed: int, name: str
-) -> tuple[DataFrame, int]:
-    """Number all rows from 0 in an order that follows from ``seed`` and their unique ``keys``.
+    rows: DataFrame, keys: Sequence[str], seed: int, name: str, wanted: str = "true"
+) -> tuple[DataFrame, int, int]:
+    """Number rows from 0 in an order that follows from ``seed`` and their unique ``keys``.
 
-    Returns the numbered rows and their count. The numbers do not depend on the partitioning, and
-    each task holds one run of consecutive numbers.
+    Returns the rows that meet the SQL condition ``wanted``, their count, and that of the others.
+    The numbers do not depend on the partitioning, and each task holds one run of consecutive ones.
     """
     spark = rows.sparkSession
     span_count = task_count(spark)
@@ -64,14 +64,16 @@ def number_in_random_order(
         {"_draw": draw, "_span": F.shiftright(draw * span_count, 32).cast("int")}
     )
     # One row per span, so both this collect and the broadcast below are bounded by the task count.
-    sizes = dict(sorted(drawn.groupBy("_span").count().collect()))
+    counts = drawn.groupBy("_span").agg(F.count_if(F.expr(wanted)), F.count("*")).collect()
+    sizes = {span: n_wanted for span, n_wanted, _ in sorted(counts)}
     starts = accumulate(sizes.values(), initial=0)
     entries = [{"_span": span, "_start": start} for span, start in zip(sizes, starts)]
     offsets = small_table(spark, entries, "_span int, _start long")
     place = F.row_number().over(Window.partitionBy("_span").orderBy("_draw", *keys))
     numbered = (
-        drawn.repartitionById(span_count, "_span")
+        drawn.where(wanted)
+        .repartitionById(span_count, "_span")
         .join(F.broadcast(offsets), "_span")
         .select(*rows.columns, (F.col("_start") + place - 1).alias(name))
     )
-    return numbered, sum(sizes.values())
+    return numbered, sum(sizes.values()), sum(n_all - n_wanted for _, n_wanted, n_all in counts)

@@ -22,24 +22,11 @@ def split_sentences(lines: DataFrame) -> DataFrame:
     Sentences run across lines but never across files. ``is_closed`` is false for the text after
     a file's last mark.
     """
-    return sentences_of_blocks(line_blocks(lines))
-
-
-def sentences_of_blocks(blocks: DataFrame) -> DataFrame:
-    """Number the pieces of ``line_blocks`` per file and join those that meet at block borders."""
-    numbered = with_carry(
-        blocks,
-        lambda rows: rows.selectExpr(*BLOCK_KEYS, "n_marks AS summary"),
-        lambda ordered: sum_of_earlier("summary", ordered),
-        operator.add,
-    )
-    pieces = explode_pieces(numbered).withColumn("sent_idx", F.expr("carry + piece_idx"))
-
-    is_inner = F.expr("piece_idx > 0 AND is_closed")
-    inner = pieces.where(is_inner).select(*SENTENCE_KEYS, "piece", "is_closed")
+    pieces = numbered_pieces(lines)
+    inner = pieces.where("is_whole").select(*SENTENCE_KEYS, "piece", "is_closed")
     in_order = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
     at_borders = (
-        pieces.where(~is_inner)
+        pieces.where("NOT is_whole")
         .groupBy(*SENTENCE_KEYS)
         .agg(F.array_join(in_order, " ").alias("piece"), F.max("is_closed").alias("is_closed"))
     )
@@ -50,6 +37,19 @@ def sentences_of_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
+def numbered_pieces(lines: DataFrame) -> DataFrame:
+    """``explode_pieces`` with ``sent_idx``, and ``is_whole`` if a block holds both its marks."""
+    numbered = with_carry(
+        line_blocks(lines),
+        lambda rows: rows.selectExpr(*BLOCK_KEYS, "n_marks AS summary"),
+        lambda ordered: sum_of_earlier("summary", ordered),
+        operator.add,
+    )
+    return explode_pieces(numbered).selectExpr(
+        "*", "carry + piece_idx AS sent_idx", "piece_idx > 0 AND is_closed AS is_whole"
+    )
+
+
 def stitch_documents(documents: DataFrame) -> DataFrame:
     """Turn ``(doc_id, text)`` into ``(doc_id, n_lines, stitched)``, one running text each."""
     return documents.select("doc_id", text.text_lines(F.col("text")).alias("lines")).select(

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arrays import last_items
 from tokenloom.functions.text import has_words, words
-from tokenloom.functions.tokenizer import encode_words
+from tokenloom.functions.tokenizer import encode_words, vocabulary_of
 from tokenloom.operators.blocks import BLOCK_KEYS, explode_pieces, line_blocks, with_carry
 from tokenloom.operators.numbering import sum_of_earlier
-from tokenloom.operators.sentences import SENTENCE_KEYS
+from tokenloom.operators.sentences import SENTENCE_KEYS, numbered_pieces
 from tokenloom.operators.windows import sliding_windows
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 
@@ -36,12 +36,30 @@ def encode_corpus(lines: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> Data
     - ``ends_sentence``: true for the sentence's last run, which may be empty;
     - ``n_words`` and ``tokens``: the run's own words and their ids.
     """
-    return _runs(lines, partial(encode_words, vocabulary=fmt.vocabulary), fmt.window)
+    tokenize = partial(encode_words, vocabulary=vocabulary_of(fmt))
+    return _tokenized(_runs(lines, tokenize, fmt.window), tokenize)
+
+
+def encode_sentences(lines: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
+    """``(file_id, sent_idx, n_words, tokens)`` for every sentence.
+
+    A sentence of several runs is encoded by as many tasks, and only its ids are brought together.
+    """
+    tokenize = partial(encode_words, vocabulary=vocabulary_of(fmt))
+    pieces = numbered_pieces(lines).where(has_words(F.col("piece")))
+    whole = _tokenized(pieces.where("is_whole").select(*SENTENCE_KEYS, "piece"), tokenize)
+    runs = _tokenized(pieces.where("NOT is_whole"), tokenize)
+    joined = runs.groupBy(*SENTENCE_KEYS).agg(
+        F.expr("int(sum(n_words)) AS n_words"),
+        F.expr("flatten(sort_array(collect_list(struct(block, tokens))).tokens) AS tokens"),
+    )
+    return whole.unionByName(joined)
 
 
 def split_words(lines: DataFrame) -> DataFrame:
     """The words that ``encode_corpus`` encodes: ``(file_id, sent_idx, word_idx, word)``."""
-    return run_tokens(_runs(lines, words, window=1)).toDF(*SENTENCE_KEYS, "word_idx", "word")
+    runs = _tokenized(_runs(lines, words, window=1), words)
+    return run_tokens(runs).toDF(*SENTENCE_KEYS, "word_idx", "word")
 
 
 def run_windows(runs: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:
@@ -69,7 +87,6 @@ def _runs(lines: DataFrame, tokenize: Tokenizer, window: int) -> DataFrame:
         partial(_fold_earlier, window=window),
         partial(_combine, window=window),
     )
-    piece = F.col("piece")
     return (
         explode_pieces(carried)
         .selectExpr(
@@ -80,18 +97,23 @@ def _runs(lines: DataFrame, tokenize: Tokenizer, window: int) -> DataFrame:
             "carry.last_ids",
             "piece",
         )
-        .where(has_words(piece) | F.expr("ends_sentence AND start > 0"))
+        .where(has_words(F.col("piece")) | F.expr("ends_sentence AND start > 0"))
         .select(
             *SENTENCE_KEYS,
             "start",
             "ends_sentence",
             last_items(F.col("last_ids"), F.col("start")).alias("lead"),
-            F.size(words(piece)).alias("n_words"),
-            tokenize(piece).alias("tokens"),
+            "piece",
         )
     )
 
 
+def _tokenized(runs: DataFrame, tokenize: Tokenizer) -> DataFrame:
+    piece = F.col("piece")
+    counted = {"n_words": F.size(words(piece)), "tokens": tokenize(piece)}
+    return runs.withColumns(counted).drop("piece")
+
+
 def _summary(n_marks: Column, n_open: Column, ids: Column, window: int) -> Column:
     """A stretch of text: its marks, the number of ids after the last mark, and its last ids."""
     return F.struct(

@@ -1,17 +1,21 @@
 """A training set laid out by averaging round, so that a round reads only its own examples."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tokenloom.filesystem import OwnFolder
 from tokenloom.operators.lookup import Lookup
 from tokenloom.operators.numbering import number_in_key_order, number_in_random_order
-from tokenloom.runtime import scratch_folder, session_with
+from tokenloom.runtime import checksum, scratch_folder, session_number, session_with
 from tokenloom.settings import TrainingSettings
 
+WORKERS_SETTING = "spark.tokenloom.trainingWorkers"
+
+# Workers whose examples of one round share a file.
+_WORKERS_PER_FILE = 512
 _SCHEMA = "worker int, place int, features array<double>, label int"
 
 # Every averaging round has the same fixed plan, and it shuffles a model per task. Those files must
@@ -22,13 +26,16 @@ _ROUND_SETTINGS = {
 }
 
 
-def default_worker_count(n_examples: int) -> int:
-    """The square root of the set's size in thousands, rounded up to a power of two.
+def with_workers(
+    spark: SparkSession, settings: TrainingSettings, stored: int | None = None
+) -> TrainingSettings:
+    """The settings with their number of workers fixed. The examples play no part in it.
 
-    More workers mean fewer steps in sequence and so slower learning per epoch; the square root
-    lets both grow with the data. The cluster plays no part, so a run can be repeated anywhere.
+    Unless they give one, it is the number ``stored`` by an earlier start of the same run, then the
+    session's setting, then the session's parallelism.
     """
-    return 2 ** math.ceil(math.log2(max(n_examples // 1000, 1)) / 2)
+    default = session_number(spark, WORKERS_SETTING, spark.sparkContext.defaultParallelism)
+    return replace(settings, workers=settings.workers or stored or default)
 
 
 @dataclass(frozen=True)
@@ -44,18 +51,28 @@ class Workload:
     n_examples: int
     n_workers: int
     n_rounds: int
+    n_rejected: int = 0
 
     @classmethod
     def shuffled(
-        cls, examples: DataFrame, keys: Sequence[str], settings: TrainingSettings
+        cls,
+        examples: DataFrame,
+        keys: Sequence[str],
+        settings: TrainingSettings,
+        usable: str = "true",
     ) -> "Workload":
-        """Deal the examples evenly to the workers, in a seeded order of their unique ``keys``."""
-        numbered, n_examples = number_in_random_order(examples, keys, settings.seed, "number")
-        n_workers = min(settings.workers or default_worker_count(n_examples), max(n_examples, 1))
+        """Deal the examples evenly to the workers, in a seeded order of their unique ``keys``.
+
+        Those that fail the SQL condition ``usable`` are only counted.
+        """
+        numbered, n_examples, n_rejected = number_in_random_order(
+            examples, keys, settings.seed, "number", usable
+        )
+        n_workers = with_workers(examples.sparkSession, settings).workers
         dealt = numbered.selectExpr(
             "*", f"number % {n_workers} AS worker", f"number div {n_workers} AS turn"
         )
-        return cls._store(dealt, n_examples, n_workers, settings)
+        return replace(cls._store(dealt, n_examples, n_workers, settings), n_rejected=n_rejected)
 
     @classmethod
     def by_shard(cls, examples: DataFrame, settings: TrainingSettings) -> "Workload":
@@ -63,9 +80,12 @@ class Workload:
         needed = examples.select("shard_id", "example_id", "features", "label")
         numbered = number_in_key_order(needed, "shard_id", "example_id", "turn")
         shards = numbered.select("shard_id").distinct()
-        workers, n_workers = number_in_random_order(shards, ["shard_id"], settings.seed, "worker")
-        dealt = Lookup.sized(workers, "shard_id", n_workers).join(numbered, "shard_id", ["turn"])
-        return cls._store(dealt, numbered.count(), n_workers, settings)
+        workers, count, _ = number_in_random_order(shards, ["shard_id"], settings.seed, "worker")
+        dealt = Lookup.sized(workers, "shard_id", count).join(numbered, "shard_id", ["turn"])
+        by_file = dealt.repartition(
+            F.expr(f"turn div {settings.rows_per_round}"), F.expr(f"worker div {_WORKERS_PER_FILE}")
+        )
+        return cls._store(by_file, numbered.count(), count, settings)
 
     @classmethod
     def _store(
@@ -94,6 +114,10 @@ class Workload:
         """All examples, evenly mixed over the table's files."""
         return self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/examples")
 
+    def checksum(self) -> str:
+        """A digest of the examples and of which worker reads each at which step."""
+        return checksum(self.read_all())[1]
+
     def __enter__(self) -> "Workload":
         return self
 

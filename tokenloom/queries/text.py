@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arrays import spaced
-from tokenloom.functions.text import words
-from tokenloom.functions.tokenizer import decode_tokens, encode_text, encode_words
+from tokenloom.functions.tokenizer import encode_words
 from tokenloom.functions.vectors import fold_label
 from tokenloom.operators import sentences
-from tokenloom.operators.token_runs import split_words
+from tokenloom.operators.decoding import decode_sequences
+from tokenloom.operators.encoding import encode_documents
+from tokenloom.operators.token_runs import encode_sentences, split_words
 from tokenloom.operators.windows import sliding_windows
-from tokenloom.runtime import spread_few_files
+from tokenloom.runtime import spread_distinct, spread_few_files
 from tokenloom.settings import DEFAULT_FORMAT
 from tokenloom.sources.tables import read_table
 
@@ -34,12 +35,9 @@ def word_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence of the corpus encoded word by word, as in training."""
-    encoded = sentence_split(spark, data_dir).withColumn(
-        "tokens", encode_words(F.col("sentence"), VOCABULARY)
-    )
-    return encoded.select(
+    return encode_sentences(read_table(spark, data_dir, "corpus_lines")).select(
         *sentences.SENTENCE_KEYS,
-        F.size(words(F.col("sentence"))).alias("n_words"),
+        "n_words",
         F.size("tokens").alias("n_tokens"),
         spaced("tokens").alias("token_ids"),
     )
@@ -47,18 +45,15 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded as one string, as in generation."""
-    documents = _documents(spark, data_dir)
-    encoded = documents.withColumn("tokens", encode_text(F.col("text"), VOCABULARY))
-    return encoded.select(
+    return encode_documents(_documents(spark, data_dir), ["doc_id"], VOCABULARY).select(
         "doc_id", F.array_size("tokens").alias("n_tokens"), spaced("tokens").alias("token_ids")
     )
 
 
 def detokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token sequence as text, decoded as a whole and one id at a time."""
-    sequences = read_table(spark, data_dir, "token_sequences").dropDuplicates(["seq_id"])
-    decoded = sequences.withColumn("decoded", decode_tokens(F.col("tokens"), VOCABULARY))
-    return decoded.select("seq_id", "decoded.*")
+    sequences = spread_distinct(read_table(spark, data_dir, "token_sequences"), "seq_id")
+    return decode_sequences(sequences, ["seq_id"], VOCABULARY)
 
 
 def next_token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

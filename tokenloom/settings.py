@@ -40,7 +40,7 @@ class ExampleFormat:
     It is stored with every training set and model, so that all stages agree on it.
     """
 
-    vocabulary: str = _setting("byte_bpe_50k", "name of the byte-pair vocabulary")
+    vocabulary: str = _setting("byte_bpe_50k", "byte-pair vocabulary: a name, or a rank file")
     window: int = _setting(5, "tokens in a context")
     embedding_width: int = _setting(5, "numbers in a token's vector")
     class_count: int = _setting(10_000, "label classes, into which larger token ids are folded")
@@ -48,6 +48,8 @@ class ExampleFormat:
     positions: str = _setting("sine", "positional terms in training: sine, interleaved or none")
     fill: str = _setting("token", "draw a missing embedding once per token or per occurrence")
     fill_seed: int = _setting(42, "seed of the vectors drawn for missing embeddings")
+    split_pattern: str = _setting("", "for a rank file, the regex whose matches are encoded")
+    vocabulary_sha256: str = _setting("", "for a rank file, the digest that it must have")
 
     def __post_init__(self) -> None:
         require_at_least(1, window=self.window, embedding_width=self.embedding_width)
@@ -71,7 +73,7 @@ class TrainingSettings:
     averaging_steps: int = _setting(42, "steps of a worker between two averagings")
     epochs: int = _setting(3, "passes over the training set")
     seed: int = _setting(42, "seed of the starting weights and of the order of the examples")
-    workers: int | None = _setting(None, "model replicas; by default they grow with the set")
+    workers: int | None = _setting(None, "model replicas; by default one per core")
     precision: str = _setting("float32", "type of the training arithmetic: float32 or float64")
     log_every: int = _setting(10, "steps between two entries of the loss log")
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tokenloom.filesystem import HadoopPath, OwnFolder
-from tokenloom.model.network import Model, Shape
+from tokenloom.model.network import MAX_PARAMETERS, PARAMETER_LIMIT_SETTING, Model, Shape
+from tokenloom.runtime import session_number
 from tokenloom.settings import ExampleFormat
 from tokenloom.sources.commits import CommitLog, current_path, publish
 from tokenloom.sources.tables import SCHEMAS, conform, read_table, table_path
@@ -63,6 +64,7 @@ class ModelTables:
             raise ModelError("name one of the models" if found else f"model {name!r} has no header")
         header = found[0]
         shape = Shape(header.input_size, header.hidden_size, header.class_count)
+        shape.require_at_most(parameter_limit(self.params.sparkSession))
         stored_format = json.loads(header.example_format or "{}")
         fmt = ExampleFormat(**{**stored_format, "class_count": shape.class_count})
         if fmt.input_size != shape.input_size:
@@ -98,11 +100,21 @@ class ModelCheckpoints:
             return None
         return load_model(self._spark, latest.path(), with_optimizer=True), latest.info
 
+    def last_facts(self) -> dict[str, Any]:
+        """The facts of the last state; none if there is no state."""
+        latest = self._log.latest()
+        return latest.info if latest else {}
+
     def history(self) -> list[dict[str, Any]]:
         """The facts of all states, the oldest first."""
         return [commit.info for commit in self._log.newest_first()][::-1]
 
 
+def parameter_limit(spark: SparkSession) -> int:
+    """The most parameters that the session allows a model."""
+    return session_number(spark, PARAMETER_LIMIT_SETTING, MAX_PARAMETERS)
+
+
 def load_model(
     spark: SparkSession, location: str, name: str | None = None, with_optimizer: bool = False
 ) -> Model:

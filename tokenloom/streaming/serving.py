@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tokenloom.model.network import Model
 from tokenloom.operators.embeddings import Embeddings
-from tokenloom.operators.generation import answer_requests, distinct_prompts
+from tokenloom.operators.generation import distinct_prompts, request_answerer
 from tokenloom.settings import PLAIN_STYLE, PromptStyle
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.streaming.sinks import start_sink
@@ -22,13 +22,13 @@ def answer_prompts(
     """Keep one answer per ``prompt_id`` in the ``KeyedTable`` at ``location``.
 
     A request that is delivered again gets the same answer, which replaces the stored one. So the
-    stream needs no state at all.
+    stream needs no state at all. The model and the vectors are broadcast once for the whole stream.
     """
-    embeddings.require_format(model.fmt)
+    answer = request_answerer(model, embeddings, style)
     table = KeyedTable(requests.sparkSession, location)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_requests(distinct_prompts(batch), model, embeddings, style)
+        answers = answer(distinct_prompts(batch))
         table.upsert(answers.drop("prompt", "n_tokens"), ["prompt_id"], batch_id=batch_id)
 
     return start_sink(requests, location, upsert, available_now)

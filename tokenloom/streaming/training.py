@@ -7,7 +7,7 @@ from tokenloom.model.network import Model
 from tokenloom.operators.evaluation import compare_models
 from tokenloom.operators.examples import valid_examples
 from tokenloom.operators.training import train_epochs
-from tokenloom.operators.workload import Workload
+from tokenloom.operators.workload import Workload, with_workers
 from tokenloom.settings import DEFAULT_TRAINING, TrainingSettings
 from tokenloom.sources.models import ModelCheckpoints
 from tokenloom.streaming.sinks import start_sink
@@ -19,16 +19,22 @@ def train_continuously(
     location: str,
     settings: TrainingSettings = DEFAULT_TRAINING,
     available_now: bool = False,
+    clear_unpaired_moments: bool = True,
 ) -> StreamingQuery:
     """Train once on every valid example of a stream, one pass per micro-batch.
 
     The weights, the optimizer state and the batch's id are committed together to the
     ``ModelCheckpoints`` at ``location``, so no example is trained on twice after a stop. ``model``
-    is the start only while the location is still empty.
+    is the start only while the location is still empty, which also fixes the number of workers.
+    ``clear_unpaired_moments`` starts from ``Model.without_unpaired_moments``.
     """
     checkpoints = ModelCheckpoints(examples.sparkSession, location)
-    model, facts = checkpoints.restore() or (model.without_unpaired_moments(), {"n_trained": 0})
-    n_trained = facts["n_trained"]
+    if restored := checkpoints.restore():
+        model, facts = restored
+    else:
+        model, facts = model.without_unpaired_moments() if clear_unpaired_moments else model, {}
+    n_trained = facts.get("n_trained", 0)
+    settings = with_workers(examples.sparkSession, settings, facts.get("workers"))
 
     def train(batch: DataFrame, batch_id: int) -> None:
         nonlocal model, n_trained
@@ -38,8 +44,9 @@ def train_continuously(
             batch.unpersist()
         with workload:
             trained = next(train_epochs(workload, model, settings)).model
-        checkpoints.save(trained, batch_id=batch_id, n_trained=n_trained + workload.n_examples)
-        model, n_trained = trained, n_trained + workload.n_examples
+        total = n_trained + workload.n_examples
+        checkpoints.save(trained, batch_id=batch_id, n_trained=total, workers=settings.workers)
+        model, n_trained = trained, total
 
     return start_sink(valid_examples(examples, model.fmt), location, train, available_now)
 
