@@ -28,8 +28,10 @@ SECTION_TOKENS = 48
 SKETCH_TOKENS = TOKENS_PER_NODE * SECTION_TOKENS
 TOKEN_BYTES = 2
 
-# A long text counts as several in a block, which bounds the memory of the comparison.
-_SHINGLES_PER_WEIGHT = 2**14
+# Long texts count as several, so that a block holds about this many shingles at most.
+_BLOCK_SHINGLES = 2**21
+# Leaves that fit along one side of a tile. Larger tiles mean fewer copies of each text.
+_TILE_LEAVES = 8
 
 
 @dataclass(frozen=True)
@@ -80,20 +82,21 @@ class Similarity:
 def grow_trees(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
     """Branch ``texts(vertex, n_shingles, sketch)``, all trees at once and one level a pass.
 
-    Returns the blocks of the leaves, and ``(node, first_vertex, vertex, weight)`` for the members
-    of dense nodes if there are any. Only node sizes and vertex numbers are shuffled.
+    Returns the blocks of the leaves, and ``(node, first_vertex, vertex, n_shingles)`` for the
+    members of dense nodes if there are any. Only node sizes and vertex numbers are shuffled.
     """
-    weight = f"least(1 + n_shingles div {_SHINGLES_PER_WEIGHT}, {similarity.leaf_size // 4})"
     roots = F.array(*(F.expr(f"xxhash64({similarity.seed}, {n})") for n in range(similarity.trees)))
-    members = texts.selectExpr(
-        "vertex", "sketch", f"{weight} AS weight", "bigint(NULL) AS parent_load"
-    ).withColumn("node", F.explode(roots))
-    took_most = f"sum(weight) > {similarity.dense_share}D * max(parent_load)"
+    carried = ["vertex", "n_shingles", "sketch"]
+    members = texts.select(
+        *carried, F.expr("bigint(NULL) AS parent_load"), F.explode(roots).alias("node")
+    )
+    load = f"sum({_weight(similarity.leaf_size)})"
+    took_most = f"{load} > {similarity.dense_share}D * max(parent_load)"
     leaves, dense = [], []
     while True:
         members = members.withColumn("node", _child())
         nodes = members.groupBy("node").agg(
-            F.expr("sum(weight) AS load"),
+            F.expr(f"{load} AS load"),
             F.expr("min(vertex) AS first_vertex"),
             F.expr(f"({took_most}) IS TRUE AS dense"),
         )
@@ -105,12 +108,11 @@ def grow_trees(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
         members = materialize(large.attach_to(members, "node"), "node-members")
         kinds = {row.dense for row in large.rows.select("dense").distinct().collect()}
         if True in kinds:
-            dense.append(members.where("dense").select("node", "first_vertex", "vertex", "weight"))
+            settled = members.where("dense")
+            dense.append(settled.select("node", "first_vertex", "vertex", "n_shingles"))
         if False not in kinds:
             break
-        members = members.where("NOT dense").selectExpr(
-            "vertex", "sketch", "weight", "load AS parent_load", "node"
-        )
+        members = members.where("NOT dense").selectExpr(*carried, "load AS parent_load", "node")
     all_dense = reduce(DataFrame.union, dense) if dense else None
     return _leaf_blocks(reduce(DataFrame.union, leaves)), all_dense
 
@@ -120,8 +122,8 @@ def overlapping_blocks(dense: DataFrame, similarity: Similarity) -> DataFrame:
 
     The dense nodes of all trees are pooled into crowds, and each crowd is dealt into blocks twice.
     """
-    members = dense.groupBy("vertex", "weight").agg(F.min("first_vertex").alias("crowd"))
-    sizes = members.groupBy("crowd").agg(_block_count("weight", similarity).alias("blocks"))
+    members = dense.groupBy("vertex", "n_shingles").agg(F.min("first_vertex").alias("crowd"))
+    sizes = members.groupBy("crowd").agg(_block_count(similarity.leaf_size).alias("blocks"))
     dealt = Stored.of(sizes, "crowds").attach_to(members, "crowd")
     return dealt.selectExpr("*", "explode(array(0, 1)) AS deal").selectExpr(
         "xxhash64(crowd, deal, pmod(xxhash64(vertex, deal), blocks)) AS block", "vertex"
@@ -131,11 +133,11 @@ def overlapping_blocks(dense: DataFrame, similarity: Similarity) -> DataFrame:
 def outsider_blocks(dense: DataFrame, components: Stored, similarity: Similarity) -> DataFrame:
     """Blocks in which every two members of a dense node meet that are not yet connected.
 
-    Members outside the node's largest component are set against all members, block by block.
+    Members outside the node's largest component are set against all members, tile by tile.
     Nodes with the same largest component are pooled, so the trees do not repeat the work.
     """
     members = components.attach_to(dense, "vertex", "left").selectExpr(
-        "node", "vertex", "weight", "nvl(component, vertex) AS component"
+        "node", "vertex", "n_shingles", "nvl(component, vertex) AS component"
     )
     shares = members.groupBy("node", "component").count()
     largest = shares.groupBy("node").agg(
@@ -143,12 +145,12 @@ def outsider_blocks(dense: DataFrame, components: Stored, similarity: Similarity
     )
     divided = Stored.of(largest.where("parts > 1").drop("parts"), "divided-nodes")
     pooled = divided.attach_to(members, "node").selectExpr(
-        "crowd", "vertex", "weight", "component != crowd AS outside"
+        "crowd", "vertex", "n_shingles", "component != crowd AS outside"
     )
     crowds = materialize(pooled.distinct(), "crowds")
+    side = _TILE_LEAVES * similarity.leaf_size
     sizes = crowds.groupBy("crowd").agg(
-        _block_count("weight", similarity).alias("height"),
-        _block_count("if(outside, weight, 0)", similarity).alias("width"),
+        _block_count(side).alias("height"), _block_count(side, among="outside").alias("width")
     )
     sized = Stored.of(sizes, "crowds").attach_to(crowds, "crowd")
     along_rows = sized.selectExpr(
@@ -179,5 +181,10 @@ def _leaf_blocks(members: DataFrame) -> DataFrame:
     return named.selectExpr("block", "explode(vertices) AS vertex")
 
 
-def _block_count(weight: str, similarity: Similarity) -> Column:
-    return F.ceil(F.sum(F.expr(weight)) / similarity.leaf_size)
+def _weight(capacity: int) -> str:
+    """As how many a text counts in a block for ``capacity`` texts. Four always fit."""
+    return f"least(1 + n_shingles * {capacity} div {_BLOCK_SHINGLES}, {capacity // 4})"
+
+
+def _block_count(capacity: int, among: str = "true") -> Column:
+    return F.expr(f"ceil(sum({_weight(capacity)}) FILTER (WHERE {among}) / {capacity})")

@@ -12,7 +12,7 @@ from tokenloom.llm.kernels.words import FOLD, Words, byte_class, scramble
 
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 # Shared shingles in one matrix product. Its float32 counts are exact up to 2^24.
-_MATRIX_COLUMNS = 2**13
+_MATRIX_COLUMNS = 2**12
 
 
 @dataclass(frozen=True)
