@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding of whole tables, without a shuffle.
 
 The vocabulary is a rank file: one base64 token and its rank per line. It is read where the job is
-submitted and broadcast. The ids equal those of tiktoken without special tokens.
+submitted and broadcast. The ids equal those of tiktoken without special tokens, except for
+letters so new that only one of the two regex engines knows them.
 """
 
 import base64

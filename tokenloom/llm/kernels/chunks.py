@@ -32,6 +32,8 @@ def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     cuts[: max(len(content) - 1, 0)] = (
         in_class(content, _BLANKS)[:-1] & ~in_class(content, _MAYBE_SPACE)[1:]
     )
+    # What follows a text's last blank belongs to the next text.
+    cuts[text_offsets - 1] = False
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
