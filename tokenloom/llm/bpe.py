@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.llm.frames import map_column, valid_text
 from tokenloom.llm.kernels import arrays
-from tokenloom.llm.kernels.chunks import ENCODE_BYTES, SPLIT_PATTERN, ChunkEncoder
+from tokenloom.llm.kernels.chunks import SPLIT_PATTERN, ChunkEncoder
 from tokenloom.llm.kernels.merge_trees import MergeTable
 
 
@@ -41,7 +41,7 @@ def encode_documents(
     def encode(texts: pa.Array) -> list[pa.Array]:
         return [arrays.list_array(*_encoder(ranks.value, pattern).encode(texts))]
 
-    return map_column(documents, keys, valid_text(), encode, "ids array<int>", ENCODE_BYTES)
+    return map_column(documents, keys, valid_text(), encode, "ids array<int>")
 
 
 def decode_documents(
@@ -77,7 +77,7 @@ def round_trip(
         return [packed, _decode(_merge_table(ranks.value), pa.array(ids), offsets)]
 
     schema = "packed_ids binary, decoded binary"
-    return map_column(documents, keys, valid_text(), encode_and_decode, schema, ENCODE_BYTES)
+    return map_column(documents, keys, valid_text(), encode_and_decode, schema)
 
 
 @lru_cache(maxsize=1)

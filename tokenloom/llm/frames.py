@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tokenloom.llm.kernels.arrays import SLICE_BYTES, item_sizes, sliced, slices
+from tokenloom.llm.kernels.arrays import item_sizes, sliced, slices
 from tokenloom.operators.lookup import fits_broadcast
 from tokenloom.runtime import Batches, batch_udf, map_batches, materialize, task_count
 
@@ -58,7 +58,6 @@ def map_column(
     source: Column,
     function: Callable[[pa.Array], list[pa.Array]],
     schema: str,
-    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """``keys`` and the columns ``schema`` that ``function`` makes of slices of ``source``.
 
@@ -70,8 +69,10 @@ def map_column(
     result = StructType([*chosen.schema.fields[:-1], *added.fields])
 
     def extend(batches: Batches) -> Batches:
-        for batch in sliced(batches, name, limit):
+        for batch in sliced(batches, name):
             yield pa.record_batch([*batch.columns[:-1], *function(batch[name])], result.names)
+            # Arrow would otherwise hold on to the memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     extend.__name__ = function.__name__
     return map_batches(chosen, extend, result)
