@@ -8,12 +8,14 @@ import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_rows, frame, rows
-from tokenloom.llm.chosen_path import Similarity
+from tokenloom.llm.chosen_path import Similarity, outsider_blocks
 from tokenloom.llm.components import connected_components
 from tokenloom.llm.frames import Stored
 from tokenloom.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 from tokenloom.operators.lookup import BROADCAST_LIMIT_SETTING
 
+CROWDS = "crowd long, vertex long, n_shingles long, n_shared long, outside boolean"
+
 
 def groups_of(vertices, links):
     groups = {vertex: {vertex} for vertex in vertices}
@@ -71,6 +73,36 @@ def test_groups_beyond_a_leaf_lose_no_link(spark):
     assert_rows(result, compared(values))
 
 
+def test_variants_that_resemble_only_their_original_are_one_component(spark):
+    form = prose(6, 102)
+    texts = [" ".join(form + prose(100 + number, 15 + number % 5)) for number in range(300)]
+    values = list(enumerate([*texts, *texts[:20], " ".join(form)]))
+    result = mark_near_duplicates(documents(spark, values), Similarity(3, 0.85, leaf_size=16))
+    assert_rows(result, compared(values))
+
+
+def test_outsiders_meet_every_member_that_they_could_be_linked_with(spark):
+    rng = random.Random(3)
+    sizes = [rng.randint(90, 110) for _ in range(300)]
+    members = [(0, at, size, size - rng.randrange(20), at % 3 > 0) for at, size in enumerate(sizes)]
+    blocks_of = defaultdict(set)
+    blocks = outsider_blocks(frame(spark, members, CROWDS), Similarity(3, 0.85, leaf_size=4))
+    for block, vertex in rows(blocks):
+        blocks_of[vertex].add(block)
+    for pair in combinations(members, 2):
+        _, (one, other), n_shingles, n_shared, outside = zip(*pair)
+        if any(outside) and 100 * min(n_shared) >= 85 * (sum(n_shingles) - min(n_shared)):
+            assert blocks_of[one] & blocks_of[other]
+
+
+def test_a_crowd_just_below_the_threshold_takes_linear_work(spark):
+    forms = [(0, vertex, 110, 100, True) for vertex in range(-5_000, 0)]
+    variants = [(1, vertex, 110 if vertex else 100, 100, True) for vertex in range(5_000)]
+    crowds = frame(spark, forms + variants, CROWDS)
+    placed = [row[1] for row in rows(outsider_blocks(crowds, Similarity(3, 0.85, leaf_size=4)))]
+    assert set(placed) == set(range(5_000)) and len(placed) < 1.1 * len(variants)
+
+
 def test_exactly_one_whole_row_of_each_component_stays(spark):
     same = " ".join(prose(5, 100))
     values = [(3, same + " end"), (2, same), (2, same), (4, same), (2, same.upper()), (None, same)]

@@ -130,11 +130,11 @@ def overlapping_blocks(dense: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def outsider_blocks(dense: DataFrame, components: Stored, similarity: Similarity) -> DataFrame:
-    """Blocks in which every two members of a dense node meet that are not yet connected.
+def divided_crowds(dense: DataFrame, components: Stored) -> Stored:
+    """``(crowd, vertex, n_shingles, outside)`` for the dense nodes that are not yet one component.
 
-    Members outside the node's largest component are set against all members, tile by tile.
-    Nodes with the same largest component are pooled, so the trees do not repeat the work.
+    Nodes with the same largest component are pooled into a crowd, so the trees do not repeat the
+    work. The members of all its other components are ``outside``.
     """
     members = components.attach_to(dense, "vertex", "left").selectExpr(
         "node", "vertex", "n_shingles", "nvl(component, vertex) AS component"
@@ -147,20 +147,47 @@ def outsider_blocks(dense: DataFrame, components: Stored, similarity: Similarity
     pooled = divided.attach_to(members, "node").selectExpr(
         "crowd", "vertex", "n_shingles", "component != crowd AS outside"
     )
-    crowds = materialize(pooled.distinct(), "crowds")
+    return Stored.of(pooled.distinct(), "crowds")
+
+
+def outsider_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Blocks in which each outsider meets every member of its crowd that it could be linked with.
+
+    ``crowds`` are the rows of ``divided_crowds`` with ``n_shared``, the number of a text's shingles
+    that some other member has too. Two texts have at most the mean of these numbers in common. So
+    at a threshold ``t``, a link needs their *slacks* ``(1 + t) n_shared - 2 t n_shingles`` to add
+    up to zero or more, and one of them must be a *hub*, whose slack is not negative. Texts that
+    only fill in one form are thus never compared, and variants of one original only with that.
+    """
+    above, below = similarity.exact_threshold.as_integer_ratio()
+    slack = f"{above + below} * n_shared - {2 * above} * n_shingles AS slack"
+    members = crowds.where(f"{below} * n_shared >= {above} * n_shingles").selectExpr("*", slack)
+    best = Stored.of(members.groupBy("crowd").agg(F.max("slack").alias("best")), "slacks")
+    viable = best.attach_to(members, "crowd").where("slack + best >= 0")
+    # Outside hubs meet all members. The other outsiders then lack only the inside hubs.
+    sides = """inline(array(
+        struct(xxhash64(crowd, 0) AS grid, outside AND slack >= 0 AS across, true AS down),
+        struct(xxhash64(crowd, 1) AS grid, outside AND slack < 0 AS across,
+               NOT outside AND slack >= 0 AS down)))"""
+    return _tiles(viable.selectExpr("vertex", "n_shingles", sides), similarity)
+
+
+def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Blocks that set the members ``across`` each ``grid`` against those ``down`` it."""
     side = _TILE_LEAVES * similarity.leaf_size
-    sizes = crowds.groupBy("crowd").agg(
-        _block_count(side).alias("height"), _block_count(side, among="outside").alias("width")
+    sizes = members.groupBy("grid").agg(
+        _block_count(side, among="down").alias("height"),
+        _block_count(side, among="across").alias("width"),
     )
-    sized = Stored.of(sizes, "crowds").attach_to(crowds, "crowd")
-    along_rows = sized.selectExpr(
-        "crowd", "vertex", "pmod(xxhash64(vertex), height)", "explode(sequence(0, width - 1))"
+    sized = Stored.of(sizes.where("height > 0 AND width > 0"), "grids").attach_to(members, "grid")
+    along_rows = sized.where("down").selectExpr(
+        "grid", "vertex", "pmod(xxhash64(vertex), height)", "explode(sequence(0, width - 1))"
     )
-    along_columns = sized.where("outside").selectExpr(
-        "crowd", "vertex", "explode(sequence(0, height - 1))", "pmod(xxhash64(vertex), width)"
+    along_columns = sized.where("across").selectExpr(
+        "grid", "vertex", "explode(sequence(0, height - 1))", "pmod(xxhash64(vertex), width)"
     )
-    tiles = along_rows.union(along_columns).toDF("crowd", "vertex", "row_no", "column_no")
-    return tiles.selectExpr("xxhash64(crowd, row_no, column_no) AS block", "vertex").distinct()
+    tiles = along_rows.union(along_columns).toDF("grid", "vertex", "row_no", "column_no")
+    return tiles.selectExpr("xxhash64(grid, row_no, column_no) AS block", "vertex").distinct()
 
 
 def _child() -> Column:

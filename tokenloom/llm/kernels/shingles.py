@@ -60,6 +60,14 @@ class ShingleSets:
             tokens[filled, place] = np.minimum.reduceat(permuted, starts)
         return tokens
 
+    def holders(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shingles, and the lowest and highest name among the sets that have each."""
+        order = np.argsort(self.values)
+        firsts = np.flatnonzero(starts_run(self.values[order]))
+        held_by = np.repeat(names, self.sizes)[order]
+        lowest, highest = (pick.reduceat(held_by, firsts) for pick in (np.minimum, np.maximum))
+        return self.values[order[firsts]], lowest, highest
+
     def intersections(self) -> np.ndarray:
         """The size of the intersection of every two sets."""
         order = np.argsort(self.values)

@@ -18,7 +18,7 @@ from tokenloom.llm import chosen_path
 from tokenloom.llm.chosen_path import SKETCH_TOKENS, TOKEN_BYTES, Similarity
 from tokenloom.llm.components import connected_components
 from tokenloom.llm.frames import Stored, temp_name, text_or_empty, text_udf, with_fields
-from tokenloom.llm.kernels.arrays import binary_array, starts_run, whole_groups
+from tokenloom.llm.kernels.arrays import binary_array, sliced, starts_run, whole_groups
 from tokenloom.llm.kernels.shingles import ShingleSets
 from tokenloom.runtime import Batches, map_batches, materialize, spread
 
@@ -81,15 +81,16 @@ def _group(documents: DataFrame, similarity: Similarity) -> _Grouping:
     )
     # The numbers are stored before they are used, so a retried task cannot change them.
     texts = materialize(distinct.withColumn("vertex", F.monotonically_increasing_id()), "texts")
-    compare = partial(_links_within, keyed.drop("doc_id"), texts, similarity)
+    contents = keyed.drop("doc_id")
+    compare = partial(_links_within, contents, texts, similarity)
 
     blocks, dense = chosen_path.grow_trees(texts, similarity)
     if dense is not None:
         blocks = blocks.union(chosen_path.overlapping_blocks(dense, similarity))
     components = connected_components(compare(blocks))
-    if dense is not None:
-        unresolved = chosen_path.outsider_blocks(dense, components, similarity)
-        late = Stored.of(compare(unresolved), "links")
+    if dense is not None and (crowds := chosen_path.divided_crowds(dense, components)).count:
+        measured = _with_shared_counts(contents, texts, similarity, crowds.rows)
+        late = Stored.of(compare(chosen_path.outsider_blocks(measured, similarity)), "links")
         if late.count:
             components = connected_components(late.rows.union(components.rows))
     return _Grouping(rows, _verdicts(texts, components))
@@ -124,6 +125,35 @@ def _sketch(similarity: Similarity) -> Column:
     return text_udf(sketch_texts, "n_shingles long, sketch binary")("text")
 
 
+def _with_shared_counts(
+    contents: DataFrame, texts: DataFrame, similarity: Similarity, members: DataFrame
+) -> DataFrame:
+    """Add ``n_shared``: how many shingles of a ``vertex`` another of the ``members`` has too.
+
+    Each task merges the sightings of a shingle first, so even the commonest is no hot key.
+    """
+
+    def sight_shingles(batches: Batches) -> Batches:
+        for batch in sliced(batches, "text"):
+            sets = ShingleSets.of(batch["text"], similarity.shingle_words)
+            shingles, lowest, highest = sets.holders(batch["vertex"].to_numpy())
+            yield pa.record_batch(
+                {"shingle": shingles.view(np.int64), "lowest": lowest, "highest": highest}
+            )
+
+    keys = Stored.of(texts.join(members, "vertex", "semi").select("text_key", "vertex"), "members")
+    filled = keys.attach_to(contents, "text_key").drop("text_key")
+    sightings = map_batches(filled, sight_shingles, "shingle long, lowest long, highest long")
+    holders = sightings.groupBy("shingle").agg(
+        F.expr("min(lowest) AS vertex"), F.expr("max(highest) AS highest")
+    )
+    private = holders.where("vertex = highest").groupBy("vertex").count()
+    counted = members.join(private, "vertex", "left").selectExpr(
+        *members.columns, "n_shingles - nvl(count, 0) AS n_shared"
+    )
+    return materialize(counted, "shared-counts")
+
+
 def _links_within(
     contents: DataFrame, texts: DataFrame, similarity: Similarity, blocks: DataFrame
 ) -> DataFrame:
