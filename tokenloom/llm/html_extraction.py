@@ -9,6 +9,7 @@ A large host is dealt at random into shards of a few hundred pages, each with it
 The thresholds are shares of the pages, so they mean the same for a shard as for its host.
 """
 
+import math
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
@@ -25,10 +26,12 @@ from tokenloom.llm.frames import Stored, valid_text
 from tokenloom.llm.kernels import arrays
 from tokenloom.llm.kernels.markup import Block, Zone, text_blocks
 from tokenloom.llm.kernels.suffix_array import repeat_support
-from tokenloom.runtime import Batches, map_batches, spread
+from tokenloom.runtime import Batches, map_batches, materialize, task_count
 from tokenloom.settings import require_at_least
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
+# The mean HTML of a task at most, however few shuffle partitions the session has.
+_TASK_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -88,13 +91,15 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_RULES) ->
     rows = pages.select("page_id", "url", valid_text("html").alias("html"), host.alias("name"))
     own_site = F.xxhash64("page_id", "url", "html")
     rows = rows.withColumn("host", F.nvl2("name", F.xxhash64("name"), own_site)).drop("name")
-    needed = F.greatest(
-        F.count("*") / rules.shard_pages, F.sum(F.octet_length("html")) / rules.shard_bytes
-    )
-    sizes = rows.groupBy("host").agg(F.ceil(needed).alias("shards"))
-    sized = Stored.of(sizes.where("shards > 1"), "large-hosts").attach_to(rows, "host", "left")
+    size = F.sum(F.octet_length("html"))
+    needed = F.ceil(F.greatest(F.count("*") / rules.shard_pages, size / rules.shard_bytes))
+    measured = rows.groupBy("host").agg(needed.alias("shards"), size.alias("size"))
+    hosts = materialize(measured, "hosts")
+    large_count, total = hosts.selectExpr("count_if(shards > 1)", "nvl(sum(size), 0)").first()
+    sized = Stored(hosts.where("shards > 1"), large_count).attach_to(rows, "host", "left")
     shard = F.expr("xxhash64(host, pmod(xxhash64(page_id, url, html), nvl(shards, 1))) AS shard")
-    dealt = spread(sized.select("page_id", "url", "html", shard), "shard")
+    tasks = max(task_count(pages.sparkSession), math.ceil(total / _TASK_BYTES))
+    dealt = sized.select("page_id", "url", "html", shard).repartition(tasks, "shard")
     schema = dealt.select("page_id", "url").schema.add("text", StringType())
     extract = partial(_extract_shards, rules=rules)
     return map_batches(dealt.sortWithinPartitions("shard"), extract, schema)
