@@ -1,6 +1,8 @@
 """Plane files: exact round trips, and the ids of the tokenizers library."""
 
+from functools import cache
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from tests.llm.samples import ODD_ROWS, documents, text, with_clashes
 from tests.support import assert_rows, rows
 from tokenloom.llm.kernels.planes import PLANE_COUNTS, PlaneWriter, read_ids, to_planes
 from tokenloom.llm.queries import TOKENIZER_FILE, vocabulary_path
-from tokenloom.llm.token_store import read_token_store, write_token_store
+from tokenloom.llm.token_store import encode_with_end, read_token_store, write_token_store
 
 
 def plane_file(parts, block_ids, plane_count):
@@ -42,6 +44,22 @@ def test_any_range_of_a_file_reads_back(parts, block_ids, plane_count, data):
     assert read_ids(file, start, stop).tolist() == ids[start:stop]
 
 
+@cache
+def byte_level_tokenizer():
+    definition = Path(vocabulary_path(TOKENIZER_FILE)).read_text("utf-8")
+    return definition, Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("   \n\t\xa0'stave1.,!é×÷ɏж҂語🙂") | st.text()))
+def test_encoding_by_words_gives_the_ids_of_whole_texts(texts):
+    definition, tokenizer = byte_level_tokenizer()
+    expected = [[*tokenizer.encode(content, add_special_tokens=False).ids, 2] for content in texts]
+    ids, offsets = encode_with_end(pa.array(texts, pa.string()), definition, 2)
+    assert ids.tolist() == sum(expected, [])
+    assert np.diff(offsets).tolist() == list(map(len, expected))
+
+
 def test_a_plane_holds_one_byte_or_bit_of_every_id():
     ids = np.array([0x0201, 0x0403])
     assert to_planes(ids, 4).tolist() == [[1, 3], [2, 4], [0, 0], [0, 0]]

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tokenloom.llm.kernels.arrays import binary_array, flat_bytes
-from tokenloom.llm.kernels.words import byte_class, in_class
+from tokenloom.llm.kernels.arrays import binary_array, flat_bytes, flat_values
+from tokenloom.llm.kernels.words import Words, byte_class, in_class
 
 # The split pattern of the byte-level vocabularies in the GPT-2 family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -15,8 +15,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ENCODE_BYTES = 2**22
 
 _CACHE_BYTES = 48 * 2**20
+_SLOT_BITS = 22
 _CHUNKS_PER_CALL = 2**14
 _BLANKS = byte_class(rb"[ \n]")
+_LETTERS = byte_class(rb"[A-Za-z]")
+_MARKS = byte_class(rb"[!,.:;?]")
 # The first UTF-8 bytes of all characters that some regex engine counts as white space.
 _MAYBE_SPACE = byte_class(rb"[\x00-\x20\xC2\xE1-\xE3]")
 
@@ -25,59 +28,99 @@ def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places where texts can be cut without changing the matches of ``SPLIT_PATTERN``.
 
     The last blank before a visible character always starts a match, and what lies before that blank
-    is matched the same whether or not the text goes on.
+    is matched the same whether or not the text goes on. So it is with a mark after a letter.
     """
     content = data.tobytes()
     cuts = np.zeros(len(content) + 1, bool)
     cuts[: max(len(content) - 1, 0)] = (
         in_class(content, _BLANKS)[:-1] & ~in_class(content, _MAYBE_SPACE)[1:]
     )
+    cuts[1:-1] |= in_class(content, _LETTERS)[:-1] & in_class(content, _MARKS)[1:]
     # What follows a text's last blank belongs to the next text.
     cuts[text_offsets - 1] = False
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
 
+class _Shelf:
+    """Binary values that are appended in place and fetched by their numbers."""
+
+    def __init__(self) -> None:
+        self._offsets, self._data = bytearray(8), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 8 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._offsets) + len(self._data)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = flat_bytes(values)
+        self._offsets += (offsets[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places)
+
+
 class ChunkEncoder:
     """Encodes whole texts with ``encode_chunks``, which gives a list of ids for each string.
 
     With ``by_words``, which needs a tokenizer that splits by ``SPLIT_PATTERN``, the chunks are
-    words; otherwise they are the texts. A bounded cache keeps the ids of recent chunks.
+    words; otherwise they are the texts. A bounded cache keeps the ids of recent chunks. It is
+    addressed by a hash and confirmed by the bytes, so a lookup costs the same however full it is.
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], pa.Array], by_words: bool):
         self._encode_chunks = encode_chunks
         self._by_words = by_words
-        self._chunks = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
-        self._reused = np.zeros(0, bool)
+        self._clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their offsets."""
         data, text_offsets = flat_bytes(texts)
         cuts = chunk_offsets(data, text_offsets) if self._by_words else np.unique(text_offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
-        places = self._cache(chunks.dictionary.cast(pa.binary()))
-        ids = self._ids.take(places).take(chunks.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-
-    def _cache(self, distinct: pa.Array) -> np.ndarray:
-        """Make sure that these chunks are cached, and return where they are."""
-        while self._chunks.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._chunks = self._chunks.filter(self._reused)
-            self._ids = self._ids.filter(self._reused)
-            self._reused = np.zeros(len(self._chunks), bool)
-        asked = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(asked >= 0)
-        places = np.full(len(distinct), -1)
-        places[asked[hits]] = hits
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
-        encoded = [
-            self._encode_chunks(new[start : start + _CHUNKS_PER_CALL].cast(pa.string()).to_pylist())
-            for start in range(0, len(new), _CHUNKS_PER_CALL)
-        ]
-        self._chunks = pa.concat_arrays([self._chunks, new])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
-        self._reused = np.append(self._reused | (asked >= 0), np.zeros(len(new), bool))
-        return places
+        packed, offsets = flat_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
+        return packed.view(np.int32), offsets[np.searchsorted(cuts, text_offsets)] // 4
+
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        while self._chunks.nbytes + self._ids.nbytes > _CACHE_BYTES and len(self._chunks) > 1:
+            self._keep_reused()
+        places = self._places[_slots(distinct)]
+        is_new = np.asarray(pc.not_equal(self._chunks.take(places), distinct))
+        self._reused[places[~is_new]] = True
+        new = distinct.filter(is_new)
+        places[is_new] = len(self._chunks) + np.arange(len(new))
+        for start in range(0, len(new), _CHUNKS_PER_CALL):
+            part = new[start : start + _CHUNKS_PER_CALL]
+            strings = part.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            ids, offsets = flat_values(self._encode_chunks(strings))
+            self._add(part, binary_array(ids.to_numpy(), offsets))
+        return self._ids.take(places)
+
+    def _keep_reused(self) -> None:
+        reused = np.flatnonzero(self._reused)
+        chunks, ids = self._chunks.take(reused), self._ids.take(reused)
+        self._clear()
+        self._add(chunks, ids)
+
+    def _clear(self) -> None:
+        """Leave only the empty chunk, to which all slots then point."""
+        self._chunks, self._ids = _Shelf(), _Shelf()
+        self._places, self._reused = np.zeros(2**_SLOT_BITS, np.int32), np.zeros(0, bool)
+        self._add(pa.array([b""]), pa.array([b""]))
+
+    def _add(self, chunks: pa.Array, packed_ids: pa.Array) -> None:
+        self._places[_slots(chunks)] = len(self._chunks) + np.arange(len(chunks))
+        self._reused = np.append(self._reused, np.zeros(len(chunks), bool))
+        self._chunks.extend(chunks)
+        self._ids.extend(packed_ids)
+
+
+def _slots(chunks: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(chunks)
+    words = Words(data.tobytes(), offsets, offsets[:-1], offsets[1:], np.arange(len(offsets)))
+    return words.hashes() >> (64 - _SLOT_BITS)

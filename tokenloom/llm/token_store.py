@@ -7,9 +7,10 @@ executor cannot damage a store.
 """
 
 import json
+import re
 import uuid
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tokenloom.filesystem import HadoopPath
 from tokenloom.llm.frames import valid_text
@@ -33,6 +35,8 @@ BLOCK_IDS = 2**16
 
 # A row of ``documents`` is a run of consecutive documents, a few megabytes of text.
 _RUNS = "shard int, file string, first long, n_ids long, doc_ids array<long>, lengths array<long>"
+# Latin and Cyrillic letters, which are letters to a regex engine of any Unicode version.
+_PLAIN_WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0400-\u0481]+")
 
 
 def write_token_store(
@@ -148,7 +152,20 @@ def _encoder(definition: str) -> ChunkEncoder:
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
         return arrays.list_array(np.array(encoding.ids, np.int32), offsets)
 
-    return ChunkEncoder(encode_chunks, by_words=_splits_at_words(json.loads(definition)))
+    if not _splits_at_words(json.loads(definition)):
+        return ChunkEncoder(encode_chunks, by_words=False)
+    merge, speller = tokenizer.model.tokenize, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode_words(chunks: list[str]) -> pa.Array:
+        # A plain word needs no splitting, so it goes straight to the tokenizer's model.
+        is_plain = np.fromiter(map(_PLAIN_WORD.fullmatch, chunks), bool)
+        [(spelled, _)] = speller.pre_tokenize_str("!".join(["", *compress(chunks, is_plain), ""]))
+        merged = ([token.id for token in merge(word)] for word in spelled.split("!")[1:-1])
+        others = encode_chunks(list(compress(chunks, ~is_plain)))
+        both = pa.concat_arrays([others, pa.array(merged, others.type)])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    return ChunkEncoder(encode_words, by_words=True)
 
 
 def _splits_at_words(definition: dict) -> bool:
