@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte.
 
 Texts are cut into windows of ``WINDOW`` bytes. The windows are independent, so thousands of them,
-in both directions, take each step in one matrix product.
+in both directions, take each step in one matrix product. The candidate state and the gates are
+squashed by the softsign (Glorot and Bengio, 2010), which unlike tanh needs no exponential.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ WINDOW = 64
 PAD = 256
 
 _SYMBOLS = PAD + 1
-_SHUT = -30.0
+_SHUT = -1e12
 # Windows that advance together. Their gates fit in the processor's cache.
 _LANES = 512
 
@@ -34,16 +35,16 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, owners
 
 
-def _sigmoid(values: np.ndarray, slope: int = 1) -> np.ndarray:
-    """``slope * sigmoid(slope * x)`` in place. With a slope of 2 that is ``tanh(x) + 1``."""
-    values *= -slope
-    with np.errstate(over="ignore"):
-        np.exp(values, out=values)
-    values += 1
-    return np.divide(slope, values, out=values)
+def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
+    """``x / (1 + |x|)`` in place. Where the result is ``y``, its derivative is ``(1 - |y|)^2``."""
+    np.abs(values, out=spare)
+    spare += 1
+    values /= spare
 
 
 class _Step(NamedTuple):
+    """The values at one position. The two gates are doubled, so they lie between 0 and 2."""
+
     update: np.ndarray
     reset: np.ndarray
     recalled: np.ndarray
@@ -86,7 +87,8 @@ class ByteGru(NamedTuple):
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "ByteGru":
         """The gradient of the mean cross-entropy of all bytes, by backpropagation through time."""
         symbols = _both_ways(windows)
-        update, reset, recalled, candidate, states = map(np.stack, zip(*self._run(symbols)))
+        steps = [np.stack(step) for step in self._run(symbols)]
+        update, reset, recalled, candidate, states = np.stack(steps, axis=1)
         before = np.concatenate([np.zeros_like(states[:1]), states[:-1]])
         present = (windows != PAD).T
         errors = self._softmax(self.outputs @ states.mT, windows)
@@ -96,14 +98,14 @@ class ByteGru(NamedTuple):
         by_state = directed.mT @ self.outputs
 
         # The derivatives of the new state by the input of each gate.
-        to_candidate = update * (1 - candidate**2)
-        to_update = (candidate - before) * update * (1 - update)
-        to_reset = to_candidate * recalled * reset * (1 - reset)
+        to_candidate = update / 2 * (1 - abs(candidate)) ** 2
+        to_update = (candidate - before) / 2 * (1 - abs(update - 1)) ** 2
+        to_reset = to_candidate * recalled * (1 - abs(reset - 1)) ** 2
         to_recurrent = np.stack([to_update, to_reset, to_candidate * reset], axis=1)
         backwards = np.ascontiguousarray(self.recurrent.mT)
         for place in range(len(symbols) - 1, 0, -1):
             through_gates = ((to_recurrent[place] * by_state[place]) @ backwards).sum(axis=0)
-            by_state[place - 1] += through_gates + by_state[place] * (1 - update[place])
+            by_state[place - 1] += through_gates + by_state[place] * (1 - update[place] / 2)
 
         units = states.shape[-1]
         cells = (symbols[..., None] * units + np.arange(units)).ravel()
@@ -119,19 +121,23 @@ class ByteGru(NamedTuple):
         )
 
     def _run(self, symbols: np.ndarray) -> Iterator[_Step]:
+        """The steps in turn. Each overwrites the arrays of the one before."""
         state = np.zeros((*symbols.shape[1:], self.inputs.shape[-1]), self.inputs.dtype)
+        gates, recalled = np.empty((2, 3, *state.shape), state.dtype)
+        update, reset, candidate = gates
+        switches, spare = gates[:2], recalled[0]
         for current in symbols:
-            gates = self.inputs.take(current, axis=1, mode="clip")
-            recalled = state @ self.recurrent
-            gates[:2] += recalled[:2]
-            update, reset = _sigmoid(gates[:2])
-            candidate = gates[2]
-            candidate += reset * recalled[2]
-            _sigmoid(candidate, slope=2)
-            candidate -= 1
-            change = candidate - state
+            self.inputs.take(current, axis=1, mode="clip", out=gates)
+            np.matmul(state, self.recurrent, out=recalled)
+            switches += recalled[:2]
+            _softsign(switches, recalled[:2])
+            switches += 1
+            candidate += np.multiply(reset, recalled[2], out=spare)
+            _softsign(candidate, spare)
+            change = np.subtract(candidate, state, out=spare)
             change *= update
-            state = np.add(state, change, out=change)
+            change *= 0.5
+            state += change
             yield _Step(update, reset, recalled[2], candidate, state)
 
     def _softmax(self, scores: np.ndarray, windows: np.ndarray) -> np.ndarray:
