@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests import odd_rows
 from tests.brute_force import Tables
 from tests.support import local_session
+from tokenloom.runtime import ship_package
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -33,13 +34,27 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(name, str(value))
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scratch_dir(
+    spark: SparkSession,
+    configure: Callable[[str, object], None],
+    tmp_path_factory: pytest.TempPathFactory,
+) -> Path:
+    """An empty folder that takes the scratch tables of one test."""
+    ship_package(spark)
+    folder = tmp_path_factory.mktemp("scratch")
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure("spark.checkpoint.dir", folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def given_dir(request: pytest.FixtureRequest) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables")

@@ -6,6 +6,8 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from tokenloom.settings import require_at_least
 Batches = Iterator[pa.RecordBatch]
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def session_with(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
@@ -102,7 +105,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A path in a new scratch folder, for output that only this application reads."""
-    return f"{scratch_folder(spark, purpose)}/data"
+    folder = scratch_folder(spark, purpose)
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return f"{folder}/data"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what ``scratch_location`` and ``materialize`` give this thread in a block or function.
+
+    Its result must be written elsewhere by then. After an error the tables stay until the
+    application ends, because tasks may still be using them.
+    """
+    folders: list[OwnFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+    for folder in folders:
+        folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
