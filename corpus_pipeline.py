@@ -12,7 +12,7 @@ from tokenloom.llm.exact_dedup import drop_copies
 from tokenloom.llm.language_id import fit_language_model, keep_languages
 from tokenloom.llm.near_dedup import drop_near_duplicates
 from tokenloom.llm.queries import audited_ids, on_all_cores, read
-from tokenloom.runtime import scratch_folder
+from tokenloom.runtime import scratch_folder, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +62,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the table ``documents``.
 
     Each result is written as Parquet to the shared scratch folder, and kept until the next one is.
+    A stage's working tables, such as the index with its copy of the texts, go when the stage ends.
     """
     docs, previous = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/rows")
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/rows")
         if previous:
             previous.remove()
         docs, previous = spark.read.parquet(f"{folder}/rows"), folder

@@ -110,7 +110,9 @@ def test_digests_of_ids_equal_those_of_tiktoken(spark, given_dir):
     assert_rows(queries.bpe_round_trip(spark, str(given_dir)), encoded)
 
 
-def test_the_pipeline_removes_what_is_planted_and_keeps_the_rest(spark, given_dir, tmp_path):
+def test_the_pipeline_removes_what_is_planted_and_keeps_the_rest(
+    spark, given_dir, scratch_dir, tmp_path
+):
     texts = sorted(content or "" for (content,) in given(given_dir, "documents", "text"))
     words = max(texts, key=lambda content: len(set(content.split()))).split()
     clean, copied, edited = (" ".join(words[start::3][:200]) for start in range(3))
@@ -120,6 +122,7 @@ def test_the_pipeline_removes_what_is_planted_and_keeps_the_rest(spark, given_di
     kept = [doc_id for doc_id, *_ in rows(corpus_pipeline.run(spark, folder))]
     assert sorted(doc_id - 10**9 for doc_id in kept if doc_id >= 10**9) == [0, 3, 4]
     assert len(set(kept)) == len(kept) > 0.8 * len(texts)
+    assert [path.name.split("-")[1] for path in scratch_dir.iterdir()] == ["bpe_round_trip"]
 
 
 @pytest.mark.parametrize(
