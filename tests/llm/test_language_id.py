@@ -8,6 +8,7 @@ from tests.llm.samples import ODD_ROWS, documents, text, with_clashes
 from tests.support import assert_rows, final_plan, frame, rows
 from tokenloom.llm.kernels.gru import PAD, ByteGru, byte_windows
 from tokenloom.llm.language_id import fit_language_model, identify_languages, keep_languages
+from tokenloom.llm.model_store import load_language_model, save_language_model
 
 ALPHABETS = {"aa": "aeiklmn", "bb": "aeorstü", "cc": "aeбвгдж"}
 LABELLED = "text string, lang string"
@@ -76,6 +77,16 @@ def test_the_model_does_not_depend_on_the_partitioning(spark):
     assert all(map(np.array_equal, one.network, other.network))
 
 
+def test_the_last_saved_model_is_loaded_and_predicts_alike(spark, model, tmp_path):
+    with pytest.raises(ValueError, match="no language model"):
+        load_language_model(spark, tmp_path)
+    table = documents(spark, ODD_ROWS)
+    for saved in (fit_language_model(frame(spark, [], LABELLED)), model):
+        save_language_model(spark, saved, tmp_path)
+        loaded = load_language_model(spark, tmp_path)
+        assert_rows(identify_languages(table, loaded), rows(identify_languages(table, saved)))
+
+
 def test_without_labels_nothing_is_identified(spark, model):
     untaught = fit_language_model(frame(spark, [], LABELLED))
     table = documents(spark, [(1, "words"), (2, "")])

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
-from tests.support import final_plan, frame, rows
+from tests.support import assert_rows, final_plan, frame, rows
 from tokenloom.llm.kernels.abuse import Lexicon, dense_features
-from tokenloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from tokenloom.llm.model_store import load_language_model, load_toxicity_model, save_toxicity_model
+from tokenloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
 VOCABULARY = prose(0, 300)
 INVENTED_ABUSE = ["zorgle", "zorgles", "vrumpy"]
@@ -63,6 +64,16 @@ def test_odd_rows_get_a_score(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_the_last_saved_model_is_loaded_and_scores_alike(spark, model, tmp_path):
+    table = documents(spark, [*map(message, range(300, 320)), *ODD_ROWS])
+    for saved in (ToxicityModel(0.25), model):
+        save_toxicity_model(spark, saved, tmp_path)
+        loaded = load_toxicity_model(spark, tmp_path)
+        assert_rows(score_toxicity(table, loaded), rows(score_toxicity(table, saved)))
+    with pytest.raises(ValueError, match="no language model"):
+        load_language_model(spark, tmp_path)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0)], 0), ([(1, 1)], 1)])
 def test_without_both_classes_the_score_is_the_base_rate(spark, labels, score):
     table = documents(spark, [message(1)])
