@@ -71,6 +71,23 @@ def test_the_filter_keeps_wanted_rows_as_they_are(spark, model):
     assert rows(keep_languages(table, model, wanted=("cc",)).select("doc_id")) == [(2,)]
 
 
+def test_what_all_languages_share_does_not_drown_out_the_prose(spark):
+    def report(seed, lang, figures):
+        return f"{text(seed, 30, ALPHABETS[lang])} {text(seed, figures, '0123456789')}", lang
+
+    known = [report(seed, lang, 30) for lang in ALPHABETS for seed in range(40)]
+    fitted = fit_language_model(frame(spark, known, LABELLED), steps=150)
+    unseen = frame(spark, [report(99, lang, 600) for lang in ALPHABETS], LABELLED)
+    for _, lang, predicted, score, _ in rows(identify_languages(unseen, fitted)):
+        assert predicted == lang and score > 0.6
+
+
+def test_a_model_of_one_language_is_certain(spark):
+    table = frame(spark, [(text(1, 30), "aa"), ("a", "aa")], LABELLED)
+    identified = identify_languages(table, fit_language_model(table, steps=1))
+    assert_rows(identified.select("lang_pred", "score"), [("aa", 1)] * 2)
+
+
 def test_the_model_does_not_depend_on_the_partitioning(spark):
     table = frame(spark, [(text(seed, 20), "ab"[seed % 2]) for seed in range(60)], LABELLED)
     one, other = (fit_language_model(rows, 20, steps=3) for rows in (table, table.repartition(3)))

@@ -21,6 +21,8 @@ _SYMBOLS = PAD + 1
 _SHUT = -1e12
 # Windows that advance together. Their gates fit in the processor's cache.
 _LANES = 512
+# The weight of a window that favours no class, as all do when there is only one.
+_LEAST_WEIGHT = 1e-6
 
 
 def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +78,18 @@ class ByteGru(NamedTuple):
         return self._softmax(np.stack(scores), windows)
 
     def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the mean class probabilities over all its bytes; zeros without any."""
+        """For each text, the weighted mean class probabilities of all its bytes; zeros without any.
+
+        A window counts by the variance of its probabilities over the classes. So what all classes
+        have alike, such as a table of numbers, does not drown out the rest of a text.
+        """
         windows, owners = byte_windows(texts)
         totals = np.zeros((len(texts), len(self.bias)))
         for start in range(0, len(windows), _LANES):
             lanes = slice(start, start + _LANES)
-            np.add.at(totals, owners[lanes], self.position_probabilities(windows[lanes]).sum(0).T)
+            sums = self.position_probabilities(windows[lanes]).sum(axis=0)
+            weights = (sums / sums.sum(axis=0)).var(axis=0) + _LEAST_WEIGHT
+            np.add.at(totals, owners[lanes], (sums * weights).T)
         return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "ByteGru":

@@ -67,10 +67,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``probabilities`` to every row, from its text alone.
 
     ``probabilities`` lists, in the order of ``model.languages``, the mean over the text's bytes of
-    each language's probability. ``lang_pred`` is the likeliest, the first of equals, and ``score``
-    its probability. A text that is null or has no letter gets ``und`` and zeros, as does every text
-    under a model without languages. Texts of any length are read to their end. Repeated rows each
-    get their result, no rows give no rows, and input columns named like the results are replaced.
+    each language's probability, in which stretches that fit all languages alike weigh little.
+    ``lang_pred`` is the likeliest, the first of equals, and ``score`` its probability.
+
+    A text that is null or has no letter gets ``und`` and zeros, as does every text under a model
+    without languages. Texts of any length are read to their end. Repeated rows each get their
+    result, no rows give no rows, and input columns named like the results are replaced.
     """
     return with_fields(documents, _prediction(documents.sparkSession, model))
 
