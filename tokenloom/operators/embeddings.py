@@ -1,21 +1,21 @@
 """Token vectors attached to token occurrences and lined up as model input."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.functions.tokenizer import vocabulary_of, vocabulary_size
 from tokenloom.functions.vectors import fill_vector, fold_label, line_up, positional_terms
 from tokenloom.operators.embedding_file import load_vectors
 from tokenloom.operators.lookup import Lookup
-from tokenloom.runtime import checksum, materialize, session_number
+from tokenloom.runtime import materialize_measured, session_number, union_all
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 
-# The most numbers that `Embeddings.matrix` gathers in one place: by default 1 GiB of doubles.
+# The most numbers of vectors that are gathered in one place: by default 1 GiB of doubles.
 MATRIX_LIMIT_SETTING = "spark.tokenloom.maxMatrixSize"
 MAX_MATRIX_SIZE = 2**27
 
@@ -24,21 +24,28 @@ MAX_MATRIX_SIZE = 2**27
 class Embeddings:
     """The vector of every token id: the embedding file's, else a repeatable random fill.
 
-    The table holds ``(token_id, vector, is_oov)`` for the ids of the file and of the vocabulary,
-    so nearly all fills are drawn once and not for each occurrence. In the methods, ``keys`` are
-    the columns that identify a row. ``checksum`` identifies the embedding file.
+    In the methods, ``keys`` are the columns that identify a row.
+
+    Attributes:
+        table: ``(token_id, vector, is_oov)`` for the ids of the file and of the vocabulary, so that
+            nearly all fills are drawn once and not for each occurrence.
+        max_rows: gives an upper bound of the table's size. It is asked only by a join.
+        digest: the ``checksum``, once the table is stored.
     """
 
-    lookup: Lookup
+    table: DataFrame
     fmt: ExampleFormat
-    checksum: str
-    is_materialized: bool = False
+    max_rows: Callable[[], int]
+    digest: str | None = None
 
     @classmethod
     def from_lines(
         cls, lines: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT, strict: bool = False
     ) -> "Embeddings":
-        """Parse the embedding file ``(line_no, line_text)``; ``strict`` fails on a bad line."""
+        """Describe the embedding file ``(line_no, line_text)``, without reading it yet.
+
+        Only ``strict``, which fails on a bad line, reads it at once.
+        """
         id_count = _text_id_count(fmt)
         all_ids = lines.sparkSession.range(id_count).selectExpr("int(id) AS token_id")
         listed = load_vectors(lines, fmt.embedding_width, strict)
@@ -47,16 +54,30 @@ class Embeddings:
             F.coalesce("vector", _fill(fmt, "token_id")).alias("vector"),
             F.isnull("vector").alias("is_oov"),
         )
-        line_count, digest = checksum(lines.select("line_no", "line_text"))
-        lookup = Lookup.sized(table, "token_id", line_count + id_count, 8 * fmt.embedding_width)
-        return cls(lookup, fmt, digest)
+        return cls(table, fmt, lambda: lines.count() + id_count)
+
+    def for_text(self) -> "Embeddings":
+        """Only the ids that text can be encoded to. The vocabulary bounds them without a count."""
+        id_count = _text_id_count(self.fmt)
+        table = self.table.where(f"token_id < {id_count}")
+        return replace(self, table=table, max_rows=lambda: id_count)
 
     def materialized(self) -> "Embeddings":
-        """The same embeddings, parsed once for use in many jobs."""
-        if self.is_materialized:
+        """The same embeddings, parsed once for many jobs. That pass also sizes and digests them."""
+        if self.digest:
             return self
-        table = materialize(self.lookup.table, "embeddings")
-        return replace(self, lookup=replace(self.lookup, table=table), is_materialized=True)
+        listed = "nvl(bit_xor(if(is_oov, 0, xxhash64(token_id, vector))), 0)"
+        table, (count, digest) = materialize_measured(self.table, "embeddings", "count(*)", listed)
+        return Embeddings(table, self.fmt, lambda: count, f"{digest % 2**64:016x}")
+
+    @property
+    def checksum(self) -> str:
+        """Identifies the file's vectors. Its order, its notes and its unused lines play no part."""
+        return self.materialized().digest
+
+    @cached_property
+    def lookup(self) -> Lookup:
+        return Lookup.sized(self.table, "token_id", self.max_rows(), 8 * self.fmt.embedding_width)
 
     def require_format(self, fmt: ExampleFormat) -> None:
         """Raise ``ValueError`` unless these embeddings suit a model or training set of ``fmt``."""
@@ -81,12 +102,21 @@ class Embeddings:
 
         ``features`` is the context's vectors in a row, with the positional terms of the variant
         ``positions`` added. There is one join per slot, so contexts are never taken apart and
-        regrouped, and all joins share one broadcast. A null context gives null in both columns.
+        regrouped, and all joins share one broadcast. Of a table too large for that, they share the
+        hot entries, and only contexts with a cold token are shuffled. A null context gives null in
+        both columns.
         """
+        slots = [f"context[{slot}]" for slot in range(self.fmt.window)]
+        parts = self.lookup.divide(contexts, slots)
+        return union_all([self._features(*part, keys, positions) for part in parts])
+
+    def _features(
+        self, contexts: DataFrame, lookup: Lookup, keys: Sequence[str], positions: str
+    ) -> DataFrame:
         rows, vectors, missing = contexts, {}, []
         for slot in range(self.fmt.window):
             token_id, vector, is_oov = f"context[{slot}]", f"_vector{slot}", f"_is_oov{slot}"
-            joined = self.lookup.join(rows, token_id, keys)
+            joined = lookup.join(rows, token_id, keys)
             rows = joined.withColumnsRenamed({"vector": vector, "is_oov": is_oov})
             vectors[vector] = self._filled(vector, is_oov, token_id, [*keys, str(slot)])
             missing.append(f"if({_is_missing(is_oov)}, {token_id}, NULL)")
@@ -113,12 +143,8 @@ class Embeddings:
         Their size follows from the vocabulary, however large the embedding file is.
         """
         id_count, width = _text_id_count(self.fmt), self.fmt.embedding_width
-        spark = self.lookup.table.sparkSession
-        if id_count * width > session_number(spark, MATRIX_LIMIT_SETTING, MAX_MATRIX_SIZE):
-            raise ValueError(
-                f"{id_count} vectors of width {width} are too large for {MATRIX_LIMIT_SETTING}"
-            )
-        entries = self.lookup.table.where(f"token_id < {id_count}").toArrow().sort_by("token_id")
+        require_matrix_size(self.table.sparkSession, id_count, width)
+        entries = self.for_text().table.toArrow().sort_by("token_id")
         vectors = entries["vector"].combine_chunks().flatten().to_numpy()
         return vectors.reshape(id_count, width), entries["is_oov"].to_numpy()
 
@@ -129,6 +155,14 @@ class Embeddings:
         return fresh.otherwise(F.col(vector))
 
 
+def require_matrix_size(spark: SparkSession, count: int, width: int) -> None:
+    """Raise ``ValueError`` if so many vectors are too much to gather in one place."""
+    if count * width > session_number(spark, MATRIX_LIMIT_SETTING, MAX_MATRIX_SIZE):
+        raise ValueError(
+            f"{count} vectors of width {width} are too large for {MATRIX_LIMIT_SETTING}"
+        )
+
+
 def _is_missing(is_oov: str) -> str:
     """An id that the table does not even hold has no flag after the join."""
     return f"coalesce({is_oov}, true)"

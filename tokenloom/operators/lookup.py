@@ -1,54 +1,173 @@
-"""Joins of very many rows to a table with unique keys, some of which are hot."""
+"""Joins of very many rows to a table with unique keys, some of which are hot.
+
+A small table is broadcast. A large one is joined *hot and cold*: the keys of the rows are counted,
+and the entries of the commonest are broadcast, as many as the limit allows. Rows that need no other
+entry stay where they are. Only the rest meet the table in a shuffle, so the table is never copied
+and no key in that shuffle is large enough to hold up its task.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenloom.runtime import materialize, materialize_measured, task_count, union_all
+
 # The size of a table, in bytes, up to which it is broadcast.
 BROADCAST_LIMIT_SETTING = "spark.tokenloom.maxBroadcastBytes"
 BROADCAST_LIMIT = 256 * 2**20
 
-SALT_COUNT = 64
-
 # What a hash table spends on one entry beyond its values.
 _ENTRY_BYTES = 64
+# However low the limit is, a key with this share of a task's rows is hot.
+_MAX_COLD_SHARE = 0.25
+_KEPT_ROWS = {
+    "left": "true",
+    "inner": "_entry IS NOT NULL",
+    "semi": "_entry IS NOT NULL",
+    "anti": "_entry IS NULL",
+}
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows in one broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
+
+
+def broadcast_capacity(spark: SparkSession, value_bytes: int = 0) -> int:
+    """How many entries of this size stay within the session's broadcast limit."""
+    return broadcast_limit(spark) // (_ENTRY_BYTES + value_bytes)
 
 
 def fits_broadcast(spark: SparkSession, max_rows: int, value_bytes: int = 0) -> bool:
     """Whether a table of at most this size stays within the session's broadcast limit."""
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT)))
-    return max_rows * (_ENTRY_BYTES + value_bytes) <= limit
+    return max_rows <= broadcast_capacity(spark, value_bytes)
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per ``key``, and whether it is small enough to broadcast."""
+    """A table with one row per ``key``.
+
+    Attributes:
+        is_small: whether the whole table may be broadcast.
+        value_bytes: the size of an entry's values.
+        hot: for a large table, ``(_hot_key, _hot_entry)`` of the keys found to be hot. The entry is
+            null for a hot key that the table lacks.
+    """
 
     table: DataFrame
     key: str
-    is_small: bool
+    is_small: bool = False
+    value_bytes: int = 0
+    hot: DataFrame | None = None
 
     @classmethod
     def sized(cls, table: DataFrame, key: str, max_rows: int, value_bytes: int = 0) -> "Lookup":
         """Choose the way to join from an upper bound of the table's size."""
-        return cls(table, key, fits_broadcast(table.sparkSession, max_rows, value_bytes))
+        is_small = fits_broadcast(table.sparkSession, max_rows, value_bytes)
+        return cls(table, key, is_small, value_bytes)
+
+    @classmethod
+    def stored(cls, table: DataFrame, key: str, value_bytes: int = 0) -> "Lookup":
+        """Compute ``table`` once, and choose the way to join from the size that it has."""
+        written, (count,) = materialize_measured(table, "lookup", "count(*)")
+        return cls.sized(written, key, count, value_bytes)
 
     def join(
         self, rows: DataFrame, on: str, spread_by: Sequence[str], how: str = "left"
     ) -> DataFrame:
         """Join ``rows`` to the entries whose key equals the SQL expression ``on``.
 
-        A small table is broadcast, so ``rows`` do not move. A large one is copied once per salt,
-        and the rows of a hot key are divided among the copies by the hash of ``spread_by``.
+        ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Rows of a hot key that pass through a
+        shuffle are divided among its tasks by the hash of ``spread_by``.
+        """
+        parts = self.divide(rows, [on])
+        return union_all([lookup._join(part, on, spread_by, how) for part, lookup in parts])
+
+    def divide(self, rows: DataFrame, ons: Sequence[str]) -> list[tuple[DataFrame, "Lookup"]]:
+        """``rows`` in one or two parts, each with the lookup that suits it for all keys ``ons``.
+
+        This counts the keys once for a whole series of joins.
         """
-        entries = self.table.withColumnRenamed(self.key, "_key")
-        matches = f"{on} = _key"
+        if self.is_small or self.hot is not None:
+            return [(rows, self)]
+        if rows.isStreaming:
+            return [(rows, replace(self, hot=self._lowest_entries()))]
+        hot, hot_share = self._commonest_entries(rows, ons)
+        present = hot.where("_hot_entry IS NOT NULL")
+        in_place = Lookup(present.select("_hot_entry.*"), self.key, is_small=True)
+        if hot_share == 1:
+            return [(rows, in_place)]
+        shuffled = replace(self, hot=hot)
+        # Each part computes the rows anew, which pays only if it spares most of them the shuffle.
+        if hot_share ** len(ons) < 0.5:
+            return [(rows, shuffled)]
+        marked = rows.withColumn("_all_hot", F.lit(True))
+        for on in ons:
+            marked = _with_hot_entry(marked, on, hot)
+            marked = marked.withColumn("_all_hot", F.expr("_all_hot AND _is_hot"))
+            marked = marked.drop("_is_hot", "_hot_entry")
+        return [
+            (marked.where("_all_hot").drop("_all_hot"), in_place),
+            (marked.where("NOT _all_hot").drop("_all_hot"), shuffled),
+        ]
+
+    def _join(self, rows: DataFrame, on: str, spread_by: Sequence[str], how: str) -> DataFrame:
         if self.is_small:
-            entries = F.broadcast(entries)
-        else:
-            salts = f"explode(sequence(0, {SALT_COUNT - 1})) AS _salt"
-            entries = entries.selectExpr("*", salts).hint("merge")
-            matches += f" AND pmod(hash({', '.join(spread_by)}), {SALT_COUNT}) = _salt"
-        return rows.join(entries, F.expr(matches), how).drop("_key", "_salt")
+            entries = F.broadcast(self.table.withColumnRenamed(self.key, "_key"))
+            return rows.join(entries, F.expr(f"{on} = _key"), how).drop("_key")
+        # A hot row has its entry already. It goes to any task, where it matches nothing.
+        salt = f"if(_is_hot, hash({', '.join(spread_by)}), 0)"
+        address = f"struct(if(_is_hot, NULL, {on}) AS key, {salt} AS salt)"
+        cold = self._entries().selectExpr("struct(_key AS key, 0 AS salt) AS _address", "_entry")
+        joined = (
+            _with_hot_entry(rows, on, self.hot)
+            .join(cold.hint("merge"), F.expr(f"{address} = _address"), "left")
+            .withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
+            .where(_KEPT_ROWS[how])
+        )
+        names = self.table.drop(self.key).columns if how in ("left", "inner") else []
+        extended = joined.select("*", *(F.col("_entry")[name].alias(name) for name in names))
+        return extended.drop("_is_hot", "_hot_entry", "_address", "_entry")
+
+    def _entries(self) -> DataFrame:
+        keyed = self.table.select(F.col(self.key).alias("_key"), F.struct("*").alias("_entry"))
+        return keyed.where("_key IS NOT NULL")
+
+    def _max_hot_keys(self, keys_per_row: int) -> int:
+        spark = self.table.sparkSession
+        against_skew = int(keys_per_row * task_count(spark) / _MAX_COLD_SHARE)
+        return max(broadcast_capacity(spark, self.value_bytes), against_skew)
+
+    def _commonest_entries(self, rows: DataFrame, ons: Sequence[str]) -> tuple[DataFrame, float]:
+        """``hot`` for these rows, and the share of their keys that it serves.
+
+        An entry is worth sending to every task only if more rows than there are tasks ask for it.
+        No more than ``n`` keys can each have an ``n``-th of all rows, which bounds the broadcast.
+        """
+        tasks = task_count(rows.sparkSession)
+        keys = rows.selectExpr(f"explode(array({', '.join(ons)})) AS _hot_key")
+        frequent, (total,) = materialize_measured(
+            keys.groupBy("_hot_key").count(), "key-counts", "sum(count)", keep=f"count > {tasks}"
+        )
+        chosen = frequent.where(F.col("count") >= (total or 0) / self._max_hot_keys(len(ons)))
+        matches = F.expr("_hot_key = _key")
+        found = self._entries().join(F.broadcast(chosen), matches, "semi")
+        hot, (served,) = materialize_measured(
+            chosen.join(F.broadcast(found), matches, "left"), "hot-entries", "sum(count)"
+        )
+        share = (served or 0) / total if total else 1
+        return hot.selectExpr("_hot_key", "_entry AS _hot_entry"), share
+
+    def _lowest_entries(self) -> DataFrame:
+        """``hot`` for a stream, which cannot be counted. Vocabularies rank common tokens first."""
+        lowest = self._entries().orderBy("_key").limit(self._max_hot_keys(1))
+        return materialize(lowest.toDF("_hot_key", "_hot_entry"), "hot-entries")
+
+
+def _with_hot_entry(rows: DataFrame, on: str, hot: DataFrame) -> DataFrame:
+    """Add ``_is_hot`` and ``_hot_entry``. Null can be a hot key too, although it has no entry."""
+    entries = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
+    joined = rows.join(entries, F.expr(f"{on} <=> _hot_key"), "left").drop("_hot_key")
+    return joined.withColumn("_is_hot", F.isnotnull("_is_hot"))

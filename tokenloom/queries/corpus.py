@@ -27,7 +27,7 @@ def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many contexts would rest on fill vectors."""
     windows = run_windows(read_corpus_runs(spark, data_dir))
-    return corpus_stats.embedding_coverage(windows, read_embeddings(spark, data_dir))
+    return corpus_stats.embedding_coverage(windows, read_embeddings(spark, data_dir).for_text())
 
 
 def label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

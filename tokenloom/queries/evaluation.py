@@ -72,7 +72,7 @@ def corpus_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
         run_windows(encode_corpus(lines)),
         WINDOW_KEYS,
         read_current_model(spark, data_dir),
-        read_embeddings(spark, data_dir),
+        read_embeddings(spark, data_dir).for_text(),
     )
     totals = scored.groupBy("file_id").agg(*evaluation.fit_totals())
     every_file = lines.select("file_id").distinct().join(totals, "file_id", "left")
@@ -84,7 +84,8 @@ def corpus_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy on the whole corpus, estimated from a random sample of its examples."""
     sample, total = sample_windows(read_corpus_runs(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED)
-    examples = read_embeddings(spark, data_dir).examples(spread(sample, *WINDOW_KEYS), WINDOW_KEYS)
+    embeddings = read_embeddings(spark, data_dir).for_text()
+    examples = embeddings.examples(spread(sample, *WINDOW_KEYS), WINDOW_KEYS)
     scored = evaluation.score_examples(examples, read_current_model(spark, data_dir))
     return scored.agg(*evaluation.fit_totals()).selectExpr(
         f"{total}L AS n_examples",

@@ -5,13 +5,14 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -135,6 +136,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, Callable[[], list]]:
+    """``rows``, and a function that gives SQL ``aggregates`` over them once they are written.
+
+    The aggregates cost no pass of their own. No shuffle may lie between the returned rows and the
+    write: only in a job's last stage does Spark count a task once however often it ran.
+    """
+    observation, names = Observation(), [f"value{place}" for place in range(len(aggregates))]
+    metrics = [F.expr(aggregate).alias(name) for aggregate, name in zip(aggregates, names)]
+    return rows.observe(observation, *metrics), lambda: list(map(observation.get.get, names))
+
+
+def materialize_measured(
+    rows: DataFrame, purpose: str, *aggregates: str, keep: str = "true"
+) -> tuple[DataFrame, list]:
+    """``materialize`` the rows that meet ``keep``, and ``measure`` all rows on the way."""
+    observed, values = measure(rows, *aggregates)
+    return materialize(observed.where(keep), purpose), values()
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second), parts)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few rows that starts no task; keys beyond ``schema`` are ignored."""
     fields = StructType.fromDDL(schema)
