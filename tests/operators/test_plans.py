@@ -66,8 +66,9 @@ def test_one_shuffle_both_deduplicates_and_spreads(spark, data_dir, query):
     assert final_plan(query(spark, data_dir)).count("Exchange hashpartitioning") == 1
 
 
-def test_batching_shuffles_the_features_once_and_stores_only_keys(spark, data_dir):
+def test_batching_shuffles_the_features_once_and_stores_nothing(spark, data_dir, scratch_dir):
     plan = final_plan(batch_by_example_id(read_table(spark, data_dir, "stored_examples")))
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
-    assert ["features" in columns for columns in scans] == [True, False, False]
-    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+    assert "features" in scans[0] and not any("features" in columns for columns in scans[1:])
+    assert len(scans) <= 3 and plan[: plan.index("FileScan")].count("Exchange") == 1
+    assert not list(scratch_dir.iterdir())

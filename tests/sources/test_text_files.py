@@ -3,7 +3,8 @@ import gzip
 import pytest
 
 from tests import small
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, final_plan, frame, rows
+from tokenloom.operators.lookup import BROADCAST_LIMIT, BROADCAST_LIMIT_SETTING
 from tokenloom.sources import text_files
 from tokenloom.sources.tables import read_table
 
@@ -31,6 +32,37 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, configure, tmp_path, sp
     )
 
 
+@pytest.mark.parametrize("broadcast_limit", [BROADCAST_LIMIT, 0])
+def test_numbering_stores_no_text_and_holds_for_every_later_read(
+    spark, configure, scratch_dir, tmp_path, broadcast_limit
+):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.files.openCostInBytes", 1)
+    sizes = [3000, 0, *range(1, 20)]
+    for name, size in enumerate(sizes):
+        (tmp_path / f"{name}.txt").write_text("".join(f"{number}\n" for number in range(size)))
+    lines = text_files.read_text_lines(spark, str(tmp_path))
+    [offsets] = (spark.read.parquet(f"{folder}/data") for folder in scratch_dir.iterdir())
+    assert "line_text" not in offsets.columns and len(sizes) < offsets.count() < 100
+    assert ("Exchange hashpartitioning" in final_plan(lines)) == (not broadcast_limit)
+
+    # As if the cluster had changed its size, and the caller went on with other plans.
+    configure("spark.sql.files.minPartitionNum", 3)
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    expected = [(number, str(number)) for size in sizes for number in range(size)]
+    assert_rows(lines.union(lines).coalesce(1).drop("path"), expected * 2)
+    assert_rows(lines.where("path LIKE '%/0.txt'").drop("path"), expected[:3000])
+
+
+def test_a_file_that_changes_after_the_count_fails_the_read(spark, tmp_path):
+    (tmp_path / "text").write_text("one\ntwo\n")
+    lines = text_files.read_text_lines(spark, str(tmp_path))
+    (tmp_path / "text").write_text("1\n2\n3\n4\n")
+    with pytest.raises(Exception, match="has changed since"):
+        lines.collect()
+
+
 def test_a_corpus_may_be_text_lines_or_documents(spark, tmp_path):
     expected = [(0, "one"), (1, "two")]
     (tmp_path / "text").write_text("one\ntwo\n")

@@ -1,9 +1,12 @@
 """Minibatches: runs of consecutive examples in a shard, of which only the last may be short."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tokenloom.operators.numbering import number_in_key_order, sum_of_earlier
+from tokenloom.operators.lookup import Lookup
+from tokenloom.operators.numbering import ROW_IN_TASK, sum_of_earlier
 from tokenloom.operators.windows import sliding_windows
 from tokenloom.runtime import session_number, task_count
 from tokenloom.settings import DEFAULT_FORMAT, STORED_BATCH_SIZE, require_at_least
@@ -11,11 +14,19 @@ from tokenloom.settings import DEFAULT_FORMAT, STORED_BATCH_SIZE, require_at_lea
 SHARD_COUNT_SETTING = "spark.tokenloom.batchShards"
 MIN_SHARDS = 16
 
-# Examples whose ids differ only in so many low bits are numbered by one task.
+# The examples that one task writes as one file: about 200 MB in the standard format.
+FILE_EXAMPLES_SETTING = "spark.tokenloom.examplesPerFile"
+FILE_EXAMPLES = 2**20
+
+# Examples whose ids differ only in so many low bits are a span, which one task numbers.
 _ID_SPAN_BITS = 16
+# Spans that differ only in so many low bits are a range, in which one task adds up their sizes.
+_SPAN_RANGE_BITS = 24
 
-# `monotonically_increasing_id` counts a task's rows in its lowest 33 bits.
-_ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
+
+def file_examples(spark: SparkSession) -> int:
+    """The number of examples that the session aims for in one stored file."""
+    return session_number(spark, FILE_EXAMPLES_SETTING, FILE_EXAMPLES)
 
 
 def shard_count(spark: SparkSession) -> int:
@@ -55,15 +66,21 @@ def batch_windows(
 def batch_by_example_id(examples: DataFrame, batch_size: int = STORED_BATCH_SIZE) -> DataFrame:
     """Each example once, with its ``batch_no`` in its ``shard_id`` by ascending ``example_id``.
 
-    Where each span of ids starts is worked out from the keys alone, so the features are shuffled
-    once and never stored on the way.
+    Where each span of ids starts is a prefix sum over counts of the keys alone, so the features are
+    shuffled once and nothing is stored on the way.
     """
     require_at_least(1, batch_size=batch_size)
-    span_keys = ["shard_id", "_id_span"]
+    span_keys, range_keys = ["shard_id", "_id_span"], ["shard_id", "_range"]
     spanned = examples.withColumn("_id_span", F.shiftright("example_id", _ID_SPAN_BITS))
-    keys = spanned.select(*span_keys, "example_id").distinct()
-    places = number_in_key_order(keys, "shard_id", "example_id", "_place")
-    starts = places.groupBy(*span_keys).agg(F.min("_place").alias("_start"))
+    spans = spanned.groupBy(*span_keys).agg(F.expr("count(DISTINCT example_id) AS _n"))
+    spans = spans.withColumn("_range", F.shiftright("_id_span", _SPAN_RANGE_BITS))
+    before_range = sum_of_earlier("_n", Window.partitionBy("shard_id").orderBy("_range"))
+    in_range = sum_of_earlier("_n", Window.partitionBy(*range_keys).orderBy("_id_span"))
+    ranges = spans.groupBy(*range_keys).agg(F.sum("_n").alias("_n"))
+    ranges = ranges.select(*range_keys, before_range.alias("_before"))
+    starts = spans.join(ranges, range_keys, "left").select(
+        *span_keys, (F.col("_before") + in_range).alias("_start")
+    )
     in_span = F.row_number().over(Window.partitionBy(*span_keys).orderBy("example_id"))
     return (
         spanned.repartition(*span_keys)
@@ -85,10 +102,56 @@ def batch_by_task(
     return examples.selectExpr(
         "*",
         f"{first_shard}L + spark_partition_id() AS shard_id",
-        f"{_ROW_IN_TASK} div {batch_size} AS batch_no",
+        f"{ROW_IN_TASK} div {batch_size} AS batch_no",
+    )
+
+
+def batch_in_shards(
+    examples: DataFrame,
+    keys: Sequence[str],
+    batch_size: int = STORED_BATCH_SIZE,
+    apart_by: Sequence[str] = (),
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``batch_no`` to examples with unique ``keys`` and a ``shard_id``.
+
+    A shard's examples with equal values of ``apart_by`` are a *lot*, whose batches are full but for
+    the last. They are numbered on from the shard's other lots, and from its ``earlier`` list of
+    batches. A lot too large for one file is dealt by hash into pieces for different tasks.
+    """
+    require_at_least(1, batch_size=batch_size)
+    spark, lot_keys = examples.sparkSession, ["shard_id", *apart_by]
+    piece_keys, lot = [*lot_keys, "_piece"], f"xxhash64({', '.join(lot_keys)})"
+    needed = F.expr(f"ceil(count(*) / {file_examples(spark)}) AS _pieces")
+    large = examples.groupBy(F.expr(lot).alias("_lot")).agg(needed).where("_pieces > 1")
+    piece = f"pmod(xxhash64({', '.join(keys)}), nvl(_pieces, 1)) AS _piece"
+    dealt = Lookup.stored(large, "_lot").join(examples, lot, keys).selectExpr("*", piece)
+
+    in_lot = Window.partitionBy(*lot_keys).orderBy("_piece")
+    in_shard = Window.partitionBy("shard_id").orderBy(*apart_by, "_piece")
+    begun_before = F.expr(f"ceil(_start / {batch_size})")
+    begun_here = F.expr(f"ceil((_start + count) / {batch_size})") - begun_before
+    pieces = (
+        dealt.groupBy(*piece_keys)
+        .count()
+        .repartition("shard_id")
+        .withColumn("_start", sum_of_earlier("count", in_lot))
+        .withColumn("_first", sum_of_earlier(begun_here, in_shard) - begun_before)
+    )
+    if earlier is not None:
+        taken = earlier.groupBy("shard_id").agg(F.expr("max(batch_no) + 1 AS _taken"))
+        pieces = pieces.join(taken, "shard_id", "left")
+        pieces = pieces.withColumn("_first", F.expr("_first + nvl(_taken, 0)"))
+    in_piece = F.row_number().over(Window.partitionBy(*piece_keys).orderBy(*keys)) - 1
+    return (
+        dealt.repartition(task_count(spark), *piece_keys)
+        .join(pieces.hint("shuffle_hash"), piece_keys, "left")
+        .withColumn("_place", F.col("_start") + in_piece)
+        .selectExpr(*examples.columns, f"_first + _place div {batch_size} AS batch_no")
     )
 
 
-def list_batches(examples: DataFrame) -> DataFrame:
-    """``(shard_id, batch_no, n_examples)`` for every batch."""
-    return examples.groupBy("shard_id", "batch_no").agg(F.expr("int(count(*)) AS n_examples"))
+def list_batches(examples: DataFrame, *others: str) -> DataFrame:
+    """``(shard_id, batch_no, *others, n_examples)`` for every batch."""
+    batches = examples.groupBy("shard_id", "batch_no", *others)
+    return batches.agg(F.expr("int(count(*)) AS n_examples"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tokenloom.operators.lookup import fits_broadcast
 from tokenloom.runtime import materialize, small_table, task_count
 
-# Room for the group and span of an entry, which may hold a file's path.
-_SPAN_KEY_BYTES = 192
+# A row's place in its task: `monotonically_increasing_id` counts it in its lowest 33 bits.
+ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 
 def sum_of_earlier(value: Column | str, ordered: WindowSpec) -> Column:
@@ -23,32 +23,25 @@ def sum_of_earlier(value: Column | str, ordered: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def number_in_task_order(rows: DataFrame, group: str, span: Column, name: str) -> DataFrame:
-    """Number each group's rows from 0: by ``span``, then in the order that a task yields them.
+def number_in_key_order(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
+    """Number each group's rows from 0 by ascending ``order``, however its values are spaced.
 
-    The rows of one group and span must come from one task without others in between. That order
-    is stored before it is used, so that a retried task cannot renumber half of the result.
+    The sorted rows are stored before they are numbered, so that a retried task cannot renumber half
+    of the result.
     """
     keys = [group, "_span"]
-    stamped = materialize(
-        rows.select("*", span.alias("_span"), F.monotonically_increasing_id().alias("_serial")),
-        "numbering",
-    )
+    ordered = rows.repartitionByRange(group, order).sortWithinPartitions(group, order)
+    stamps = {"_span": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    stamped = materialize(ordered.withColumns(stamps), "numbering")
     spans = stamped.groupBy(*keys).agg(F.expr("min(_serial) AS _first"), F.expr("count(*) AS _n"))
     rows_before = sum_of_earlier("_n", Window.partitionBy(group).orderBy("_span"))
     shifts = spans.select(*keys, (rows_before - F.col("_first")).alias("_shift"))
-    if fits_broadcast(rows.sparkSession, spans.count(), _SPAN_KEY_BYTES):
+    if fits_broadcast(rows.sparkSession, spans.count()):
         shifts = F.broadcast(shifts)
     number = (F.col("_serial") + F.col("_shift")).alias(name)
     return stamped.join(shifts, keys, "left").select(*rows.columns, number)
 
 
-def number_in_key_order(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
-    """Number each group's rows from 0 by ascending ``order``, however its values are spaced."""
-    ordered = rows.repartitionByRange(group, order).sortWithinPartitions(group, order)
-    return number_in_task_order(ordered, group, F.spark_partition_id(), name)
-
-
 def number_in_random_order(
     rows: DataFrame, keys: Sequence[str], seed: int, name: str, wanted: str = "true"
 ) -> tuple[DataFrame, int, int]:

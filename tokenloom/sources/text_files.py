@@ -1,24 +1,32 @@
 """The corpus and the embedding file as tables of numbered lines, from text or from Parquet."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenloom.filesystem import HadoopPath
 from tokenloom.functions.text import text_lines
-from tokenloom.operators.numbering import number_in_task_order
+from tokenloom.operators.lookup import fits_broadcast
+from tokenloom.operators.numbering import ROW_IN_TASK, sum_of_earlier
+from tokenloom.runtime import measure, scratch_location, session_with
+from tokenloom.sources.commits import current_path
 from tokenloom.sources.tables import SCHEMAS, conform
 
 LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
+_SPLIT_KEYS = ["path", "split_start"]
+# Unless this is set, Spark sizes the splits by the number of cores, which may change at any time.
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read a text file or a folder of them as ``(path, line_no, line_text)``.
 
     Lines end at LF, CR or CRLF and are numbered from 0 in each file, without gaps. A large file is
-    read in splits by many tasks; the numbers are the same however it is divided.
+    read in splits by many tasks; the numbers are the same however it is divided. The lines of each
+    split are counted at once. The text itself is neither stored nor shuffled, and a file that no
+    longer fits its counts fails the job that reads it.
     """
-    numbered = number_in_task_order(_scan(spark, location), "path", F.col("split_start"), "line_no")
-    return numbered.select("path", "line_no", "line_text")
+    return _numbered_lines(spark, location, F.col("path"))
 
 
 def read_corpus(spark: SparkSession, location: str) -> DataFrame:
@@ -47,12 +55,14 @@ def list_corpus_files(spark: SparkSession, location: str) -> DataFrame | None:
 
 
 def read_embedding_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read ``(line_no, line_text)`` from such a table, or from text files taken in name order."""
+    """Read ``(line_no, line_text)`` from such a table, or from text files taken in name order.
+
+    Of an output of the ``embed`` command, the current version is read.
+    """
+    location = current_path(spark, location)
     if HadoopPath(spark, location).holds_parquet():
         return conform(spark.read.parquet(location), SCHEMAS["embedding_lines"])
-    lines = _scan(spark, location).withColumn("source", F.lit(0))
-    numbered = number_in_task_order(lines, "source", F.struct("path", "split_start"), "line_no")
-    return numbered.select("line_no", "line_text")
+    return _numbered_lines(spark, location, F.lit("all files")).drop("path")
 
 
 def _relative(uri: Column, spark: SparkSession, location: str) -> Column:
@@ -61,9 +71,40 @@ def _relative(uri: Column, spark: SparkSession, location: str) -> Column:
     return F.regexp_replace(uri, f"^[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", "")
 
 
-def _scan(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.text(location, recursiveFileLookup=True).selectExpr(
+def _numbered_lines(spark: SparkSession, location: str, group: Column) -> DataFrame:
+    """``(path, line_no, line_text)``, numbered from 0 through the files of each ``group``.
+
+    A task reads the same splits in the same order whenever it runs, so a line's number differs from
+    its place in the task by a constant of its split. The scan has a session of its own, in which
+    nothing that decides the splits can change between the count and a later read.
+    """
+    split_count = spark.conf.get(_SPLIT_COUNT_SETTING, str(spark.sparkContext.defaultParallelism))
+    session = session_with(spark, {_SPLIT_COUNT_SETTING: split_count})
+    lines = session.read.text(location, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
+        f"{ROW_IN_TASK} AS place",
         "make_valid_utf8(value) AS line_text",
     )
+    counted = lines.groupBy(*_SPLIT_KEYS).agg(
+        F.expr("min(place) AS first_place"), F.expr("count(*) AS n_lines")
+    )
+    in_order = Window.partitionBy(group).orderBy(*_SPLIT_KEYS)
+    offsets = counted.withColumn("first_line", sum_of_earlier("n_lines", in_order))
+    line_no = F.expr("""CASE
+        WHEN place - first_place BETWEEN 0 AND n_lines - 1 THEN first_line + place - first_place
+        ELSE raise_error(path || ' has changed since its lines were counted')
+    END AS line_no""")
+    joined = _stored_splits(spark, offsets).join(lines, _SPLIT_KEYS, "right")
+    return joined.select("path", line_no, "line_text")
+
+
+def _stored_splits(spark: SparkSession, splits: DataFrame) -> DataFrame:
+    """One row per split as a table of ``spark``, marked for a broadcast if it is small enough."""
+    location = scratch_location(spark, "line-offsets")
+    observed, size = measure(splits, "count(*)", "nvl(max(octet_length(path)), 0)")
+    observed.write.parquet(location)
+    count, path_bytes = size()
+    stored = spark.read.schema(splits.schema).parquet(location)
+    # A hash table holds the path twice, in the key and in the row.
+    return F.broadcast(stored) if fits_broadcast(spark, count, 2 * path_bytes) else stored
