@@ -22,6 +22,11 @@ def split_sentences(lines: DataFrame) -> DataFrame:
     Sentences run across lines but never across files. ``is_closed`` is false for the text after
     a file's last mark.
     """
+    return split_pieces(lines).where("sentence != ''")
+
+
+def split_pieces(lines: DataFrame) -> DataFrame:
+    """``split_sentences`` with the blank pieces too, whose ``sentence`` is empty."""
     pieces = numbered_pieces(lines)
     inner = pieces.where("is_whole").select(*SENTENCE_KEYS, "piece", "is_closed")
     in_order = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
@@ -30,11 +35,8 @@ def split_sentences(lines: DataFrame) -> DataFrame:
         .groupBy(*SENTENCE_KEYS)
         .agg(F.array_join(in_order, " ").alias("piece"), F.max("is_closed").alias("is_closed"))
     )
-    return (
-        inner.unionByName(at_borders)
-        .where(text.has_words(F.col("piece")))
-        .select(*SENTENCE_KEYS, F.trim("piece").alias("sentence"), "is_closed")
-    )
+    both = inner.unionByName(at_borders)
+    return both.select(*SENTENCE_KEYS, F.trim("piece").alias("sentence"), "is_closed")
 
 
 def numbered_pieces(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ hint: later folders are probed for, and without a usable pointer the location is
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -23,6 +23,9 @@ from tokenloom.filesystem import HadoopPath
 
 MARKER = "_COMMIT.json"
 POINTER = "_LATEST"
+# Writes of similar size after which they are merged, so that reading stays cheap.
+MERGE_AFTER = 8
+
 _VERSION = re.compile(r"v([0-9]{6,})")
 
 
@@ -94,6 +97,19 @@ def _name(number: int) -> str:
     return f"v{number:06d}"
 
 
+def due_for_merge(sizes: Sequence[int], merge_after: int = MERGE_AFTER) -> int:
+    """How many of the last writes, whose rows are ``sizes``, should now become one.
+
+    Recent writes are merged with each other, but with an older one only once they have grown to
+    half its size. So the live writes, and the times that a row is rewritten, grow with the
+    logarithm of all rows, and small changes never rewrite a large table.
+    """
+    count = min(len(sizes), 1)
+    while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+        count += 1
+    return count if count >= merge_after else 0
+
+
 def publish(
     rows: DataFrame, location: str, file_format: str = "parquet", partition_by: str | None = None
 ) -> DataFrame:

@@ -1,73 +1,160 @@
 """A stored table whose rows are inserted, replaced or deleted by key."""
 
-from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+import math
+from collections.abc import Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenloom.sources.commits import CommitLog
+from tokenloom.filesystem import HadoopPath
+from tokenloom.runtime import measure, session_number
+from tokenloom.sources.commits import MERGE_AFTER, Commit, CommitLog, due_for_merge
 
-# Writes of similar size after which the next one merges them, so that reading stays cheap.
-MERGE_AFTER = 8
+# The mean number of rows in a bucket at most.
+BUCKET_ROWS_SETTING = "spark.tokenloom.bucketRows"
+BUCKET_ROWS = 2**20
+
+
+class _Write(NamedTuple):
+    number: int
+    n_rows: int
+    n_buckets: int = 1
 
 
 class KeyedTable:
     """An upsert stores only its own rows; reading takes the newest row of each key.
 
-    Recent writes are merged with each other, but with an older one only once they have grown to
-    half its size. So small changes never rewrite a large table. The last marker lists the number
-    and the rows of every write that is still live.
+    Writes are merged as ``due_for_merge`` says, and the last marker lists those that are live.
+
+    With ``bucket_by``, SQL expressions over the keys, a write is divided into hash buckets. Their
+    number is a power of two that follows the write's size, so a bucket is equally small in a table
+    of any size, and ``scan`` can fetch a few keys at a cost that does not grow with the table.
     """
 
-    def __init__(self, spark: SparkSession, location: str, merge_after: int = MERGE_AFTER):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        merge_after: int = MERGE_AFTER,
+        bucket_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._log = CommitLog(spark, location)
         self._merge_after = merge_after
+        self._bucket_by = list(bucket_by)
 
     def exists(self) -> bool:
         return self._log.latest() is not None
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], delete_if: str = "false", **info: Any
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        delete_if: str = "false",
+        max_rows: int | None = None,
+        **info: Any,
     ) -> None:
         """Insert or replace ``rows``, which are unique in ``keys``.
 
-        A row that meets the SQL condition ``delete_if`` removes its key instead.
+        A row that meets the SQL condition ``delete_if`` removes its key instead. ``max_rows``, an
+        upper bound of their number, spares a table with buckets counting them.
         """
         latest, schema = self._log.latest(), rows.schema.toDDL()
-        live = latest.info["live"] if latest else []
-        kept = live[: len(live) - self._due_for_merge([size for _, size in live])]
-        with self._log.commit(keys=list(keys), schema=schema, **info) as commit:
+        self._require_same_buckets(latest)
+        live = _writes(latest)
+        due = due_for_merge([write.n_rows for write in live], self._merge_after)
+        kept, merged = live[: len(live) - due], live[len(live) - due :]
+        n_buckets = self._bucket_count(rows, max_rows, merged)
+        layout = {"keys": list(keys), "schema": schema, "bucket_by": self._bucket_by}
+        with self._log.commit(**layout, **info) as commit:
             stamps = {"_version": F.lit(commit.number), "_deleted": F.expr(delete_if)}
             stamped = rows.withColumns(stamps)
-            if merged := dict(live[len(kept) :]):
-                stamped = _newest(self._scan(merged, schema).unionByName(stamped), keys)
+            if merged:
+                earlier = self._open(self._folders(merged), schema)
+                stamped = _newest(earlier.unionByName(stamped), keys)
             if not kept:
                 stamped = stamped.where("NOT _deleted")
-            stamped.sortWithinPartitions(*keys).write.parquet(commit.path())
-            row_count = self._scan([commit.number], schema).count()
-            commit.info["live"] = [*kept, [commit.number, row_count]]
-
-    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current row of every key, or of the keys that ``restrict`` lets through."""
+            n_rows = self._write(stamped, keys, n_buckets, commit.path())
+            commit.info["live"] = [*kept, _Write(commit.number, n_rows, n_buckets)]
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        latest = self._latest()
+        return self._current(latest, self._folders(_writes(latest)))
+
+    def fetch(self, near: DataFrame) -> DataFrame:
+        """The current rows of the buckets that rows with the keys in ``near`` would lie in."""
+        latest = self._latest()
+        return self._current(latest, self._bucket_folders(latest, near))
+
+    def scan(self, near: DataFrame) -> DataFrame:
+        """``fetch`` without its shuffle, for rows that never change. A row may come repeatedly."""
+        latest = self._latest()
+        rows = self._open(self._bucket_folders(latest, near), latest.info["schema"])
+        return rows.drop("_version", "_deleted")
+
+    def _latest(self) -> Commit:
         if not (latest := self._log.latest()):
             raise ValueError(f"nothing is stored at {self._log.root}")
-        rows = restrict(self._scan(dict(latest.info["live"]), latest.info["schema"]))
+        return latest
+
+    def _require_same_buckets(self, latest: Commit | None) -> None:
+        if latest and (stored := latest.info.get("bucket_by", [])) != self._bucket_by:
+            raise ValueError(f"the table at {self._log.root} has buckets by {stored}")
+
+    def _current(self, latest: Commit, folders: Sequence[str]) -> DataFrame:
+        rows = self._open(folders, latest.info["schema"])
         if len(latest.info["live"]) > 1:
             rows = _newest(rows, latest.info["keys"])
         return rows.where("NOT _deleted").drop("_version", "_deleted")
 
-    def _due_for_merge(self, sizes: Sequence[int]) -> int:
-        """How many of the last writes the next one absorbs."""
-        count = min(len(sizes), 1)
-        while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
-            count += 1
-        return count if count >= self._merge_after else 0
-
-    def _scan(self, numbers: Iterable[int], schema: str) -> DataFrame:
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*map(F.expr, self._bucket_by)), F.lit(n_buckets)).alias("_bucket")
+
+    def _bucket_count(self, rows: DataFrame, max_rows: int | None, merged: list[_Write]) -> int:
+        if not self._bucket_by:
+            return 1
+        n_rows = rows.count() if max_rows is None else max_rows
+        n_rows += sum(write.n_rows for write in merged)
+        needed = n_rows / session_number(self._spark, BUCKET_ROWS_SETTING, BUCKET_ROWS)
+        return 2 ** math.ceil(math.log2(max(needed, 1)))
+
+    def _write(self, rows: DataFrame, keys: Sequence[str], n_buckets: int, path: str) -> int:
+        """Write ``rows`` in key order and return their number."""
+        by = ["_bucket"] if n_buckets > 1 else []
+        if by:
+            rows = rows.select("*", self._bucket(n_buckets)).hint("rebalance", *by)
+        counted, count = measure(rows, "count(*)")
+        counted.sortWithinPartitions(*by, *keys).write.parquet(path, partitionBy=by)
+        return count()[0]
+
+    def _folders(self, writes: Sequence[_Write]) -> list[str]:
+        return self._log.paths(write.number for write in writes)
+
+    def _bucket_folders(self, latest: Commit, near: DataFrame) -> list[str]:
+        self._require_same_buckets(latest)
+        writes = _writes(latest)
+        most = max(write.n_buckets for write in writes)
+        # One row per folder that will be read. Each smaller bucket count divides the largest.
+        wanted = near.select(self._bucket(most)).distinct().collect() if most > 1 else []
+        folders = []
+        for write, folder in zip(writes, self._folders(writes)):
+            buckets = {row[0] % write.n_buckets for row in wanted}
+            if write.n_buckets in (1, len(buckets)):
+                folders.append(folder)
+            else:
+                paths = (f"{folder}/_bucket={bucket}" for bucket in sorted(buckets))
+                folders += [path for path in paths if HadoopPath(self._spark, path).exists()]
+        return folders
+
+    def _open(self, folders: Sequence[str], schema: str) -> DataFrame:
         reader = self._spark.read.schema(f"{schema}, _version int, _deleted boolean")
-        return reader.parquet(*self._log.paths(numbers))
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+
+def _writes(latest: Commit | None) -> list[_Write]:
+    return [_Write(*entry) for entry in latest.info["live"]] if latest else []
 
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
