@@ -11,6 +11,7 @@ from tests import brute_force as plain
 from tests import small
 from tests.support import assert_rows, frame
 from tokenloom.operators.batching import list_batches
+from tokenloom.operators.lookup import BROADCAST_LIMIT, BROADCAST_LIMIT_SETTING
 from tokenloom.sources.commits import CommitLog, current_path
 from tokenloom.sources.keyed_table import KeyedTable
 from tokenloom.sources.tables import SCHEMAS
@@ -72,6 +73,22 @@ def test_a_sequence_adds_its_examples_once(spark, deliver):
     assert_rows(training_set.batches(), list_batches(training_set.read()).collect())
 
 
+def test_a_stream_compacts_its_set_and_a_replay_after_that_adds_nothing(spark, tmp_path):
+    inbox, location = f"{tmp_path}/inbox", tmp_path / "set"
+    embeddings = small.embeddings(spark).materialized()
+    for seq_id in range(2):
+        delivery = frame(spark, [(seq_id, "a", [1, 1, 5], DAY)], SCHEMAS["token_sequences"])
+        delivery.coalesce(1).write.mode("append").parquet(inbox)
+    for _ in range(2):
+        stream = read_stream(spark, inbox, "token_sequences", max_files_per_batch=1)
+        corpus.append_examples(stream, embeddings, str(location), True, 2, 0).awaitTermination()
+        stored = TrainingSet(spark, location)
+        assert_rows(stored.read().select("seq_id", "batch_no"), [(0, 0), (1, 0)])
+        assert len(stored.read().inputFiles()) == 1 and not stored.obsolete_folders()
+        for record in (location / "_stream" / "commits").glob("*1*"):
+            record.unlink()
+
+
 def test_a_request_keeps_one_answer(spark, deliver):
     model = small.model()
     model.state[:] = 0
@@ -111,7 +128,9 @@ def test_late_examples_update_their_hour(spark, deliver):
     assert_rows(KeyedTable(spark, location).read(), expected)
 
 
-def test_late_sequences_update_their_day(spark, deliver):
+@pytest.mark.parametrize("broadcast_limit", [BROADCAST_LIMIT, 0])
+def test_late_sequences_update_their_day(spark, configure, deliver, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
     embeddings = small.embeddings(spark, "1,,[1 2]")
     start = partial(monitors.monitor_embedding_misses, embeddings=embeddings)
     first = [(1, None, [1, 2, 999_999], DAY), (2, "a", [], LATER), (3, "b", [-1], DAY)]

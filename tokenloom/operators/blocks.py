@@ -26,6 +26,7 @@ CHUNK_CHARS = 2**14
 SPAN_THRESHOLD_SETTING = "spark.tokenloom.spanThresholdBytes"
 SPAN_THRESHOLD = 4 * 2**30
 
+_HAS_FILE = "file_id IS NOT NULL"
 _PARCEL_KEYS = ["file_id", "parcel"]
 BLOCK_KEYS = [*_PARCEL_KEYS, "block"]
 
@@ -44,19 +45,10 @@ def line_blocks(lines: DataFrame) -> DataFrame:
     Each chunk of a long line is a parcel and a block of its own. The line leaves a null in the
     parcel of its short neighbours, which falls into separate blocks at that place.
     """
-    chunks = f"regexp_extract_all(text, '(?s)(.{{1,{CHUNK_CHARS}}}+[^ ]*+) ?')"
-    is_short = f"octet_length(text) <= {SHORT_LINE_BYTES}"
-    parts = f"if({is_short}, array(text), array_prepend({chunks}, NULL))"
-    parcel = f"struct(if(chunk = 0, shiftright(line_no, {BLOCK_BITS}), line_no) AS place, chunk)"
-    parcels = (
-        lines.select("file_id", "line_no", trim_line(F.col("line_text")).alias("text"))
-        .selectExpr("file_id", "line_no", f"posexplode({parts}) AS (chunk, text)")
-        .groupBy("file_id", F.expr(parcel).alias("parcel"))
-        .agg(F.expr("sort_array(collect_set(struct(line_no, text))) AS items"))
-    )
     gaps = "filter(sequence(-1, size(items)), place -> get(items, place).text IS NULL)"
     stretches = (
-        parcels.selectExpr("*", f"{gaps} AS gaps")
+        _parcels(lines)
+        .selectExpr("*", f"{gaps} AS gaps")
         .selectExpr("*", "posexplode(slice(gaps, 2, size(gaps))) AS (gap_no, stop)")
         .withColumn("items", F.expr("slice(items, gaps[gap_no] + 2, stop - gaps[gap_no] - 1)"))
         .where("size(items) > 0")
@@ -69,6 +61,22 @@ def line_blocks(lines: DataFrame) -> DataFrame:
     return blocks.selectExpr("*", "bigint(size(pieces) - 1) AS n_marks")
 
 
+def file_checksums(lines: DataFrame) -> DataFrame:
+    """``(file_id, checksum)`` of each file's distinct, trimmed lines. It shuffles only hashes."""
+    hashes = _chunks(lines).selectExpr("file_id", "xxhash64(file_id, chunk, line_no, text) AS hash")
+    return hashes.distinct().groupBy("file_id").agg(F.bit_xor("hash").alias("checksum"))
+
+
+def partial_checksums(lines: DataFrame) -> DataFrame:
+    """Rows ``(file_id, checksum)`` whose exclusive or, per file, gives ``file_checksums``.
+
+    In one plan with ``with_carry`` they come from its shuffle, so the lines are not read again.
+    """
+    item_hash = "xxhash64(file_id, parcel.chunk, item.line_no, item.text)"
+    checksum = f"aggregate(items, 0L, (others, item) -> others ^ {item_hash}) AS checksum"
+    return _parcels(lines).where(_HAS_FILE).selectExpr("file_id", checksum)
+
+
 def with_carry(
     blocks: DataFrame, summarize: Summarize, fold_earlier: Fold, combine: Combine
 ) -> DataFrame:
@@ -82,7 +90,7 @@ def with_carry(
     """
     # The optimizer would add this filter to one side of the join only, and then shuffle the text
     # once for each side.
-    blocks = blocks.where("file_id IS NOT NULL")
+    blocks = blocks.where(_HAS_FILE)
     spark, summaries = blocks.sparkSession, summarize(blocks)
     if estimated_bytes(blocks) <= int(spark.conf.get(SPAN_THRESHOLD_SETTING, str(SPAN_THRESHOLD))):
         carries = _scan(summaries, ["file_id"], "block", fold_earlier)
@@ -108,6 +116,21 @@ def explode_pieces(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _chunks(lines: DataFrame) -> DataFrame:
+    """``(file_id, line_no, chunk, text)``. Chunk 0 is a short line, or null for a long one."""
+    chunks = f"regexp_extract_all(text, '(?s)(.{{1,{CHUNK_CHARS}}}+[^ ]*+) ?')"
+    is_short = f"octet_length(text) <= {SHORT_LINE_BYTES}"
+    parts = f"if({is_short}, array(text), array_prepend({chunks}, NULL))"
+    trimmed = lines.select("file_id", "line_no", trim_line(F.col("line_text")).alias("text"))
+    return trimmed.selectExpr("file_id", "line_no", f"posexplode({parts}) AS (chunk, text)")
+
+
+def _parcels(lines: DataFrame) -> DataFrame:
+    parcel = f"struct(if(chunk = 0, shiftright(line_no, {BLOCK_BITS}), line_no) AS place, chunk)"
+    parcels = _chunks(lines).groupBy("file_id", F.expr(parcel).alias("parcel"))
+    return parcels.agg(F.expr("sort_array(collect_set(struct(line_no, text))) AS items"))
+
+
 def _scan(summaries: DataFrame, group: list[str], order: str, fold_earlier: Fold) -> DataFrame:
     ordered = Window.partitionBy(*group).orderBy(order)
     return summaries.withColumns(

@@ -1,113 +1,75 @@
 """Sentences and training examples from text that is still arriving."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tokenloom.functions.text import mark_count
 from tokenloom.operators.embeddings import Embeddings
 from tokenloom.operators.examples import check_sums
-from tokenloom.operators.lookup import Lookup
-from tokenloom.operators.sentences import SENTENCE_KEYS, split_sentences
 from tokenloom.operators.windows import sliding_windows, usable_sequences
-from tokenloom.sources.keyed_table import KeyedTable
+from tokenloom.runtime import materialize, scratch_scope
+from tokenloom.sources.commits import MERGE_AFTER
+from tokenloom.sources.sentence_store import SentenceStore
 from tokenloom.sources.training_sets import TrainingSet
 from tokenloom.streaming.sinks import start_sink
 
-_LINE_KEYS = ["file_id", "line_no"]
+# How long compacted files stay for readers that began before the compaction.
+READER_GRACE_SECONDS = 24 * 3600
 
 
 def maintain_sentences(
     lines: DataFrame, location: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep ``(file_id, sent_idx, sentence, is_closed)`` of a stream of lines in a ``KeyedTable``.
+    """Keep the ``SentenceStore`` at ``location`` current from a stream of lines.
 
-    The lines are stored beside the sentences, so the stream itself has no state. A file that gets
-    lines is cut again from the sentence that the first of them falls in; its earlier sentences and
-    all other files stay as they are.
+    The store holds the lines too, so the stream itself has no state.
     """
-    return start_sink(lines, location, partial(_merge_lines, location=location), available_now)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        SentenceStore(batch.sparkSession, location).merge(batch, batch_id=batch_id)
+
+    return start_sink(lines, location, merge, available_now)
 
 
 def read_sentences(spark: SparkSession, location: str) -> DataFrame:
     """The stored sentences of all lines that arrived so far."""
-    return KeyedTable(spark, location).read()
-
-
-def _merge_lines(batch: DataFrame, batch_id: int, location: str) -> None:
-    spark = batch.sparkSession
-    lines, sentences = KeyedTable(spark, f"{location}/lines"), KeyedTable(spark, location)
-    arrived = batch.select(*_LINE_KEYS, "line_text").dropDuplicates(_LINE_KEYS)
-    # If the job stops between this commit and the next, the same lines are stored once more.
-    lines.upsert(arrived.withColumn("n_marks", mark_count(F.col("line_text"))), _LINE_KEYS)
-    if not sentences.exists():
-        sentences.upsert(split_sentences(lines.read()), SENTENCE_KEYS, batch_id=batch_id)
-        return
-
-    n_rows, *id_range = batch.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
-
-    def meeting(files: DataFrame, condition: str, key: str) -> Callable[[DataFrame], DataFrame]:
-        """Joins stored rows to their entry in ``files``. The id range lets the scan skip data."""
-        lookup = Lookup.sized(files, "file_id", n_rows)
-        in_range = F.col("file_id").between(*id_range)
-        return lambda rows: lookup.join(rows.where(in_range), "file_id", [key]).where(condition)
-
-    touched = batch.groupBy("file_id").agg(F.min("line_no").alias("first_line"))
-    earlier = lines.read(meeting(touched, "line_no < first_line AND n_marks > 0", "line_no"))
-    restarts = _restart_points(touched, earlier).persist()
-    try:
-        later_lines = lines.read(meeting(restarts, "line_no >= restart_line", "line_no"))
-        renumber = meeting(restarts, "sent_idx + marks_before >= first_sentence", "sent_idx")
-        fresh = renumber(split_sentences(later_lines)).selectExpr(
-            "file_id", "sent_idx + marks_before AS sent_idx", "sentence", "is_closed"
-        )
-        stale = sentences.read(meeting(restarts, "sent_idx >= first_sentence", "sent_idx"))
-        changes = fresh.join(stale.select(*SENTENCE_KEYS), SENTENCE_KEYS, "full")
-        sentences.upsert(changes, SENTENCE_KEYS, delete_if="sentence IS NULL", batch_id=batch_id)
-    finally:
-        restarts.unpersist()
-
-
-def _restart_points(touched: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per touched file, the first sentence that can change, and the line in which it begins.
-
-    ``earlier`` are the lines with a mark that come before the file's first new line.
-    """
-    marked = earlier.groupBy("file_id").agg(
-        F.expr("sum(n_marks) AS first_sentence"),
-        F.expr("max(line_no) AS restart_line"),
-        F.expr("sum(n_marks) - max_by(n_marks, line_no) AS marks_before"),
-    )
-    from_the_start = {"first_sentence": 0, "restart_line": -(2**63), "marks_before": 0}
-    return touched.select("file_id").join(marked, "file_id", "left").fillna(from_the_start)
+    return SentenceStore(spark, location).read()
 
 
 def append_examples(
-    sequences: DataFrame, embeddings: Embeddings, location: str, available_now: bool = False
+    sequences: DataFrame,
+    embeddings: Embeddings,
+    location: str,
+    available_now: bool = False,
+    merge_after: int = MERGE_AFTER,
+    grace_seconds: float = READER_GRACE_SECONDS,
 ) -> StreamingQuery:
     """Add the examples of each arriving ``(seq_id, tokens)`` once to the set at ``location``.
 
-    The result is an ordinary ``TrainingSet``, which can be trained on at any time.
+    The result is an ordinary ``TrainingSet``, which can be trained on at any time. Whenever
+    ``merge_after`` micro-batches of similar size have gathered they are compacted, so a reader
+    opens few folders however long the stream runs. What this run stored and has compacted since is
+    removed after ``grace_seconds``.
     """
-    training_set = TrainingSet(sequences.sparkSession, location)
+    training_set, parsed = TrainingSet(sequences.sparkSession, location), embeddings.materialized()
     if not training_set.last_build():
-        inputs = {"embeddings": embeddings.checksum}
-        training_set.begin(embeddings.fmt, "seq_id bigint, pos int", inputs=inputs)
+        inputs = {"embeddings": parsed.checksum}
+        training_set.create(parsed.fmt, "seq_id bigint, pos int", inputs=inputs)
     build = training_set.last_build()
-    embeddings.require_format(build.fmt)
+    parsed.require_format(build.fmt)
     if build.keys != ["seq_id", "pos"]:
         raise ValueError(f"the training set at {location} was not made from token sequences")
-    build.require_inputs(embeddings=embeddings.checksum)
-    if not build.is_finished:
-        training_set.finish()
-    parsed = embeddings.materialized()
+    build.require_inputs(embeddings=parsed.checksum)
 
+    @scratch_scope()
     def append(batch: DataFrame, batch_id: int) -> None:
+        if not parsed.lookup.is_small:
+            # A hot and cold join reads its rows repeatedly, but the state must change only once.
+            batch = materialize(batch, "sequences")
         windows = sliding_windows(batch, ["seq_id"], parsed.fmt.window)
         training_set.add(parsed.examples(windows, build.keys), batch_id=batch_id)
+        training_set.compact(merge_after)
+        training_set.remove_replaced(grace_seconds)
 
     return start_sink(usable_sequences(sequences), location, append, available_now)
 
