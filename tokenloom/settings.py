@@ -12,6 +12,7 @@ PRECISIONS = ("float32", "float64")
 
 STORED_BATCH_SIZE = 64
 GENERATED_TOKENS = 5
+KEPT_STATES = 3
 
 
 def require_at_least(minimum: int, **values: int) -> None:
@@ -99,6 +100,19 @@ class TrainingSettings:
         return self.batch_size * self.averaging_steps
 
 
+@dataclass(frozen=True)
+class VectorSettings:
+    """How token vectors are learned from a corpus."""
+
+    reach: int = _setting(2, "places before and after a token in which its neighbours stand")
+    iterations: int = _setting(4, "passes over the neighbour counts")
+    seed: int = _setting(42, "seed of the directions that the passes start from")
+
+    def __post_init__(self) -> None:
+        require_at_least(1, reach=self.reach, iterations=self.iterations)
+        require_at_least(0, seed=self.seed)
+
+
 @dataclass(frozen=True)
 class PromptStyle:
     """How a prompt becomes model input.
@@ -122,5 +136,6 @@ class PromptStyle:
 
 DEFAULT_FORMAT = ExampleFormat()
 DEFAULT_TRAINING = TrainingSettings()
+DEFAULT_VECTORS = VectorSettings()
 PLAIN_STYLE = PromptStyle()
 TRAINING_STYLE = PromptStyle("words", with_positions=True)

@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 from tokenloom.filesystem import HadoopPath, OwnFolder
 from tokenloom.model.network import MAX_PARAMETERS, PARAMETER_LIMIT_SETTING, Model, Shape
 from tokenloom.runtime import session_number
-from tokenloom.settings import ExampleFormat
-from tokenloom.sources.commits import CommitLog, current_path, publish
+from tokenloom.settings import KEPT_STATES, ExampleFormat, require_at_least
+from tokenloom.sources.commits import Commit, CommitLog, current_path, publish
+from tokenloom.sources.journal import Journal, Record
 from tokenloom.sources.tables import SCHEMAS, conform, read_table, table_path
 
 STATE_COLUMNS = ("weights", "adam_m", "adam_v")
@@ -76,38 +77,55 @@ class ModelTables:
 
 
 class ModelCheckpoints:
-    """The states that a long training passes through, each committed with facts about it.
+    """The states that a long training passes through, each committed with a record about it.
 
-    All facts are kept. Of the states that one run stores, only the last is.
+    All records are kept, in a ``Journal``. Of the states that one run stores, the last ``keep``
+    are, so that it can be taken up from before a divergence. A state goes only after a newer one is
+    committed, and states of earlier runs are never removed.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, location: str, keep: int = KEPT_STATES):
+        require_at_least(1, keep=keep)
+        self._spark, self._keep = spark, keep
         self._log = CommitLog(spark, location)
-        self._own_state: OwnFolder | None = None
-
-    def save(self, model: Model, **facts: Any) -> None:
-        with self._log.commit(**facts) as commit:
+        self._own_states: dict[int, OwnFolder] = {}
+
+    def save(self, model: Model, run: Record | None = None, **record: Any) -> None:
+        """Commit ``model`` with its ``record``. ``run`` says what all states of a run share."""
+        latest, history = self._log.latest(), self.history()
+        expired = list(self._own_states)[: max(len(self._own_states) + 1 - self._keep, 0)]
+        kept = [number for number in _states(latest) if number not in expired]
+        with self._log.commit(run=run or {}) as commit:
             state = commit.folder.create_folder("data")
             _model_rows(self._spark, model, "model").write.mode("append").parquet(str(state))
-        if self._own_state:
-            self._own_state.remove()
-        self._own_state = state
-
-    def restore(self) -> tuple[Model, dict[str, Any]] | None:
-        """The last state and its facts, if there is one."""
+            history.append(record, commit)
+            commit.info["states"] = [*kept, commit.number]
+        self._own_states[commit.number] = state
+        for number in expired:
+            self._own_states.pop(number).remove()
+
+    def restore(self) -> tuple[Model, Record] | None:
+        """The last state and its record, if there is one."""
         if not (latest := self._log.latest()):
             return None
-        return load_model(self._spark, latest.path(), with_optimizer=True), latest.info
+        return load_model(self._spark, latest.path(), with_optimizer=True), self.history().last()
+
+    def states(self) -> list[str]:
+        """The locations of the kept states, the oldest first. ``load_model`` takes each."""
+        return self._log.paths(_states(self._log.latest()))
 
-    def last_facts(self) -> dict[str, Any]:
-        """The facts of the last state; none if there is no state."""
+    def run(self) -> Record:
+        """What the last ``save`` said about its run; nothing if there is no state."""
         latest = self._log.latest()
-        return latest.info if latest else {}
+        return latest.info["run"] if latest else {}
+
+    def history(self) -> Journal:
+        """The records of all states as they are now. Only the last marker is read for it."""
+        return Journal(self._spark, self._log)
+
 
-    def history(self) -> list[dict[str, Any]]:
-        """The facts of all states, the oldest first."""
-        return [commit.info for commit in self._log.newest_first()][::-1]
+def _states(latest: Commit | None) -> list[int]:
+    return latest.info["states"] if latest else []
 
 
 def parameter_limit(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ from tokenloom.operators.evaluation import compare_models
 from tokenloom.operators.examples import valid_examples
 from tokenloom.operators.training import train_epochs
 from tokenloom.operators.workload import Workload, with_workers
-from tokenloom.settings import DEFAULT_TRAINING, TrainingSettings
+from tokenloom.settings import DEFAULT_TRAINING, KEPT_STATES, TrainingSettings
 from tokenloom.sources.models import ModelCheckpoints
 from tokenloom.streaming.sinks import start_sink
 
@@ -20,6 +20,7 @@ def train_continuously(
     settings: TrainingSettings = DEFAULT_TRAINING,
     available_now: bool = False,
     clear_unpaired_moments: bool = True,
+    keep_states: int = KEPT_STATES,
 ) -> StreamingQuery:
     """Train once on every valid example of a stream, one pass per micro-batch.
 
@@ -28,7 +29,7 @@ def train_continuously(
     is the start only while the location is still empty, which also fixes the number of workers.
     ``clear_unpaired_moments`` starts from ``Model.without_unpaired_moments``.
     """
-    checkpoints = ModelCheckpoints(examples.sparkSession, location)
+    checkpoints = ModelCheckpoints(examples.sparkSession, location, keep_states)
     if restored := checkpoints.restore():
         model, facts = restored
     else:
