@@ -41,11 +41,22 @@ def run(folder, line):
 
 def test_resuming_writes_only_what_is_missing(folder):
     # Without its last marker, the set looks as if the build had stopped just before the end.
-    (folder / "set" / "v000003" / MARKER).unlink()
+    (folder / "set" / "v000002" / MARKER).unlink()
     run(folder, f"{BUILD} --resume")
     run(folder, f"{BUILD} --resume")
     written = sorted(path.name for path in (folder / "set").glob("v*/*") if path.is_dir())
-    assert written == ["batches", "batches", "examples", "files"]
+    assert written == sorted(["files", "staged", *["batches", "examples", "placements"] * 2])
+
+
+def test_a_learned_embedding_file_serves_the_other_commands(folder, capsys):
+    run(folder, "embed @corpus.txt @learned --embedding-width 4")
+    run(folder, f"{BUILD.replace('@vectors.txt @set', '@learned @learned-set')} --strict")
+    run(folder, "compact @learned-set")
+    run(folder, "generate @model @learned @learned-results --prompt a --strict")
+    printed = capsys.readouterr().out
+    assert "embedding file with 9 tokens" in printed and "result: a " in printed
+    assert f"no longer needed: file:{folder}/learned-set/v000002/examples" in printed
+    assert (folder / "learned-set" / "v000002" / "examples").exists()
 
 
 def test_the_report_names_its_figures(folder):
@@ -128,7 +139,11 @@ def test_a_plain_table_may_have_any_width(spark, folder):
         ("data @corpus.txt @vectors.txt @out --vocabulary @corpus.txt --split-pattern .", "a rank"),
         ("data @corpus.txt @vectors.txt @out --vocabulary @ranks --split-pattern (", "pattern"),
         ("data @corpus.txt @vectors.txt @out --vocabulary @ranks --split-pattern a*", "pattern"),
+        ("embed @absent @out", "does not exist"),
+        ("embed @corpus.txt @out --reach 0", "reach"),
+        ("compact @corpus.txt", "missing or unfinished"),
         ("model @set @out @out", "overlaps"),
+        ("model @set @out @out2 --progress @out3 --keep-states 0", "keep"),
         ("model @set @out @out2 --input-size 7", "has 8 inputs"),
         ("model @corpus.txt @out @out2 --input-size 0", "input_size"),
         ("model @set @out @out2 --learning-rate -1", "learning_rate"),

@@ -1,6 +1,8 @@
 """The command line: ``data`` builds a training set, ``model`` trains, ``generate`` continues text.
 
-The commands hand over nothing but stored files, so each can run in its own Spark application.
+``embed`` makes the embedding file that they need, and ``compact`` tidies a set that has grown in
+small steps. The commands hand over nothing but stored files, so each can run in its own Spark
+application.
 """
 
 import argparse
@@ -11,22 +13,29 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from tokenloom.plans.compaction import run_compact_job
 from tokenloom.plans.dataset import run_data_job
 from tokenloom.plans.generation import PROMPT_SCHEMA, RESULT_FORMATS, run_generate_job
 from tokenloom.plans.training import REPORT_FILE, run_model_job
+from tokenloom.plans.vectors import run_embed_job
 from tokenloom.runtime import small_table
 from tokenloom.settings import (
     FILL_MODES,
     GENERATED_TOKENS,
+    KEPT_STATES,
     PLAIN_STYLE,
     STORED_BATCH_SIZE,
     TRAINING_STYLE,
     ExampleFormat,
     TrainingSettings,
+    VectorSettings,
 )
 from tokenloom.sources.commits import current_path
 
-Settings = TypeVar("Settings", ExampleFormat, TrainingSettings)
+Settings = TypeVar("Settings", ExampleFormat, TrainingSettings, VectorSettings)
+
+# The part of an example format that decides what an embedding file holds.
+_TOKEN_SETTINGS = ("vocabulary", "split_pattern", "embedding_width", "fill_seed")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,6 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tokenloom", description="Next-token models on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
+    embed = commands.add_parser("embed", help="learn an embedding file from a corpus")
+    embed.set_defaults(run=_embed)
+    embed.add_argument("corpus", help="text files, or a Parquet table of lines or of documents")
+    embed.add_argument("output", help="where the embedding file is stored")
+    _add_settings(embed, ExampleFormat, "tokens", _TOKEN_SETTINGS)
+    _add_settings(embed, VectorSettings, "learning")
+
     data = commands.add_parser("data", help="turn a corpus into a stored training set")
     data.set_defaults(run=_data)
     data.add_argument("corpus", help="text files, or a Parquet table of lines or of documents")
@@ -55,12 +71,17 @@ def build_parser() -> argparse.ArgumentParser:
     data.add_argument("--resume", action="store_true", help="continue a build that stopped")
     _add_settings(data, ExampleFormat, "example format")
 
+    compact = commands.add_parser("compact", help="merge a set's small deliveries into few files")
+    compact.set_defaults(run=_compact)
+    compact.add_argument("examples", help="a training set")
+
     model = commands.add_parser("model", help="train a model and write it with its report")
     model.set_defaults(run=_model)
     model.add_argument("examples", help="a training set, or a Parquet table of examples")
     model.add_argument("model", help="where the model is stored")
     model.add_argument("report", help="where the report is stored")
     model.add_argument("--progress", help="where to keep the state, so that a rerun can continue")
+    model.add_argument("--keep-states", type=int, default=KEPT_STATES, help="how many stay there")
     model.add_argument("--input-size", type=int, help="features in a row of a plain table")
     model.add_argument("--class-count", type=int, help="label classes of a plain table")
     _add_settings(model, TrainingSettings, "training settings")
@@ -82,6 +103,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _embed(options: argparse.Namespace) -> None:
+    fmt, settings = _read_settings(options, ExampleFormat), _read_settings(options, VectorSettings)
+    tokens = run_embed_job(_session("embed"), options.corpus, options.output, fmt, settings)
+    print(f"embedding file with {tokens.count()} tokens: {options.output}")
+
+
 def _data(options: argparse.Namespace) -> None:
     fmt = _read_settings(options, ExampleFormat)
     spark = _session("data")
@@ -99,6 +126,12 @@ def _data(options: argparse.Namespace) -> None:
     print(f"training set: {options.output}")
 
 
+def _compact(options: argparse.Namespace) -> None:
+    for folder in run_compact_job(_session("compact"), options.examples):
+        print(f"no longer needed: {folder}")
+    print(f"training set: {options.examples}")
+
+
 def _model(options: argparse.Namespace) -> None:
     settings = _read_settings(options, TrainingSettings)
     spark = _session("model")
@@ -111,6 +144,7 @@ def _model(options: argparse.Namespace) -> None:
         options.progress,
         input_size=options.input_size,
         class_count=options.class_count,
+        keep_states=options.keep_states,
     )
     print(f"loss {figures['loss']:.4f}, accuracy {figures['accuracy']:.4f}")
     print(f"report: {current_path(spark, options.report, REPORT_FILE)}")
@@ -148,10 +182,12 @@ def _add_embedding_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on a bad embedding line")
 
 
-def _add_settings(command: argparse.ArgumentParser, settings: type[Settings], title: str) -> None:
-    """Offer every field of a settings class as an option."""
+def _add_settings(
+    command: argparse.ArgumentParser, settings: type[Settings], title: str, only: Sequence[str] = ()
+) -> None:
+    """Offer the fields of a settings class as options: all, or ``only`` some."""
     group = command.add_argument_group(title)
-    for field in fields(settings):
+    for field in (field for field in fields(settings) if not only or field.name in only):
         has_default = field.default not in (None, "")
         group.add_argument(
             f"--{field.name.replace('_', '-')}",
@@ -162,4 +198,5 @@ def _add_settings(command: argparse.ArgumentParser, settings: type[Settings], ti
 
 
 def _read_settings(options: argparse.Namespace, settings: type[Settings]) -> Settings:
-    return settings(**{field.name: getattr(options, field.name) for field in fields(settings)})
+    offered = [field.name for field in fields(settings) if field.name in options]
+    return settings(**{name: getattr(options, name) for name in offered})

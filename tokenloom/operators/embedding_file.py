@@ -1,6 +1,6 @@
-"""Parsing of the embedding file, whose lines read ``id,word,[v1 v2 ...]``.
+"""Reading and writing the embedding file, whose lines read ``id,word,[v1 v2 ...]``.
 
-The word is a free note that may itself hold commas and brackets. All functions take the file as
+The word is a free note that may itself hold commas and brackets. The readers take the file as
 a table ``(line_no, line_text)`` with unique line numbers.
 """
 
@@ -49,6 +49,16 @@ def parse_lines(lines: DataFrame, width: int = DEFAULT_FORMAT.embedding_width) -
     )
 
 
+def format_lines(entries: DataFrame) -> DataFrame:
+    """The ``line_text`` of each ``(token_id, word, vector)``. No digit of a vector is lost.
+
+    In the word, commas, control characters and line separators become underscores.
+    """
+    word = r"regexp_replace(nvl(word, ''), r'[,\p{Cc}\p{Zl}\p{Zp}]', '_')"
+    numbers = "array_join(CAST(vector AS array<string>), ' ')"
+    return entries.selectExpr(f"concat(token_id, ',', {word}, ',[', {numbers}, ']') AS line_text")
+
+
 def load_vectors(
     lines: DataFrame, width: int = DEFAULT_FORMAT.embedding_width, strict: bool = False
 ) -> DataFrame:

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokenloom.functions.arrays import spaced
 from tokenloom.operators import examples
 from tokenloom.operators.batching import batch_by_example_id
+from tokenloom.operators.context_recovery import recover_contexts
+from tokenloom.operators.embedding_file import load_vectors
+from tokenloom.queries.inputs import read_examples_to_score
 from tokenloom.runtime import scratch_location
 from tokenloom.sources.commits import publish
 from tokenloom.sources.tables import read_table
@@ -35,6 +39,19 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.feature_profile(read_table(spark, data_dir, "stored_examples"))
 
 
+def recover_example_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens behind every valid example's features, as far as the embedding file has them."""
+    vectors = load_vectors(read_table(spark, data_dir, "embedding_lines"))
+    valid = read_examples_to_score(spark, data_dir)
+    return recover_contexts(valid, ["example_id"], vectors).select(
+        "example_id",
+        "label",
+        spaced("context").alias("context"),
+        "n_unmatched",
+        F.array_join("pieces", " ").alias("context_text"),
+    )
+
+
 def label_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every label as a sparse one-hot vector, and describe the vectors as read back."""
     vectors = examples.label_vectors(read_table(spark, data_dir, "stored_examples"))

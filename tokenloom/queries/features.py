@@ -10,6 +10,7 @@ from tokenloom.functions.vectors import add_slot_terms, positional_terms
 from tokenloom.operators.embedding_file import load_vectors, rejected_lines
 from tokenloom.operators.prediction import prompt_features
 from tokenloom.operators.windows import fit_context
+from tokenloom.plans.vectors import run_embed_job
 from tokenloom.queries.inputs import (
     SEQUENCE_WINDOW_KEYS,
     read_embeddings,
@@ -19,7 +20,7 @@ from tokenloom.queries.inputs import (
 from tokenloom.runtime import scratch_location
 from tokenloom.settings import DEFAULT_FORMAT
 from tokenloom.sources.commits import publish
-from tokenloom.sources.tables import read_table
+from tokenloom.sources.tables import read_table, table_path
 
 
 def embedding_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,13 @@ def embedding_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(rejected, scratch_location(spark, "rejected-lines"))
 
 
+def build_embedding_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ``embed`` job, and return every token's count and its vector from the new file."""
+    corpus = table_path(data_dir, "corpus_lines")
+    tokens = run_embed_job(spark, corpus, scratch_location(spark, "embedding-file"))
+    return tokens.select("token_id", "n_occurrences", *_vector_columns())
+
+
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token occurrence with its vector from the embedding file, or flagged as lacking one."""
     occurrences = read_sequences(spark, data_dir).selectExpr(
