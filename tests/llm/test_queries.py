@@ -24,12 +24,13 @@ def given(folder, name, *columns):
 
 
 def with_documents(given_dir, folder, extra):
-    """Copy the benchmark and the documents to ``folder``, adding the rows ``(doc_id, text)``."""
+    """Copy the tables to ``folder``, adding the rows ``(doc_id, text)`` to the documents."""
     table = pq.read_table(given_dir / "documents.parquet")
     records = [{"doc_id": doc_id, "text": text} for doc_id, text in extra]
     added = pa.Table.from_pylist(records, table.schema)
     pq.write_table(pa.concat_tables([table, added]), folder / "documents.parquet")
-    pq.write_table(pq.read_table(given_dir / "benchmark.parquet"), folder / "benchmark.parquet")
+    for name in ("benchmark.parquet", "labels.parquet"):
+        pq.write_table(pq.read_table(given_dir / name), folder / name)
     return str(folder)
 
 
@@ -43,6 +44,8 @@ def packed(ids):
         (queries.exact_dedup, queries_sql.COPY_GROUPS_SQL),
         (queries.decontamination, queries_sql.BENCHMARK_HITS_SQL),
         (queries.near_dedup, queries_sql.NEAR_DUPLICATE_GROUPS_SQL),
+        (queries.jaccard_join, queries_sql.SIMILAR_GROUPS_SQL),
+        (queries.filter_audit, queries_sql.FILTER_STEPS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )

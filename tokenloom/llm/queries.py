@@ -1,8 +1,8 @@
 """Ready-made queries ``(spark, data_dir)`` that apply each corpus operator to a whole table.
 
 The folder holds ``documents(doc_id, text, lang)``, ``pages(page_id, url, html)``,
-``benchmark(item_id, text)`` and ``labels(doc_id, toxic)`` as Parquet. Bulky results, such as token
-ids, are reported as counts and digests.
+``benchmark(item_id, text)`` and ``labels(doc_id, quality, toxic)`` as Parquet. Bulky results, such
+as token ids, are reported as counts and digests.
 """
 
 import os
@@ -14,18 +14,23 @@ from tokenloom.llm.bpe import round_trip
 from tokenloom.llm.chosen_path import Similarity
 from tokenloom.llm.decontamination import find_contamination
 from tokenloom.llm.exact_dedup import mark_copies
+from tokenloom.llm.filter_audit import DOCUMENT_FILTERS, audit_filters, document_failures
 from tokenloom.llm.html_extraction import extract_main_text
+from tokenloom.llm.jaccard_join import JoinSettings, similar_groups
 from tokenloom.llm.language_id import fit_language_model, identify_languages
 from tokenloom.llm.licenses import scan_licenses
 from tokenloom.llm.near_dedup import mark_near_duplicates
+from tokenloom.llm.token_alignment import align_tokens, score_links
 from tokenloom.llm.token_store import read_token_store, write_token_store
 from tokenloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from tokenloom.operators.lookup import Lookup
 from tokenloom.runtime import estimated_bytes, scratch_location, spread_few_files
 from tokenloom.sources.tables import table_path
 
 END_ID = 2
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # Beyond this size, even a single Parquet file has enough row groups to occupy many cores.
 _SELF_SPLITTING_BYTES = 2**30
@@ -141,6 +146,40 @@ def audited_ids(documents: DataFrame, tokenizer_dir: str | None = None) -> DataF
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under an exact join at 90% similarity of three-word shingles."""
+    documents = read(spark, data_dir, "documents")
+    return similar_groups(documents, JoinSettings(shingle_words=3, threshold=0.9))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what the five document filters, named A to E, remove in each of their orders.
+
+    A null language is the empty one. A document is good, or toxic, if any of its labels says so.
+    """
+    documents = on_all_cores(read(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    marks = F.expr("any(quality = 1) AS is_good"), F.expr("any(toxic = 1) AS is_toxic")
+    labels = Lookup(read(spark, data_dir, "labels").groupBy("doc_id").agg(*marks), "doc_id")
+    judged = document_failures(documents, keep=["lang"])
+    return audit_filters(
+        labels.join(judged, "doc_id", ["lang", *DOCUMENT_FILTERS]),
+        dict(zip("ABCDE", map(F.col, DOCUMENT_FILTERS), strict=True)),
+        part=F.expr("nvl(string(lang), '')"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How every document's byte-level tokens line up with its pieces, and how usual that is."""
+    documents = on_all_cores(read(spark, data_dir, "documents").select("doc_id", "text"))
+    files = (vocabulary_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_MODEL))
+    aligned = align_tokens(documents, *files, details=["groups", "links"])
+    digested = aligned.withColumn("groups", F.expr("if(n_groups = 0, '', sha2(groups, 256))"))
+    return score_links(digested).selectExpr("* EXCEPT (groups)", "groups AS groups_sha256")
+
+
 def _fold(count: int) -> Column:
     """A document's fold. It is null for a null id, which is neither held out nor learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % count

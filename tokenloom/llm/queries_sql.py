@@ -1,4 +1,4 @@
-"""What three of the corpus queries compute, stated by brute force in DuckDB's SQL."""
+"""What five of the corpus queries compute, stated by brute force in DuckDB's SQL."""
 
 _LOWERED = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -47,7 +47,7 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit_count, 0) AS n_hit,
 FROM texts LEFT JOIN hits USING (row_no)
 """
 
-NEAR_DUPLICATE_GROUPS_SQL = rf"""
+_LINKED_GROUPS = rf"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), sets AS MATERIALIZED (
@@ -61,7 +61,7 @@ WITH RECURSIVE texts AS (
     SELECT one.row_no, other.row_no AS neighbour
     FROM members AS one JOIN members AS other USING (shingle)
     GROUP BY one.row_no, other.row_no, one.size, other.size
-    HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))
+    HAVING 100 * count(*) >= {{percent}} * (one.size + other.size - count(*))
 ), reach(row_no, reached_id) AS (
     SELECT row_no, doc_id FROM sets
     UNION
@@ -72,3 +72,49 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id,
 FROM sets
 JOIN (SELECT row_no, min(reached_id) AS component_id FROM reach GROUP BY row_no) USING (row_no)
 """
+NEAR_DUPLICATE_GROUPS_SQL = _LINKED_GROUPS.format(percent=85)
+SIMILAR_GROUPS_SQL = _LINKED_GROUPS.format(percent=90)
+
+FILTER_STEPS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || unnest([name FOR name IN split('ABCDE', '') IF name NOT IN filter_order])
+    FROM orders
+), steps AS (
+    SELECT filter_order, step, filter_order[step] AS name,
+           [filter_order[place] FOR place IN range(1, step)] AS earlier
+    FROM (SELECT *, unnest(range(1, 6))::INT AS step FROM orders WHERE length(filter_order) = 5)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, coalesce(is_good, false) AS is_good, coalesce(is_toxic, false) AS is_toxic,
+           list_filter([
+               if(len(words) < 200, 'A', ''),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(content, '[A-Z]')) > 3 * length(content), 'C', ''),
+               if(regexp_matches(content, '[#$%&*|]'), 'D', ''),
+               if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '')
+           ], lambda name: name <> '') AS failed
+    FROM texts LEFT JOIN (
+        SELECT doc_id, bool_or(quality = 1) AS is_good, bool_or(toxic = 1) AS is_toxic
+        FROM labels GROUP BY doc_id
+    ) USING (doc_id)
+), fates AS (
+    SELECT *, name IN failed AS fails, list_has_any(failed, earlier) AS is_gone
+    FROM (SELECT *, count(*) AS n FROM judged GROUP BY ALL), steps
+), totals AS (
+    SELECT part, filter_order, step, name,
+           sum(if(NOT fails AND NOT is_gone, n, 0))::BIGINT AS kept,
+           sum(if(fails AND NOT is_gone, n, 0))::BIGINT AS removed,
+           sum(if(fails AND is_gone, n, 0))::BIGINT AS redundant,
+           sum(if(failed = [name], n, 0))::BIGINT AS unique_fails,
+           sum(if(fails AND NOT is_gone AND is_good, n, 0))::BIGINT AS good_lost,
+           sum(if(fails AND NOT is_gone AND is_toxic, n, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT * EXCLUDE (name), (sum(removed) OVER (PARTITION BY part, name))::BIGINT AS shapley
+FROM totals
+"""
