@@ -10,12 +10,13 @@ class HadoopPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
+        self._name = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._name
 
     def __truediv__(self, name: str) -> "HadoopPath":
         return HadoopPath(self._spark, f"{self}/{name}")

@@ -6,12 +6,14 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -80,6 +82,20 @@ def spread_few_files(rows: DataFrame, *keys: str) -> DataFrame:
     return spread(rows, *keys)
 
 
+@contextmanager
+def alongside(spark: SparkSession, *jobs: Callable[[], object]) -> Iterator[list[Future]]:
+    """Run independent ``jobs`` while the block runs, so that small ones leave no cores idle.
+
+    The block ends only when all have ended, and fails if one of them did.
+    """
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as threads:
+        futures = [threads.submit(inheriting(copy_context().run), job) for job in jobs]
+        yield futures
+    for future in futures:
+        future.result()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a DataFrame's size; a source of unknown size counts as huge."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import Future
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ class KeyedTable:
 
     With ``bucket_by``, SQL expressions over the keys, a write is divided into hash buckets. Their
     number is a power of two that follows the write's size, so a bucket is equally small in a table
-    of any size, and ``scan`` can fetch a few keys at a cost that does not grow with the table.
+    of any size, and ``fetch`` can find a few keys at a cost that does not grow with the table.
     """
 
     def __init__(
@@ -53,12 +54,14 @@ class KeyedTable:
         keys: Sequence[str],
         delete_if: str = "false",
         max_rows: int | None = None,
+        after: Sequence[Future] = (),
         **info: Any,
     ) -> None:
         """Insert or replace ``rows``, which are unique in ``keys``.
 
         A row that meets the SQL condition ``delete_if`` removes its key instead. ``max_rows``, an
-        upper bound of their number, spares a table with buckets counting them.
+        upper bound of their number, spares a table with buckets counting them. The rows are written
+        at once, but committed only when the jobs that it comes ``after`` have succeeded.
         """
         latest, schema = self._log.latest(), rows.schema.toDDL()
         self._require_same_buckets(latest)
@@ -77,6 +80,8 @@ class KeyedTable:
                 stamped = stamped.where("NOT _deleted")
             n_rows = self._write(stamped, keys, n_buckets, commit.path())
             commit.info["live"] = [*kept, _Write(commit.number, n_rows, n_buckets)]
+            for job in after:
+                job.result()
 
     def read(self) -> DataFrame:
         """The current row of every key."""

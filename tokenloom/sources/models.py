@@ -95,7 +95,7 @@ class ModelCheckpoints:
         latest, history = self._log.latest(), self.history()
         expired = list(self._own_states)[: max(len(self._own_states) + 1 - self._keep, 0)]
         kept = [number for number in _states(latest) if number not in expired]
-        with self._log.commit(run=run or {}) as commit:
+        with self._log.commit(run=run or {}, batch_id=record.get("batch_id")) as commit:
             state = commit.folder.create_folder("data")
             _model_rows(self._spark, model, "model").write.mode("append").parquet(str(state))
             history.append(record, commit)

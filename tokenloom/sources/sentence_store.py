@@ -15,7 +15,7 @@ from tokenloom.functions.text import mark_count
 from tokenloom.operators.blocks import BLOCK_BITS
 from tokenloom.operators.lookup import Lookup
 from tokenloom.operators.sentences import SENTENCE_KEYS, split_pieces, split_sentences
-from tokenloom.runtime import materialize_measured, scratch_scope
+from tokenloom.runtime import alongside, materialize_measured, scratch_scope
 from tokenloom.sources.keyed_table import KeyedTable
 
 # Lines whose numbers differ only in so many low bits share a bucket, so a large file has many.
@@ -55,9 +55,13 @@ class SentenceStore:
             counts, changes = self._recut(arrived, touched, n_blocks)
         else:
             counts, changes = touched, split_sentences(arrived)
-        self._lines.upsert(arrived.dropDuplicates(_LINE_KEYS), _LINE_KEYS, max_rows=n_lines)
-        self._marks.upsert(counts.select(*_BLOCK_KEYS, "n_marks"), _BLOCK_KEYS, max_rows=n_blocks)
-        self._sentences.upsert(changes, SENTENCE_KEYS, delete_if="sentence IS NULL", **info)
+        distinct, marks = arrived.dropDuplicates(_LINE_KEYS), counts.select(*_BLOCK_KEYS, "n_marks")
+        with alongside(
+            lines.sparkSession,
+            lambda: self._lines.upsert(distinct, _LINE_KEYS, max_rows=n_lines),
+            lambda: self._marks.upsert(marks, _BLOCK_KEYS, max_rows=n_blocks),
+        ) as others:
+            self._sentences.upsert(changes, SENTENCE_KEYS, "sentence IS NULL", after=others, **info)
 
     def _recut(
         self, arrived: DataFrame, touched: DataFrame, n_blocks: int
