@@ -1,37 +1,47 @@
 """The main text of web pages, by removing what the pages of a host repeat.
 
 Each page becomes a stream of tag and word tokens. The streams of a host are concatenated, and a
-suffix array finds the long substrings that many distinct pages share. Blocks covered by those are
-the host's template and go; the unique runs stay. A check of the markup follows for what repetition
-cannot reveal: adverts, comments and menus that differ from page to page.
+suffix array finds the long substrings that distinct pages share: the host's *template*. Blocks that
+it covers go, and the unique runs stay. Only then does the markup judge what repetition cannot
+reveal: adverts, comments and menus that differ from page to page.
 
-A large host is dealt at random into shards of a few hundred pages, each with its own suffix array.
-The thresholds are shares of the pages, so they mean the same for a shard as for its host.
+A large host is dealt into shards, each with its own suffix array. What is on some share of a host's
+pages is on that share of at least one shard (Savasere, Omiecinski and Navathe, 1995). So the shards
+only propose repeats, which are then counted over the whole host. Their size changes no result.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
-from itertools import pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
+from xxhash import xxh3_64_intdigest
 
-from tokenloom.llm.frames import Stored, valid_text
+from tokenloom.llm.frames import valid_text
 from tokenloom.llm.kernels import arrays
 from tokenloom.llm.kernels.markup import Block, Zone, text_blocks
-from tokenloom.llm.kernels.suffix_array import repeat_support
-from tokenloom.runtime import Batches, map_batches, materialize, task_count
+from tokenloom.llm.kernels.page_streams import PageStreams, stream_of
+from tokenloom.operators.lookup import Lookup, fits_broadcast
+from tokenloom.runtime import Batches, map_batches, materialize_measured, task_count
 from tokenloom.settings import require_at_least
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
-# The mean HTML of a task at most, however few shuffle partitions the session has.
+_MARKUP = r"(?is)<script\b.*?(?:</script|\z)|<!--.*?(?:-->|\z)|<[^>]*+>?"
+# A shard is large enough for a repeat at the lowest limit to be on so many of its pages. In much
+# smaller ones, any substring would have that share and be proposed.
+_SHARD_SUPPORT = 4
+# The mean text of a task at most, however few shuffle partitions the session has.
 _TASK_BYTES = 128 * 2**20
+# An article or main element with less than this share of a page's own text is only a teaser.
+_MIN_ZONE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -40,41 +50,41 @@ class TemplateRules:
 
     Attributes:
         min_tokens: tags and words in the shortest substring that counts as a repeat.
-        min_pages, min_share: on how many, and what share, of the distinct pages it must be.
-        article_pages, article_share: the same for text that the markup calls the article.
-            Quotations and reprints repeat as well, so it takes more to overrule the markup.
+        min_pages, min_share: on how many, and what share, of the host's distinct pages it must be.
+        prose_share: the share for paragraphs and headings, since quotations repeat as well.
+        article_pages, article_share: the limits for text inside an article element.
         min_coverage: the share of a block's words that such repeats must cover for it to go.
-        shard_pages, shard_bytes: the mean size of a shard at most.
+        shard_pages, shard_bytes: the distinct pages and the text that a shard should have at most.
     """
 
     min_tokens: int = 8
-    min_pages: int = 2
-    min_share: float = 0.5
+    min_pages: int = 3
+    min_share: float = 0.01
+    prose_share: float = 0.1
     article_pages: int = 8
     article_share: float = 0.8
     min_coverage: float = 0.7
-    shard_pages: int = 256
-    shard_bytes: int = 8 * 2**20
+    shard_pages: int = 1024
+    shard_bytes: int = 4 * 2**20
 
     def __post_init__(self) -> None:
         require_at_least(1, min_tokens=self.min_tokens, shard_bytes=self.shard_bytes)
-        require_at_least(
-            2,
-            min_pages=self.min_pages,
-            article_pages=self.article_pages,
-            shard_pages=self.shard_pages,
-        )
+        require_at_least(2, min_pages=self.min_pages, shard_pages=self.shard_pages)
+        require_at_least(self.min_pages, article_pages=self.article_pages)
+        if not 0 < self.min_share <= self.prose_share <= self.article_share:
+            raise ValueError("min_share, prose_share and article_share must be positive and ascend")
 
 
 DEFAULT_RULES = TemplateRules()
 
 
 class _Spread(IntEnum):
-    """On how many pages a block's repeats are: too few, ``min_share``, or ``article_share``."""
+    """Which of the three limits of ``TemplateRules`` a repeat reaches."""
 
     UNIQUE = 0
-    COMMON = 1
-    EVERYWHERE = 2
+    RARE = 1
+    COMMON = 2
+    EVERYWHERE = 3
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_RULES) -> DataFrame:
@@ -87,78 +97,161 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = DEFAULT_RULES) ->
     is null or names no host is compared with no other. Copies of a page count as one and each get
     their result. Other columns are ignored, and no rows give no rows.
     """
-    host = F.nullif(F.regexp_extract(F.lower(valid_text("url")), _HOST, 1), F.lit(""))
-    rows = pages.select("page_id", "url", valid_text("html").alias("html"), host.alias("name"))
-    own_site = F.xxhash64("page_id", "url", "html")
-    rows = rows.withColumn("host", F.nvl2("name", F.xxhash64("name"), own_site)).drop("name")
-    size = F.sum(F.octet_length("html"))
-    needed = F.ceil(F.greatest(F.count("*") / rules.shard_pages, size / rules.shard_bytes))
-    measured = rows.groupBy("host").agg(needed.alias("shards"), size.alias("size"))
-    hosts = materialize(measured, "hosts")
-    large_count, total = hosts.selectExpr("count_if(shards > 1)", "nvl(sum(size), 0)").first()
-    sized = Stored(hosts.where("shards > 1"), large_count).attach_to(rows, "host", "left")
-    shard = F.expr("xxhash64(host, pmod(xxhash64(page_id, url, html), nvl(shards, 1))) AS shard")
+    name = F.nullif(F.regexp_extract(F.lower(valid_text("url")), _HOST, 1), F.lit(""))
+    rows = pages.select("page_id", "url", valid_text("html").alias("html"), name.alias("host"))
+    rows = rows.withColumn("host", F.expr("nvl2(host, xxhash64(host), NULL)"))
+    found = _templates(rows.where("host IS NOT NULL").select("host", "html"), rules)
+    templates, (size,) = materialize_measured(found, "templates", "nvl(sum(size(template)), 0)")
+    # A window's hash includes its host, so all templates can be one list, if that is small enough.
+    if fits_broadcast(pages.sparkSession, size):
+        everyone = _in_order(templates.toArrow()["template"].combine_chunks())
+        shared = pages.sparkSession.sparkContext.broadcast(everyone)
+    else:
+        entry_bytes = 16 * templates.agg(F.max(F.size("template"))).first()[0]
+        by_host = Lookup(templates, "host", value_bytes=entry_bytes)
+        rows, shared = by_host.join(rows, "host", ["page_id", "url"]), None
+    schema = rows.select("page_id", "url").schema.add("text", StringType())
+    return map_batches(rows, partial(_extract, shared=shared, rules=rules), schema)
+
+
+def _templates(pages: DataFrame, rules: TemplateRules) -> DataFrame:
+    """By ``host``, the ``template``: its repeated windows, each with its ``_Spread``."""
+    texts = pages.select("host", F.regexp_replace("html", _MARKUP, "").alias("text"))
+    digests = texts.selectExpr("host", "xxhash64(text)", "octet_length(text) AS size").distinct()
+    wanted = f"greatest(count(*) / {rules.shard_pages}, sum(size) / {rules.shard_bytes})"
+    allowed = f"count(*) * {rules.min_share / _SHARD_SUPPORT}D"
+    hosts = digests.groupBy("host").agg(
+        F.expr(f"least(ceil({wanted}), floor({allowed})) AS shards"), F.sum("size").alias("size")
+    )
+    large, (n_large, total) = materialize_measured(
+        hosts, "hosts", "count_if(shards > 1)", "nvl(sum(size), 0)", keep="shards > 1"
+    )
+    sized = Lookup.sized(large.drop("size"), "host", n_large).join(pages, "host", ["html"])
+    schema = "host long, shards long, page long, stream string"
+    streams = map_batches(sized.fillna({"shards": 1}), _new_streams, schema)
+    # A part is what a task holds at once: a few shards of large hosts, or many small hosts.
     tasks = max(task_count(pages.sparkSession), math.ceil(total / _TASK_BYTES))
-    dealt = sized.select("page_id", "url", "html", shard).repartition(tasks, "shard")
-    schema = dealt.select("page_id", "url").schema.add("text", StringType())
-    extract = partial(_extract_shards, rules=rules)
-    return map_batches(dealt.sortWithinPartitions("shard"), extract, schema)
-
-
-def _extract_shards(batches: Batches, rules: TemplateRules) -> Batches:
-    for batch in arrays.whole_groups(batches, "shard", "html", cut_at=4 * rules.shard_bytes):
-        # Pages that differ only in scripts, comments or attributes are one page.
-        numbers: dict[tuple[int, tuple[Block, ...]], int] = {}
-        page_of_row = [
-            numbers.setdefault((shard, tuple(text_blocks(html))), len(numbers))
-            for shard, html in zip(batch["shard"].to_pylist(), batch["html"].to_pylist())
-        ]
-        shards, pages = zip(*numbers)
-        spreads = _block_spreads(pages, np.cumsum(arrays.starts_run(np.array(shards))), rules)
-        texts = pa.array(map(_main_text, pages, spreads), pa.string())
-        yield batch.select(["page_id", "url"]).append_column("text", texts.take(page_of_row))
-
-
-def _block_spreads(
-    pages: tuple[tuple[Block, ...], ...], shards: np.ndarray, rules: TemplateRules
-) -> list[list[int]]:
-    """The ``_Spread`` of each page's blocks within the page's shard."""
-    blocks = [block for page in pages for block in page]
-    block_offsets = arrays.offsets_of(np.array([len(page) for page in pages]))
-    # Runs of tags and runs of words alternate.
-    runs = pa.array([run for block in blocks for run in (block.tags, block.text)], pa.string())
-    spelled, run_offsets = arrays.flat_values(pc.split_pattern(runs, " "))
-    page_offsets = run_offsets[2 * block_offsets]
-    page_of_token = arrays.owners_of(page_offsets)
-    # Every shard has an alphabet of its own, so many small ones can share the sorting.
-    tokens = spelled.dictionary_encode().indices.to_numpy() + (shards[page_of_token] << 32)
-    page_numbers = np.arange(len(pages))
-    ended = np.insert(tokens, page_offsets[1:], -1 - page_numbers)
-    owners = np.insert(page_of_token, page_offsets[1:], page_numbers)
-    support = repeat_support(ended, owners, rules.min_tokens)[ended >= 0]
-
-    rivals = np.bincount(shards)[shards][arrays.owners_of(block_offsets)]
-    words = np.diff(run_offsets)[1::2]
-
-    def is_covered(least_pages: int, least_share: float) -> np.ndarray:
-        needed = np.repeat(np.maximum(least_pages, least_share * rivals), np.diff(run_offsets[::2]))
-        covered = arrays.count_within(support >= needed, run_offsets)[1::2]
-        return covered >= rules.min_coverage * words
-
-    spreads = np.full(len(blocks), _Spread.UNIQUE)
-    spreads[is_covered(rules.min_pages, rules.min_share)] = _Spread.COMMON
-    spreads[is_covered(rules.article_pages, rules.article_share)] = _Spread.EVERYWHERE
-    return [spreads[start:stop].tolist() for start, stop in pairwise(block_offsets)]
-
-
-def _main_text(blocks: tuple[Block, ...], spreads: list[int]) -> str:
-    """The blocks of the page's most telling zone that are not template.
+    part = f"pmod(xxhash64(host, shard), {max(2 * tasks, math.ceil(total / rules.shard_bytes))})"
+    dealt = streams.selectExpr("*", "pmod(page, shards) AS shard", f"{part} AS part")
+    # Proposing and counting both read this one shuffle.
+    parts = dealt.repartition(tasks, "part").groupBy("part")
+    proposed = (
+        parts.applyInArrow(lambda own: _propose(own, rules), "host long, shards long, window long")
+        .groupBy("host", "shards")
+        .agg(F.collect_set("window").alias("windows"))
+        .withColumn("parts", F.expr(f"transform(sequence(0, shards - 1), shard -> {part})"))
+        .selectExpr("host", "windows", "explode(array_distinct(parts)) AS part")
+    )
+    counts = parts.cogroup(proposed.repartition(tasks, "part").groupBy("part")).applyInArrow(
+        lambda own, asked: _count(own, asked, rules), "host long, window long, n_pages long"
+    )
+    limits = [
+        (rules.min_pages, rules.min_share),
+        (rules.min_pages, rules.prose_share),
+        (rules.article_pages, rules.article_share),
+    ]
+    reached = (f"int(it.n_pages >= greatest({count}, {share} * total))" for count, share in limits)
+    judged = f"transform(repeats, it -> struct(it.window, {' + '.join(reached)} AS spread))"
+    return (
+        counts.groupBy("host", "window")
+        .agg(F.sum("n_pages").alias("n_pages"))
+        .groupBy("host")
+        .agg(
+            F.max("n_pages").alias("total"),
+            F.expr("collect_list((window, n_pages)) FILTER (WHERE window IS NOT NULL) AS repeats"),
+        )
+        .selectExpr("host", f"filter({judged}, it -> it.spread > 0) AS template")
+        .where("size(template) > 0")
+    )
+
+
+def _new_streams(batches: Batches) -> Batches:
+    """Each of a task's distinct pages once, so that no page with many copies is a hot key.
+
+    Pages that differ only in scripts, comments or attributes are one page.
+    """
+    seen: set[int] = set()
+    for batch in arrays.sliced(batches, "html"):
+        streams = [stream_of(text_blocks(html)) for html in batch["html"].to_pylist()]
+        named = (f"{host} {stream}" for host, stream in zip(batch["host"].to_pylist(), streams))
+        pages = [xxh3_64_intdigest(page.encode()) >> 1 for page in named]
+        new = {page: place for place, page in enumerate(pages) if page not in seen}
+        seen.update(new)
+        columns = [batch["host"], batch["shards"], pages, pa.array(streams, pa.string())]
+        found = pa.record_batch(columns, ["host", "shards", "page", "stream"])
+        yield found.take(pa.array(new.values(), pa.int64()))
+
+
+def _distinct(pages: pa.Table) -> tuple[pa.Table, PageStreams]:
+    pages = pages.take(np.unique(pages["page"].to_numpy(), return_index=True)[1])
+    return pages, PageStreams.of(pages["stream"].combine_chunks(), pages["host"].to_numpy())
+
+
+def _propose(pages: pa.Table, rules: TemplateRules) -> pa.Table:
+    """The repeats that have, in this part, their share of what a template needs."""
+    pages, streams = _distinct(pages)
+    _, host_no, sizes = np.unique(pages["host"].to_numpy(), return_inverse=True, return_counts=True)
+    shards = pages["shards"].to_numpy()
+    least = np.maximum(rules.min_share * sizes[host_no], rules.min_pages / shards)
+    windows, holders = streams.repeats(rules.min_tokens, least.round(6))
+    return pages.select(["host", "shards"]).take(holders).append_column("window", [windows])
+
+
+def _count(pages: pa.Table, proposed: pa.Table, rules: TemplateRules) -> pa.Table:
+    """This part's pages with each proposed window, and under a null window all of each host's."""
+    if not len(pages):
+        return pa.table(dict.fromkeys(["host", "window", "n_pages"], pa.array([], pa.int64())))
+    pages, streams = _distinct(pages)
+    windows, offsets = arrays.flat_values(proposed["windows"].combine_chunks())
+    order = np.argsort(windows.to_numpy())
+    windows, owners = windows.take(order), arrays.owners_of(offsets)[order]
+    hosts, sizes = np.unique(pages["host"].to_numpy(), return_counts=True)
+    return pa.table(
+        {
+            "host": np.append(proposed["host"].to_numpy()[owners], hosts),
+            "window": pa.concat_arrays([windows, pa.nulls(len(hosts), pa.int64())]),
+            "n_pages": np.append(streams.page_counts(windows.to_numpy(), rules.min_tokens), sizes),
+        }
+    )
+
+
+def _in_order(templates: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted windows of some templates, and their spreads."""
+    windows, spreads = (field.to_numpy() for field in templates.flatten().flatten())
+    windows, firsts = np.unique(windows, return_index=True)
+    return windows, spreads[firsts].astype(np.int8)
+
+
+def _extract(batches: Batches, shared: Broadcast | None, rules: TemplateRules) -> Batches:
+    for batch in arrays.sliced(batches, "html"):
+        pages = list(map(text_blocks, batch["html"].to_pylist()))
+        hosts = batch["host"].fill_null(0).to_numpy()
+        streams = PageStreams.of(pa.array(map(stream_of, pages), pa.string()), hosts)
+        known = shared.value if shared else _in_order(batch["template"])
+        spreads = iter(streams.block_levels(*known, rules.min_tokens, rules.min_coverage).tolist())
+        texts = [_main_text(blocks, list(islice(spreads, len(blocks)))) for blocks in pages]
+        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _main_text(blocks: list[Block], spreads: list[int]) -> str:
+    """The blocks that are not template, as far as they lie in the page's most telling zone.
 
     A page without any such block is a reprint of others, and is judged one step more leniently.
     """
-    zone = max([Zone.UNMARKED, *(block.zone for block in blocks)])
-    in_zone = [(found, block.text) for found, block in zip(spreads, blocks) if block.zone == zone]
-    tolerated = _Spread.UNIQUE if zone == Zone.UNMARKED else _Spread.COMMON
-    if all(found > tolerated for found, _ in in_zone):
-        tolerated += 1
-    return " ".join(text for found, text in in_zone if found <= tolerated)
+
+    def own_blocks(leniency: int) -> list[Block]:
+        judged = zip(blocks, spreads)
+        unique = (block for block, spread in judged if spread <= _tolerated(block) + leniency)
+        return [block for block in unique if block.zone >= Zone.UNMARKED]
+
+    own, sizes = own_blocks(0) or own_blocks(1), Counter()
+    for block in own:
+        sizes[block.zone] += len(block.text)
+    zones = [zone for zone, size in sizes.items() if size >= _MIN_ZONE_SHARE * sizes.total()]
+    return " ".join(block.text for block in own if block.zone == max(zones))
+
+
+def _tolerated(block: Block) -> _Spread:
+    if block.zone == Zone.ARTICLE:
+        return _Spread.COMMON
+    return _Spread.RARE if block.is_prose else _Spread.UNIQUE

@@ -25,6 +25,7 @@ class Block(NamedTuple):
     tags: str
     text: str
     zone: Zone
+    is_prose: bool
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -36,15 +37,17 @@ _INLINE = _names(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr "
     "picture q rb ruby s samp small source span strike strong sub sup time tt u var wbr"
 )
+_PROSE = _names("blockquote h1 h2 h3 h4 h5 h6 p pre")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNNESTED = _names("li dt dd td th tr option")
 _HIDDEN = _names("audio button canvas datalist object select svg template video")
 _FURNITURE = _names("aside dialog footer header menu nav search")
 _FURNITURE_ROLES = _names("alert banner complementary contentinfo dialog menu navigation search")
-_FURNITURE_WORDS = _names(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget"
+_LAYOUT_WORDS = _names("banner footer header masthead menu modal nav navbar navigation sidebar")
+_FURNITURE_WORDS = _LAYOUT_WORDS | _names(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies newsletter notice pagination popup promo related replies share social sponsor "
+    "sponsored subscribe widget"
 )
 _CONTENT_NAMES = _names(
     "article article-body article-content content entry entry-content main main-content post "
@@ -52,6 +55,10 @@ _CONTENT_NAMES = _names(
 )
 # First words of class names that tell a state or a topic, such as "has-sidebar" or "tag-social".
 _MODIFIERS = _names("category has is no tag with without")
+# An element that only a layout word marks as furniture, as in "page sticky-header", wraps the whole
+# page if it has so many times the text that lies outside of furniture. So many may be nested.
+_WRAPPER_RATIO = 4
+_MAX_WRAPPERS = 3
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -69,25 +76,34 @@ class _Element(NamedTuple):
     name: str
     zone: Zone
     block_name: str
+    layout_no: int | None = None
 
 
 class _Page:
-    """Gathers blocks while it follows the open elements."""
+    """Gathers blocks while it follows the open elements.
 
-    def __init__(self) -> None:
+    Elements that only a layout word makes furniture are numbered as they open. For those whose
+    numbers are among the ``wrappers``, that word does not count.
+    """
+
+    def __init__(self, wrappers: list[int]) -> None:
         self.blocks: list[Block] = []
+        self._wrappers, self._layout_sizes, self._marks_content = wrappers, [], False
         self._stack, self._open = [_Element("", Zone.UNMARKED, "")], Counter()
         self._tags, self._texts = [], []
-        self._zone, self._only_links = Zone.UNMARKED, True
+        self._zone, self._only_links, self._is_prose = Zone.UNMARKED, True, False
 
     def add_text(self, text: str) -> None:
-        zone = self._stack[-1].zone
+        _, zone, block_name, layout_no = self._stack[-1]
         if zone == Zone.HIDDEN:
             return
+        if layout_no is not None:
+            self._layout_sizes[layout_no] += len(text.strip())
         if zone != self._zone:
             self.end_block()
             self._zone = zone
         self._texts.append(unescape(text))
+        self._is_prose = block_name in _PROSE
         self._only_links = self._only_links and (self._open["a"] > 0 or not text.strip())
 
     def add_tag(self, slash: str, name: str, attributes: str) -> None:
@@ -102,19 +118,37 @@ class _Page:
             around = self._stack[-1].block_name
             if name not in _INLINE and (around == "p" or (around == name and name in _UNNESTED)):
                 self._close(around)
-            parent = self._stack[-1]
-            zone = _zone_of(name, attributes, parent.zone)
-            self._stack.append(_Element(name, zone, parent.block_name if name in _INLINE else name))
-            self._open[name] += 1
+            self._push(name, attributes)
+
+    def likely_wrapper(self) -> int | None:
+        """The number of a layout element that seems to hold the page's content, if there is one."""
+        if self._marks_content or not self._layout_sizes:
+            return None
+        largest = max(self._layout_sizes)
+        outside = sum(len(block.text) for block in self.blocks if block.zone >= Zone.UNMARKED)
+        return self._layout_sizes.index(largest) if largest > _WRAPPER_RATIO * outside else None
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             is_menu = self._only_links and self._zone == Zone.UNMARKED
             zone = Zone.FURNITURE if is_menu else self._zone
-            self.blocks.append(Block(" ".join(self._tags), text, zone))
+            self.blocks.append(Block(" ".join(self._tags), text, zone, self._is_prose))
             self._tags = []
         self._texts, self._only_links = [], True
 
+    def _push(self, name: str, attributes: str) -> None:
+        _, around, block_name, layout_no = self._stack[-1]
+        zone = _zone_of(name, attributes, around)
+        if zone == Zone.FURNITURE != around:
+            as_wrapper = _zone_of(name, attributes, around, _FURNITURE_WORDS - _LAYOUT_WORDS)
+            if as_wrapper != zone:
+                number = len(self._layout_sizes)
+                self._layout_sizes.append(0)
+                zone, layout_no = (as_wrapper, None) if number in self._wrappers else (zone, number)
+        self._marks_content |= zone >= Zone.MAIN
+        self._stack.append(_Element(name, zone, block_name if name in _INLINE else name, layout_no))
+        self._open[name] += 1
+
     def _close(self, name: str) -> None:
         """Close the innermost element of this name, if any, and all that were left open in it."""
         depth = self._open[name]
@@ -125,7 +159,15 @@ class _Page:
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     html = _OVERLONG_REFERENCE.sub("\ufffd", html)
-    page, done = _Page(), 0
+    page, wrappers = _read(html, []), []
+    while len(wrappers) < _MAX_WRAPPERS and (number := page.likely_wrapper()) is not None:
+        wrappers.append(number)
+        page = _read(html, wrappers)
+    return page.blocks
+
+
+def _read(html: str, wrappers: list[int]) -> _Page:
+    page, done = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
             page.add_text(html[done : markup.start()])
@@ -135,11 +177,13 @@ def text_blocks(html: str) -> list[Block]:
         done = markup.end()
     page.add_text(html[done:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 @lru_cache(maxsize=4096)
-def _zone_of(name: str, attribute_text: str, parent: Zone) -> Zone:
+def _zone_of(
+    name: str, attribute_text: str, parent: Zone, hint_words: frozenset[str] = _FURNITURE_WORDS
+) -> Zone:
     found = _ATTRIBUTE.findall(attribute_text.lower())
     attributes = {key: value.strip("\"'") for key, value in found}
     style, role = attributes.get("style", "").replace(" ", ""), attributes.get("role")
@@ -153,7 +197,7 @@ def _zone_of(name: str, attribute_text: str, parent: Zone) -> Zone:
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".replace("_", "-").split()
     worded = [label.split("-") for label in labels]
     hints = {words[end] for words in worded if words[0] not in _MODIFIERS for end in (0, -1)}
-    kinds = hints & _FURNITURE_WORDS | {name} & _FURNITURE
+    kinds = hints & hint_words | {name} & _FURNITURE
     # The header of an article holds its headline.
     if kinds - ({"header"} if parent == Zone.ARTICLE else set()) or role in _FURNITURE_ROLES:
         return Zone.FURNITURE

@@ -1,4 +1,4 @@
-"""Suffix arrays of token streams, and how many pages repeat each token's surroundings."""
+"""Suffix arrays of token streams, and how many pages share each substring."""
 
 import numpy as np
 
@@ -27,24 +27,21 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeat_support(tokens: np.ndarray, pages: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most pages that share a substring of ``min_length`` or more around it.
+def substring_support(
+    tokens: np.ndarray, pages: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct substring of ``length`` tokens, one start and how many pages have it.
 
-    ``pages`` gives the page of each token. Every page must end in a token that occurs only there.
+    ``pages`` gives the page of each token, in ascending order. No substring crosses pages.
     """
     order = suffix_array(tokens)
+    order = order[np.append(pages, np.full(length, -1))[order + length - 1] == pages[order]]
     # Neighbours in the suffix array whose common prefix is long enough.
     close = np.arange(1, len(order))
-    for step in range(min_length):
+    for step in range(length):
         close = close[tokens[order[close - 1] + step] == tokens[order[close] + step]]
     opens = np.ones(len(order), bool)
     opens[close] = False
-    in_repeat = ~(opens & np.roll(opens, -1))
-    starts, repeats = order[in_repeat], np.cumsum(opens[in_repeat])
     page_count = int(pages.max(initial=0)) + 1
-    sightings = np.sort(repeats * page_count + pages[starts])
-    page_counts = np.bincount(sightings[starts_run(sightings)] // page_count)[repeats]
-    support = np.ones(len(tokens), np.int64)
-    for step in range(min_length):
-        support[starts + step] = np.maximum(support[starts + step], page_counts)
-    return support
+    sightings = np.sort((np.cumsum(opens) - 1) * page_count + pages[order])
+    return order[opens], np.bincount(sightings[starts_run(sightings)] // page_count)

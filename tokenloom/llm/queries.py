@@ -40,11 +40,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def on_all_cores(documents: DataFrame) -> DataFrame:
+def on_all_cores(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """Spread a small table of few files, whose scan alone would leave cores idle."""
     if estimated_bytes(documents) > _SELF_SPLITTING_BYTES:
         return documents
-    return spread_few_files(documents, "doc_id")
+    return spread_few_files(documents, key)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -72,7 +72,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
-    extracted = extract_main_text(read(spark, data_dir, "pages"))
+    extracted = extract_main_text(on_all_cores(read(spark, data_dir, "pages"), "page_id"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
