@@ -1,11 +1,11 @@
 """Known licence sentences, and the rules that turn sequences of them into licences.
 
-Patterns are written for normalised sentences: lower case, "license" in its American spelling, and
-one space in place of everything but ASCII letters and digits. Licences have their SPDX names where
-there is one.
+Patterns are written for normalised sentences: lower case, "license" in its American spelling, "or
+later" for a plus after a version, and one space in place of everything but ASCII letters and
+digits. Licences have their SPDX names where there is one.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -25,19 +25,31 @@ class RuleBook:
         sentences: the pattern of each identifier. The first that fits wins.
         rules: in order of precedence. A rule uses up its sentences, so longer rules come first.
         cues: lower-case fragments of words, one of which is in every known sentence.
+        names: further identifiers and their patterns, which count only inside a ``grant``.
+        grant: the pattern of the words that put a work under a list of those names.
     """
 
     sentences: dict[str, str]
     rules: tuple[Rule, ...]
     cues: tuple[str, ...]
+    names: dict[str, str] = field(default_factory=dict)
+    grant: str | None = None
 
 
-# Words that put a work under the licence whose name follows. Merely mentioning one does not.
+# Words that put a work under the licences whose names follow. Merely mentioning one does not.
 _UNDER = (
-    r"(?:(?<!not )(?<!never )(?<!no longer )"
-    r"(?:licensed|released|distributed|published|provided|available|modify it|file to you) under"
-    r"|subject to the terms of|governed by|spdx license identifier|^license)"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)? "
+    r"(?:(?<!not )(?<!n t )(?<!never )(?<!no longer )(?<!not be )(?<!n t be )"
+    r"(?:(?:licensed|released|distributed|published|provided|available|modify it|file to you) under"
+    # Much is governed by an institute or a consortium, so here those names need their noun.
+    r"|(?:governed by|subject to)(?!(?: the)? (?:mit|isc)\b(?! licens)))"
+    r"|spdx license identifier|^licenses?)"
+    r"(?: either(?: of)?| both)?(?: the terms(?: and conditions)? of)?(?: the| an?)? "
+)
+# What may stand between two names of a list.
+_AND_OR = (
+    r"(?: only| or later| licenses?| international| unported){0,2}"
+    r"(?: with(?: [a-z0-9]+){1,5}?(?= and | or ))?(?: and)?(?: or)?(?: at your option)?"
+    r"(?: under)?(?: the terms of)?(?: the| an?)? "
 )
 _VERSION = (
     r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
@@ -47,6 +59,7 @@ _VERSION = (
 # Licences that one sentence grants by name: their kind, and the ways to write the name.
 _NAMED = {
     "MPL-2.0": ("weak-copyleft", f"(?:mozilla public|mpl){_VERSION}2(?: 0)?"),
+    "MPL-1.1": ("weak-copyleft", f"(?:mozilla public|mpl){_VERSION}1 1"),
     "EPL-2.0": ("weak-copyleft", f"(?:eclipse public|epl){_VERSION}2(?: 0)?"),
     "EPL-1.0": ("weak-copyleft", f"(?:eclipse public|epl){_VERSION}1(?: 0)?"),
     "Apache-2.0": ("permissive", f"apache(?: software)?{_VERSION}2(?: 0)?"),
@@ -62,7 +75,7 @@ _NAMED = {
 # The GNU licences: their kind, name and versions.
 _GNU = {
     "AGPL": ("copyleft", "affero general public license|agpl", ("3.0",)),
-    "GPL": ("copyleft", "general public license|gpl", ("3.0", "2.0")),
+    "GPL": ("copyleft", "general public license|gpl", ("3.0", "2.0", "1.0")),
     "GFDL": ("copyleft", "free documentation license|g?fdl", ("1.3", "1.2")),
     "LGPL": (
         "weak-copyleft",
@@ -89,7 +102,15 @@ _COMMONS_VERSIONS = ("4.0", "3.0", "2.0")
 
 # The telling words of the sentences in licence texts and notices.
 _CLAUSES = {
-    "or-later": "(?:or|and) (?:at your option )?(?:any )?later(?: version|$)",
+    "or-later": "(?:or|and) (?:at your option )?(?:any )?later(?: version|$)|(?<=[0-9] )or later",
+    "gnu-verbatim": "everyone is permitted to copy and distribute verbatim copies",
+    "mpl-1.1-title": "^mozilla public license version 1 1$",
+    "mpl-2.0-title": "^mozilla public license version 2 0$",
+    "definitions": "^definitions$",
+    "apache-title": "apache license version 2 0 january 2004",
+    "apache-terms": "terms and conditions for use reproduction and distribution",
+    "cc0-title": "cc0 1 0 universal",
+    "commons-disclaimer": "creative commons corporation is not a law firm",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
     "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any",
@@ -106,13 +127,19 @@ _CLAUSES = {
     "all-rights": "all rights reserved",
 }
 _BSD = ("bsd-grant", "bsd-source", "bsd-binary")
+# The date in the title of a GNU licence's own text.
+_DATED = "(?: [0-9]{1,2})? [a-z]+ [0-9]{4}"
 _TEXT_RULES = (
+    Rule("MPL-2.0", "weak-copyleft", ("mpl-2.0-title", "definitions")),
+    Rule("MPL-1.1", "weak-copyleft", ("mpl-1.1-title", "definitions")),
+    Rule("Apache-2.0", "permissive", ("apache-title", "apache-terms")),
     Rule("BSD-4-Clause", "permissive", (*_BSD, "bsd-advertising", "bsd-endorsement")),
     Rule("BSD-3-Clause", "permissive", (*_BSD, "bsd-endorsement")),
     Rule("BSD-2-Clause", "permissive", _BSD),
     Rule("MIT", "permissive", ("mit-grant", "mit-notice")),
     Rule("ISC", "permissive", ("isc-grant", "isc-notice")),
     Rule("Zlib", "permissive", ("zlib-grant", "zlib-origin")),
+    Rule("CC0-1.0", "public-domain", ("cc0-title", "commons-disclaimer")),
     Rule("Unlicense", "public-domain", ("unlicense-grant",)),
     Rule("Public-Domain", "public-domain", ("public-domain",)),
     # Last, because these words also head many notices that go on to grant a licence.
@@ -123,6 +150,11 @@ _CUES = (
     "under",
     "terms",
     "governed",
+    "subject",
+    "verbatim",
+    "definitions",
+    "cc0",
+    "commons",
     "permission",
     "redistribution",
     "advertising",
@@ -140,10 +172,10 @@ def _spelled(version: str) -> str:
 
 def _standard_book() -> RuleBook:
     """Restrictive licences come first, so that they are the main finding of a mixed document."""
-    names, rules = {}, []
+    names, titles, rules = {}, {}, []
 
     def add(name: str, category: str, spelling: str) -> None:
-        names[f"under-{name.lower()}"] = f"{_UNDER}(?:{spelling})"
+        names[f"under-{name.lower()}"] = spelling
         rules.append(Rule(name, category, (f"under-{name.lower()}",)))
 
     for conditions, category in _COMMONS.items():
@@ -158,13 +190,17 @@ def _standard_book() -> RuleBook:
             name = f"{family}-{version}"
             rules.append(Rule(f"{name}-or-later", category, (f"under-{name.lower()}", "or-later")))
             add(name, category, spelling + _VERSION + _spelled(version))
+            titles[f"{name.lower()}-title"] = f"{spelling} version {_spelled(version)}{_DATED}"
+            rules.append(Rule(name, category, (f"{name.lower()}-title", "gnu-verbatim")))
         add(family, category, spelling)
     for name, (category, spelling) in _NAMED.items():
         add(name, category, spelling)
     kinds = ["non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive"]
     kinds += ["public-domain", "proprietary"]
     ordered = sorted([*rules, *_TEXT_RULES], key=lambda rule: kinds.index(rule.category))
-    return RuleBook(names | _CLAUSES, tuple(ordered), _CUES)
+    any_name = rf"(?:{'|'.join(names.values())})\b"
+    grant = f"{_UNDER}{any_name}(?:{_AND_OR}{any_name})*+"
+    return RuleBook(titles | _CLAUSES, tuple(ordered), _CUES, names, grant)
 
 
 STANDARD_RULES = _standard_book()

@@ -7,6 +7,7 @@ It is all one projection of built-in functions: no Python runs, and nothing is s
 
 import operator
 import re
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ NO_LICENSE = "none"
 _UNKNOWN = "_"
 # A mark before white space, but not that of "v. 2.0", or a line with nothing but comment signs.
 _SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[ \t\r*#/;-]*+\n"
+# A line such as "License: GPL-3.0" is a sentence of its own, whatever stands around it.
+_TAG_LINE = r"(?m)^[^a-z0-9\r\n]*+(?:spdx-)?licen[cs]e(?:s|-identifier)?[\"']?[ \t]*+[:=].*\w.*+"
 
 
 def scan_licenses(
@@ -59,25 +62,33 @@ def scan_licenses(
 
 def _identifier_sequence(lowered: Column, book: RuleBook) -> Column:
     """The identifiers of all sentences. The cues spare most texts and sentences the patterns."""
-    any_known = r"\b(?:" + "|".join(book.sentences.values()) + r")\b"
+    statements = [*filter(None, [book.grant]), *book.sentences.values()]
+    known = book.sentences | book.names
+
+    def phrases(text: Column, patterns: Iterable[str]) -> Column:
+        return F.regexp_extract_all(text, F.lit(rf"\b(?:{'|'.join(patterns)})\b"), 0)
 
     def has_cue(text: Column) -> Column:
         return reduce(operator.or_, map(text.contains, book.cues))
 
     def identify(phrase: Column) -> Column:
-        known = book.sentences.items()
-        return F.coalesce(*(F.when(phrase.rlike(f"^(?:{form})$"), name) for name, form in known))
+        cases = (F.when(phrase.rlike(f"^(?:{form})$"), name) for name, form in known.items())
+        return F.coalesce(*cases)
 
     def identifiers(sentence: Column) -> Column:
-        words = F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " "))
-        normalised = F.replace(words, F.lit("licenc"), F.lit("licens"))
-        found = F.transform(F.regexp_extract_all(normalised, F.lit(any_known), 0), identify)
+        spelled = F.regexp_replace(sentence, r"(?<=[0-9])\+", " or later ")
+        words = F.trim(F.regexp_replace(spelled, "[^a-z0-9]+", " "))
+        stated = phrases(F.replace(words, F.lit("licenc"), F.lit("licens")), statements)
+        # A grant holds a list of names. Any other statement is found again as itself.
+        listed = F.transform(stated, lambda statement: phrases(statement, known.values()))
+        found = F.transform(F.flatten(listed), identify)
         return F.when(has_cue(sentence), found)
 
     def or_unknown(found: Column) -> Column:
         return F.when(F.size(found) > 0, found).otherwise(F.lit([_UNKNOWN]))
 
-    by_sentence = F.transform(F.transform(F.split(lowered, _SENTENCE_END), identifiers), or_unknown)
+    sentences = F.split(F.regexp_replace(lowered, _TAG_LINE, "\n\n$0\n\n"), _SENTENCE_END)
+    by_sentence = F.transform(F.transform(sentences, identifiers), or_unknown)
     return F.when(has_cue(lowered), F.flatten(by_sentence)).otherwise(F.array())
 
 
