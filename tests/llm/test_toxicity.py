@@ -1,6 +1,8 @@
 """Toxicity features by hand, and the model on unseen texts. All abuse is made up for the tests."""
 
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +10,11 @@ import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_rows, final_plan, frame, rows
+from tokenloom.llm.kernels import abuse
 from tokenloom.llm.kernels.abuse import Lexicon, dense_features
 from tokenloom.llm.model_store import load_language_model, load_toxicity_model, save_toxicity_model
 from tokenloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from tokenloom.operators.lookup import BROADCAST_LIMIT_SETTING
 
 VOCABULARY = prose(0, 300)
 INVENTED_ABUSE = ["zorgle", "zorgles", "vrumpy"]
@@ -54,6 +58,65 @@ def test_unseen_messages_get_calibrated_scores(spark, model):
     assert "Exchange" not in final_plan(scored)
 
 
+def plain_features(content, lexicon):
+    """Word by word and byte by byte. Only the hashes of the terms come from the library."""
+    raw = content.encode()
+    unmasked = raw.lower().translate(bytes.maketrans(b"013457@$", b"oieastas"))
+    words = [word.decode() for word in re.findall(rb"[a-z0-9\x80-\xff]+", unmasked)]
+    rate, counts = lexicon.base_rate, zip(lexicon.terms, lexicon.toxic, lexicon.total)
+    known = {term: (toxic - n * rate) / (n + 10) / (1 - rate) for term, toxic, n in counts}
+    terms = list(zip(*abuse.terms_of(abuse.split_words(pa.array([content])))))
+    whole = [known.get(own[0], 0) for own in terms]
+    stem = [max(known.get(term, 0) for term in own[1:]) for own in terms]
+
+    def strong(strengths, least):
+        return {at for at, strength in enumerate(strengths) if strength >= least}
+
+    insults, addresses = (
+        {at for at, word in enumerate(words) if word in listed.split()}
+        for listed in (abuse.INSULTS, abuse.SECOND_PERSON)
+    )
+    abusive = insults | strong(whole, 0.3) | strong(stem, 0.3)
+    aimed = {at for at in abusive if any(abs(at - other) <= 4 for other in addresses)}
+    tiers = [strong(kind, least) for least in (0.12, 0.3, 0.5) for kind in (whole, stem)]
+    peaks = [
+        max((sum(abs(at - other) <= 25 for other in hits) / 50 for at in hits), default=0)
+        for hits in (insults, insults | strong(whole, 0.5), abusive)
+    ]
+    styles = [rb"[!?]", rb"[!-/:-@\[-`{-~]", rb"(?i)[a-z][0-9@$*#!](?=[a-z])", rb"([A-z])(?=\1\1)"]
+    counted = [insults, addresses, abusive, aimed, *tiers, *(re.findall(s, raw) for s in styles)]
+    rates = [len(hits) / max(len(words), 1) for hits in counted]
+    return [*rates[:10], *peaks, *rates[10:], len(re.findall(rb"[A-Z]", raw)) / max(len(raw), 1)]
+
+
+def test_scores_equal_plain_features_a_tree_walk_and_interpolation(spark, model, tmp_path):
+    model.trees.save(f"{tmp_path}/trees")
+    stored = rows(spark.read.parquet(f"{tmp_path}/trees/data").select("treeID", "nodeData"))
+    nodes = {(tree, node["id"]): node for tree, node in stored}
+    values = [*map(message, range(300, 340)), (1, ""), (2, "YOU z0rgle!! st*pid sooo idiot, é")]
+    expected = []
+    for key, content in values:
+        features, margin = plain_features(content, model.lexicon), 0
+        computed = dense_features(pa.array([content]), model.lexicon)
+        assert np.concatenate(list(computed.values())) == pytest.approx(features)
+        for tree, weight in enumerate(model.trees.treeWeights):
+            node = nodes[tree, 0]
+            while (split := node["split"])["featureIndex"] >= 0:
+                is_low = features[split["featureIndex"]] <= split["leftCategoriesOrThreshold"][0]
+                node = nodes[tree, node["leftChild" if is_low else "rightChild"]]
+            margin += weight * node["prediction"]
+        curve = model.calibration.boundaries.toArray(), model.calibration.predictions.toArray()
+        expected.append((key, content, np.interp(1 / (1 + math.exp(-2 * margin)), *curve)))
+    assert_rows(score_toxicity(documents(spark, values), model), expected)
+
+
+def test_a_lexicon_beyond_the_broadcast_limit_is_refused_and_not_cut(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, 128)
+    labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(100)], LABELS)
+    with pytest.raises(ValueError, match="lexicon is too large"):
+        fit_toxicity_model(documents(spark, list(map(message, range(100)))), labels)
+
+
 def test_odd_rows_get_a_score(spark, model):
     table = with_clashes(documents(spark, ODD_ROWS), "score", "features", "prediction", "label")
     scored = score_toxicity(table, model)

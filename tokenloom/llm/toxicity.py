@@ -20,6 +20,7 @@ from tokenloom.llm.frames import temp_name, text_or_empty, text_udf, with_fields
 from tokenloom.llm.kernels import abuse
 from tokenloom.llm.kernels.arrays import list_array, owners_of, sliced, starts_run
 from tokenloom.llm.kernels.shingles import ShingleSets
+from tokenloom.operators.lookup import BROADCAST_LIMIT_SETTING, broadcast_capacity
 from tokenloom.runtime import Batches, map_batches, materialize
 from tokenloom.settings import require_at_least
 
@@ -45,7 +46,6 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 50_000,
-    max_terms: int = 50_000,
     tree_count: int = 20,
     depth: int = 3,
     seed: int = 42,
@@ -53,12 +53,11 @@ def fit_toxicity_model(
     """Learn from the texts of ``documents(doc_id, text)`` that ``labels(doc_id, toxic)`` covers.
 
     At most ``max_documents`` labelled ids are drawn by a seeded hash, and near copies among them
-    count once. The learned lexicon has at most ``max_terms`` entries. Null ids and labels other
-    than 0 and 1 are left out, and an id with both labels is toxic.
+    count once. The lexicon takes every telling term; if it is too large to broadcast, the fit fails
+    with ``ValueError``. Null ids and labels other than 0 and 1 are left out, and an id with both
+    labels is toxic.
     """
-    require_at_least(
-        1, max_documents=max_documents, max_terms=max_terms, tree_count=tree_count, depth=depth
-    )
+    require_at_least(1, max_documents=max_documents, tree_count=tree_count, depth=depth)
     sample = materialize(_sample(documents, labels, max_documents, seed), "toxicity-sample")
     is_fitted = F.col("fold") != _CALIBRATION_FOLD
     fitted_label = F.when(is_fitted, F.col("label"))
@@ -66,7 +65,7 @@ def fit_toxicity_model(
     if not 0 < (fitted_share or 0) < 1:
         return ToxicityModel(share or 0.0)
 
-    lexicon = _learn_lexicon(sample, share, max_terms)
+    lexicon = _learn_lexicon(sample, share)
     described = sample.withColumn("features", _features(sample, lexicon, F.col("label")))
     examples = materialize(described.drop("text"), "toxicity-features")
     training = examples.where(is_fitted).repartitionById(_CALIBRATION_FOLD, "fold")
@@ -86,7 +85,11 @@ def fit_toxicity_model(
     points = documents.sparkSession.range(_PRIOR_POINTS, numPartitions=1)
     prior = points.select(point, point, F.lit(_PRIOR_WEIGHT / _PRIOR_POINTS))
     pairs = observed.union(prior).toDF("features", "label", "weight")
-    return ToxicityModel(share, lexicon, trees, IsotonicRegression(weightCol="weight").fit(pairs))
+    # Most texts reach the same leaves. Pooling equal scores changes no fit and leaves none hot.
+    pooled = pairs.groupBy("features").agg(
+        F.expr("sum(label * weight) / sum(weight) AS label"), F.expr("sum(weight) AS weight")
+    )
+    return ToxicityModel(share, lexicon, trees, IsotonicRegression(weightCol="weight").fit(pooled))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -126,7 +129,7 @@ def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, seed: i
     return distinct.withColumn("fold", F.pmod(F.hash("signature"), F.lit(_FOLDS)))
 
 
-def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> abuse.Lexicon:
+def _learn_lexicon(sample: DataFrame, base_rate: float) -> abuse.Lexicon:
     partial_counts = map_batches(
         sample.select("text", "label"), _count_terms, "term long, toxic long, total long"
     )
@@ -136,8 +139,11 @@ def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> abuse
     # A term that reaches a tier only when a clean text leaves itself out is needed as well.
     strength = abuse.term_strength(F.col("toxic"), F.col("total") - 1, base_rate)
     telling = counts.where((F.col("toxic") > 1) & (strength >= abuse.STRENGTH_TIERS[0]))
-    best = telling.orderBy(strength.desc(), "term").limit(max_terms).toArrow()
-    return abuse.Lexicon(*(column.to_numpy() for column in best.columns), base_rate)
+    capacity = broadcast_capacity(sample.sparkSession)
+    terms = telling.limit(capacity + 1).toArrow().sort_by("term")
+    if len(terms) > capacity:
+        raise ValueError(f"the learned lexicon is too large for {BROADCAST_LIMIT_SETTING}")
+    return abuse.Lexicon(*(column.to_numpy() for column in terms.columns), base_rate)
 
 
 def _count_terms(batches: Batches) -> Batches:
