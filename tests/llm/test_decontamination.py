@@ -3,6 +3,7 @@
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from tests.support import assert_rows, final_plan, frame, rows
 from tokenloom.llm.decontamination import drop_contaminated, find_contamination
 from tokenloom.llm.kernels.words import Words, byte_class
 from tokenloom.llm.kernels.wu_manber import WindowMatcher
+from tokenloom.operators.lookup import BROADCAST_LIMIT_SETTING
 
 PASSAGE = prose(50, 30)
 ITEMS = [
@@ -57,8 +59,11 @@ def searched(content, items, window=13):
     return words, hit, found
 
 
-@pytest.mark.parametrize("part_bytes", [2**20, 2_000])
-def test_hits_equal_brute_force_in_one_part_or_several(spark, part_bytes):
+@pytest.mark.parametrize(("part_bytes", "limit"), [(None, 2**28), (2_000, 2**28), (4_000, 0)])
+def test_hits_equal_brute_force_in_one_part_or_several(
+    spark, configure, scratch_dir, part_bytes, limit
+):
+    configure(BROADCAST_LIMIT_SETTING, limit)
     expected = []
     for doc_id, content in ROWS:
         words, hit, found = searched(content, ITEMS)
@@ -67,6 +72,8 @@ def test_hits_equal_brute_force_in_one_part_or_several(spark, part_bytes):
     table = with_clashes(documents(spark, ROWS), "n_hit", "item_id")
     result = find_contamination(table, benchmark(spark), part_bytes=part_bytes)
     assert_rows(result.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
+    stored = [pq.read_schema(path).names for path in scratch_dir.rglob("*.parquet")]
+    assert bool(stored) == bool(part_bytes) and not any({"text", "row"} & {*own} for own in stored)
 
 
 FEW_WORDS = st.lists(st.lists(st.sampled_from("abc"), max_size=40).map(" ".join), max_size=20)

@@ -1,7 +1,8 @@
 """Finding benchmark passages in documents with a Wu-Manber search.
 
 The benchmark is compiled into shift tables and broadcast, so the documents are read once and never
-shuffled. A benchmark beyond ``part_bytes`` is searched in several parts, one pass for each.
+shuffled. A benchmark too large for one broadcast is searched in parts, one pass for each. Earlier
+passes store only their hits, by the digest of the text, and the last one merges them with its own.
 """
 
 import math
@@ -9,6 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +18,16 @@ from tokenloom.llm.frames import temp_name, text_or_empty, text_udf, with_fields
 from tokenloom.llm.kernels.arrays import flat_values, list_array, offsets_of, owners_of
 from tokenloom.llm.kernels.words import Words, byte_class
 from tokenloom.llm.kernels.wu_manber import WindowMatcher
-from tokenloom.runtime import materialize
+from tokenloom.operators.lookup import Lookup, broadcast_limit
+from tokenloom.runtime import materialize, materialize_measured, union_all
 from tokenloom.settings import require_at_least
 
 WINDOW_WORDS = 13
 MIN_SHARE = 0.05
-# Benchmark text in one broadcast, whose tables are about fifteen times as large.
-PART_BYTES = 8 * 2**20
 
+# The tables of a part are about so many times as large as its text.
+_TABLE_GROWTH = 16
+_MIN_PART_BYTES = 2**20
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _SPANS = "array<struct<first_word:long,end_word:long,first_byte:long,end_byte:long>>"
 _HITS = f"struct<n_words:long,n_hit:long,hit_spans:{_SPANS},item_ids:array<string>>"
@@ -34,7 +38,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     min_share: float = MIN_SHARE,
-    part_bytes: int = PART_BYTES,
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``hit_spans``, ``item_ids`` and ``contaminated`` to every row.
 
@@ -43,10 +47,12 @@ def find_contamination(
     The words inside any occurrence of a window are hit. ``hit_spans`` are the half-open ranges of
     overlapping occurrences, and ``item_ids`` the distinct ids of their items, sorted as strings. A
     document is contaminated if it has a hit and at least ``min_share`` of its words are hit.
+    ``part_bytes`` is the benchmark text of one pass, by default what the broadcast limit allows.
 
     Null and empty texts have no words, so they neither hit nor are hit. An item with a null id hits
     words but is not listed. Repeated documents each get their result; repeated items count once.
-    With an empty benchmark nothing is hit. Input columns named like the results are replaced.
+    With an empty benchmark nothing is hit. Texts and items of any length are searched to their end.
+    Input columns named like the results are replaced.
     """
     hits = temp_name()
     searched = _search(documents, benchmark, hits, window, part_bytes)
@@ -59,7 +65,7 @@ def drop_contaminated(
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
     min_share: float = MIN_SHARE,
-    part_bytes: int = PART_BYTES,
+    part_bytes: int | None = None,
 ) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, with all their columns unchanged."""
     hits = temp_name()
@@ -74,29 +80,62 @@ def _is_contaminated(hits: Column, min_share: float) -> Column:
 
 
 def _search(
-    documents: DataFrame, benchmark: DataFrame, hits: str, window: int, part_bytes: int
+    documents: DataFrame, benchmark: DataFrame, hits: str, window: int, part_bytes: int | None
 ) -> DataFrame:
     """The documents with a ``_HITS`` column named ``hits``, over all parts of the benchmark."""
+    if part_bytes is None:
+        part_bytes = max(broadcast_limit(documents.sparkSession) // _TABLE_GROWTH, _MIN_PART_BYTES)
     require_at_least(1, window=window, part_bytes=part_bytes)
     item_id = F.col("item_id").cast("string")
     items = benchmark.select(item_id, text_or_empty().cast("binary").alias("text")).distinct()
     size = items.agg(F.expr("sum(length(text) + coalesce(length(item_id), 0) + 8L)")).first()[0]
     part_count = math.ceil((size or 1) / part_bytes)
-    searched = documents.withColumn(hits, F.lit(None).cast(_HITS))
-    for part_no in range(part_count):
-        if part_no:
-            # Stored between passes, so that a task holds the tables of only one part.
-            searched = materialize(searched, "benchmark-hits")
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(part_count)) == part_no)
-        searched = searched.withColumn(hits, _add_hits(F.col(hits), part, window))
-    return searched
+    part_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(part_count))
+    *others, last = (items.where(part_no == number) for number in range(part_count))
+    if not others:
+        return documents.withColumn(hits, _add_hits(_no_hits(), _compile(last, window)))
+    earlier = _merged([_stored_hits(documents, part, window) for part in others])
+    origin = F.spark_partition_id().alias("origin")
+    keyed = documents.select(F.struct("*").alias("row"), _text_key(), origin)
+    joined = earlier.join(keyed, "text_key", ["origin"])
+    known = joined.select("row.*", F.struct("hit_spans", "item_ids").alias(hits))
+    return known.withColumn(hits, _add_hits(F.col(hits), _compile(last, window)))
 
 
-def _add_hits(earlier: Column, items: DataFrame, window: int) -> Column:
+def _no_hits() -> Column:
+    return F.lit(None).cast(_HITS)
+
+
+def _text_key() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256)).alias("text_key")
+
+
+def _compile(items: DataFrame, window: int) -> Broadcast:
     item_ids, item_texts = (column.combine_chunks() for column in items.toArrow().columns)
     compiled = WindowMatcher(Words.split(item_texts, _WORD_BYTES), window), item_ids
-    shared = items.sparkSession.sparkContext.broadcast(compiled)
+    return items.sparkSession.sparkContext.broadcast(compiled)
+
+
+def _stored_hits(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """``text_key, hit_spans, item_ids`` of the texts that these items hit."""
+    shared = _compile(items, window)
+    try:
+        found = documents.select(_text_key(), _add_hits(_no_hits(), shared).alias("hits"))
+        sparse = found.where("hits.n_hit > 0").select("text_key", "hits.hit_spans", "hits.item_ids")
+        return materialize(sparse.distinct(), "benchmark-hits")
+    finally:
+        shared.destroy()
+
+
+def _merged(parts: list[DataFrame]) -> Lookup:
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    merged = union_all(parts).groupBy("text_key").agg(*lists)
+    entry_bytes = "int(nvl(avg(octet_length(to_json(struct(text_key, hit_spans, item_ids)))), 0))"
+    stored, extent = materialize_measured(merged, "benchmark-hits", "count(*)", entry_bytes)
+    return Lookup.sized(stored, "text_key", *extent)
+
 
+def _add_hits(earlier: Column, shared: Broadcast) -> Column:
     def search_windows(texts: pa.Array, earlier_spans: pa.Array) -> pa.Array:
         matcher, ids = shared.value
         words = Words.split(texts, _WORD_BYTES)
