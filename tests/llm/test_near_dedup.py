@@ -87,7 +87,7 @@ def test_outsiders_meet_every_member_that_they_could_be_linked_with(spark):
     members = [(0, at, size, size - rng.randrange(20), at % 3 > 0) for at, size in enumerate(sizes)]
     blocks_of = defaultdict(set)
     blocks = outsider_blocks(frame(spark, members, CROWDS), Similarity(3, 0.85, leaf_size=4))
-    for block, vertex in rows(blocks):
+    for block, vertex in rows(blocks.select("block", "vertex")):
         blocks_of[vertex].add(block)
     for pair in combinations(members, 2):
         _, (one, other), n_shingles, n_shared, outside = zip(*pair)
@@ -103,6 +103,17 @@ def test_a_crowd_just_below_the_threshold_takes_linear_work(spark):
     assert set(placed) == set(range(5_000)) and len(placed) < 1.1 * len(variants)
 
 
+def test_a_crowd_of_recombined_passages_sends_few_texts_to_its_tiles(spark, configure, scratch_dir):
+    configure(BROADCAST_LIMIT_SETTING, 2**16)
+    rng, passages = random.Random(4), [prose(200 + number, 6) for number in range(40)]
+    texts = (" ".join(sum(rng.sample(passages, 5), prose(5, 100))) for _ in range(500))
+    values = list(enumerate(texts))
+    result = mark_near_duplicates(documents(spark, values), Similarity(3, 0.85, leaf_size=8))
+    assert_rows(result, compared(values))
+    *_, late = sorted(scratch_dir.glob("tokenloom-blocks-*"), key=lambda path: path.stat().st_mtime)
+    assert spark.read.parquet(f"{late}/data").count() < len(values)
+
+
 def test_exactly_one_whole_row_of_each_component_stays(spark):
     same = " ".join(prose(5, 100))
     values = [(3, same + " end"), (2, same), (2, same), (4, same), (2, same.upper()), (None, same)]

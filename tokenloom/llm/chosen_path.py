@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokenloom.llm import blocking
 from tokenloom.llm.frames import Stored
 from tokenloom.runtime import materialize
 from tokenloom.settings import require_at_least
@@ -28,10 +29,8 @@ SECTION_TOKENS = 48
 SKETCH_TOKENS = TOKENS_PER_NODE * SECTION_TOKENS
 TOKEN_BYTES = 2
 
-# Long texts count as several, so that a block holds about this many shingles at most.
-_BLOCK_SHINGLES = 2**21
-# Leaves that fit along one side of a tile. Larger tiles mean fewer copies of each text.
-_TILE_LEAVES = 8
+# Leaves that fit along one side of a tile. Larger tiles mean fewer copies of each member.
+_TILE_LEAVES = 4
 
 
 @dataclass(frozen=True)
@@ -90,7 +89,7 @@ def grow_trees(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     members = texts.select(
         *carried, F.expr("bigint(NULL) AS parent_load"), F.explode(roots).alias("node")
     )
-    load = f"sum({_weight(similarity.leaf_size)})"
+    load = f"sum({blocking.block_weight(similarity.leaf_size)})"
     took_most = f"{load} > {similarity.dense_share}D * max(parent_load)"
     leaves, dense = [], []
     while True:
@@ -123,7 +122,7 @@ def overlapping_blocks(dense: DataFrame, similarity: Similarity) -> DataFrame:
     The dense nodes of all trees are pooled into crowds, and each crowd is dealt into blocks twice.
     """
     members = dense.groupBy("vertex", "n_shingles").agg(F.min("first_vertex").alias("crowd"))
-    sizes = members.groupBy("crowd").agg(_block_count(similarity.leaf_size).alias("blocks"))
+    sizes = members.groupBy("crowd").agg(blocking.block_count(similarity.leaf_size).alias("blocks"))
     dealt = Stored.of(sizes, "crowds").attach_to(members, "crowd")
     return dealt.selectExpr("*", "explode(array(0, 1)) AS deal").selectExpr(
         "xxhash64(crowd, deal, pmod(xxhash64(vertex, deal), blocks)) AS block", "vertex"
@@ -131,7 +130,7 @@ def overlapping_blocks(dense: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def divided_crowds(dense: DataFrame, components: Stored) -> Stored:
-    """``(crowd, vertex, n_shingles, outside)`` for the dense nodes that are not yet one component.
+    """``(crowd, vertex, n_shingles, component, outside)`` of dense nodes that are not yet one.
 
     Nodes with the same largest component are pooled into a crowd, so the trees do not repeat the
     work. The members of all its other components are ``outside``.
@@ -145,49 +144,15 @@ def divided_crowds(dense: DataFrame, components: Stored) -> Stored:
     )
     divided = Stored.of(largest.where("parts > 1").drop("parts"), "divided-nodes")
     pooled = divided.attach_to(members, "node").selectExpr(
-        "crowd", "vertex", "n_shingles", "component != crowd AS outside"
+        "crowd", "vertex", "n_shingles", "component", "component != crowd AS outside"
     )
     return Stored.of(pooled.distinct(), "crowds")
 
 
 def outsider_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Blocks in which each outsider meets every member of its crowd that it could be linked with.
-
-    ``crowds`` are the rows of ``divided_crowds`` with ``n_shared``, the number of a text's shingles
-    that some other member has too. Two texts have at most the mean of these numbers in common. So
-    at a threshold ``t``, a link needs their *slacks* ``(1 + t) n_shared - 2 t n_shingles`` to add
-    up to zero or more, and one of them must be a *hub*, whose slack is not negative. Texts that
-    only fill in one form are thus never compared, and variants of one original only with that.
-    """
-    above, below = similarity.exact_threshold.as_integer_ratio()
-    slack = f"{above + below} * n_shared - {2 * above} * n_shingles AS slack"
-    members = crowds.where(f"{below} * n_shared >= {above} * n_shingles").selectExpr("*", slack)
-    best = Stored.of(members.groupBy("crowd").agg(F.max("slack").alias("best")), "slacks")
-    viable = best.attach_to(members, "crowd").where("slack + best >= 0")
-    # Outside hubs meet all members. The other outsiders then lack only the inside hubs.
-    sides = """inline(array(
-        struct(xxhash64(crowd, 0) AS grid, outside AND slack >= 0 AS across, true AS down),
-        struct(xxhash64(crowd, 1) AS grid, outside AND slack < 0 AS across,
-               NOT outside AND slack >= 0 AS down)))"""
-    return _tiles(viable.selectExpr("vertex", "n_shingles", sides), similarity)
-
-
-def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Blocks that set the members ``across`` each ``grid`` against those ``down`` it."""
+    """``blocking.outsider_blocks`` for the rows of ``divided_crowds`` with their ``n_shared``."""
     side = _TILE_LEAVES * similarity.leaf_size
-    sizes = members.groupBy("grid").agg(
-        _block_count(side, among="down").alias("height"),
-        _block_count(side, among="across").alias("width"),
-    )
-    sized = Stored.of(sizes.where("height > 0 AND width > 0"), "grids").attach_to(members, "grid")
-    along_rows = sized.where("down").selectExpr(
-        "grid", "vertex", "pmod(xxhash64(vertex), height)", "explode(sequence(0, width - 1))"
-    )
-    along_columns = sized.where("across").selectExpr(
-        "grid", "vertex", "explode(sequence(0, height - 1))", "pmod(xxhash64(vertex), width)"
-    )
-    tiles = along_rows.union(along_columns).toDF("grid", "vertex", "row_no", "column_no")
-    return tiles.selectExpr("xxhash64(grid, row_no, column_no) AS block", "vertex").distinct()
+    return blocking.outsider_blocks(crowds, similarity.exact_threshold, side)
 
 
 def _child() -> Column:
@@ -206,12 +171,3 @@ def _leaf_blocks(members: DataFrame) -> DataFrame:
     distinct = leaves.where("size(vertices) > 1").select("vertices").distinct()
     named = distinct.selectExpr("xxhash64(vertices) AS block", "vertices")
     return named.selectExpr("block", "explode(vertices) AS vertex")
-
-
-def _weight(capacity: int) -> str:
-    """As how many a text counts in a block for ``capacity`` texts. Four always fit."""
-    return f"least(1 + n_shingles * {capacity} div {_BLOCK_SHINGLES}, {capacity // 4})"
-
-
-def _block_count(capacity: int, among: str = "true") -> Column:
-    return F.expr(f"ceil(sum({_weight(capacity)}) FILTER (WHERE {among}) / {capacity})")

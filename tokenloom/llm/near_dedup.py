@@ -3,6 +3,9 @@
 Copies of one text become a single vertex with a minwise sketch. ``chosen_path`` arranges the
 vertices in small blocks. Only the texts in some block are shuffled; each block is compared
 exhaustively on its full shingle sets and returns a spanning forest, never all its pairs.
+
+Where a large crowd does not connect, its members meet as bitmaps, and only those that may still be
+linked get their texts.
 """
 
 from dataclasses import dataclass
@@ -14,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokenloom.llm import chosen_path
+from tokenloom.llm import blocking, chosen_path
 from tokenloom.llm.chosen_path import SKETCH_TOKENS, TOKEN_BYTES, Similarity
 from tokenloom.llm.components import connected_components
 from tokenloom.llm.frames import Stored, temp_name, text_or_empty, text_udf, with_fields
 from tokenloom.llm.kernels.arrays import binary_array, sliced, starts_run, whole_groups
+from tokenloom.llm.kernels.bitmaps import parity_bitmap
 from tokenloom.llm.kernels.shingles import ShingleSets
+from tokenloom.operators.lookup import broadcast_capacity
 from tokenloom.runtime import Batches, map_batches, materialize, spread
 
 DEFAULT_SIMILARITY = Similarity()
@@ -36,7 +41,8 @@ def mark_near_duplicates(
 
     Null, empty and blank texts have no shingles and are linked with nothing. Rows that repeat an id
     are judged each by its own text. A null id names a component only if it has no other. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. Texts of any length count in full; long ones make
+    their blocks smaller.
     """
     grouping = _group(documents, similarity)
     labelled = grouping.verdicts.attach_to(grouping.rows.drop("sketch"), "text_key", "left")
@@ -89,8 +95,10 @@ def _group(documents: DataFrame, similarity: Similarity) -> _Grouping:
         blocks = blocks.union(chosen_path.overlapping_blocks(dense, similarity))
     components = connected_components(compare(blocks))
     if dense is not None and (crowds := chosen_path.divided_crowds(dense, components)).count:
-        measured = _with_shared_counts(contents, texts, similarity, crowds.rows)
-        late = Stored.of(compare(chosen_path.outsider_blocks(measured, similarity)), "links")
+        measured = _with_bounds(contents, texts, similarity, crowds.rows)
+        tiles = chosen_path.outsider_blocks(measured, similarity)
+        plausible = blocking.screen_blocks(tiles, similarity.exact_threshold)
+        late = Stored.of(compare(plausible), "links")
         if late.count:
             components = connected_components(late.rows.union(components.rows))
     return _Grouping(rows, _verdicts(texts, components))
@@ -125,10 +133,10 @@ def _sketch(similarity: Similarity) -> Column:
     return text_udf(sketch_texts, "n_shingles long, sketch binary")("text")
 
 
-def _with_shared_counts(
+def _with_bounds(
     contents: DataFrame, texts: DataFrame, similarity: Similarity, members: DataFrame
 ) -> DataFrame:
-    """Add ``n_shared``: how many shingles of a ``vertex`` another of the ``members`` has too.
+    """Add each member's ``bitmap``, and ``n_shared``: its shingles that another member has too.
 
     Each task merges the sightings of a shingle first, so even the commonest is no hot key.
     """
@@ -141,6 +149,11 @@ def _with_shared_counts(
                 {"shingle": shingles.view(np.int64), "lowest": lowest, "highest": highest}
             )
 
+    def draw_bitmaps(batch: pa.Array) -> pa.Array:
+        sets = ShingleSets.of(batch, similarity.shingle_words)
+        bitmaps = (parity_bitmap(sets.values[start:stop]) for start, stop in pairwise(sets.offsets))
+        return pa.array(bitmaps, pa.binary())
+
     keys = Stored.of(texts.join(members, "vertex", "semi").select("text_key", "vertex"), "members")
     filled = keys.attach_to(contents, "text_key").drop("text_key")
     sightings = map_batches(filled, sight_shingles, "shingle long, lowest long, highest long")
@@ -151,7 +164,8 @@ def _with_shared_counts(
     counted = members.join(private, "vertex", "left").selectExpr(
         *members.columns, "n_shingles - nvl(count, 0) AS n_shared"
     )
-    return materialize(counted, "shared-counts")
+    bitmaps = filled.select("vertex", text_udf(draw_bitmaps, "binary")("text").alias("bitmap"))
+    return materialize(counted.join(bitmaps.distinct(), "vertex"), "bounds")
 
 
 def _links_within(
@@ -161,14 +175,27 @@ def _links_within(
     places = Stored.of(blocks.join(texts.select("vertex", "text_key"), "vertex"), "blocks")
     if not places.count:
         return places.rows.selectExpr("vertex", "vertex AS other")
-    if places.is_small:
-        contents = contents.join(F.broadcast(places.rows.select("text_key")), "text_key", "semi")
-    filled = contents.dropDuplicates(["text_key"]).join(places.rows, "text_key").drop("text_key")
+    wanted = _likely_among(contents, places).dropDuplicates(["text_key"])
+    filled = wanted.join(places.rows, "text_key").drop("text_key")
     ordered = spread(filled, "block").sortWithinPartitions("block", "vertex")
     compare = partial(_compare_blocks, similarity=similarity)
     return map_batches(ordered, compare, "vertex long, other long")
 
 
+def _likely_among(contents: DataFrame, places: Stored) -> DataFrame:
+    """The texts whose key is among the ``places``, and few others, found without a shuffle.
+
+    Keys too many to broadcast are hashed to the bits of a table as large as the limit allows.
+    """
+    if places.is_small:
+        return contents.join(F.broadcast(places.rows.select("text_key")), "text_key", "semi")
+    word = F.pmod(F.xxhash64("text_key"), F.lit(max(broadcast_capacity(contents.sparkSession), 1)))
+    bit = "shiftleft(1L, hash(text_key))"
+    marks = places.rows.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    is_marked = (word == F.col("word")) & F.expr(f"(bits & {bit}) != 0")
+    return contents.join(F.broadcast(marks), is_marked, "semi")
+
+
 def _compare_blocks(batches: Batches, similarity: Similarity) -> Batches:
     threshold = similarity.exact_threshold
     for batch in whole_groups(batches, "block", "text"):
