@@ -1,5 +1,8 @@
 """The recurrent network: its gradients, and its accuracy on invented languages."""
 
+import base64
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -54,6 +57,55 @@ def test_unseen_texts_are_identified_from_all_their_bytes(spark, model):
     assert "Exchange" not in final_plan(identified)
 
 
+def plain_probabilities(network, content):
+    """One byte and one direction at a time, then the windows pooled by their variance."""
+
+    def softsign(values):
+        return values / (1 + abs(values))
+
+    total, data = 0, content.encode()
+    for window in (data[start : start + 64] for start in range(0, len(data), 64)):
+        logits = np.tile(network.bias.T.astype(float), (len(window), 1))
+        for way, places in enumerate([range(len(window)), range(len(window))[::-1]]):
+            state = np.zeros(network.inputs.shape[-1])
+            for place in places:
+                given = network.inputs[:, 257 * way + window[place]]
+                recalled = state @ network.recurrent[:, way]
+                update, reset = 1 + softsign(given[:2] + recalled[:2])
+                state = state + update / 2 * (softsign(given[2] + reset * recalled[2]) - state)
+                logits[place] += network.outputs[way] @ state
+        mean = (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+        total += len(window) * (mean.var() + 1e-6) * mean
+    return total / total.sum()
+
+
+def test_probabilities_equal_those_of_a_plain_network(spark, model):
+    values = list(enumerate(["a", text(1, 40, "aeiбüst"), text(2, 64, ALPHABETS["bb"])[:64]]))
+    expected = [(key, plain_probabilities(model.network, content)) for key, content in values]
+    identified = identify_languages(documents(spark, values), model)
+    assert_rows(identified.select("doc_id", "probabilities"), expected, tolerance=1e-4)
+
+
+def test_other_scripts_and_encoded_data_are_rejected_yet_still_identified(spark, model):
+    encoded = base64.b64encode(random.Random(1).randbytes(600)).decode()
+    foreign = ["Это обычный русский текст", "这是一段普通的中文", "هذا نص عربي عادي", encoded]
+    own = [text(91, 20, ALPHABETS["aa"]), text(92, 20, ALPHABETS["aa"]).title() + " 12 345", "a"]
+    table = documents(spark, list(enumerate(foreign + own)))
+    assert_rows(keep_languages(table, model, min_score=0).select("text"), zip(own))
+    assert identify_languages(table, model).where("lang_pred = 'und'").isEmpty()
+
+
+def test_every_language_is_learned_from_whole_texts_or_the_fit_fails(spark):
+    table = frame(spark, [(text(number, 3), f"l{number}") for number in range(300)], LABELLED)
+    assert len(fit_language_model(table, steps=1).languages) == 300
+    with pytest.raises(ValueError, match="max_windows is too small"):
+        fit_language_model(table, max_windows=1000)
+    one_text = frame(spark, [("ab " * 2_000 + "yz " * 2_000, "aa")], LABELLED)
+    ends = documents(spark, [(1, "ab " * 9), (2, "yz " * 9), (3, "mn " * 9)])
+    kept = keep_languages(ends, fit_language_model(one_text, max_windows=20, steps=1))
+    assert_rows(kept.select("doc_id"), [(1,), (2,)])
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     table = with_clashes(documents(spark, [*ODD_ROWS, (1, "12 + 3 🙂")]), "score", "lang_pred")
     identified = rows(identify_languages(table, model).select("text", "lang_pred", "score"))

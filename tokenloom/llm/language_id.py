@@ -12,55 +12,56 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenloom.llm.frames import temp_name, text_or_empty, text_udf, with_fields
-from tokenloom.llm.kernels import gru
+from tokenloom.llm.kernels import byte_pairs, gru
 from tokenloom.runtime import small_table
 from tokenloom.settings import require_at_least
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.4
+MIN_FAMILIARITY = 0.5
 
-_EXCERPT_BYTES = 8 * gru.WINDOW
+# The fewest windows that a language's share of the sample may have.
+_LANGUAGE_WINDOWS = 10
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the language of each of its classes. Both are empty without labels."""
+    """A trained network, the language of each of its classes, and the byte pairs that they use.
 
-    languages: tuple[str, ...]
-    network: gru.ByteGru | None
+    All are empty without labels.
+    """
+
+    languages: tuple[str, ...] = ()
+    network: gru.ByteGru | None = None
+    known_pairs: np.ndarray | None = None
 
 
 def fit_language_model(
     labelled: DataFrame,
-    max_documents: int = 20_000,
-    max_languages: int = 256,
+    max_windows: int = 20_000,
     units: int = 16,
     steps: int = 300,
     seed: int = 42,
 ) -> LanguageModel:
     """Learn from rows ``(text, lang)``. Those with a null ``lang`` or no letter are left out.
 
-    The sample has one excerpt from each of at most ``max_documents`` distinct texts, in equal
-    shares for the ``max_languages`` commonest languages. It follows from the texts and the seed,
-    not from their order or partitioning. ``units`` is the width of each direction's state.
+    The sample has at most ``max_windows`` windows of 64 bytes, in equal shares for all languages,
+    drawn evenly from the whole length of their distinct texts. It follows from the texts and the
+    seed, not from their order or partitioning. If it has no room for every language, the fit fails
+    with ``ValueError``. ``units`` is the width of each direction's state.
     """
-    require_at_least(
-        1, max_documents=max_documents, max_languages=max_languages, units=units, steps=steps
-    )
+    require_at_least(1, max_windows=max_windows, units=units, steps=steps)
     rows = labelled.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     usable = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    if not counts:
-        return LanguageModel((), None)
-    sample = _sample(usable, dict(counts), max_documents, seed)
+    sample = _sample(usable, max_windows, seed)
     if not len(sample):
-        return LanguageModel((), None)
+        return LanguageModel()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows, owners = gru.byte_windows(sample["excerpt"].combine_chunks())
+    excerpts = sample["excerpt"].combine_chunks()
     rng = np.random.default_rng(seed)
     network = gru.ByteGru.random(units, len(languages), rng)
-    gru.fit(network, windows, labels[owners], steps, rng)
-    return LanguageModel(tuple(languages), network)
+    gru.fit(network, gru.byte_windows(excerpts)[0], labels, steps, rng)
+    return LanguageModel(tuple(languages), network, byte_pairs.known_pairs(excerpts, labels))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -74,7 +75,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     without languages. Texts of any length are read to their end. Repeated rows each get their
     result, no rows give no rows, and input columns named like the results are replaced.
     """
-    return with_fields(documents, _prediction(documents.sparkSession, model))
+    return with_fields(documents, _prediction(documents.sparkSession, model, 0))
 
 
 def keep_languages(
@@ -82,17 +83,20 @@ def keep_languages(
     model: LanguageModel,
     wanted: tuple[str, ...] | None = None,
     min_score: float = MIN_SCORE,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
     """The rows identified as a ``wanted`` language, by default any, with at least ``min_score``.
 
-    Texts without a letter go. A model without languages has no ground to reject any others. All
-    columns stay unchanged.
+    The network must choose one of its languages even for another script or for encoded data. So a
+    text also goes if less than ``min_familiarity`` of its byte pairs are usual in any of them.
+    Texts without a letter go. A model without languages has no ground to reject any others. Texts
+    of any length are read to their end, and all columns stay unchanged.
     """
     if not model.languages:
         return documents.where(_has_letter(text_or_empty()))
-    name = temp_name()
+    spark, name = documents.sparkSession, temp_name()
     found = F.col(name)
-    predicted = documents.withColumn(name, _prediction(documents.sparkSession, model))
+    predicted = documents.withColumn(name, _prediction(spark, model, min_familiarity))
     is_wanted = found["lang_pred"].isin(*(model.languages if wanted is None else wanted))
     return predicted.where(is_wanted & (found["score"] >= min_score)).drop(name)
 
@@ -101,24 +105,42 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _sample(usable: DataFrame, counts: dict[str, int], max_documents: int, seed: int) -> pa.Table:
-    quota = max_documents / len(counts)
-    entries = [{"lang": lang, "rate": min(1.0, quota / count)} for lang, count in counts.items()]
-    rates = small_table(usable.sparkSession, entries, "lang string, rate double")
-    drawn = usable.selectExpr(
-        "lang", "binary(text) AS content", f"shiftrightunsigned(xxhash64({seed}, text), 32) AS draw"
-    )
-    start = f"int(draw % greatest(length(content) - {_EXCERPT_BYTES} + 1, 1)) + 1"
-    excerpts = drawn.join(F.broadcast(rates), "lang").selectExpr(
-        f"draw / {2**32} / rate AS place",
+def _sample(usable: DataFrame, max_windows: int, seed: int) -> pa.Table:
+    """``lang, excerpt``. Every text gives its windows at equal distances from a random start."""
+    texts = usable.selectExpr(
         "lang",
-        f"substring(content, {start}, {_EXCERPT_BYTES}) AS excerpt",
+        "binary(text) AS content",
+        f"ceil(octet_length(text) / {gru.WINDOW}) AS n_windows",
+        f"shiftrightunsigned(xxhash64({seed}, text), 11) / {2**53} AS start",
+    )
+    sizes = texts.drop("content").distinct().groupBy("lang").agg(F.sum("n_windows"))
+    totals = dict(sizes.limit(max_windows // _LANGUAGE_WINDOWS + 1).collect())
+    too_many = ValueError("max_windows is too small to learn all the labelled languages")
+    if len(totals) * _LANGUAGE_WINDOWS > max_windows:
+        raise too_many
+    entries = [
+        {"lang": lang, "distance": max(total * len(totals) / max_windows, 1.0)}
+        for lang, total in totals.items()
+    ]
+    distances = small_table(usable.sparkSession, entries, "lang string, distance double")
+    first_byte = f"int((start + turn) * distance) * {gru.WINDOW} + 1"
+    excerpts = (
+        texts.join(F.broadcast(distances), "lang")
+        .withColumn("n_drawn", F.expr("ceil(n_windows / distance - start)"))
+        .where("n_drawn > 0")
+        .selectExpr("*", "explode(sequence(0, n_drawn - 1)) AS turn")
+        .selectExpr("lang", f"substring(content, {first_byte}, {gru.WINDOW}) AS excerpt")
+        .where("length(excerpt) > 0")
+        .distinct()
     )
-    chosen = excerpts.where("place < 1").distinct()
-    return chosen.orderBy(chosen.columns).limit(max_documents).toArrow()
+    sample = excerpts.orderBy(F.xxhash64("excerpt"), "lang").limit(max_windows).toArrow()
+    if len(sample["lang"].unique()) < len(totals):
+        raise too_many
+    return sample
 
 
-def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
+def _prediction(spark: SparkSession, model: LanguageModel, min_familiarity: float) -> Column:
+    """A text below ``min_familiarity`` is undetermined, like one without a letter."""
     if not model.languages:
         nothing = "CAST(array() AS array<double>) AS probabilities"
         return F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, {nothing})")
@@ -127,6 +149,9 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     def predict_languages(texts: pa.Array) -> pa.Array:
         languages, network = shared.value.languages, shared.value.network
         probabilities = network.pooled_probabilities(texts)
+        if min_familiarity:
+            familiarity = byte_pairs.familiarity(texts, shared.value.known_pairs)
+            probabilities[familiarity < min_familiarity] = 0
         scores = probabilities.max(axis=1)
         best = np.where(scores > 0, probabilities.argmax(axis=1), len(languages))
         listed = pa.FixedSizeListArray.from_arrays(probabilities.ravel(), len(languages))

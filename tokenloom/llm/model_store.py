@@ -23,18 +23,20 @@ _ARRAYS = "arrays.npz"
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, location: str) -> None:
-    """Store the languages and the weights. A model without languages is stored as such."""
+    """Store languages, weights and byte pairs. A model without languages is stored as such."""
     log = CommitLog(spark, location)
     with log.commit(classifier="language", languages=model.languages) as commit:
         if model.network is not None:
-            _write_arrays(spark, commit, model.network._asdict())
+            _write_arrays(spark, commit, model.network._asdict() | {"pairs": model.known_pairs})
 
 
 def load_language_model(spark: SparkSession, location: str) -> LanguageModel:
     """The model last saved at ``location``; ``ValueError`` if that is no language model."""
     commit = _latest(spark, location, "language")
-    languages = tuple(commit.info["languages"])
-    return LanguageModel(languages, ByteGru(**_read_arrays(spark, commit)) if languages else None)
+    if not (languages := tuple(commit.info["languages"])):
+        return LanguageModel()
+    arrays = _read_arrays(spark, commit)
+    return LanguageModel(languages, ByteGru(*map(arrays.get, ByteGru._fields)), arrays["pairs"])
 
 
 def save_toxicity_model(spark: SparkSession, model: ToxicityModel, location: str) -> None:
