@@ -1,6 +1,8 @@
 """The ready-made corpus queries and the pipeline, on the given tables."""
 
+import base64
 import html
+import random
 import re
 import struct
 import zlib
@@ -16,6 +18,7 @@ from tests.support import assert_matches_sql, assert_rows, frame, rows
 from tokenloom.llm import queries, queries_sql
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+FOREIGN = ["Это обычный русский текст", "这是一段普通的中文", "هذا نص عربي عادي"]
 SHORT_ODD_ROWS = [(doc_id, content and content[:9_000]) for doc_id, content in ODD_ROWS]
 
 
@@ -64,16 +67,18 @@ def test_the_main_text_is_that_of_the_article(spark, given_dir):
 
 
 def test_held_out_toxicity_is_predicted(spark, given_dir):
-    labels = dict(given(given_dir, "labels", "doc_id", "toxic"))
-    scored = rows(queries.toxicity(spark, str(given_dir)))
-    right = []
+    # The smaller folders hold out too few toxic documents to measure a recall.
+    folder = given_dir.with_name("sf0.1")
+    labels = dict(given(folder, "labels", "doc_id", "toxic"))
+    scored = rows(queries.toxicity(spark, str(folder)))
+    right = {0: [], 1: []}
     for doc_id, held_out, score, predicted in scored:
         assert held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
         if held_out and labels.get(doc_id) is not None:
-            right.append(predicted == labels[doc_id])
-    assert len(scored) == len(given(given_dir, "documents", "doc_id"))
-    assert sum(right) >= 0.9 * len(right)
+            right[labels[doc_id]].append(predicted == labels[doc_id])
+    assert len(scored) == len(given(folder, "documents", "doc_id"))
+    assert sum(right[1]) >= 0.9 * len(right[1]) > 0 and sum(right[0]) >= 0.98 * len(right[0])
 
 
 def test_held_out_languages_are_predicted(spark, given_dir):
@@ -121,6 +126,7 @@ def test_the_pipeline_removes_what_is_planted_and_keeps_the_rest(
     clean, copied, edited = (" ".join(words[start::3][:200]) for start in range(3))
     quoted = max((content for (content,) in given(given_dir, "benchmark", "text")), key=len)
     planted = [clean, "12 34 ?", copied, copied, edited, f"{edited} and more", quoted]
+    planted += [*FOREIGN, base64.b64encode(random.Random(1).randbytes(600)).decode()]
     folder = with_documents(given_dir, tmp_path, enumerate(planted, 10**9))
     kept = [doc_id for doc_id, *_ in rows(corpus_pipeline.run(spark, folder))]
     assert sorted(doc_id - 10**9 for doc_id in kept if doc_id >= 10**9) == [0, 3, 4]
@@ -141,6 +147,16 @@ def test_a_filtering_stage_takes_odd_rows_and_columns(spark, given_dir, name, co
     assert len(rows(kept)) == count and set(rows(kept)) <= set(rows(table))
 
 
+def test_the_trained_language_stage_takes_odd_rows_and_keeps_prose(spark, given_dir):
+    prose = given(given_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")
+    table = frame(spark, prose + [(*row, None, None, None) for row in ODD_ROWS], DOCUMENTS)
+    table = with_clashes(table, "score", "lang_pred")
+    kept = rows(corpus_pipeline.keep_identified_languages(spark, table, str(given_dir)))
+    assert set(kept) <= set(rows(table))
+    assert sum(row[2] is not None for row in kept) >= 0.98 * len(prose)
+    assert not {None, "", " \t\r\n ", "x" * 5_000} & {row[1] for row in kept}
+
+
 def test_the_last_stage_takes_odd_rows_and_columns(spark, given_dir):
     table = frame(spark, [(*row, None, None, None) for row in ODD_ROWS], DOCUMENTS)
     encoded = corpus_pipeline.encode(spark, with_clashes(table, "n_tokens"), str(given_dir))

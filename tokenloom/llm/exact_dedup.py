@@ -36,7 +36,8 @@ def mark_copies(documents: DataFrame, **options) -> DataFrame:
 
     Texts are equal if their bytes are, and null counts as empty. Of equal texts exactly one row is
     kept, one with the largest ``doc_id``, also if that row is repeated. A null id ranks below all
-    others. Other columns are ignored, and no rows give no rows. ``options`` go to ``build_index``.
+    others. Texts of any length are compared to their end. Other columns are ignored, and no rows
+    give no rows. ``options`` go to ``build_index``.
     """
     index = build_index(documents.select("doc_id", "text"), **options)
     verdicts = index.settle(index.entries)
