@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. The first four return rows of ``docs`` with every column
-as it was, whatever the columns are called. All accept nulls, repeated rows and an empty table.
+as it was, whatever the columns are called. All accept nulls, repeated rows and an empty table, and
+read texts of any length to their end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,31 +19,35 @@ from tokenloom.runtime import scratch_folder, scratch_scope
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those that fit none of the languages in ``docs.lang``.
 
-    A row whose own ``lang`` is null is judged like any other.
+    Other scripts and encoded data fit none. A row whose own ``lang`` is null is judged like any
+    other, and a very long text by all its bytes.
     """
     return keep_languages(on_all_cores(docs), fit_language_model(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep one row with the largest id. Null counts as empty."""
+    """Of identical texts, however long, keep one row with the largest id. Null is empty."""
     return drop_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% similarity of five-word shingles, keep one row with the smallest id.
 
-    Texts without words all stay.
+    Texts without words all stay. A very long text counts with all its shingles.
     """
     return drop_near_duplicates(on_all_cores(docs))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts of which a twentieth or more is quoted from the table ``benchmark``."""
+    """Drop texts of which a twentieth or more is quoted from the table ``benchmark``.
+
+    Null and empty texts stay. The share is that of all words, however long the text.
+    """
     return drop_contaminated(on_all_cores(docs), read(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text, null as empty, into ``packed_ids``: little-endian 32-bit integers.
+    """Encode each whole text, null as empty, into ``packed_ids``: little-endian 32-bit integers.
 
     Beside them stand ``doc_id``, ``n_tokens``, and digests of the ids and of what they decode to.
     """
