@@ -73,7 +73,7 @@ FROM sets
 JOIN (SELECT row_no, min(reached_id) AS component_id FROM reach GROUP BY row_no) USING (row_no)
 """
 NEAR_DUPLICATE_GROUPS_SQL = _LINKED_GROUPS.format(percent=85)
-SIMILAR_GROUPS_SQL = _LINKED_GROUPS.format(percent=90)
+SIMILAR_GROUPS_SQL = f"SELECT * EXCLUDE (kept) FROM ({_LINKED_GROUPS.format(percent=90)})"
 
 FILTER_STEPS_SQL = r"""
 WITH RECURSIVE orders(filter_order) AS (
