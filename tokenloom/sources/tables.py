@@ -50,4 +50,7 @@ def conform(stored: DataFrame, schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
     if missing := [name for name in declared.names if name not in stored.columns]:
         raise ValueError(f"the input lacks the columns {', '.join(missing)}")
-    return stored.to(declared)
+    chosen = stored.select(*declared.names)
+    # Even where no type changes, `to` copies each list by a lambda, which Spark does not compile.
+    has_types = chosen.schema.simpleString() == declared.simpleString()
+    return chosen if has_types else chosen.to(declared)
