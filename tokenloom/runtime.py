@@ -24,6 +24,9 @@ from tokenloom.settings import require_at_least
 
 Batches = Iterator[pa.RecordBatch]
 
+# A table of this size does not hold up a job even if all of it goes to one task.
+ONE_TASK_BYTES = 64 * 2**20
+
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -71,7 +74,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread_distinct(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row for each value of ``keys``, spread like ``spread`` does, in a single shuffle."""
+    """One row for each value of ``keys``, spread over the cores in a single shuffle.
+
+    Each task merges its own copies of a row first, so no key is hot. A table that one task could
+    hold needs no such step, but a fixed number of partitions, for the reason given in ``spread``.
+    """
+    if rows.isStreaming or estimated_bytes(rows) > ONE_TASK_BYTES:
+        return rows.dropDuplicates(list(keys))
     return rows.repartition(task_count(rows.sparkSession), *keys).dropDuplicates(list(keys))
 
 
