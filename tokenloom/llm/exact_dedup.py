@@ -6,27 +6,26 @@ buckets of one key range, chains the different texts that share a key by compari
 writes the *entries*. No split can divide the copies of one text, so a bucket that stays overfull
 gets overflow pages with other owners, and only the first record of each page is compared again.
 
-Everything runs in the JVM, and the texts are shuffled once.
+Everything runs in the JVM, the splitting too, and the texts are shuffled once.
 """
 
-import json
 import math
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenloom.llm.frames import text_or_empty
-from tokenloom.runtime import materialize, scratch_location, task_count
+from tokenloom.operators.lookup import Lookup
+from tokenloom.runtime import materialize_measured, scratch_location, task_count
 from tokenloom.settings import require_at_least
 
-# The directory has at most 2^MAX_DEPTH slots, which bounds what is collected and broadcast.
-MAX_DEPTH = 20
+# A directory of this depth is small enough to broadcast, and has buckets for 128 TiB of text.
+MAX_DEPTH = 21
 BUCKET_BYTES = 128 * 2**20
 
-_BUCKETS = "array<struct<depth:int,prefix:long,pages:int>>"
 _ROW_BYTES = 64
+_SLOT_BYTES = 24
 # Doublings beyond those that evenly spread keys need. They isolate the heavy keys.
 _SPARE_DEPTH = 4
 
@@ -94,13 +93,17 @@ def build_index(
     location: str | None = None,
     bucket_bytes: int = BUCKET_BYTES,
     key_bits: int = 64,
+    max_depth: int = MAX_DEPTH,
 ) -> HashIndex:
     """Write the index of ``documents`` to the new folder ``location``, or to scratch space.
 
     A bucket holds at most ``bucket_bytes``, and less if there would be fewer buckets than tasks.
-    Fewer ``key_bits`` make the chains longer and leave the verdicts as they are.
+    The directory doubles up to ``2 ** max_depth`` slots. Fewer ``key_bits`` make the chains longer,
+    and a lower depth makes more buckets overflow; both leave the verdicts as they are.
     """
     require_at_least(1, bucket_bytes=bucket_bytes, key_bits=key_bits)
+    if not 1 <= max_depth <= 31:
+        raise ValueError("max_depth must lie between 1 and 31")
     spark = documents.sparkSession
     location = location or scratch_location(spark, "hash-index")
     fields = [f"c{place}" for place in range(len(documents.columns))]
@@ -113,63 +116,63 @@ def build_index(
     )
 
     load = F.sum(F.length(content).cast("long") + _ROW_BYTES).alias("load")
-    census = materialize(rows.groupBy(_prefix(MAX_DEPTH).alias("cell")).agg(load), "key-census")
-    total = census.agg(F.sum("load")).first()[0] or 1
+    cells = rows.groupBy(F.expr(_prefix(max_depth)).alias("cell")).agg(load)
+    census, (total,) = materialize_measured(cells, "key-census", "nvl(sum(load), 1)")
     owners = max(task_count(spark), math.ceil(total / bucket_bytes))
-    capacity = math.ceil(total / owners / 2)
-    buckets = split_buckets(*_loads(census, owners), capacity)
-    depth = max(bucket["depth"] for bucket in buckets)
-
-    listed = F.from_json(F.lit(json.dumps(buckets)), _BUCKETS)
-    first_slot = f"shiftleft(prefix, {depth} - depth)"
-    slots = spark.range(1, numPartitions=1).select(F.inline(listed)).selectExpr(
-        f"explode(sequence({first_slot}, shiftleft(prefix + 1, {depth} - depth) - 1)) AS slot",
-        "depth AS local_depth",
-        f"shiftright({first_slot} * {owners}, {depth}) AS home",
-        "pages",
+    deepest = min(max_depth, (2 * owners).bit_length() + _SPARE_DEPTH)
+    loads = census.withColumn("cell", F.shiftright("cell", max_depth - deepest))
+    buckets, (depth, most_pages) = materialize_measured(
+        split_buckets(loads, deepest, capacity=math.ceil(total / owners / 2)),
+        "buckets",
+        "nvl(max(depth), 1)",
+        "nvl(max(pages), 1)",
     )
-    directory = _store(slots, f"{location}/directory")
+    directory = _store(_slots(buckets, depth, owners), f"{location}/directory")
 
+    by_slot = Lookup.sized(directory, "slot", 2**depth, _SLOT_BYTES)
     page = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.col("pages"))
-    routed = rows.join(F.broadcast(directory), _prefix(depth) == F.col("slot"), "left").select(
+    routed = by_slot.join(rows, _prefix(depth), ["doc_id"]).select(
         ((F.col("home") + page) % owners).cast("int").alias("owner"),
         F.expr("pages > 1 AS overflows"),
         *rows.columns,
     )
     owned = routed.repartitionById(owners, "owner")
     entries = _store(_chain(owned, content), f"{location}/entries")
-    has_overflow = any(bucket["pages"] > 1 for bucket in buckets)
-    return HashIndex(directory, entries, field_of["text"], has_overflow)
+    return HashIndex(directory, entries, field_of["text"], most_pages > 1)
 
 
-def split_buckets(loads: dict[int, int], max_depth: int, capacity: int) -> list[dict[str, int]]:
-    """The ``depth``, ``prefix`` and ``pages`` of each bucket, from the loads of key prefixes.
+def split_buckets(loads: DataFrame, max_depth: int, capacity: int) -> DataFrame:
+    """The ``depth``, ``prefix`` and ``pages`` of each bucket, from rows ``(cell, load)``.
 
-    ``loads`` is keyed by prefixes of ``max_depth`` bits, where the splitting ends.
+    A cell is a key prefix of ``max_depth`` bits, where the splitting ends. The index begins with
+    two buckets. A prefix is overfull only if all shorter ones are, so every doubling is decided in
+    one pass: the buckets are those halves of overfull prefixes that need not, or cannot, split.
     """
-    directory = [(0, 0)]
-    for depth in range(max_depth + 1):
-        held = Counter()
-        for prefix, load in loads.items():
-            held[directory[prefix >> (max_depth - depth)]] += load
-        overfull = {bucket for bucket, load in held.items() if load > capacity}
-        if not overfull or depth == max_depth:
-            break
-        directory = [
-            (depth + 1, slot) if directory[slot // 2] in overfull else directory[slot // 2]
-            for slot in range(2 * len(directory))
-        ]
-    return [
-        {"depth": depth, "prefix": prefix, "pages": math.ceil(held[depth, prefix] / capacity) or 1}
-        for depth, prefix in dict.fromkeys(directory)
-    ]
-
-
-def _loads(census: DataFrame, owners: int) -> tuple[dict[int, int], int]:
-    """The bytes under each key prefix, and the length of these prefixes."""
-    depth = min(MAX_DEPTH, (2 * owners).bit_length() + _SPARE_DEPTH)
-    prefixes = census.groupBy(F.shiftright("cell", MAX_DEPTH - depth))
-    return dict(prefixes.sum("load").collect()), depth
+    prefix = f"shiftright(cell, {max_depth} - depth)"
+    upper = f"sum(load * bit_get(cell, {max_depth - 1} - depth))"
+    halves = """inline(array(
+        struct(2 * prefix AS prefix, load - upper AS load),
+        struct(2 * prefix + 1 AS prefix, upper AS load)))"""
+    return (
+        loads.selectExpr("*", f"explode(sequence(0, {max_depth - 1})) AS depth")
+        .groupBy("depth", F.expr(prefix).alias("prefix"))
+        .agg(F.expr(upper).alias("upper"), F.sum("load").alias("load"))
+        .where(f"depth = 0 OR load > {capacity}")
+        .selectExpr("depth + 1 AS depth", halves)
+        .where(f"depth = {max_depth} OR load <= {capacity}")
+        .selectExpr("depth", "prefix", f"int(greatest(ceil(load / {capacity}), 1)) AS pages")
+    )
+
+
+def _slots(buckets: DataFrame, depth: int, owners: int) -> DataFrame:
+    """The directory: for each prefix of ``depth`` bits, its bucket's first owner and its pages."""
+    first_slot = f"shiftleft(prefix, {depth} - depth)"
+    return buckets.selectExpr(
+        f"explode(sequence({first_slot}, shiftleft(prefix + 1, {depth} - depth) - 1)) AS slot",
+        "depth AS local_depth",
+        f"shiftright({first_slot} * {owners}, {depth}) AS home",
+        "pages",
+    )
 
 
 def _chain(owned: DataFrame, content: Column) -> DataFrame:
@@ -196,9 +199,8 @@ def _content(text_field: str) -> Column:
     return text_or_empty(f"record.{text_field}").cast("binary")
 
 
-def _prefix(bits: int) -> Column:
-    # In two steps, because the JVM takes a shift by 64 as one by 0.
-    return F.shiftrightunsigned(F.shiftrightunsigned("key", 1), 63 - bits)
+def _prefix(bits: int) -> str:
+    return f"shiftrightunsigned(key, {64 - bits})"
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
