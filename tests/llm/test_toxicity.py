@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,13 @@ import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_rows, final_plan, frame, rows
+from tokenloom.llm import toxicity
 from tokenloom.llm.kernels import abuse
 from tokenloom.llm.kernels.abuse import Lexicon, dense_features
 from tokenloom.llm.model_store import load_language_model, load_toxicity_model, save_toxicity_model
 from tokenloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tokenloom.operators.lookup import BROADCAST_LIMIT_SETTING
+from tokenloom.runtime import materialize
 
 VOCABULARY = prose(0, 300)
 INVENTED_ABUSE = ["zorgle", "zorgles", "vrumpy"]
@@ -110,6 +113,40 @@ def test_scores_equal_plain_features_a_tree_walk_and_interpolation(spark, model,
     assert_rows(score_toxicity(documents(spark, values), model), expected)
 
 
+def pool_adjacent_violators(points):
+    """By score, the closest rising fit to ``(score, label, weight)``."""
+
+    def mean(pool):
+        return sum(label * weight for _, label, weight in pool) / sum(point[2] for point in pool)
+
+    pools = []
+    for _, ties in groupby(sorted(points), key=lambda point: point[0]):
+        pools.append(list(ties))
+        while len(pools) > 1 and mean(pools[-2]) > mean(pools[-1]):
+            pools[-2:] = [pools[-2] + pools[-1]]
+    return {score: mean(pool) for pool in pools for score, _, _ in pool}
+
+
+def test_the_calibration_equals_pooling_adjacent_violators(spark, monkeypatch):
+    tables = {}
+
+    def recording(table, purpose):
+        return tables.setdefault(purpose, materialize(table, purpose))
+
+    monkeypatch.setattr(toxicity, "materialize", recording)
+    # Every seventh label is wrong, so that the scores of the trees are out of order.
+    labels = [(number, int((number % 4 == 0) != (number % 7 == 0))) for number in range(300)]
+    table = documents(spark, list(map(message, range(300))))
+    fitted = fit_toxicity_model(table, frame(spark, labels, LABELS), tree_count=2)
+    unseen = tables["toxicity-features"].where("fold = 4").collect()
+    points = [(fitted.trees.predictProbability(row.features)[1], row.label, 1) for row in unseen]
+    prior = [(step / 20, step / 20, 4 / 21) for step in range(21)]
+    expected = pool_adjacent_violators(points + prior)
+    curve = fitted.calibration.boundaries.toArray(), fitted.calibration.predictions.toArray()
+    assert len(set(expected.values())) < len(expected)
+    assert np.interp(list(expected), *curve) == pytest.approx(list(expected.values()))
+
+
 def test_a_lexicon_beyond_the_broadcast_limit_is_refused_and_not_cut(spark, configure):
     configure(BROADCAST_LIMIT_SETTING, 128)
     labels = frame(spark, [(number, int(number % 4 == 0)) for number in range(100)], LABELS)
