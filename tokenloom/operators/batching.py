@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tokenloom.operators.copies import thin_copies
 from tokenloom.operators.lookup import Lookup
 from tokenloom.operators.numbering import ROW_IN_TASK, sum_of_earlier
 from tokenloom.operators.windows import sliding_windows
@@ -67,7 +68,7 @@ def batch_by_example_id(examples: DataFrame, batch_size: int = STORED_BATCH_SIZE
     """Each example once, with its ``batch_no`` in its ``shard_id`` by ascending ``example_id``.
 
     Where each span of ids starts is a prefix sum over counts of the keys alone, so the features are
-    shuffled once and nothing is stored on the way.
+    shuffled once and nothing is stored on the way. Copies are thinned out before that shuffle.
     """
     require_at_least(1, batch_size=batch_size)
     span_keys, range_keys = ["shard_id", "_id_span"], ["shard_id", "_range"]
@@ -83,7 +84,8 @@ def batch_by_example_id(examples: DataFrame, batch_size: int = STORED_BATCH_SIZE
     )
     in_span = F.row_number().over(Window.partitionBy(*span_keys).orderBy("example_id"))
     return (
-        spanned.repartition(*span_keys)
+        thin_copies(spanned, "shard_id", "example_id")
+        .repartition(*span_keys)
         .dropDuplicates([*span_keys, "example_id"])
         .withColumn("_in_span", in_span - 1)
         .join(starts, span_keys, "left")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tokenloom.functions.arrays import absolute_sum, all_finite, finite_or_null
 from tokenloom.functions.vectors import dense_one_hot, one_hot
+from tokenloom.operators.copies import each_once
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 
 PROBLEMS = ("bad_width", "bad_value", "bad_label")
@@ -34,7 +35,7 @@ def example_problem(fmt: ExampleFormat = DEFAULT_FORMAT) -> Column:
 
 def distinct_examples(examples: DataFrame) -> DataFrame:
     """Each ``example_id`` once."""
-    return examples.dropDuplicates(["example_id"])
+    return each_once(examples, "example_id")
 
 
 def valid_examples(examples: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> DataFrame:

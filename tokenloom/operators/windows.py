@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions.arrays import all_token_ids
+from tokenloom.operators.copies import each_once
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat, require_at_least
 
 
 def usable_sequences(sequences: DataFrame) -> DataFrame:
     """Each ``seq_id`` once, unless its ``tokens`` is null or holds a null or negative id."""
-    return sequences.where(all_token_ids(F.col("tokens"))).dropDuplicates(["seq_id"])
+    return each_once(sequences.where(all_token_ids(F.col("tokens"))), "seq_id")
 
 
 def sliding_windows(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tokenloom.model.network import Model
+from tokenloom.operators.copies import each_once
 from tokenloom.operators.embeddings import Embeddings
 from tokenloom.operators.evaluation import fit_totals, score_examples
 from tokenloom.operators.examples import distinct_examples, is_valid
@@ -19,7 +20,7 @@ from tokenloom.streaming.sinks import start_upserts
 def monitor_loss(log: DataFrame, location: str, available_now: bool = False) -> StreamingQuery:
     """Per run and minute of a streamed step log: its entries, retries, loss and any divergence."""
     minutes = (
-        log.dropDuplicates(ENTRY_KEYS)
+        each_once(log, *ENTRY_KEYS)
         .groupBy("run_id", _period_start("finished_at", "1 minute").alias("minute_start"))
         .agg(
             F.expr("count(*) AS n_steps"),
