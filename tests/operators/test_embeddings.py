@@ -1,4 +1,5 @@
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,26 @@ def test_the_first_good_line_of_an_id_wins(spark):
         embedding_file.load_vectors(lines, width=2, strict=True)
 
 
+def test_every_short_vector_is_read_as_python_reads_its_items(spark):
+    def parsed(items):
+        try:
+            vector = [float(item) for item in items.split(" ") if item]
+        except ValueError:
+            return "bad_number", None
+        return (None, vector) if len(vector) == 2 else ("bad_width", None)
+
+    bodies = ["".join(chars) for size in range(6) for chars in product("1.e- d", repeat=size)]
+    lines = frame(spark, enumerate(f"7,a,[{items}]" for items in bodies), FILE)
+    found = embedding_file.parse_lines(lines, width=2).select("line_no", "problem", "vector")
+    assert_rows(found, [(number, *parsed(items)) for number, items in enumerate(bodies)])
+
+
+def test_a_very_wide_vector_is_checked_to_its_end(spark):
+    texts = [f"7,a,[{'-0.5e1 ' * 49_999}{last}]" for last in ("2", "2f", "1e999", "2\n")]
+    found = embedding_file.parse_lines(frame(spark, enumerate(texts), FILE), width=50_000)
+    assert_rows(found.select("line_no", "problem"), enumerate([None, *["bad_number"] * 3]))
+
+
 @pytest.mark.parametrize(("limit", "join"), [(2**28, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_features_are_the_same_with_and_without_a_broadcast(spark, configure, limit, join):
     configure(lookup.BROADCAST_LIMIT_SETTING, limit)
