@@ -113,6 +113,22 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     members, pairs = similar_pairs(documents(spark, list(enumerate(texts))), CRAMPED)
     assert_rows(pairs, expected)
     assert_rows(members.groupBy("class_id").count(), Counter(map(texts.index, texts)).items())
+    linked = {ends for one, other, _ in expected for ends in [(one, other), (other, one)]}
+    classes = list(map(texts.index, texts))
+    counts = [sum(one == other or (one, other) in linked for other in classes) for one in classes]
+    assert_rows(members.selectExpr("doc_id", "n_links + 1"), enumerate(counts))
+
+
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_links_are_counted_for_odd_rows_and_not_along_chains(spark, configure, can_broadcast):
+    if not can_broadcast:
+        configure(BROADCAST_LIMIT_SETTING, 0)
+    first, middle, last = (" ".join(prose(4, 110)[start : start + 100]) for start in (0, 4, 8))
+    counted = [(1, first, 2), (1, first, 2), (None, middle, 3), (1, last, 1), (2, "alone", 0)]
+    counted += [(3, None, 0), (4, "", 0), (5, "", 0), (6, "Two words", 1), (7, "two\twords", 1)]
+    table = with_clashes(documents(spark, [row[:2] for row in counted]), "size", "n_links")
+    members, _ = similar_pairs(table, STANDARD)
+    assert_rows(members.select("doc_id", "n_links"), [row[::2] for row in counted])
 
 
 @pytest.mark.parametrize("values", [[], [(1, None), (2, ""), (3, " ")]])

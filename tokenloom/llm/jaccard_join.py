@@ -74,7 +74,12 @@ DEFAULT_JOIN = JoinSettings()
 
 
 class SimilarPairs(NamedTuple):
-    """``members(doc_id, n_shingles, class_id)`` and ``pairs(class_id, other_id, similarity)``."""
+    """The result of ``similar_pairs``.
+
+    Attributes:
+        members: ``doc_id, n_shingles, class_id, n_links`` of every input row.
+        pairs: ``class_id, other_id, similarity`` of every two linked classes.
+    """
 
     members: DataFrame
     pairs: DataFrame
@@ -107,19 +112,30 @@ def similar_groups(documents: DataFrame, settings: JoinSettings = DEFAULT_JOIN)
 def similar_pairs(documents: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> SimilarPairs:
     """Every link between two different texts, once, and the class of copies that each row is in.
 
-    A class is named by its smallest id. Odd rows are treated as in ``similar_groups``, which is the
-    one to use on large groups of near copies: their links number the square of their texts.
+    A class is named by its smallest id. ``n_links`` counts the other rows that a row is linked with,
+    its copies included. It follows from the sizes of the classes, so copies never become pairs.
+
+    Odd rows are treated as in ``similar_groups``, which is the one to use on large groups of near
+    copies: their links number the square of their texts.
     """
     join = _Join(documents, settings)
+    sizes = join.rows.groupBy("text_key").agg(F.count("*").alias("size"))
     named = join.texts.select("text_key", "vertex", "n_shingles").join(join.keys, "text_key")
-    names = Lookup.stored(named.select("vertex", "first_id"), "vertex")
-    pairs = names.join(join.all_links(), "vertex", ["other"]).withColumnRenamed("first_id", "one")
-    pairs = names.join(pairs, "other", ["vertex"]).selectExpr(
-        "sort_array(array(one, first_id)) AS ids", "similarity"
+    named = named.join(sizes, "text_key")
+    names = Lookup.stored(named.selectExpr("vertex", "(first_id, size) AS two"), "vertex", 16)
+    links = names.join(join.all_links(), "vertex", ["other"]).withColumnRenamed("two", "one")
+    links = names.join(links, "other", ["vertex"])
+    ends = links.selectExpr("stack(2, vertex, two.size, other, one.size) AS (vertex, size)")
+    partners = ends.groupBy("vertex").agg(F.sum("size").alias("n_partners"))
+    classes = named.join(partners, "vertex", "left").selectExpr(
+        "text_key",
+        "n_shingles",
+        "first_id AS label",
+        "if(n_shingles = 0, 0, size - 1 + nvl(n_partners, 0)) AS n_links",
     )
-    classes = named.selectExpr("text_key", "n_shingles", "first_id AS label")
+    pairs = links.selectExpr("sort_array(array(one.first_id, two.first_id)) AS ids", "similarity")
     return SimilarPairs(
-        join.label_rows(classes, "class_id"),
+        join.label_rows(classes, "class_id", "n_links"),
         pairs.selectExpr("ids[0] AS class_id", "ids[1] AS other_id", "similarity"),
     )
 
@@ -165,11 +181,11 @@ class _Join:
         links = self._links(small.unionByName(self._tiles(large)), spanning=False)
         return materialize(links.distinct(), "links")
 
-    def label_rows(self, labelled: DataFrame, name: str) -> DataFrame:
+    def label_rows(self, labelled: DataFrame, name: str, *others: str) -> DataFrame:
         """Give each row the ``label`` of its text. Without shingles, a row is its own label."""
         by_text = Lookup(materialize(labelled, "text-labels"), "text_key", value_bytes=32)
         return by_text.join(self.rows, "text_key", ["doc_id"]).selectExpr(
-            "doc_id", "n_shingles", f"if(n_shingles = 0, doc_id, label) AS {name}"
+            "doc_id", "n_shingles", f"if(n_shingles = 0, doc_id, label) AS {name}", *others
         )
 
     def _index(self, contents: DataFrame) -> tuple[DataFrame, DataFrame]:
