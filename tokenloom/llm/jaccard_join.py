@@ -112,8 +112,8 @@ def similar_groups(documents: DataFrame, settings: JoinSettings = DEFAULT_JOIN)
 def similar_pairs(documents: DataFrame, settings: JoinSettings = DEFAULT_JOIN) -> SimilarPairs:
     """Every link between two different texts, once, and the class of copies that each row is in.
 
-    A class is named by its smallest id. ``n_links`` counts the other rows that a row is linked with,
-    its copies included. It follows from the sizes of the classes, so copies never become pairs.
+    A class is named by its smallest id. ``n_links`` counts the other rows that a row is linked
+    with, its copies included. It follows from the classes' sizes, so copies never become pairs.
 
     Odd rows are treated as in ``similar_groups``, which is the one to use on large groups of near
     copies: their links number the square of their texts.
