@@ -31,6 +31,12 @@ def test_the_corpus_is_scanned_and_shuffled_once(spark, configure, data_dir, que
     assert re.sub(r"#\d+L?", "", columns) == "file_id,line_no,line_text"
 
 
+@pytest.mark.parametrize("query", [text.sentence_split, text.tokenize_words])
+def test_whole_sentences_take_one_carry_join(spark, data_dir, query):
+    plan = final_plan(query(spark, data_dir))
+    assert plan.count("Join") == 1 and "Union" not in plan
+
+
 def test_the_total_of_frequent_contexts_reuses_their_sketches(spark, data_dir):
     assert "ReusedExchange [task#" in final_plan(corpus.approx_frequent_contexts(spark, data_dir))
 

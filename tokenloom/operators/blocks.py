@@ -1,7 +1,7 @@
 """Order-dependent work on files of any size, without giving a file to one task.
 
 A file's short lines are gathered, and its long lines cut, into blocks of a bounded number of bytes.
-That is the only shuffle of the text.
+That is the only shuffle of the text, unless a job has to assemble whole sentences.
 What a block needs to know about everything before it, its *carry*, is computed from one small
 summary per block. In a corpus so large that even a file's summaries could be too many for one
 task, they are merged within spans of blocks first and then over the spans.

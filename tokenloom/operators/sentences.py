@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenloom.functions import text
-from tokenloom.operators.blocks import BLOCK_KEYS, explode_pieces, line_blocks, with_carry
+from tokenloom.operators.blocks import BLOCK_KEYS, line_blocks, with_carry
 from tokenloom.operators.numbering import sum_of_earlier
 
 SENTENCE_KEYS = ["file_id", "sent_idx"]
@@ -26,30 +26,43 @@ def split_sentences(lines: DataFrame) -> DataFrame:
 
 
 def split_pieces(lines: DataFrame) -> DataFrame:
-    """``split_sentences`` with the blank pieces too, whose ``sentence`` is empty."""
-    pieces = numbered_pieces(lines)
-    inner = pieces.where("is_whole").select(*SENTENCE_KEYS, "piece", "is_closed")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
-    at_borders = (
-        pieces.where("NOT is_whole")
-        .groupBy(*SENTENCE_KEYS)
-        .agg(F.array_join(in_order, " ").alias("piece"), F.max("is_closed").alias("is_closed"))
+    """``split_sentences`` with the blank pieces too, whose ``sentence`` is empty.
+
+    Each block is cut once and passed on in two rows at most: all its closed pieces, and the open
+    one. Open pieces meet the closed ones whose first they begin, so a task holds one sentence and
+    one block at a time.
+    """
+    sides = """inline(array(
+        struct(carry AS first_idx, slice(pieces, 1, n_marks) AS pieces, true AS is_closed),
+        struct(carry + n_marks AS first_idx, slice(pieces, -1, 1) AS pieces, false AS is_closed)
+    ))"""
+    first = "array_join(slice(pieces, 1, n_blocks), ' ')"
+    mended = f"array_prepend(slice(pieces, n_blocks + 1, size(pieces)), {first})"
+    return (
+        numbered_blocks(lines)
+        .selectExpr("file_id", "block", sides)
+        .where("size(pieces) > 0")
+        .groupBy("file_id", "first_idx")
+        .agg(
+            F.expr("flatten(sort_array(collect_list(struct(block, pieces))).pieces) AS pieces"),
+            F.expr("int(count(*)) AS n_blocks"),
+            F.expr("any(is_closed) AS is_closed"),
+        )
+        .selectExpr("*", f"posexplode({mended}) AS (place, piece)")
+        .selectExpr(
+            "file_id", "first_idx + place AS sent_idx", "trim(piece) AS sentence", "is_closed"
+        )
     )
-    both = inner.unionByName(at_borders)
-    return both.select(*SENTENCE_KEYS, F.trim("piece").alias("sentence"), "is_closed")
 
 
-def numbered_pieces(lines: DataFrame) -> DataFrame:
-    """``explode_pieces`` with ``sent_idx``, and ``is_whole`` if a block holds both its marks."""
-    numbered = with_carry(
+def numbered_blocks(lines: DataFrame) -> DataFrame:
+    """``line_blocks`` with the ``sent_idx`` of each block's first piece as its ``carry``."""
+    return with_carry(
         line_blocks(lines),
         lambda rows: rows.selectExpr(*BLOCK_KEYS, "n_marks AS summary"),
         lambda ordered: sum_of_earlier("summary", ordered),
         operator.add,
     )
-    return explode_pieces(numbered).selectExpr(
-        "*", "carry + piece_idx AS sent_idx", "piece_idx > 0 AND is_closed AS is_whole"
-    )
 
 
 def stitch_documents(documents: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tokenloom.functions.text import has_words, words
 from tokenloom.functions.tokenizer import encode_words, vocabulary_of
 from tokenloom.operators.blocks import BLOCK_KEYS, explode_pieces, line_blocks, with_carry
 from tokenloom.operators.numbering import sum_of_earlier
-from tokenloom.operators.sentences import SENTENCE_KEYS, numbered_pieces
+from tokenloom.operators.sentences import SENTENCE_KEYS, numbered_blocks
 from tokenloom.operators.windows import sliding_windows
 from tokenloom.settings import DEFAULT_FORMAT, ExampleFormat
 
@@ -46,14 +46,12 @@ def encode_sentences(lines: DataFrame, fmt: ExampleFormat = DEFAULT_FORMAT) -> D
     A sentence of several runs is encoded by as many tasks, and only its ids are brought together.
     """
     tokenize = partial(encode_words, vocabulary=vocabulary_of(fmt))
-    pieces = numbered_pieces(lines).where(has_words(F.col("piece")))
-    whole = _tokenized(pieces.where("is_whole").select(*SENTENCE_KEYS, "piece"), tokenize)
-    runs = _tokenized(pieces.where("NOT is_whole"), tokenize)
-    joined = runs.groupBy(*SENTENCE_KEYS).agg(
+    pieces = explode_pieces(numbered_blocks(lines)).where(has_words(F.col("piece")))
+    runs = _tokenized(pieces.withColumn("sent_idx", F.expr("carry + piece_idx")), tokenize)
+    return runs.groupBy(*SENTENCE_KEYS).agg(
         F.expr("int(sum(n_words)) AS n_words"),
         F.expr("flatten(sort_array(collect_list(struct(block, tokens))).tokens) AS tokens"),
     )
-    return whole.unionByName(joined)
 
 
 def split_words(lines: DataFrame) -> DataFrame:
