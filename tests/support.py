@@ -3,7 +3,7 @@
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -71,17 +71,31 @@ def final_plan(result: DataFrame) -> str:
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
-@contextmanager
-def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+def rows_read(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
     """Gives a function that tells how many rows the jobs of the block have read from files."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
+    return stage_total(spark, lambda stage: stage.inputRecords())
+
+
+def bytes_collected(
+    spark: SparkSession, group: str | None = None
+) -> AbstractContextManager[Callable[[], int]]:
+    """Gives a function that tells the size of all task results of the jobs of the block."""
+    return stage_total(spark, lambda stage: stage.resultSize(), group)
+
+
+@contextmanager
+def stage_total(
+    spark: SparkSession, figure: Callable[..., int], group: str | None = None
+) -> Iterator[Callable[[], int]]:
+    """Gives a function that adds up a ``figure`` over the stages of the block's job ``group``."""
+    context, group = spark.sparkContext, group or uuid.uuid4().hex
 
     def total() -> int:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+        return sum(figure(store.lastStageAttempt(stage)) for stage in stages)
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
