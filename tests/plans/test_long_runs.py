@@ -10,8 +10,9 @@ from tests.support import assert_rows, bytes_collected
 from tokenloom.model.network import Model
 from tokenloom.operators import round_log, training
 from tokenloom.operators.workload import Workload
-from tokenloom.plans.training import run_training
+from tokenloom.plans.training import run_model_job, run_training
 from tokenloom.sources.models import ModelCheckpoints, load_model
+from tokenloom.sources.training_sets import TrainingSet
 
 FORMAT = replace(small.FORMAT, class_count=20_000)
 SETTINGS = replace(small.SETTINGS, averaging_steps=1, workers=2, epochs=1)
@@ -62,3 +63,13 @@ def test_a_lost_state_is_computed_again(workload, monkeypatch):
         list(trainer.train(range(5, ROUNDS)))
         state = trainer.model().state
     assert np.array_equal(state, run_training(workload, START, SETTINGS).model.state)
+
+
+def test_training_on_a_stored_set_collects_only_the_last_state(spark, examples, tmp_path):
+    stored = TrainingSet(spark, f"{tmp_path}/set")
+    stored.create(FORMAT, "example_id bigint")
+    stored.add(examples.drop("shard_id"))
+    locations = [f"{tmp_path}/{name}" for name in ("set", "model", "report")]
+    with bytes_collected(spark) as collected:
+        assert run_model_job(spark, *locations, SETTINGS)["n_rounds"] == ROUNDS
+    assert collected() < 1.5 * STATE_BYTES
