@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import small
-from tests.support import assert_rows, bytes_collected
+from tests.support import assert_rows, bytes_collected, stage_total
 from tokenloom.model.network import Model
 from tokenloom.operators import round_log, training
 from tokenloom.operators.workload import Workload
@@ -73,3 +73,13 @@ def test_training_on_a_stored_set_collects_only_the_last_state(spark, examples,
     with bytes_collected(spark) as collected:
         assert run_model_job(spark, *locations, SETTINGS)["n_rounds"] == ROUNDS
     assert collected() < 1.5 * STATE_BYTES
+
+
+def test_the_rounds_of_a_small_model_share_one_job(spark, workload):
+    def ends_a_job(stage):
+        return stage.numCompleteTasks() > 0 and stage.shuffleWriteBytes() == 0
+
+    with stage_total(spark, ends_a_job) as jobs:
+        assert len(run_training(workload, small.model(), SETTINGS).log) == ROUNDS
+    # The second job collects the model.
+    assert jobs() == 2
