@@ -10,6 +10,7 @@ from tests.support import assert_rows, bytes_collected, stage_total
 from tokenloom.model.network import Model
 from tokenloom.operators import round_log, training
 from tokenloom.operators.workload import Workload
+from tokenloom.plans import validation
 from tokenloom.plans.training import run_model_job, run_training
 from tokenloom.sources.models import ModelCheckpoints, load_model
 from tokenloom.sources.training_sets import TrainingSet
@@ -83,3 +84,10 @@ def test_the_rounds_of_a_small_model_share_one_job(spark, workload):
         assert len(run_training(workload, small.model(), SETTINGS).log) == ROUNDS
     # The second job collects the model.
     assert jobs() == 2
+
+
+def test_a_sweep_collects_one_state_for_each_setting(spark, examples):
+    split = validation.Split.by_example_id(examples)
+    with bytes_collected(spark) as collected:
+        assert validation.sweep_settings(split, [0.01], [1, 2], FORMAT, SETTINGS).count() == 2
+    assert 2 * STATE_BYTES < collected() < 2.5 * STATE_BYTES
