@@ -91,3 +91,12 @@ def test_a_sweep_collects_one_state_for_each_setting(spark, examples):
     with bytes_collected(spark) as collected:
         assert validation.sweep_settings(split, [0.01], [1, 2], FORMAT, SETTINGS).count() == 2
     assert 2 * STATE_BYTES < collected() < 2.5 * STATE_BYTES
+
+
+def test_a_further_round_costs_two_stages(spark, workload):
+    def stages(rounds):
+        with stage_total(spark, lambda stage: stage.numCompleteTasks() > 0) as total:
+            run_training(workload, small.model(), SETTINGS, max_rounds=rounds)
+        return total()
+
+    assert stages(4) - stages(1) == 2 * 3
