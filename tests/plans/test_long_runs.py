@@ -100,3 +100,12 @@ def test_a_further_round_costs_two_stages(spark, workload):
         return total()
 
     assert stages(4) - stages(1) == 2 * 3
+
+
+def test_rounds_are_timed_without_collecting_their_states(spark, workload):
+    with bytes_collected(spark) as collected:
+        timings = round_log.timings(run_training(workload, START, SETTINGS).rounds()).collect()
+    assert collected() < 1.5 * STATE_BYTES and len(timings) == ROUNDS
+    for row in timings:
+        phases = row.read_ms, row.fit_ms, row.average_ms
+        assert min(phases) > 0 and sum(phases) <= row.round_ms
