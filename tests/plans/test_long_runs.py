@@ -118,3 +118,10 @@ def test_the_model_job_collects_only_the_last_state(spark, examples, tmp_path):
     with bytes_collected(spark) as collected:
         figures = run_model_job(spark, *locations, replace(SETTINGS, epochs=2), **shape)
     assert figures["n_rounds"] == 2 * ROUNDS and collected() < 1.5 * STATE_BYTES
+
+
+def test_early_stopping_collects_one_state_for_each_epoch(spark, examples, tmp_path):
+    split, settings = validation.Split.by_example_id(examples), replace(SETTINGS, epochs=2)
+    with bytes_collected(spark) as collected:
+        assert validation.train_until_no_gain(split, tmp_path, FORMAT, settings).count() == 2
+    assert collected() < 2.5 * STATE_BYTES
