@@ -125,3 +125,10 @@ def test_early_stopping_collects_one_state_for_each_epoch(spark, examples, tmp_p
     with bytes_collected(spark) as collected:
         assert validation.train_until_no_gain(split, tmp_path, FORMAT, settings).count() == 2
     assert collected() < 2.5 * STATE_BYTES
+
+
+def test_a_learning_curve_collects_one_state_for_each_epoch(spark, examples):
+    split = validation.Split.by_example_id(examples)
+    with bytes_collected(spark) as collected:
+        assert validation.learning_curve(split, FORMAT, SETTINGS).count() == 2
+    assert collected() < 1.5 * STATE_BYTES
