@@ -1,9 +1,11 @@
 """What a run of many averaging rounds collects, starts and leaves behind."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import small
 from tests.support import assert_rows, bytes_collected, stage_total
@@ -14,6 +16,8 @@ from tokenloom.plans import validation
 from tokenloom.plans.training import run_model_job, run_training
 from tokenloom.sources.models import ModelCheckpoints, load_model
 from tokenloom.sources.training_sets import TrainingSet
+from tokenloom.streaming.sinks import read_stream
+from tokenloom.streaming.training import read_trained_model, train_continuously
 
 FORMAT = replace(small.FORMAT, class_count=20_000)
 SETTINGS = replace(small.SETTINGS, averaging_steps=1, workers=2, epochs=1)
@@ -132,3 +136,14 @@ def test_a_learning_curve_collects_one_state_for_each_epoch(spark, examples):
     with bytes_collected(spark) as collected:
         assert validation.learning_curve(split, FORMAT, SETTINGS).count() == 2
     assert collected() < 1.5 * STATE_BYTES
+
+
+def test_a_stream_collects_one_state_for_each_delivery(spark, examples, tmp_path):
+    inbox, location = f"{tmp_path}/inbox", f"{tmp_path}/output"
+    examples.withColumn("exported_at", F.lit(datetime(2025, 3, 1, tzinfo=UTC))).write.parquet(inbox)
+    stream = read_stream(spark, inbox, "stored_examples")
+    query = train_continuously(stream, START, location, SETTINGS, available_now=True)
+    query.awaitTermination()
+    with bytes_collected(spark, group=str(query.runId)) as collected:
+        assert STATE_BYTES < collected() < 1.5 * STATE_BYTES
+    assert read_trained_model(spark, location)[1] == examples.count()
