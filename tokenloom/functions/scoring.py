@@ -4,6 +4,7 @@ Ties always go to the lowest class, and null features give null.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from tokenloom.model.scorer import Scorer, log_normalizer
 from tokenloom.runtime import batch_udf
 from tokenloom.settings import require_at_least
 
+SCORES = "prediction int, top_probability double, log_probability double"
+
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Arrow lists of equal length as the rows of a matrix."""
@@ -26,19 +29,30 @@ def to_lists(values: np.ndarray | pa.Array, width: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, dtype=np.int32), values)
 
 
+def where_present(compute: Callable[..., pa.Array], width: int, *columns: pa.Array) -> pa.Array:
+    """``compute(features, *other_columns)``, and null for the rows that have no features."""
+    present = columns[0].is_valid().to_numpy(zero_copy_only=False)
+    if not present.all():
+        columns = [column.filter(present) for column in columns]
+    results = compute(to_matrix(columns[0], width), *map(np.asarray, columns[1:]))
+    return results.take(pa.array(present.cumsum() - 1, mask=~present))
+
+
 def score(features: Column | str, label: Column | str, model: Model) -> Column:
     """``struct(prediction, top_probability, log_probability)``, the last being the label's."""
+    return _model_udf(model, score_rows, SCORES)(features, label)
 
-    def compute(scorer: Scorer, inputs: np.ndarray, labels: np.ndarray) -> pa.Array:
-        best = scorer.rank(inputs)
-        log_probability = scorer.class_logits(inputs, labels) - best.normalizer
-        return pa.StructArray.from_arrays(
-            [best.classes.ravel(), best.probabilities.ravel(), log_probability],
-            ["prediction", "top_probability", "log_probability"],
-        )
 
-    result_type = "prediction int, top_probability double, log_probability double"
-    return _model_udf(model, compute, result_type)(features, label)
+def score_rows(
+    scorer: Scorer, inputs: np.ndarray, labels: np.ndarray, window: int | None = None
+) -> pa.Array:
+    """``score`` inside a task. With a ``window``, the rows are contexts of so many tokens."""
+    best = scorer.rank_contexts(inputs, window) if window else scorer.rank(inputs)
+    log_probability = scorer.class_logits(inputs, labels) - best.normalizer
+    return pa.StructArray.from_arrays(
+        [best.classes.ravel(), best.probabilities.ravel(), log_probability],
+        ["prediction", "top_probability", "log_probability"],
+    )
 
 
 def predict(features: Column | str, model: Model) -> Column:
@@ -107,9 +121,6 @@ def _model_udf(
     input_size = model.shape.input_size
 
     def apply_model(*columns: pa.Array) -> pa.Array:
-        present = columns[0].is_valid().to_numpy(zero_copy_only=False)
-        features, *others = (column.filter(present) for column in columns)
-        results = compute(shared.value, to_matrix(features, input_size), *map(np.asarray, others))
-        return results.take(pa.array(present.cumsum() - 1, mask=~present))
+        return where_present(partial(compute, shared.value), input_size, *columns)
 
     return batch_udf(apply_model, result_type)

@@ -1,6 +1,6 @@
 """The forward pass, reduced to a few numbers per row before anything leaves the task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +9,13 @@ from tokenloom.model.network import Model, with_bias_input
 
 # Logits held at a time: a few megabytes, however many rows a batch has.
 _LOGITS_PER_CHUNK = 2**19
+# Classes and rows whose factors are multiplied at a time, while they are in the cache.
+_FACTOR_CLASSES = 128
+_FACTOR_ROWS = 256
+# Terms whose sizes add up to less than this neither overflow nor vanish as factors.
+_SAFE_EXPONENT = 600
+# Products this close to a row's largest may owe their order to rounding.
+_NEAR_TIE = 1 - 1e-9
 
 
 class Ranking(NamedTuple):
@@ -23,6 +30,18 @@ class Ranking(NamedTuple):
         return np.exp(self.logits - self.normalizer[:, None])
 
 
+class _Slot(NamedTuple):
+    """One place in the contexts: its distinct vectors, their weights, and each context's vector."""
+
+    inputs: np.ndarray
+    weights: np.ndarray
+    places: np.ndarray
+
+    def largest_term(self) -> float:
+        """An upper bound of what this slot adds to a logit or takes from it."""
+        return (np.abs(self.inputs).max(axis=0) @ np.abs(self.weights)).max()
+
+
 class Scorer:
     """A model's weights in double precision, without its optimizer state."""
 
@@ -31,8 +50,7 @@ class Scorer:
         self._hidden, self._output = hidden, output
         # The hidden layer is linear, so a wide one is cheaper multiplied into the output layer.
         if model.shape.hidden_size >= model.shape.input_size:
-            self._hidden, self._output = None, hidden @ output[:-1]
-            self._output[-1] += output[-1]
+            self._hidden, self._output = None, _merge(hidden, output)
 
     def logit_chunks(self, features: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """The logits of all classes, for consecutive slices of the rows."""
@@ -52,8 +70,7 @@ class Scorer:
         Contexts repeat, so equal rows are scored once. The normalizer costs several times as much
         as the ranking, and is NaN without ``normalize``.
         """
-        as_bytes = np.ascontiguousarray(features).view(f"V{features.shape[1] * features.itemsize}")
-        _, firsts, places = np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)
+        firsts, places = _distinct_rows(features)
         classes = np.empty((len(firsts), count), np.int32)
         top_logits, normalizer = np.empty(classes.shape), np.full(len(firsts), np.nan)
         for rows, logits in self.logit_chunks(features[firsts]):
@@ -65,6 +82,38 @@ class Scorer:
                 logits[best] = -np.inf
         return Ranking(classes[places], top_logits[places], normalizer[places])
 
+    def rank_contexts(self, features: np.ndarray, window: int) -> Ranking:
+        """``rank`` for many rows that each consist of ``window`` token vectors.
+
+        A logit is a sum with one term for each slot, so its exponential is a product with one
+        factor for each slot. Text has far fewer tokens than contexts, so the exponentials are
+        taken once for each token and slot, and a context only multiplies them. Contexts that begin
+        alike share the product of that beginning.
+        """
+        output = self._output if self._hidden is None else _merge(self._hidden, self._output)
+        firsts, places = _distinct_rows(features)
+        contexts = features[firsts]
+        slots = []
+        for vectors, weights in zip(np.hsplit(contexts, window), np.vsplit(output[:-1], window)):
+            tokens, token_places = _distinct_rows(vectors)
+            bias = np.zeros_like(output[-1]) if slots else output[-1]
+            inputs = with_bias_input(vectors[tokens])
+            slots.append(_Slot(inputs, np.vstack([weights, bias]), token_places))
+        few_tokens = sum(len(slot.inputs) for slot in slots) < len(contexts) / 2
+        if not (few_tokens and sum(slot.largest_term() for slot in slots) < _SAFE_EXPONENT):
+            return Ranking(*(values[places] for values in self.rank(contexts)))
+
+        totals, best_starts, is_close = _multiply_factors(slots)
+        classes, top_logits = np.empty((len(contexts), 1), np.int32), np.empty((len(contexts), 1))
+        for start in np.unique(best_starts).tolist():
+            chosen = np.flatnonzero(best_starts == start)
+            for rows in np.array_split(chosen, len(chosen) // _FACTOR_ROWS + 1):
+                weights = self._output[:, start : start + _FACTOR_CLASSES]
+                logits = self._output_inputs(contexts[rows]) @ weights
+                classes[rows, 0], top_logits[rows, 0] = start + logits.argmax(1), logits.max(1)
+        classes[is_close], top_logits[is_close], _ = self.rank(contexts[is_close], normalize=False)
+        return Ranking(classes[places], top_logits[places], np.log(totals)[places])
+
     def _output_inputs(self, features: np.ndarray) -> np.ndarray:
         inputs = with_bias_input(features)
         return inputs if self._hidden is None else with_bias_input(inputs @ self._hidden)
@@ -75,3 +124,56 @@ def log_normalizer(logits: np.ndarray) -> np.ndarray:
     largest = logits.max(axis=1)
     shifted = logits - largest[:, None]
     return largest + np.log(np.exp(shifted, out=shifted).sum(axis=1))
+
+
+def _merge(hidden: np.ndarray, output: np.ndarray) -> np.ndarray:
+    """The one layer that does the work of both, with its bias row last."""
+    merged = hidden @ output[:-1]
+    merged[-1] += output[-1]
+    return merged
+
+
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row comes first, and each row's place among the distinct ones."""
+    as_bytes = np.ascontiguousarray(rows).view(f"V{rows.shape[1] * rows.itemsize}")
+    return np.unique(as_bytes.ravel(), return_index=True, return_inverse=True)[1:]
+
+
+def _prefix_tree(columns: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the prefixes of sorted contexts: each one's parent and its last token."""
+    is_new, nodes, levels = np.zeros(len(columns[0]), bool), np.zeros(len(columns[0]), int), []
+    for tokens in columns:
+        is_new |= np.diff(tokens, prepend=-1) != 0
+        levels.append((nodes[is_new], tokens[is_new]))
+        nodes = is_new.cumsum() - 1
+    return levels
+
+
+def _multiply_factors(slots: Sequence[_Slot]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Go through ``exp(logits)`` in blocks of classes.
+
+    Returns for each context their sum, the first class of the block with the largest, and whether
+    another block comes too close to tell.
+    """
+    count, class_count = len(slots[0].places), slots[0].weights.shape[1]
+    totals, largest, best, runner_up = np.zeros((4, count))
+    best_starts = np.zeros(count, np.int32)
+    chunks = [slice(start, start + _FACTOR_ROWS) for start in range(0, count, _FACTOR_ROWS)]
+    trees = [_prefix_tree([slot.places[rows] for slot in slots]) for rows in chunks]
+    for start in range(0, class_count, _FACTOR_CLASSES):
+        tables = [slot.inputs @ slot.weights[:, start : start + _FACTOR_CLASSES] for slot in slots]
+        for table in tables:
+            np.exp(table, out=table)
+        ones = np.ones(tables[0].shape[1])
+        for rows, [(_, roots), *levels] in zip(chunks, trees):
+            products = tables[0].take(roots, axis=0)
+            for table, (parents, tokens) in zip(tables[1:], levels):
+                if len(parents) > len(products):
+                    products = products.take(parents, axis=0)
+                products *= table.take(tokens, axis=0)
+            totals[rows] += products @ ones
+            products.max(axis=1, out=largest[rows])
+        best_starts[largest > best] = start
+        np.maximum(runner_up, np.minimum(best, largest), out=runner_up)
+        np.maximum(best, largest, out=best)
+    return totals, best_starts, runner_up >= best * _NEAR_TIE

@@ -5,17 +5,22 @@ per pair of classes. The caller spreads the examples over the tasks.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tokenloom.functions import scoring
 from tokenloom.model.network import Model, logit_gradient, with_bias_input
 from tokenloom.model.scorer import Scorer
 from tokenloom.operators.embeddings import Embeddings
 from tokenloom.operators.vector_sum import Vectors, sum_over_tasks
-from tokenloom.runtime import Batches, small_table, task_count
+from tokenloom.runtime import Batches, map_batches, small_table, task_count
+
+CONTEXT_BATCH_BYTES = 40 * 2**20
 
 
 def score_examples(examples: DataFrame, model: Model) -> DataFrame:
@@ -30,12 +35,40 @@ def score_windows(
     """``score_examples`` for the examples of ``(*keys, context, target)``, without storing them.
 
     The larger a corpus, the more of its contexts are repeats, and a batch scores each distinct one
-    once. So equal contexts are brought together while they are still a few ids each; a context
-    too frequent for one task is split by adaptive execution.
+    once. Its contexts also share the work on their tokens and their beginnings, so batches are
+    large, and contexts that begin alike are brought together while they are still a few ids each.
+    A beginning too frequent for one task is split by adaptive execution.
     """
     embeddings.require_format(model.fmt)
-    examples = embeddings.examples(windows.hint("rebalance", "context"), keys)
-    return score_examples(examples.sortWithinPartitions(F.xxhash64("features")), model)
+    shared, fmt = windows.sparkSession.sparkContext.broadcast(Scorer(model)), model.fmt
+    lead = max(fmt.window // 2, 1)
+    by_lead = windows.withColumn("_lead", F.hash(F.slice("context", 1, lead)))
+    examples = embeddings.examples(by_lead.hint("rebalance", "_lead"), keys)
+    lead_hash = F.xxhash64(F.slice("features", 1, lead * fmt.embedding_width))
+    order = F.shiftleft(lead_hash, 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("features"), 32))
+    schema = StructType([*examples.drop("features").schema, *StructType.fromDDL(scoring.SCORES)])
+
+    def score(batches: Batches) -> Batches:
+        for batch in _merged(batches, CONTEXT_BATCH_BYTES):
+            compute = partial(scoring.score_rows, shared.value, window=fmt.window)
+            columns = batch["features"], batch["label"]
+            scores = scoring.where_present(compute, fmt.input_size, *columns)
+            kept = batch.drop_columns("features")
+            yield pa.record_batch([*kept.columns, *scores.flatten()], schema.names)
+
+    return map_batches(examples.sortWithinPartitions(order), score, schema)
+
+
+def _merged(batches: Batches, least_bytes: int) -> Batches:
+    """The same rows in batches of at least ``least_bytes``, except for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= least_bytes:
+            merged, held, size = pa.concat_batches(held), [], 0
+            yield merged
+    if held:
+        yield pa.concat_batches(held)
 
 
 def fit_totals() -> list[Column]:
