@@ -78,3 +78,12 @@ def test_the_shards_of_a_round_share_one_file(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     with Workload.by_shard(small.examples(spark, 100), small.SETTINGS) as workload:
         assert len(workload.read_all().inputFiles()) == workload.n_rounds == 6
+
+
+def test_the_shards_left_in_a_round_are_dealt_evenly(spark):
+    # Of 24 shards, every third has examples for a second round.
+    shard_id = F.expr("if(example_id < 24, example_id, example_id % 8 * 3)")
+    examples = small.examples(spark, 24 + 8 * 12).withColumn("shard_id", shard_id)
+    with Workload.by_shard(examples, small.SETTINGS) as workload:
+        placement = workload.read_round(1, tasks=8).groupBy(F.spark_partition_id()).count()
+        assert_rows(placement, [(task, 1) for task in range(8)])
